@@ -16,9 +16,8 @@ from tillhouse.functions.times import moment
 from tillhouse.layers import bronze_schema
 from tillhouse.layers.bronze_schema import BOOKKEEPING, FeedColumn
 from tillhouse.layers.feeds import Feed
-from tillhouse.sources import files, landing
+from tillhouse.sources import landing
 from tillhouse.sources.table import Progress, Table
-from tillhouse.streaming.drain import drain
 
 SURPLUS_PREFIX = "_c"
 
@@ -35,23 +34,18 @@ def ingest(
         if hinted.get(column.header, column.data_type) != column.data_type:
             raise ValueError(f"{table.name} stores {column.name} as {column.data_type}; a full refresh can change that")
 
-    def append_batch(lines: DataFrame, progress: Progress) -> None:
-        batch = landing.CsvFiles(lines)
-        columns = bronze_schema.stored_columns(table.schema)
-        types = feed.columns if columns or feed.columns else inferred_types(bronze_schema.infer_types(batch))
+    def append_batch(batch: landing.CsvFiles, progress: Progress) -> None:
+        columns, types = bronze_schema.stored_columns(table.schema), feed.columns
+        if not columns and not types:
+            types = bronze_schema.inferred_types(bronze_schema.infer_types(bronze_schema.type_votes(batch)))
         columns = bronze_schema.evolved(bronze_schema.widened(columns, types | hinted), batch)
         table.append(_rows(batch, columns).withColumn("load_time", moment(datetime.now(UTC))), progress)
 
-    drain(landing.stream_lines(table.spark, files.make_folder(table.spark, folder), files_per_batch), checkpoint, append_batch)
+    landing.drain_files(table.spark, folder, checkpoint, append_batch, files_per_batch)
     if feed.columns and not table.exists():
         declare(table, feed.columns | hinted)
 
 
-def inferred_types(inference: DataFrame) -> dict[str, str]:
-    """The result of ``infer_types`` as types by header name."""
-    return bronze_schema.by_header_name(inference.select("column_name", "inferred_type"))
-
-
 def declare(table: Table, types: dict[str, str]) -> None:
     """Store a feed's schema, as an empty bronze table, for later runs to ingest with."""
     own = [F.lit(None).cast(c.data_type).alias(c.name, metadata=c.metadata) for c in bronze_schema.widened([], types)]

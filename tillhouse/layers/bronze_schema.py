@@ -7,13 +7,16 @@ and ``first_seen``, the arrival in microseconds of the earliest file that named
 
 import re
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import csv
-from tillhouse.sources.landing import CsvFiles
+from tillhouse.sources.landing import FILES_PER_BATCH, CsvFiles, drain_files
+from tillhouse.sources.scratch import scratch_path, stage
+from tillhouse.sources.table import Progress
 
 BOOKKEEPING = {"rescued_data": "string", "file_name": "string", "modified_at": "timestamp", "load_time": "timestamp"}
 
@@ -62,7 +65,7 @@ def widened(columns: list[FeedColumn], types: dict[str, str]) -> list[FeedColumn
 def evolved(columns: list[FeedColumn], files: CsvFiles) -> list[FeedColumn]:
     """The columns after seeing more files: new header names become text columns."""
     names = files.columns().groupBy("column_name").agg(F.unix_micros(F.min("modified_at")))
-    arrivals = by_header_name(names)
+    arrivals = _by_header_name(names)
 
     def dated(column: FeedColumn) -> FeedColumn:
         known = [time for time in (column.first_seen, arrivals.get(column.header)) if time is not None]
@@ -71,7 +74,7 @@ def evolved(columns: list[FeedColumn], files: CsvFiles) -> list[FeedColumn]:
     return [dated(column) for column in widened(columns, dict.fromkeys(sorted(arrivals, key=arrivals.get), "string"))]
 
 
-def by_header_name(pairs: DataFrame) -> dict:
+def _by_header_name(pairs: DataFrame) -> dict:
     """Collect rows of a header name and a value, refusing more than a table could have columns."""
     rows = pairs.take(MAX_COLUMNS + 1)
     if len(rows) > MAX_COLUMNS:
@@ -79,21 +82,38 @@ def by_header_name(pairs: DataFrame) -> dict:
     return dict(sorted(rows))
 
 
-def infer_types(files: CsvFiles) -> DataFrame:
+def infer_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``infer_types`` over all values of all files in a landing folder."""
+    votes = [spark.range(0).select(F.lit("").alias("column_name"), F.lit(0).alias("rung"))]
+
+    def count_batch(batch: CsvFiles, _: Progress) -> None:
+        votes.append(stage(type_votes(batch)))
+
+    drain_files(spark, folder, scratch_path(spark, "inference"), count_batch, files_per_batch)
+    return infer_types(reduce(DataFrame.unionByName, votes))
+
+
+def type_votes(files: CsvFiles) -> DataFrame:
+    """One row per file and ``column_name`` with the ``rung`` of the type that its values need, null if none."""
+    values = files.records().select("file_name", F.posexplode("fields").alias("position", "value"))
+    filled = values.where(F.col("value") != "")
+    rungs = filled.groupBy("file_name", "position").agg(F.max(csv.type_rung(F.col("value"))).alias("rung"))
+    return files.columns().join(rungs, ["file_name", "position"], "left").select("column_name", "rung")
+
+
+def inferred_types(inference: DataFrame) -> dict[str, str]:
+    """The result of ``infer_types`` as types by header name."""
+    return _by_header_name(inference.select("column_name", "inferred_type"))
+
+
+def infer_types(votes: DataFrame) -> DataFrame:
     """Per header name, the narrowest type that holds all its values, and how the files vote on their own."""
-    values = files.records().select("file_name", F.posexplode("fields").alias("position", "value")).where(F.col("value") != "")
-    votes = values.groupBy("file_name", "position").agg(F.max(csv.type_rung(F.col("value"))).alias("rung"))
     ladder = F.lit(list(csv.TYPE_LADDER))
     own_type = F.get(ladder, "rung")
-    return (
-        files.columns()
-        .join(votes, ["file_name", "position"], "left")
-        .groupBy("column_name")
-        .agg(
-            F.coalesce(F.get(ladder, F.max("rung")), F.lit("string")).alias("inferred_type"),
-            F.count("*").alias("files"),
-            F.count_if(own_type.isin("int", "bigint")).alias("whole_files"),
-            F.count_if(own_type == "double").alias("double_files"),
-            F.count_if(own_type == "string").alias("string_files"),
-        )
+    return votes.groupBy("column_name").agg(
+        F.coalesce(F.get(ladder, F.max("rung")), F.lit("string")).alias("inferred_type"),
+        F.count("*").alias("files"),
+        F.count_if(own_type.isin("int", "bigint")).alias("whole_files"),
+        F.count_if(own_type == "double").alias("double_files"),
+        F.count_if(own_type == "string").alias("string_files"),
     )

@@ -7,6 +7,8 @@ own: after a stop at any point it is simply started again, and without new files
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tillhouse.layers import bronze, gold, governance, silver_customers, silver_invoices
 from tillhouse.layers.feeds import FEEDS, Feed
 from tillhouse.layers.silver_customers import CUSTOMER
@@ -77,4 +79,7 @@ class Workflow:
         """Rebuild gold if either silver table has changed."""
         invoices, customers = self.warehouse.silver_invoices, self.warehouse.silver_customers
         progress = {"silver_invoices": invoices.version, "silver_customers": customers.version}
-        gold.overwrite(self.warehouse.gold_sales, gold.sales(invoices.read(), customers.read()), progress)
+        # A hint may have made the id text in one feed only.
+        same_type = F.col("customer_id").try_cast(invoices.schema["customer_id"].dataType)
+        rows = gold.sales(invoices.read(), customers.read().withColumn("customer_id", same_type))
+        gold.overwrite(self.warehouse.gold_sales, rows, progress)

@@ -3,6 +3,8 @@
 from datetime import date
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +68,6 @@ def _best_per_tile(users: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """Multiply the two factor matrices tile by tile, keeping each customer's best unbought products of a tile."""
 
     def score_tile(users, items):
-        import numpy as np
-        import pyarrow as pa
-
         def factors(table):
             return table["factors"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 

@@ -23,7 +23,7 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         return buyers.withColumn("segment", F.lit(0))
     point = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
     spend = [center[MEASURES.index("amount")] for center in model.clusterCenters()]
     by_spend = F.lit(sorted(range(len(spend)), key=spend.__getitem__))
     segment = (F.array_position(by_spend, F.col("prediction")) - 1).cast("int")

@@ -1,7 +1,10 @@
-"""Exact counts of the items that share baskets. A basket is a row with ``items``, a sorted array of distinct codes."""
+"""Exact counts of the items that share baskets. A basket is a row with ``items``, sorted distinct codes."""
 
 from functools import reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from tillhouse.sources.scratch import stage
 
 # Basket entries that a task holds in memory before it hands on their counts.
 ENTRIES_PER_BLOCK = 4_000_000
+VECTORS_PER_BATCH = 128
+# The longest list of common items that is sent to the tasks to thin out the baskets in advance.
+MAX_LISTED_ITEMS = 20_000
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:
@@ -25,36 +31,44 @@ def shared_baskets(baskets: DataFrame, entries_per_block: int = ENTRIES_PER_BLOC
     rows, and memory grows with a basket's size rather than with its square.
     """
 
-    def multiply_blocks(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def vectors(block):
-            block = pa.concat_arrays(block)
-            entries = block.flatten().dictionary_encode()
-            sizes = block.value_lengths().to_numpy()
-            coded = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], entries.indices)
-            codes = entries.indices.to_numpy()
-            by_item = np.repeat(np.arange(len(block)), sizes)[codes.argsort(kind="stable")]
-            for item, holders in zip(entries.dictionary, np.split(by_item, np.bincount(codes).cumsum())):
-                others, counts = np.unique(coded.take(holders).flatten().to_numpy(), return_counts=True)
-                row = [pa.ListArray.from_arrays([0, len(others)], values) for values in (entries.dictionary.take(others), counts)]
-                yield pa.record_batch([pa.array([item]), *row], ["item", "other", "baskets"])
+    def vectors_of(block: pa.ListArray):
+        entries, sizes = block.flatten().dictionary_encode(), block.value_lengths().to_numpy()
+        names, codes = entries.dictionary, entries.indices.to_numpy()
+        coded = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], entries.indices)
+        baskets_by_item = np.repeat(np.arange(len(block)), sizes)[codes.argsort(kind="stable")]
+        holders = np.split(baskets_by_item, np.bincount(codes).cumsum())
+        for items in map(list, batched(range(len(names)), VECTORS_PER_BATCH)):
+            company = (coded.take(holders[item]).flatten().to_numpy() for item in items)
+            others, counts = zip(*[np.unique(met, return_counts=True) for met in company])
+            offsets = np.cumsum([0, *map(len, others)])
+            yield pa.record_batch(
+                {
+                    "item": names.take(items),
+                    "other": pa.ListArray.from_arrays(offsets, names.take(np.concatenate(others))),
+                    "baskets": pa.ListArray.from_arrays(offsets, np.concatenate(counts).astype("int32")),
+                }
+            )
 
+    def multiply_blocks(batches):
         block, entries = [], 0
         for batch in batches:
             block.append(batch["items"])
             entries += len(batch["items"].flatten())
             if entries >= entries_per_block:
-                yield from vectors(block)
+                yield from vectors_of(pa.concat_arrays(block))
                 block, entries = [], 0
         if block:
-            yield from vectors(block)
-
-    blocks = baskets.where(F.size("items") > 1).select("items")
-    vectors = blocks.mapInArrow(multiply_blocks, "item string, other array<string>, baskets array<bigint>")
-    cells = vectors.repartition(shuffle_width(baskets.sparkSession), "item").select("item", F.inline(F.arrays_zip("other", "baskets")))
-    return cells.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.sum("baskets").alias("baskets"))
+            yield from vectors_of(pa.concat_arrays(block))
+
+    return (
+        baskets.select("items")
+        .mapInArrow(multiply_blocks, "item string, other array<string>, baskets array<int>")
+        .repartition(shuffle_width(baskets.sparkSession), "item")
+        .select("item", F.inline(F.arrays_zip("other", "baskets")))
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
 
 
 def frequent_sets(baskets: DataFrame, at_least: int) -> DataFrame:
@@ -64,23 +78,28 @@ def frequent_sets(baskets: DataFrame, at_least: int) -> DataFrame:
     holds and the later ``items`` of the basket by which that set is known to stay frequent. Equal
     leads are merged and counted, so the passes soon stop depending on the number of baskets.
     """
-    common = item_counts(baskets).where(F.col("baskets") >= at_least).select(F.array("item").alias("set"))
-    leads = baskets.select(F.array().cast("array<string>").alias("set"), "items", F.lit(1).alias("baskets"))
-    leads = _narrowed(leads, stage(common))
-    pairs = shared_baskets(leads).where((F.col("item") < F.col("other")) & (F.col("baskets") >= at_least))
+    is_frequent = F.col("baskets") >= at_least
+    common = item_counts(baskets).where(is_frequent).take(MAX_LISTED_ITEMS + 1)
+    if len(common) <= MAX_LISTED_ITEMS:
+        # Only a shortcut: with a longer list the rare items drop out one pass later.
+        baskets = baskets.withColumn("items", F.filter("items", lambda item: item.isin([row.item for row in common])))
+    pairs = shared_baskets(baskets).where((F.col("item") < F.col("other")) & is_frequent)
     found = [stage(pairs.select(F.array("item", "other").alias("set"), "baskets"))]
+    leads = baskets.select(F.array().cast("array<string>").alias("set"), "items", F.lit(1).alias("baskets"))
     while not found[-1].isEmpty():
-        narrowed = _narrowed(_advanced(leads), found[-1])
-        leads = stage(narrowed.groupBy("set", "items").agg(F.sum("baskets").alias("baskets")))
-        counts = _advanced(_advanced(leads)).groupBy("set").agg(F.sum("baskets").alias("baskets"))
-        found.append(stage(counts.where(F.col("baskets") >= at_least)))
+        leads = stage(_merged(_narrowed(_advanced(leads), found[-1]), "set", "items"))
+        found.append(stage(_merged(_advanced(_advanced(leads)), "set").where(is_frequent)))
     return reduce(DataFrame.unionByName, found)
 
 
+def _merged(leads: DataFrame, *keys: str) -> DataFrame:
+    return leads.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))
+
+
 def _advanced(leads: DataFrame) -> DataFrame:
     """One lead for each item moved into the set, with the items after it."""
     return leads.select("*", F.posexplode("items").alias("place", "item")).select(
-        F.array_append("set", F.col("item")).alias("set"),
+        F.concat("set", F.array("item")).alias("set"),
         F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
         "baskets",
     )
@@ -88,7 +107,7 @@ def _advanced(leads: DataFrame) -> DataFrame:
 
 def _narrowed(leads: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep the items that extend a lead's set to a frequent one, and the leads that can still grow by two."""
-    stem = F.to_json(F.slice("set", 1, F.size("set") - 1)).alias("stem")
+    stem = F.slice("set", 1, F.size("set") - 1).alias("set")
     extensions = frequent.groupBy(stem).agg(F.collect_list(F.element_at("set", -1)).alias("extensions"))
-    joined = spread_join(leads.where(F.size("items") > 1).withColumn("stem", F.to_json("set")), extensions, "stem")
-    return joined.select("set", F.array_intersect("items", "extensions").alias("items"), "baskets").where(F.size("items") > 1)
+    joined = spread_join(leads, extensions.where(F.size("extensions") > 1), "set")
+    return joined.withColumn("items", F.array_intersect("items", "extensions")).where(F.size("items") > 1)

@@ -5,6 +5,8 @@ in MapReduce and Beyond" (2014), whose number of passes grows with the logarithm
 length. Before each pass, every task also settles the links that it can see on its own.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,6 @@ def _settled_per_task(links: DataFrame) -> DataFrame:
     """Replace the links of each shuffle partition by stars that connect the same ids."""
 
     def settle(batches):
-        import numpy as np
-        import pyarrow as pa
-
         pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not pairs:
             return

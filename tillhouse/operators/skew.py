@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def is_one_of(key: str, values: list) -> Column:
     """Like ``isin``, but None in the list matches null."""
-    listed = F.col(key).isin([value for value in values if value is not None])
+    listed = F.col(key).isin([F.lit(value) for value in values if value is not None])
     return listed | F.col(key).isNull() if None in values else listed
 
 

@@ -12,8 +12,6 @@ from tillhouse.layers import bronze, bronze_quality, bronze_schema
 from tillhouse.layers.feeds import CUSTOMERS, FEEDS, INVOICES, Feed
 from tillhouse.plans.inputs import Inputs, Replay, labelled
 from tillhouse.session import side_by_side
-from tillhouse.sources import landing
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
 # The base columns as the feeds spell them.
@@ -75,10 +73,10 @@ def bronze_schema_inference(spark: SparkSession, data_dir: str, warehouse: Wareh
     replay = Replay(Inputs(spark, data_dir), warehouse)
 
     def infer(feed: Feed) -> DataFrame:
-        files = landing.CsvFiles(landing.read_lines(spark, replay.deliver(feed).folder(feed)))
-        inference, table = stage(bronze_schema.infer_types(files)), replay.warehouse.bronze(feed.name)
+        inference = bronze_schema.infer_folder(spark, replay.deliver(feed).folder(feed))
+        table = replay.warehouse.bronze(feed.name)
         if not table.exists():
-            bronze.declare(table, bronze.inferred_types(inference))
+            bronze.declare(table, bronze_schema.inferred_types(inference))
         return inference
 
     return _for_both_feeds(spark, infer)

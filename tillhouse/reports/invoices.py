@@ -1,29 +1,33 @@
 """How invoices arrive: whole or inconsistent, twice, or late."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, cents_or_zero, sales_total
 from tillhouse.functions.times import utc_clock
+from tillhouse.layers.gold import line_sums
 from tillhouse.layers.silver_invoices import LINE_COLUMNS, dated, is_sale
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
 
 
 def totals(lines: DataFrame) -> DataFrame:
-    """One row per invoice; ``consistent`` says whether its lines agree on customer, country and day."""
-    heading = ["customer_id", "country", "invoice_date"]
-
-    def agreed(name: str) -> Column:
-        return (F.count(name) == 0) | ((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)))
+    """One row per invoice; ``consistent`` says whether its lines agree on customer, country and day.
 
-    return lines.groupBy("invoice_no").agg(
+    Products are counted apart, so that only two narrow columns are shuffled line by line.
+    """
+    heading = ["customer_id", "country", "invoice_date"]
+    headings = lines.groupBy("invoice_no", *heading).agg(F.count("*").alias("lines"), *line_sums())
+    invoices = headings.groupBy("invoice_no").agg(
         *[F.min(name).alias(name) for name in heading],
-        F.count("*").alias("lines"),
-        F.count_distinct("stock_code").alias("products"),
+        F.sum("lines").alias("lines"),
         F.sum("quantity").alias("quantity"),
-        cents(sales_total()).cast("double").alias("amount"),
-        F.least(*map(agreed, heading)).alias("consistent"),
+        cents(F.sum("amount")).cast("double").alias("amount"),
+        (F.count("*") == 1).alias("consistent"),
+    )
+    products = lines.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
+    return invoices.join(products, "invoice_no").select(
+        "invoice_no", *heading, "lines", "products", "quantity", "amount", "consistent"
     )
 
 

@@ -1,7 +1,8 @@
 """The Spark session, and running independent steps in it at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,8 +13,12 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep the sketches of a few thousand groups in a hash table instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Pack many small files into one task, and spread a single small one over several.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -23,6 +28,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session hasn't been given."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on each other at once and return their results; a failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -4,45 +4,29 @@ Files are read line by line, so Spark spreads a large file over many tasks and p
 together. One pass finds each file's header and a second one joins it to the file's data lines.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv
-from tillhouse.operators.skew import spread_join
-from tillhouse.sources import archive
+from tillhouse.operators.skew import shuffle_width, spread_join
+from tillhouse.session import defaults
+from tillhouse.sources import archive, files
 from tillhouse.sources.scratch import stage
+from tillhouse.sources.table import Progress
+from tillhouse.streaming.drain import drain
 
 # Few enough that the headers of a batch usually fit a broadcast, so that its lines need no shuffle.
 FILES_PER_BATCH = 100_000
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in a folder."""
-    return _with_origin(spark.read.text(folder, lineSep="\n"))
-
-
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of the files in a folder that the stream hasn't seen; a batch holds whole files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return _with_origin(reader.option("maxFileAge", "36500d").text(folder, lineSep="\n"))
-
-
 class CsvFiles:
-    """The headers and data lines of a fixed set of files, given as ``read_lines`` returns them."""
+    """The headers and data lines of the files in one batch of ``drain_files``."""
 
     def __init__(self, lines: DataFrame):
-        # A scan yields the lines of a split in file order, so both passes and any retry number them alike.
+        # A batch has fixed splits, each read in file order, so both passes and any retry number lines alike.
         numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
         self._lines = numbered.where(~csv.is_blank(F.col("line")))
         first = self._lines.groupBy("file").agg(F.min(F.struct("split", "line_id", "line", "file_time")).alias("top"))
@@ -58,9 +42,10 @@ class CsvFiles:
         )
 
     def columns(self) -> DataFrame:
-        """One row per file and header name: file_name, modified_at, column_name, position (from 0)."""
-        names = self._headers.select("file_name", "modified_at", "header", F.posexplode("header").alias("position", "column_name"))
-        return names.where(F.array_position("header", F.col("column_name")) == F.col("position") + 1).drop("header")
+        """One row per file and header name: file_name, modified_at, position (from 0) and column_name."""
+        names = self._headers.select("*", F.posexplode("header").alias("position", "column_name"))
+        first_mention = F.array_position("header", F.col("column_name")) == F.col("position") + 1
+        return names.where(first_mention).select("file_name", "modified_at", "position", "column_name")
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per data line: file_name, modified_at, fields, and ``per_file`` expressions of ``header``."""
@@ -69,3 +54,37 @@ class CsvFiles:
         return lines.where(F.col("line_id") != F.col("header_id")).select(
             "file_name", "modified_at", csv.fields(F.col("line")).alias("fields"), *per_file
         )
+
+
+def drain_files(
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    write: Callable[[CsvFiles, Progress], None],
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Stream the files of a folder that the checkpoint hasn't seen to ``write``, in batches of whole files."""
+    # Without a maximum age, Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    with tuned_for_small_files(spark):
+        lines = reader.text(files.make_folder(spark, folder), lineSep="\n").select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            F.col("_metadata.file_block_start").alias("split"),
+            _without_return(F.col("value")).alias("line"),
+        )
+        drain(lines, checkpoint, lambda batch, progress: write(CsvFiles(batch), progress))
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark looks up each file in a task of its own and reads no more than 32 files per task."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark)),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return defaults(spark, settings)
+
+
+def _without_return(line: Column) -> Column:
+    """A line without the CR of a CRLF ending. Cutting bytes spares Spark from counting characters."""
+    return F.substring(line.cast("binary"), 1, F.octet_length(line) - line.endswith("\r").cast("int")).cast("string")

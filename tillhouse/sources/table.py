@@ -192,7 +192,8 @@ class KeyedTable(Table):
     def register(self) -> None:
         state = self._existing()
         query = self._latest_per_key([f"parquet.`{folder}`" for folder in state.folders()])
-        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(self.name) else 'CREATE'} VIEW {self.name} AS {query}")
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
     def _contents(self, state: _State) -> DataFrame:
         if len(state.commits) == 1:
@@ -201,10 +202,13 @@ class KeyedTable(Table):
         return self.spark.sql(self._latest_per_key([f"{{{name}}}" for name in commits]), **commits)
 
     def _latest_per_key(self, commits: list[str]) -> str:
-        same_key = " AND ".join(f"stored.{key} <=> later.{key}" for key in self.keys)
+        """SQL for the rows of each commit, given as a relation, whose keys no later commit has."""
+        names = [f"written{n}" for n in range(len(commits))]
+        scans = [f"SELECT * FROM {name}" for name in names]
         selects = []
-        for n, commit in enumerate(commits, start=1):
-            later = " UNION ALL ".join(f"SELECT {', '.join(self.keys)} FROM {other}" for other in commits[n:])
-            superseded = f" LEFT ANTI JOIN ({later}) later ON {same_key}" if later else ""
-            selects.append(f"SELECT * FROM {commit} stored{superseded}")
-        return " UNION ALL ".join(selects)
+        for n, name in enumerate(names[:-1]):
+            later = f"SELECT DISTINCT {', '.join(self.keys)} FROM ({' UNION ALL '.join(scans[n + 1 :])})"
+            same_key = " AND ".join(f"{name}.{key} <=> later.{key}" for key in self.keys)
+            selects.append(f"{scans[n]} LEFT ANTI JOIN ({later}) later ON {same_key}")
+        sources = ", ".join(f"{name} AS (SELECT * FROM {commit})" for name, commit in zip(names, commits))
+        return f"WITH {sources} {' UNION ALL '.join([*selects, scans[-1]])}"
