@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillhouse.layers.feeds import CUSTOMERS
 from tillhouse.sources.dataset import SCHEMAS
 
 ARROW_TYPES = {
@@ -60,6 +61,11 @@ def version(customer_id, customer_name, effective="2021-01-01 00:00:00", expirat
     return {"customer_id": customer_id, "customer_name": customer_name, "load_time": LOAD} | validity | values
 
 
+def landed(file_name, content, modified_at=datetime(2023, 1, 1)) -> dict:
+    """An archived landing file."""
+    return {"file_name": file_name, "modified_at": modified_at, "content": content}
+
+
 # 02:30 on 13 March 2022 is no time in Los Angeles, and 01:30 on 6 November is two.
 ODD_DATES = [
     *[None, "", "pending", "31-02-2022 10.00", "29-2-2021 1.1", "1-1-22 8.26", "1-1-1899 8.26", "1-13-2022 1.1"],
@@ -83,11 +89,18 @@ VALIDITIES = [
     *["2021-07-01 12:00:00.0", "2021-07-01 12:00:00", "2022-01-01 00:00:00.000", "2022-03-13 02:30:00"],
     *["2022-03-13 02:30:00.5", "2022-06-06 06:06:06.99999", "2022-02-30 00:00:00", "2022-01-01", "2022-01-01T00:00:00"],
 ]
-COUNTRIES = ["United Kingdom"] * 4 + ["United States"] * 2 + ["United States ", "Korea, Republic of", "Türkiye", "", None]
+COUNTRIES = ["United Kingdom"] * 4 + ["United States"] * 2 + ["United States ", "Korea, Rep.", "Türkiye", "", None]
 PRICES = [1.005, 0.125, 2.675, 0.0, -0.0, -1.115, 19.99, 3.0, 0.001, 73.24, 12345.678, None]
 QUANTITIES = [1, 1, 1, 2, 3, 7, 12, 2400, 0, -5, None]
 NAMES = ["Ana", "ana", "Ana ", "Zoë", "Zoë", 'Bo "B" Lee, Jr.', "\U0001f600", "～", "", None]
-ODD_NUMBERS = ["", " 7", "7 ", "+7", "007", "-0", "7.0", "1e3", ".5", "5.", "NaN", "1d", "0x1F", "2147483648", "9" * 20, "٣"]
+ODD_NUMBERS = [
+    *["", " 7", "7 ", "+7", "007", "-0", "7.0", "1e3", ".5", "5."],
+    *["NaN", "1d", "0x1F", "2147483648", "9" * 20, "٣"],
+]
+RESCUED = ['{"Quantity":"6 pcs"}', '{"CUSTOMERID":"K-1","_c9":"x"}', '{"a":{"ssn":1}}', '{"ssn":null,"ssn":2}']
+NO_OBJECTS = ['["ssn"]', "ssn", "{'ssn':1}", '{"ssn":1} x', '{"ssn":1', '[{"ssn":1}]', ""]
+GROUPS = {"ops_admin": ["admin", "Dev"], "analyst_01": ["Admin", "Dev", "sales"], "guest": ["visitors"]}
+PRIVILEGES = ["ALL PRIVILEGES", *["USE CATALOG", "USE SCHEMA", "SELECT", "BROWSE"] * 3]
 
 
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
@@ -98,7 +111,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         return draw.choice([7, 7, 7, None, -3, 2**62, *[draw.randrange(60) for _ in range(5)]])
 
     def attributes():
-        email = draw.choice([None, None, "", " ", "Ana", f"p{draw.randrange(90)}@mail.example", f" P{draw.randrange(90)}@mail.example"])
+        address = f"p{draw.randrange(90)}@mail.example"
+        email = draw.choice([None, None, "", " ", "Ana", address, f" {address.upper()}"])
         ssn = draw.choice([None, None, "", "000-00-0000", f"900-00-{draw.randrange(150):04d}"])
         chosen = [draw.choice(NAMES), email, draw.choice([None, "192.0.2.1"]), draw.choice(["F", "M", "f", None]), ssn]
         return draw.choice([chosen, [None] * 5, ["Ana", None, None, "F", None]])
@@ -118,15 +132,16 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         }
 
     def delivered():
-        return dict(zip(["customerid", "customername", "email", "ip_address", "gender", "ssn"], [customer(), *attributes()]))
+        return dict(zip(CUSTOMERS.columns, [customer(), *attributes()]))
 
     def loaded(row):
-        rescued = [None] * 8 + ['{"Quantity":"6 pcs"}', '{"CUSTOMERID":"K-1","_c9":"x"}', '{"a":{"ssn":1}}', '["ssn"]', "ssn"]
+        rescued = [None] * 20 + RESCUED + NO_OBJECTS
         return row | {"rescued_data": draw.choice(rescued), "load_time": draw.choice(LOAD_TIMES)}
 
     def stored():
         row = dict(zip(["customer_name", "email", "ip_address", "gender", "ssn"], attributes()))
-        validity = {"effective_date": draw.choice(VALIDITIES), "expiration_date": draw.choice([OPEN_END, draw.choice(VALIDITIES)])}
+        effective, expiration = draw.choices(VALIDITIES, k=2)
+        validity = {"effective_date": effective, "expiration_date": draw.choice([OPEN_END, expiration])}
         key = {"customer_id": customer() or draw.randrange(60, 70), "is_current": draw.random() < 0.5}
         return row | validity | key | {"load_time": draw.choice(LOAD_TIMES[:2])}
 
@@ -141,14 +156,14 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "customer_files": _awkward_files(draw, delivered),
         "group_members": [
             {"principal": principal, "group_name": group}
-            for principal, groups in {"ops_admin": ["admin", "Dev"], "analyst_01": ["Admin", "Dev", "sales"], "guest": ["x"]}.items()
+            for principal, groups in GROUPS.items()
             for group in groups
         ],
         "layer_grants": [
             {"layer_name": layer, "group_name": group, "privilege_name": privilege}
             for layer in ("bronze", "silver", "gold")
             for group in ("admin", "Dev", "sales", "nobody")
-            for privilege in draw.choices(["ALL PRIVILEGES", *["USE CATALOG", "USE SCHEMA", "SELECT", "BROWSE"] * 3], k=3)
+            for privilege in draw.choices(PRIVILEGES, k=3)
         ],
     }
 
@@ -156,7 +171,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
 def _awkward_files(draw: random.Random, new_row) -> list[dict]:
     def text(fields):
         out = io.StringIO()
-        csv.writer(out, lineterminator="", quoting=draw.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL])).writerow(fields)
+        quoting = draw.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL])
+        csv.writer(out, lineterminator="", quoting=quoting).writerow(fields)
         return out.getvalue()
 
     def content():
@@ -164,17 +180,21 @@ def _awkward_files(draw: random.Random, new_row) -> list[dict]:
         header += draw.sample(["Channel", "load_time", "unit price", "a.b", "Größe"], k=draw.choice([0, 0, 1, 2]))
         if draw.random() < 0.3:
             draw.shuffle(header)
-        lines = [*draw.choice([[], [], ["", "  "]]), text([draw.choice([name, name.upper() if name.isascii() else name]) for name in header])]
+        spelled = [name.upper() if name.isascii() and draw.random() < 0.5 else name for name in header]
+        lines = [*draw.choice([[], [], ["", "  "]]), text(spelled)]
         for _ in range(draw.choice([0, 5, 20, 40])):
             row = new_row()
-            fields = [draw.choice(ODD_NUMBERS) if draw.random() < 0.05 else row.get(name, draw.randrange(9)) for name in header]
+            fields = [draw.choice(ODD_NUMBERS) if draw.random() < 0.05 else row.get(name, 3) for name in header]
             fields = ["" if field is None else str(field).strip("\n") for field in fields]
-            fields = draw.choice([fields] * 7 + [fields[:-2], [*fields, ""], [*fields, "", "stray, value"], ["x", *fields]])
+            ragged = [fields[:-2], [*fields, ""], [*fields, "", "stray, value"], ["x", *fields]]
+            fields = draw.choice([fields] * 7 + ragged)
             lines.append(draw.choice([text(fields)] * 20 + ["", " ", ",,,", "#note", text(header)]))
         return draw.choice(["\n", "\r\n"]).join([*lines, *draw.choice([[], [""]])])
 
-    names = [f"feed_{n}.csv" for n in range(14)] + ["_hidden", ".dot.csv", "a b+c%20.csv", "x:y*[1].csv.gz", "ü/ö@1@.csv"]
+    odd_names = ["_hidden", ".dot.csv", "a b+c%20.csv", "x:y*[1].csv.gz", "ü/ö@1@.csv"]
+    names = [f"feed_{n}.csv" for n in range(14)] + odd_names
     contents = ["", "\r\n \n", *[content() for _ in names[4:]]]
     contents += [max(contents, key=len)] * 2
-    arrivals = [datetime(2023, month, day) for month in (1, 2, 3) for day in (1, 20)] + [datetime(2023, 2, 20, 0, 0, 0, 1)]
-    return [{"file_name": name, "modified_at": draw.choice(arrivals), "content": body} for name, body in zip(names, contents)]
+    arrivals = [datetime(2023, month, day) for month in (1, 2, 3) for day in (1, 20)]
+    arrivals.append(datetime(2023, 2, 20, microsecond=1))
+    return [landed(name, body, draw.choice(arrivals)) for name, body in zip(names, contents)]

@@ -1,9 +1,11 @@
-"""Helpers for comparing results."""
+"""Helpers for setting up and comparing results."""
 
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +26,24 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(owner, name: str, call: int = 1):
+    """Within a block, let a function raise ``Stopped`` instead of running, from the given call on."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*arguments, **named):
+        if next(calls) >= call:
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **named)
+
+    with patch.object(owner, name, interrupted):
+        yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:

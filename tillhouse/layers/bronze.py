@@ -23,7 +23,12 @@ SURPLUS_PREFIX = "_c"
 
 
 def ingest(
-    feed: Feed, folder: str, checkpoint: str, table: Table, hints: str = "", files_per_batch: int = landing.FILES_PER_BATCH
+    feed: Feed,
+    folder: str,
+    checkpoint: str,
+    table: Table,
+    hints: str = "",
+    files_per_batch: int = landing.FILES_PER_BATCH,
 ) -> None:
     """Append the files of a landing folder that the checkpoint hasn't seen, and return when all are in.
 
@@ -80,7 +85,10 @@ def _rows(batch: landing.CsvFiles, columns: list[FeedColumn]) -> DataFrame:
     places = F.array(*[F.array_position("header", column.header).cast("int") - 1 for column in columns])
     records = batch.records(_places=places, _width=F.size("header")).withColumnRenamed("fields", "_fields")
     cells = {column: F.nullif(F.get("_fields", F.col("_places")[n]), F.lit("")) for n, column in enumerate(columns)}
-    values = [csv.typed(cell, DataType.fromDDL(c.data_type)).alias(c.name, metadata=c.metadata) for c, cell in cells.items()]
+    values = [
+        csv.typed(cell, DataType.fromDDL(column.data_type)).alias(column.name, metadata=column.metadata)
+        for column, cell in cells.items()
+    ]
     rescued = _rescued({column.name: cell for column, cell in cells.items() if column.data_type != "string"})
     return records.select("*", *values).select(
         *[column.name for column in columns], rescued.alias("rescued_data"), "file_name", "modified_at"

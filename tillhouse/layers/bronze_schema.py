@@ -39,7 +39,7 @@ class FeedColumn:
 def stored_columns(schema: StructType | None) -> list[FeedColumn]:
     """The feed's own columns in the schema of a bronze table."""
     return [
-        FeedColumn(column.name, column.metadata["header"], column.dataType.simpleString(), column.metadata["first_seen"])
+        FeedColumn(column.name, data_type=column.dataType.simpleString(), **column.metadata)
         for column in schema or []
         if "header" in column.metadata
     ]

@@ -7,7 +7,8 @@ ten, and the largest account has no more rows in the join than there are countri
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, sales_total
+from tillhouse.functions.measures import added_up, line_sums
+from tillhouse.functions.money import cents
 from tillhouse.layers.silver_customers import ATTRIBUTES, CUSTOMER
 from tillhouse.layers.silver_invoices import with_year_and_month
 from tillhouse.operators.asof import attributes_as_of
@@ -20,16 +21,6 @@ GRAIN = ["country", "customer_id", "invoice_date"]
 STORAGE_ORDER = ["customer_id", "invoice_year", "invoice_month"]
 
 
-def line_sums() -> list[Column]:
-    """Aggregates over lines: ``quantity`` and the unrounded ``amount``."""
-    return [F.sum("quantity").alias("quantity"), sales_total().alias("amount")]
-
-
-def added_up() -> list[Column]:
-    """Aggregates that add up rows of ``line_sums``."""
-    return [F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")]
-
-
 def daily_totals(lines: DataFrame) -> DataFrame:
     """``line_sums`` per country, customer and day."""
     return lines.groupBy(*GRAIN).agg(*line_sums())
@@ -74,7 +65,8 @@ def sales_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Gold with the attributes that were valid at each line's ``sold_at``; every line counts once."""
     per_minute = stage(lines.groupBy("country", "customer_id", "sold_at").agg(*line_sums()))
     matched = attributes_as_of(per_minute, "sold_at", ["country"], versions, CUSTOMER)
-    return published(matched.withColumn("invoice_date", F.to_date("sold_at")).groupBy(*GRAIN, *ATTRIBUTES).agg(*added_up()))
+    days = matched.withColumn("invoice_date", F.to_date("sold_at")).groupBy(*GRAIN, *ATTRIBUTES)
+    return published(days.agg(*added_up()))
 
 
 def overwrite(table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -86,4 +78,5 @@ def sorted_export(lines: DataFrame) -> DataFrame:
     """Daily totals without personal data, sorted within and across partitions, with their ``sort_rank``."""
     totals = published(daily_totals(lines), attributes=())
     ranked = totals_before(totals, STORAGE_ORDER, earlier=F.lit(1))
-    return ranked.select((F.col("earlier") + 1).alias("sort_rank"), *totals.columns).sortWithinPartitions(*STORAGE_ORDER)
+    sort_rank = (F.col("earlier") + 1).alias("sort_rank")
+    return ranked.select(sort_rank, *totals.columns).sortWithinPartitions(*STORAGE_ORDER)

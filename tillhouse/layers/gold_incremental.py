@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import added_up
 from tillhouse.layers import gold
 from tillhouse.layers.gold import GRAIN
 from tillhouse.layers.silver_customers import ATTRIBUTES, records, upsert_current
@@ -38,7 +39,8 @@ class IncrementalGold:
             return
         delivered = new_records.select("customer_id").distinct()
         latest = stage(self._latest().join(delivered, "customer_id", "left_semi"))
-        self._write(self.table.read().join(latest, "customer_id").where(F.col("latest") != F.struct(*ATTRIBUTES)), progress)
+        outdated = self.table.read().join(latest, "customer_id").where(F.col("latest") != F.struct(*ATTRIBUTES))
+        self._write(outdated, progress)
 
     def add_lines(self, lines: DataFrame, progress: Progress) -> None:
         """Add silver lines to the rows of their country, customer and day, however long ago that day was."""
@@ -49,7 +51,7 @@ class IncrementalGold:
             totals, stored = stage(totals), self.table.read()
             gaining = stored.join(totals, [stored[key].eqNullSafe(totals[key]) for key in GRAIN], "left_semi")
             both = totals.unionByName(gaining.select(totals.columns))
-            totals = both.groupBy(*GRAIN).agg(*gold.added_up(), F.min("created_in").alias("created_in"))
+            totals = both.groupBy(*GRAIN).agg(*added_up(), F.min("created_in").alias("created_in"))
         self._write(totals.join(self._latest(), "customer_id", "left"), progress)
 
     def read(self, *further: Column) -> DataFrame:

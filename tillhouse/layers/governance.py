@@ -13,6 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents, sales_total
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -58,13 +59,15 @@ def attach(policy: Policy, table: Table, members: Table, reader: str | None = No
         raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))} to mask")
     view = f"{table.name}_governed{_suffix(reader) if reader is not None else ''}"
     principal = "current_user()" if reader is None else _literal(reader)
-    is_admin = f"(SELECT count(*) > 0 FROM {members.name} WHERE principal = {principal} AND group_name = '{ADMIN_GROUP}')"
+    membership = f"principal = {principal} AND group_name = '{ADMIN_GROUP}'"
+    is_admin = f"(SELECT count(*) > 0 FROM {members.name} WHERE {membership})"
     columns = [
-        f"CASE WHEN {is_admin} THEN `{name}` ELSE {_literal(policy.masks[name])} END AS `{name}`" if name in policy.masks else f"`{name}`"
+        f"if({is_admin}, `{name}`, {_literal(policy.masks[name])}) AS `{name}`" if name in policy.masks else f"`{name}`"
         for name in table.schema.names
     ]
     table.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {table.name} WHERE {is_admin} OR ({policy.visible_rows})"
+        f"""CREATE OR REPLACE VIEW {view} AS
+        SELECT {", ".join(columns)} FROM {table.name} WHERE {is_admin} OR ({policy.visible_rows})"""
     )
     return view
 
@@ -85,7 +88,8 @@ def effective_privileges(members: DataFrame, grants: DataFrame) -> DataFrame:
     held = members.join(grants.distinct(), "group_name").groupBy("principal", "layer_name")
     held = held.agg(F.sort_array(F.collect_set("privilege_name")).alias("privileges"))
     privileges = F.coalesce("privileges", F.array())
-    can_read = F.array_contains(privileges, ALL_PRIVILEGES) | (F.size(F.array_except(F.lit(READ_PRIVILEGES), privileges)) == 0)
+    lacking = F.array_except(F.lit(READ_PRIVILEGES), privileges)
+    can_read = F.array_contains(privileges, ALL_PRIVILEGES) | (F.size(lacking) == 0)
     everyone = _principals(members).withColumn("layers", layers).withColumn("layer_name", F.explode("layers"))
     return everyone.join(held, ["principal", "layer_name"], "left").select(
         "principal", "layer_name", privileges.alias("privileges"), can_read.alias("can_read"), "is_admin"
@@ -97,7 +101,7 @@ def yearly_sales_by_reader(lines: DataFrame, members: DataFrame) -> DataFrame:
 
     There are only two ways to see the lines, so the figures are computed twice, not once per principal.
     """
-    totals = lines.groupBy("invoice_year", "country", "customer_id").agg(F.count("*").alias("lines"), sales_total().alias("amount"))
+    totals = lines.groupBy("invoice_year", "country", "customer_id").agg(line_count(), sales_total().alias("amount"))
     figures = (
         totals.withColumn("is_admin", F.explode(_audiences(GOLD_SALES)))
         .groupBy("is_admin", "invoice_year")

@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import sale_clock, sale_date
+from tillhouse.layers.feeds import INVOICES
 from tillhouse.sources.loads import unapplied_loads
 from tillhouse.sources.table import Table
 
 # The bronze columns that make up a line as the shop sent it; lines have no other key.
-LINE_COLUMNS = ["invoiceno", "stockcode", "description", "quantity", "invoicedate", "unitprice", "customerid", "country"]
-SILVER_NAMES = {"invoiceno": "invoice_no", "stockcode": "stock_code", "unitprice": "unit_price", "customerid": "customer_id"}
+LINE_COLUMNS = list(INVOICES.columns)
+SILVER_NAMES = {
+    "invoiceno": "invoice_no",
+    "stockcode": "stock_code",
+    "unitprice": "unit_price",
+    "customerid": "customer_id",
+}
 SILVER_COLUMNS = [
     "invoice_no",
     "stock_code",

@@ -14,6 +14,7 @@ from tillhouse.layers.feeds import FEEDS, Feed
 from tillhouse.layers.silver_customers import CUSTOMER
 from tillhouse.operators.skew import spread_join
 from tillhouse.session import side_by_side
+from tillhouse.sources.landing import tuned_for_small_files
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,7 +55,8 @@ class Workflow:
             checkpoint, table = self.warehouse.checkpoint(f"landing_{feed.name}"), self.warehouse.bronze(feed.name)
             bronze.ingest(feed, self.folder(feed), checkpoint, table, self.hints.get(feed.name, ""))
 
-        side_by_side(self.warehouse.spark, *[partial(ingest_feed, feed) for feed in feeds])
+        with tuned_for_small_files(self.warehouse.spark):
+            side_by_side(self.warehouse.spark, *[partial(ingest_feed, feed) for feed in feeds])
 
     def load_customers(self, run_time: datetime | None = None) -> None:
         """Merge the customers with new bronze rows into the dimension, each by its line from the newest file."""

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import invoice_count
 from tillhouse.functions.money import sales_total
 from tillhouse.layers.silver_invoices import dated
 from tillhouse.sources.scratch import stage
@@ -31,7 +32,7 @@ def weekly_forecast(lines: DataFrame, first_week: date, weeks: int = 8) -> DataF
         raise ValueError(f"can forecast 1 to {YEAR_WEEKS - 1} weeks")
     past = dated(lines.where(F.col("country").isNotNull())).where(F.col("invoice_date") < first_week)
     week = F.floor(F.datediff("invoice_date", F.lit(first_week)) / 7).alias("week")
-    history = stage(past.groupBy("country", week).agg(sales_total().alias("amount"), F.count_distinct("invoice_no").alias("invoices")))
+    history = stage(past.groupBy("country", week).agg(sales_total().alias("amount"), invoice_count()))
     pooled = dict(history.where(F.col("week") >= -2 * YEAR_WEEKS).groupBy("week").sum("invoices").collect())
 
     def total(measure: str, chosen: Sequence[int]) -> Column:

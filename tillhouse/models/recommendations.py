@@ -37,7 +37,7 @@ def recommend(lines: DataFrame, today: date, size: int = 10, seed: int = 7, tile
         ratings = spread_join(bought.join(customers, "customer_id"), products, "stock_code")
         ratings = stage(ratings.select("user", "item", F.least("count", F.lit(FULL_CONFIDENCE_LINES)).alias("rating")))
         blocks = min(shuffle_width(lines.sparkSession), 2 * user_tiles)
-        learner = ALS(rank=24, maxIter=5, regParam=0.3, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=seed)
+        learner = ALS(rank=24, maxIter=5, regParam=0.3, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
         model = learner.fit(ratings)
         owned = ratings.groupBy("user").agg(F.collect_list("item").alias("owned"))
         users = customers.join(model.userFactors.toDF("user", "factors"), "user").join(owned, "user")
@@ -53,7 +53,8 @@ def recommend(lines: DataFrame, today: date, size: int = 10, seed: int = 7, tile
 
 def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
     """The distinct keys, numbered from 0 in their order, as the factorization needs."""
-    return stage(totals_before(rows.select(key).distinct(), [key], earlier=F.lit(1)).select(key, F.col("earlier").cast("int").alias(number)))
+    ranked = totals_before(rows.select(key).distinct(), [key], earlier=F.lit(1))
+    return stage(ranked.select(key, F.col("earlier").cast("int").alias(number)))
 
 
 def _own_tile(number: str, side: int) -> Column:
@@ -80,7 +81,7 @@ def _best_per_tile(users: DataFrame, items: DataFrame, size: int) -> DataFrame:
         kept = min(size, len(items))
         rows, columns = np.arange(len(users)).repeat(kept), scores.argpartition(-kept)[:, -kept:].ravel()
         best = scores[rows, columns].astype("float64")
-        picks = {"customer_id": users["customer_id"].take(rows), "stock_code": items["stock_code"].take(columns), "score": best}
-        return pa.table(picks).filter(np.isfinite(best))
+        picks = {"customer_id": users["customer_id"].take(rows), "stock_code": items["stock_code"].take(columns)}
+        return pa.table(picks | {"score": best}).filter(np.isfinite(best))
 
     return users.groupBy("row", "column").cogroup(items.groupBy("row", "column")).applyInArrow(score_tile, SCORES)

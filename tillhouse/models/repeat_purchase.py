@@ -56,7 +56,7 @@ def _profiles(visits: DataFrame, days: list[date], horizon_days: int) -> DataFra
 def _features() -> list[Column]:
     pace = F.col("invoices") / (F.col("tenure_days") + TENURE_PRIOR_DAYS)
     purchases_missed = F.col("recency_days") * pace
-    return [F.log1p("recency_days"), F.log(pace), F.log1p(purchases_missed), F.log1p("last_horizon"), F.log1p("last_year")]
+    return [F.log(pace), *map(F.log1p, ["recency_days", purchases_missed, "last_horizon", "last_year"])]
 
 
 def _fitted_log_odds(examples: DataFrame) -> Column:
@@ -66,4 +66,5 @@ def _fitted_log_odds(examples: DataFrame) -> Column:
         return F.log(F.lit((returned + 1) / (lapsed + 1)))
     training = examples.select("label", array_to_vector(F.array(*_features())).alias("features"))
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, _features())), F.lit(model.intercept))
+    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, _features())]
+    return sum(terms, F.lit(model.intercept))

@@ -18,10 +18,11 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     """
     buyers = recency_frequency_spend(lines)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    count, means, deviations = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = [F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop)]
+    count, means, spreads = buyers.agg(F.count("*"), *moments).first()
     if not count:
         return buyers.withColumn("segment", F.lit(0))
-    point = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
+    point = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
     points = buyers.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
     spend = [center[MEASURES.index("amount")] for center in model.clusterCenters()]

@@ -11,7 +11,9 @@ def _midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def attributes_as_of(facts: DataFrame, at: str, grain: list[str], versions: DataFrame, dimension: Type2Dimension) -> DataFrame:
+def attributes_as_of(
+    facts: DataFrame, at: str, grain: list[str], versions: DataFrame, dimension: Type2Dimension
+) -> DataFrame:
     """Give each fact the attributes that its key had at the clock ``at``; null if no version was valid.
 
     Facts must be unique by key, ``at`` and ``grain``. Of several valid versions the one that began
@@ -31,13 +33,14 @@ def attributes_as_of(facts: DataFrame, at: str, grain: list[str], versions: Data
     )
     pieces = (
         spread_join(intervals, facts.select(key, "_day").distinct(), key)
-        .withColumns({"_from": F.greatest("valid_from", _midnight(day)), "_until": F.least("valid_until", _midnight(day + 1))})
+        .withColumn("_from", F.greatest("valid_from", _midnight(day)))
+        .withColumn("_until", F.least("valid_until", _midnight(day + 1)))
         .where(F.col("_from") < F.col("_until"))
         .groupBy(key, "_day", "_from", "_until")
         .agg(F.max("_version").alias("_version"))
         .withColumnsRenamed({key: "_key", "_day": "_piece_day"})
     )
-    covers = [F.col(key) == F.col("_key"), day == F.col("_piece_day"), F.col("_from") <= F.col(at), F.col(at) < F.col("_until")]
+    covers = [F.col(key) == F.col("_key"), day == F.col("_piece_day"), F.expr(f"_from <= {at} AND {at} < _until")]
     best_first = Window.partitionBy(key, "_day", at, *grain).orderBy(F.desc("_version"))
     matched = facts.join(pieces, covers, "left").withColumn("_choice", F.row_number().over(best_first))
     return matched.where(F.col("_choice") == 1).select(*facts.columns, "_version.*").drop("_day", "valid_from")

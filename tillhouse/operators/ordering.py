@@ -47,7 +47,9 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **values: Colu
     return ranged.repartitionById(ranges, "_range").withColumns({name: before(name) for name in values}).drop("_range")
 
 
-def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str], hot: Sequence = ()) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str], hot: Sequence = ()
+) -> DataFrame:
     """Walk each key's rows in order, adding ``ordinal`` (from 1), ``previous`` and ``following``.
 
     The neighbours are structs of the ``carried`` columns, null at either end. The order must be
@@ -60,7 +62,11 @@ def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], carried: Se
         rows = rows.withColumn("_day", F.when(is_one_of(key, list(hot)), F.to_date(order[0])))
     walk = Window.partitionBy(*parts).orderBy(*order)
     linked = rows.withColumns(
-        {"ordinal": F.row_number().over(walk), "previous": F.lag(value).over(walk), "following": F.lead(value).over(walk)}
+        {
+            "ordinal": F.row_number().over(walk),
+            "previous": F.lag(value).over(walk),
+            "following": F.lead(value).over(walk),
+        }
     )
     if not hot:
         return linked

@@ -31,7 +31,8 @@ def with_validity(versions: DataFrame) -> DataFrame:
 
 def in_whole_seconds(versions: DataFrame) -> DataFrame:
     """Show the validity as 'yyyy-MM-dd HH:mm:ss', whichever way the runs wrote it."""
-    return versions.withColumns({name: seconds_text(validity_clock(F.col(name))) for name in ("effective_date", "expiration_date")})
+    validity = ("effective_date", "expiration_date")
+    return versions.withColumns({name: seconds_text(validity_clock(F.col(name))) for name in validity})
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,9 @@ class Type2Dimension:
         """The records of a source, one per key, that are new or differ from a current version."""
         compared = self._compared(source, versions).where(self._departs_from_current())
         change_type = F.when(F.col("current_rows") == 0, "new").otherwise("changed")
-        return compared.select(*self.record_columns, change_type.alias("change_type"), "changed_columns", "current_rows")
+        return compared.select(
+            *self.record_columns, change_type.alias("change_type"), "changed_columns", "current_rows"
+        )
 
     def merge_source(self, changes: DataFrame) -> DataFrame:
         """Changes in the shape that a single SQL MERGE on ``merge_key`` needs.
@@ -84,7 +87,8 @@ class Type2Dimension:
         is_new = F.col("change_type") == "new"
         actions = F.when(is_new, F.lit(["insert"])).otherwise(F.lit(["close", "insert"]))
         merge_key = F.when(is_new | (F.col("action") == "close"), F.col(self.key))
-        return changes.withColumn("action", F.explode(actions)).select(merge_key.alias("merge_key"), "action", *self.record_columns)
+        staged = changes.withColumn("action", F.explode(actions))
+        return staged.select(merge_key.alias("merge_key"), "action", *self.record_columns)
 
     def next_versions(self, source: DataFrame, versions: DataFrame, run_time: datetime) -> DataFrame:
         """The versions that merging a source, with one record per key, adds at the run time."""
@@ -97,14 +101,16 @@ class Type2Dimension:
         be compared with the dimension and every later one with the load before.
         """
         loads = self._compared(self.load_by_load(records), versions)
-        starts = loads.where(F.when(F.col("ordinal") == 1, self._departs_from_current()).otherwise(self._departs_from_previous()))
-        return self._chained(starts.withColumn("valid_from", utc_clock(F.col("load_time"))), OPEN_END).drop("version_no")
+        departs = F.when(F.col("ordinal") == 1, self._departs_from_current()).otherwise(self._departs_from_previous())
+        starts = loads.where(departs).withColumn("valid_from", utc_clock(F.col("load_time")))
+        return self._chained(starts, OPEN_END).drop("version_no")
 
     def continued(self, versions: DataFrame, added: DataFrame) -> DataFrame:
         """All rows of the keys that get new versions: history, closed current rows and the additions."""
         closing = added.groupBy(self.key).agg(F.min("effective_date").alias("closed_at"))
         expiration = F.when(F.col("is_current"), F.col("closed_at")).otherwise(F.col("expiration_date"))
-        closed = spread_join(versions, closing, self.key).withColumns({"expiration_date": expiration, "is_current": F.lit(False)})
+        stored = spread_join(versions, closing, self.key)
+        closed = stored.withColumns({"expiration_date": expiration, "is_current": F.lit(False)})
         return closed.select(self.version_columns).unionByName(added)
 
     def replay(self, records: DataFrame) -> DataFrame:
@@ -147,7 +153,8 @@ class Type2Dimension:
         )
         breaks = self._breaks(timed.where(sound), hot_keys(versions, self.key))
         report = counts.join(breaks, self.key, "left").fillna(0, ["gaps", "overlaps", "unchanged"])
-        return report.where((F.col("current_rows") != 1) | (F.greatest("bad_intervals", "gaps", "overlaps", "unchanged") > 0))
+        most_faults = F.greatest("bad_intervals", "gaps", "overlaps", "unchanged")
+        return report.where((F.col("current_rows") != 1) | (most_faults > 0))
 
     def _breaks(self, versions: DataFrame, hot: Sequence) -> DataFrame:
         """Per key, the rows that leave a gap after, overlap or repeat the row before them.
@@ -185,7 +192,8 @@ class Type2Dimension:
             stored = F.col(f"current_{name}")
             return stored.isNotNull() & ~(stored[0].eqNullSafe(F.col(name)) & stored[1].eqNullSafe(F.col(name)))
 
-        current = versions.where("is_current").groupBy(self.key).agg(F.count("*").alias("current_rows"), *map(extremes, self.attributes))
+        summary = [F.count("*").alias("current_rows"), *map(extremes, self.attributes)]
+        current = versions.where("is_current").groupBy(self.key).agg(*summary)
         return records.join(current, self.key, "left").withColumns(
             {
                 "changed_columns": F.array_compact(F.array(*[F.when(differs(name), name) for name in self.attributes])),
@@ -205,7 +213,8 @@ class Type2Dimension:
 
     def _chained(self, starts: DataFrame, open_end: str, hot: Sequence = ()) -> DataFrame:
         """Turn records with a ``valid_from`` into numbered versions that each end where the next begins."""
-        walked = with_neighbours(starts.select(*self.record_columns, "valid_from"), self.key, ["valid_from"], ["valid_from"], hot)
+        starts = starts.select(*self.record_columns, "valid_from")
+        walked = with_neighbours(starts, self.key, ["valid_from"], ["valid_from"], hot)
         return walked.select(
             *self.record_columns,
             millis_text(F.col("valid_from")).alias("effective_date"),

@@ -36,6 +36,8 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, spans: Sequence[int
     block = Window.partitionBy("span", F.floor(F.col("number") / F.col("span")))
     union = F.hll_union_agg("sketch")
     head = F.struct(F.col(day), union.over(block.orderBy(day)).alias("sketch"))
-    tail = F.struct(F.date_add(day, F.col("span") - 1).alias(day), union.over(block.orderBy(F.desc(day))).alias("sketch"))
+    end_of_span = F.date_add(day, F.col("span") - 1)
+    tail = F.struct(end_of_span.alias(day), union.over(block.orderBy(F.desc(day))).alias("sketch"))
     parts = days.select("span", "last", F.array(head, tail).alias("parts")).select("span", "last", F.inline("parts"))
-    return parts.where(F.col(day) <= F.col("last")).groupBy("span", day).agg(merged_estimate("sketch").alias("estimate"))
+    parts = parts.where(F.col(day) <= F.col("last"))
+    return parts.groupBy("span", day).agg(merged_estimate("sketch").alias("estimate"))

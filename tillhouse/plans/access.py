@@ -26,7 +26,8 @@ def governed_bronze_customers(spark: SparkSession, data_dir: str, readers: Seque
     """The bronze customers as each reader sees them: only admins get the ssn."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.bronze_customers.create(inputs.bronze_customers)
-    return _as_seen_by(readers, governance.BRONZE_CUSTOMERS, warehouse.bronze_customers, warehouse, inputs).drop("rescued_data")
+    seen = _as_seen_by(readers, governance.BRONZE_CUSTOMERS, warehouse.bronze_customers, warehouse, inputs)
+    return seen.drop("rescued_data")
 
 
 def governed_silver_customers(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
@@ -49,7 +50,9 @@ def governed_sales_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.yearly_sales_by_reader(inputs.lines, inputs.read("group_members"))
 
 
-def _as_seen_by(readers: Sequence[str], policy: Policy, table: Table, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+def _as_seen_by(
+    readers: Sequence[str], policy: Policy, table: Table, warehouse: Warehouse, inputs: Inputs
+) -> DataFrame:
     governance.store_members(warehouse, inputs.read("group_members"))
     views = {reader: governance.attach(policy, table, warehouse.group_members, reader) for reader in readers}
     return labelled("reader", {reader: inputs.spark.table(view) for reader, view in views.items()})

@@ -14,7 +14,8 @@ WHERE reader IN {_ADMINS} OR {open_to_all}"""
 
 
 EFFECTIVE_PRIVILEGES = f"""
-WITH everyone AS (SELECT DISTINCT principal, unnest((SELECT list(layer_name) FROM layer_grants)) AS layer_name FROM group_members),
+WITH everyone AS (
+    SELECT DISTINCT principal, unnest((SELECT list(layer_name) FROM layer_grants)) AS layer_name FROM group_members),
 held AS (
     SELECT principal, layer_name, list_sort(list(DISTINCT privilege_name)) AS names
     FROM group_members JOIN layer_grants USING (group_name) GROUP BY ALL)

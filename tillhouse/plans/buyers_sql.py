@@ -6,7 +6,8 @@ TOP_CUSTOMERS = f"""
 SELECT country, invoice_year,
        (row_number() OVER (PARTITION BY country, invoice_year ORDER BY amount DESC, customer_id))::INT AS position,
        customer_id, customer_name, gender, invoices, amount
-FROM (SELECT country, invoice_year, customer_id, count(DISTINCT invoice_no) AS invoices, {AMOUNT_OR_ZERO}::DOUBLE AS amount
+FROM (SELECT country, invoice_year, customer_id, count(DISTINCT invoice_no) AS invoices,
+             {AMOUNT_OR_ZERO}::DOUBLE AS amount
       FROM {PURCHASES} GROUP BY ALL)
 LEFT JOIN {LATEST_RECORDS} USING (customer_id)
 QUALIFY position <= 10"""

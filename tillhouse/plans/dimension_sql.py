@@ -11,6 +11,7 @@ from tillhouse.plans.inputs_sql import (
 )
 
 _NAMES = ATTRIBUTES.split(", ")
+_SECONDS = "'%Y-%m-%d %H:%M:%S'"
 _MILLIS = "'%Y-%m-%d %H:%M:%S.%g'"
 _READABLE = r"'\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'"
 TIMED_VERSIONS = f"""(
@@ -89,7 +90,7 @@ _RECORD_PER_RUN = f"""(
     WHERE {LOAD_CLOCK} < valid_from OR valid_from = '2023-01-02'
     QUALIFY row_number() OVER (
         PARTITION BY customer_id, valid_from ORDER BY load_time DESC, {GREATEST_ATTRIBUTES_FIRST}) = 1)"""
-DIMENSION_AFTER_THREE_RUNS = f"""SELECT * EXCLUDE (version_no) FROM ({_chain(_RECORD_PER_RUN, "'%Y-%m-%d %H:%M:%S'")})"""
+DIMENSION_AFTER_THREE_RUNS = f"SELECT * EXCLUDE (version_no) FROM ({_chain(_RECORD_PER_RUN, _SECONDS)})"
 
 REPLAYED_DIMENSION = _chain(f"(SELECT *, {LOAD_CLOCK} AS valid_from FROM {RECORD_PER_LOAD})")
 
@@ -123,12 +124,14 @@ HAVING current_rows <> 1 OR bad_intervals + gaps + "overlaps" + unchanged > 0"""
 
 ATTRIBUTE_CHANGES = f"""
 WITH steps AS (
-    SELECT *, lag([{ATTRIBUTES}]) OVER (PARTITION BY customer_id ORDER BY load_time) AS previous FROM {RECORD_PER_LOAD}),
+    SELECT *, lag([{ATTRIBUTES}]) OVER (PARTITION BY customer_id ORDER BY load_time) AS previous
+    FROM {RECORD_PER_LOAD}),
 pairs AS (
     SELECT customer_id, date_trunc('month', {LOAD_CLOCK})::DATE AS load_month, unnest({_NAMES}) AS attribute,
            unnest(previous) AS old_value, unnest([{ATTRIBUTES}]) AS new_value
     FROM steps WHERE previous IS NOT NULL)
-SELECT load_month, attribute, count(*) FILTER (old_value IS NULL) AS filled, count(*) FILTER (new_value IS NULL) AS cleared,
+SELECT load_month, attribute,
+       count(*) FILTER (old_value IS NULL) AS filled, count(*) FILTER (new_value IS NULL) AS cleared,
        count(*) FILTER (old_value <> new_value) AS replaced, count(DISTINCT customer_id) AS customers
 FROM pairs WHERE old_value IS DISTINCT FROM new_value
 GROUP BY ALL"""
@@ -139,7 +142,8 @@ WITH RECURSIVE marks AS (
     UNION
     SELECT customer_id, 'email', translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
     FROM {RECORDS}),
-links AS (SELECT a.customer_id AS one, b.customer_id AS other FROM marks a JOIN marks b USING (kind, mark) WHERE mark <> ''),
+links AS (
+    SELECT a.customer_id AS one, b.customer_id AS other FROM marks a JOIN marks b USING (kind, mark) WHERE mark <> ''),
 reach(customer_id, reached) AS (
     SELECT customer_id, customer_id FROM marks
     UNION

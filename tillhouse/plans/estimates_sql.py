@@ -23,7 +23,8 @@ GROUP BY ALL"""
 
 HEAVY_KEYS = f"""
 SELECT key_type, key_value, count(*) AS lines
-FROM (SELECT unnest(['customer', 'product']) AS key_type, unnest([customer_id::VARCHAR, stock_code]) AS key_value FROM {LINES})
+FROM (SELECT unnest(['customer', 'product']) AS key_type, unnest([customer_id::VARCHAR, stock_code]) AS key_value
+      FROM {LINES})
 WHERE key_value IS NOT NULL
 GROUP BY key_type, key_value
 HAVING count(*) * 200 >= (SELECT count(*) FROM {LINES})"""

@@ -12,11 +12,13 @@ from tillhouse.layers import bronze, bronze_quality, bronze_schema
 from tillhouse.layers.feeds import CUSTOMERS, FEEDS, INVOICES, Feed
 from tillhouse.plans.inputs import Inputs, Replay, labelled
 from tillhouse.session import side_by_side
+from tillhouse.sources.landing import tuned_for_small_files
 from tillhouse.sources.warehouse import Warehouse
 
 # The base columns as the feeds spell them.
-CUSTOMER_HEADER = ["CustomerID", "CustomerName", "email", "ip_address", "gender", "SSN"]
-INVOICE_HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+CUSTOMER_HEADER = "CustomerID,CustomerName,email,ip_address,gender,SSN"
+INVOICE_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+TEXT_IDS = "InvoiceNo string, CustomerID string"
 
 FEBRUARY, MARCH = datetime(2023, 2, 1), datetime(2023, 3, 1)
 
@@ -32,7 +34,7 @@ def bronze_invoices_ingest(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def bronze_schema_hints(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, hints: str = "InvoiceNo string, CustomerID string"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, hints: str = TEXT_IDS
 ) -> DataFrame:
     """Ingest the invoice files with overridden types, by default so that ids with letters are kept."""
     return _ingested(Replay(Inputs(spark, data_dir), warehouse, {INVOICES.name: hints}), INVOICES, INVOICE_HEADER)
@@ -42,10 +44,12 @@ def bronze_rescued_values(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Ingest both feeds and list every value that didn't fit, with its file and column, for repair."""
     replay = Replay(Inputs(spark, data_dir), warehouse)
     replay.deliver(*FEEDS).ingest(*FEEDS)
-    return labelled("feed", {feed.name: bronze.rescued_values(replay.warehouse.bronze(feed.name).read()) for feed in FEEDS})
+    return _for_both_feeds(spark, lambda feed: bronze.rescued_values(replay.warehouse.bronze(feed.name).read()))
 
 
-def bronze_feeds_incremental_runs(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (FEBRUARY, MARCH)) -> DataFrame:
+def bronze_feeds_incremental_runs(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (FEBRUARY, MARCH)
+) -> DataFrame:
     """Replay both feeds with one run per period and a last one that finds nothing, and show what each run added."""
     replay = Replay(Inputs(spark, data_dir))
 
@@ -54,7 +58,9 @@ def bronze_feeds_incremental_runs(spark: SparkSession, data_dir: str, cuts: Sequ
         version = table.version
         replay.ingest(feed)
         return table.appended_since(version)[0].agg(
-            F.lit(number).alias("run"), F.count_distinct("file_name").alias("files_added"), F.count("*").alias("rows_added")
+            F.lit(number).alias("run"),
+            F.count_distinct("file_name").alias("files_added"),
+            F.count("*").alias("rows_added"),
         )
 
     def runs(feed: Feed) -> DataFrame:
@@ -103,15 +109,18 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the business columns of both bronze tables: nulls, distinct values, skew and rescued cells."""
     inputs = Inputs(spark, data_dir)
     tables = {f"{feed.name}_raw": list(feed.columns) for feed in FEEDS}
-    return labelled("table_name", {name: bronze_quality.profile(inputs.read(name), columns) for name, columns in tables.items()})
+    profiles = {name: bronze_quality.profile(inputs.read(name), columns) for name, columns in tables.items()}
+    return labelled("table_name", profiles)
 
 
-def _ingested(replay: Replay, feed: Feed, header: list[str]) -> DataFrame:
+def _ingested(replay: Replay, feed: Feed, header: str) -> DataFrame:
     replay.deliver(feed).ingest(feed)
-    columns = [F.col(name.lower()).alias(name) for name in header]
-    return replay.warehouse.bronze(feed.name).read().select("file_name", *columns, F.col("rescued_data").isNotNull().alias("rescued"))
+    columns = [F.col(name.lower()).alias(name) for name in header.split(",")]
+    rescued = F.col("rescued_data").isNotNull().alias("rescued")
+    return replay.warehouse.bronze(feed.name).read().select("file_name", *columns, rescued)
 
 
 def _for_both_feeds(spark: SparkSession, job: Callable[[Feed], DataFrame]) -> DataFrame:
-    results = side_by_side(spark, *[partial(job, feed) for feed in FEEDS])
+    with tuned_for_small_files(spark):
+        results = side_by_side(spark, *[partial(job, feed) for feed in FEEDS])
     return labelled("feed", {feed.name: result for feed, result in zip(FEEDS, results)})

@@ -67,12 +67,20 @@ class Replay(Workflow):
     def deliver(self, *feeds: Feed, since: datetime | None = None, before: datetime | None = None) -> "Replay":
         """Put the feeds' files that arrived in a period, by default all, into the landing zone."""
         arrival = F.col("modified_at")
-        in_period = (arrival >= moment(since) if since else F.lit(True)) & (arrival < moment(before) if before else F.lit(True))
-        restores = [partial(archive.restore, self.inputs.files(feed).where(in_period), self.folder(feed)) for feed in feeds]
-        side_by_side(self.inputs.spark, *restores)
+
+        def restore(feed: Feed) -> None:
+            files = self.inputs.files(feed)
+            if since:
+                files = files.where(arrival >= moment(since))
+            if before:
+                files = files.where(arrival < moment(before))
+            archive.restore(files, self.folder(feed))
+
+        side_by_side(self.inputs.spark, *[partial(restore, feed) for feed in feeds])
         return self
 
 
 def labelled(column: str, parts: dict[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each with its part's name in a new first column."""
-    return reduce(DataFrame.unionByName, [part.select(F.lit(label).alias(column), "*") for label, part in parts.items()])
+    with_labels = [part.select(F.lit(label).alias(column), "*") for label, part in parts.items()]
+    return reduce(DataFrame.unionByName, with_labels)

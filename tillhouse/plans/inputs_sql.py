@@ -56,7 +56,8 @@ NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 BASE_COLUMNS = """CASE feed
     WHEN 'customers' THEN ['customerid', 'customername', 'email', 'ip_address', 'gender', 'ssn']
-    ELSE ['invoiceno', 'stockcode', 'description', 'quantity', 'invoicedate', 'unitprice', 'customerid', 'country'] END"""
+    ELSE ['invoiceno', 'stockcode', 'description', 'quantity', 'invoicedate', 'unitprice', 'customerid', 'country']
+    END"""
 
 _FIELDS = """[
     CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
@@ -64,7 +65,8 @@ _FIELDS = """[
 FILES = rf"""(
     SELECT * EXCLUDE (parsed), coalesce([lower(name) FOR name IN parsed[1]], []) AS header, parsed[2:] AS body
     FROM (SELECT *, [{_FIELDS} FOR line IN regexp_split_to_array(content, '\r?\n') IF trim(line, ' ') <> ''] AS parsed
-          FROM (SELECT 'customers' AS feed, * FROM customer_files UNION ALL SELECT 'invoices', * FROM invoice_files)))"""
+          FROM (SELECT 'customers' AS feed, * FROM customer_files
+                UNION ALL SELECT 'invoices', * FROM invoice_files)))"""
 DATA_LINES = f"(SELECT feed, file_name, modified_at, header, unnest(body) AS fields FROM {FILES})"
 
 
@@ -93,6 +95,9 @@ INVOICE_TYPES = {
     "CustomerID": "BIGINT",
     "Country": "VARCHAR",
 }
-CUSTOMER_TYPES = {"CustomerID": "BIGINT"} | dict.fromkeys(["CustomerName", "email", "ip_address", "gender", "SSN"], "VARCHAR")
+CUSTOMER_TYPES = {
+    "CustomerID": "BIGINT",
+    **dict.fromkeys(["CustomerName", "email", "ip_address", "gender", "SSN"], "VARCHAR"),
+}
 LANDED_INVOICES = bronze_rows("invoices", INVOICE_TYPES)
 LANDED_CUSTOMERS = bronze_rows("customers", CUSTOMER_TYPES)

@@ -36,7 +36,9 @@ ranked AS (
     SELECT *, count(*) OVER (PARTITION BY month_start ORDER BY delay) AS covered,
            count(*) OVER (PARTITION BY month_start) AS total
     FROM delays)
-SELECT invoice_year, invoice_month, count(*) AS lines, count(*) FILTER (delay > 1) AS late_lines, max(delay) AS max_delay,
+SELECT invoice_year, invoice_month, count(*) AS lines, count(*) FILTER (delay > 1) AS late_lines,
+       max(delay) AS max_delay,
        min(delay) FILTER (covered * 100 >= total * 99) AS p99_delay,
-       coalesce(round(sum(line_amount) FILTER (delay > 1), 2), 0)::DOUBLE AS late_amount, max(load_time) AS last_load_time
+       coalesce(round(sum(line_amount) FILTER (delay > 1), 2), 0)::DOUBLE AS late_amount,
+       max(load_time) AS last_load_time
 FROM ranked GROUP BY ALL"""

@@ -27,7 +27,7 @@ SELECT country, customer_id, {ATTRIBUTES}, invoice_year, invoice_month, invoice_
 FROM matched GROUP BY ALL"""
 
 RANKED_DAILY_SALES = f"""
-SELECT rank() OVER (ORDER BY customer_id NULLS FIRST, invoice_year NULLS FIRST, invoice_month NULLS FIRST) AS sort_rank, *
+SELECT rank() OVER (ORDER BY customer_id NULLS FIRST, invoice_year NULLS FIRST, invoice_month) AS sort_rank, *
 FROM (SELECT country, customer_id, invoice_year, invoice_month, invoice_date,
              sum(quantity)::BIGINT AS TotalQuantity, {AMOUNT}::DOUBLE AS TotalAmount
       FROM {LINES} GROUP BY ALL)"""
@@ -50,7 +50,8 @@ LINES_WITH_CUSTOMERS = f"SELECT * FROM ({SILVER_INVOICES}) LEFT JOIN {CURRENT_VE
 CUSTOMER_MISMATCHES = f"""
 SELECT customer_id,
        CASE WHEN customer_id IS NULL THEN 'no_id'
-            WHEN customer_id IN (SELECT customer_id FROM customer_versions) THEN 'closed' ELSE 'unknown' END AS mismatch,
+            WHEN customer_id IN (SELECT customer_id FROM customer_versions) THEN 'closed'
+            ELSE 'unknown' END AS mismatch,
        count(*) AS lines, {AMOUNT}::DOUBLE AS amount, max(invoice_date) AS last_invoice_date
 FROM {LINES} ANTI JOIN {CURRENT_VERSIONS} USING (customer_id)
 GROUP BY customer_id

@@ -12,7 +12,8 @@ WITH names AS (
 totals AS (
     SELECT country, gender, stock_code, sum(quantity)::BIGINT AS quantity, {AMOUNT_OR_ZERO}::DOUBLE AS amount
     FROM {_PRODUCT_LINES} LEFT JOIN {GENDERS} USING (customer_id) GROUP BY ALL)
-SELECT country, gender, (row_number() OVER (PARTITION BY country, gender ORDER BY amount DESC, stock_code))::INT AS position,
+SELECT country, gender,
+       (row_number() OVER (PARTITION BY country, gender ORDER BY amount DESC, stock_code))::INT AS position,
        stock_code, description, quantity, amount
 FROM totals LEFT JOIN names USING (stock_code)
 QUALIFY position <= 5"""

@@ -55,7 +55,8 @@ calendar AS (
     SELECT country, unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY))::DATE AS invoice_date
     FROM days GROUP BY country),
 filled AS (
-    SELECT country, invoice_date, sum(sold) AS sold FROM (SELECT * FROM days UNION ALL SELECT *, 0 FROM calendar) GROUP BY ALL)
+    SELECT country, invoice_date, sum(sold) AS sold
+    FROM (SELECT * FROM days UNION ALL SELECT *, 0 FROM calendar) GROUP BY ALL)
 SELECT country, invoice_date, sold::DOUBLE AS amount,
        (sum(sold) OVER (PARTITION BY country ORDER BY invoice_date ROWS 6 PRECEDING))::DOUBLE AS amount_7d,
        (sum(sold) OVER (PARTITION BY country ORDER BY invoice_date ROWS 27 PRECEDING))::DOUBLE AS amount_28d,

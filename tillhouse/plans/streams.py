@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents
 from tillhouse.layers.gold_incremental import IncrementalGold
 from tillhouse.layers.silver_invoices import renamed
@@ -15,11 +16,13 @@ def stream_silver_invoices(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Route each bronze invoice row to silver or to quarantine, and sum up both tables by month."""
     warehouse = warehouse or Warehouse.scratch(spark)
     silver, rejected = (warehouse.table("silver_invoices", name) for name in ("invoices_live", "quarantine_live"))
-    invoices.route(Inputs(spark, data_dir).stream("invoices_raw"), silver, rejected, warehouse.checkpoint("invoices_live"))
+    bronze = Inputs(spark, data_dir).stream("invoices_raw")
+    invoices.route(bronze, silver, rejected, warehouse.checkpoint("invoices_live"))
     columns = ["invoice_year", "invoice_month", "quantity", "load_time"]
-    stored = labelled("target", {"silver": silver.read().select(columns), "quarantine": renamed(rejected.read()).select(columns)})
+    targets = {"silver": silver.read(), "quarantine": renamed(rejected.read())}
+    stored = labelled("target", {target: rows.select(columns) for target, rows in targets.items()})
     return stored.groupBy("target", "invoice_year", "invoice_month").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.max("load_time").alias("last_load_time")
+        line_count(), F.sum("quantity").alias("quantity"), F.max("load_time").alias("last_load_time")
     )
 
 
@@ -35,7 +38,8 @@ def stream_customers_upsert(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Keep one row per customer with the latest attributes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     current = warehouse.keyed_table("silver_customers", "customers_current", ["customer_id"])
-    customers.keep_current(Inputs(spark, data_dir).stream("customers_raw"), current, warehouse.checkpoint("customers_current"))
+    bronze = Inputs(spark, data_dir).stream("customers_raw")
+    customers.keep_current(bronze, current, warehouse.checkpoint("customers_current"))
     return current.read()
 
 
@@ -53,7 +57,8 @@ def stream_gold_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Keep gold current from both streams, restating rows whose customer changes or arrives late."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     gold = IncrementalGold(warehouse, "sales_live")
-    sales.keep_gold(inputs.stream("invoices_raw"), inputs.stream("customers_raw"), gold, warehouse.checkpoint("sales_live"))
+    bronze_invoices, bronze_customers = inputs.stream("invoices_raw"), inputs.stream("customers_raw")
+    sales.keep_gold(bronze_invoices, bronze_customers, gold, warehouse.checkpoint("sales_live"))
     return gold.read()
 
 
@@ -61,7 +66,8 @@ def stream_sales_by_segment(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Keep monthly sales per country and gender for a live dashboard."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     totals = warehouse.table("gold_sales", "segment_months")
-    sales.keep_segment_totals(inputs.stream("invoices_raw"), inputs.versions, totals, warehouse.checkpoint("segment_months"))
+    bronze = inputs.stream("invoices_raw")
+    sales.keep_segment_totals(bronze, inputs.versions, totals, warehouse.checkpoint("segment_months"))
     return totals.read().withColumn("amount", cents("amount").cast("double"))
 
 
@@ -69,5 +75,6 @@ def stream_hourly_country_sales(spark: SparkSession, data_dir: str, warehouse: W
     """Keep sales per country and hour, counting apart the lines that come over a week late."""
     warehouse = warehouse or Warehouse.scratch(spark)
     totals = warehouse.keyed_table("gold_sales", "country_hours", sales.COUNTRY_HOUR)
-    sales.keep_hourly_totals(Inputs(spark, data_dir).stream("invoices_raw"), totals, warehouse.checkpoint("country_hours"))
+    bronze = Inputs(spark, data_dir).stream("invoices_raw")
+    sales.keep_hourly_totals(bronze, totals, warehouse.checkpoint("country_hours"))
     return totals.read()

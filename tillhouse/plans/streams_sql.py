@@ -33,7 +33,8 @@ GOLD_WITH_LATEST_RECORDS = gold(LINES, LATEST_RECORDS)
 SEGMENT_MONTHS = f"""
 SELECT country, gender, invoice_year, invoice_month, count(*) AS lines, sum(quantity)::BIGINT AS quantity,
        {AMOUNT}::DOUBLE AS amount
-FROM {LINES} LEFT JOIN (SELECT customer_id, max(gender) AS gender FROM {CURRENT_VERSIONS} GROUP BY ALL) USING (customer_id)
+FROM {LINES}
+LEFT JOIN (SELECT customer_id, max(gender) AS gender FROM {CURRENT_VERSIONS} GROUP BY ALL) USING (customer_id)
 GROUP BY ALL"""
 
 COUNTRY_HOURS = f"""

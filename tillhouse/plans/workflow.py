@@ -69,5 +69,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.warehouse.gold_sales.read()
         .join(known, "customer_id", "left")
         .groupBy("invoice_year", "invoice_month")
-        .agg(F.count("*").alias("gold_rows"), F.count("is_current").alias("matched_rows"), F.sum("TotalQuantity").alias("total_quantity"))
+        .agg(
+            F.count("*").alias("gold_rows"),
+            F.count("is_current").alias("matched_rows"),
+            F.sum("TotalQuantity").alias("total_quantity"),
+        )
     )

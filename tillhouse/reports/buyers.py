@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import invoice_count, line_sums, rounded_amount
 from tillhouse.functions.money import cents_or_zero, sales_total
 from tillhouse.functions.times import month_number
-from tillhouse.layers.gold import line_sums
 from tillhouse.layers.silver_invoices import dated
 from tillhouse.operators.ordering import top_per_group, totals_before
 from tillhouse.sources.scratch import stage
@@ -21,15 +21,16 @@ def top_by_country(lines: DataFrame, customers: DataFrame, size: int = 10) -> Da
     spend = purchases(lines).groupBy("country", "invoice_year", "customer_id").agg(*_invoices_and_amount())
     best = top_per_group(spend, ["country", "invoice_year"], [F.desc("amount"), "customer_id"], size)
     return best.join(customers, "customer_id", "left").select(
-        "country", "invoice_year", "position", "customer_id", "customer_name", "gender", "invoices", F.col("amount").cast("double")
+        "country", "invoice_year", "position", "customer_id", "customer_name", "gender", "invoices", "amount"
     )
 
 
 def recency_frequency_spend(lines: DataFrame) -> DataFrame:
     """Per customer: ``recency_days`` before the last day of all purchases, ``invoices`` and ``amount``."""
-    buyers = stage(purchases(lines).groupBy("customer_id").agg(F.max("invoice_date").alias("last_day"), *_invoices_and_amount()))
+    last_day = F.max("invoice_date").alias("last_day")
+    buyers = stage(purchases(lines).groupBy("customer_id").agg(last_day, *_invoices_and_amount()))
     today = F.lit(buyers.agg(F.max(F.unix_date("last_day"))).first()[0]).cast("int")
-    return buyers.select("customer_id", (today - F.unix_date("last_day")).alias("recency_days"), "invoices", F.col("amount").cast("double"))
+    return buyers.select("customer_id", (today - F.unix_date("last_day")).alias("recency_days"), "invoices", "amount")
 
 
 def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
@@ -41,7 +42,8 @@ def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
     buyers = recency_frequency_spend(lines)
     everyone = buyers.count()
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("invoices"), "m_score": F.col("amount")}
-    values = buyers.select(F.posexplode(F.array(*merits.values())).alias("measure", "value")).groupBy("measure", "value").count()
+    measured = buyers.select(F.posexplode(F.array(*merits.values())).alias("measure", "value"))
+    values = measured.groupBy("measure", "value").count()
     ranked = totals_before(values, ["measure", "value"], earlier=F.col("count"))
     level = F.expr(f"{levels} * (earlier - measure * {everyone}L) DIV {max(everyone, 1)}")
     thresholds = ranked.groupBy("measure", level.alias("level")).agg(F.min("value").alias("least")).collect()
@@ -55,7 +57,7 @@ def rfm_scores(lines: DataFrame, levels: int = 5) -> DataFrame:
 
 def concentration(lines: DataFrame) -> DataFrame:
     """All customers with positive spend, the biggest first, with their position and running share of sales."""
-    spend = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(cents_or_zero(sales_total()).alias("amount"))
+    spend = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(rounded_amount())
     amount = F.col("amount")
     ranked = totals_before(spend.where(amount > 0), [amount.desc(), "customer_id"], ahead=F.lit(1), spent_ahead=amount)
     total = ranked.agg(F.sum(amount).cast("double")).scalar()
@@ -69,13 +71,15 @@ def concentration(lines: DataFrame) -> DataFrame:
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Per month of first purchase and months since: how many of those customers bought, and for how much."""
-    months = purchases(lines).groupBy("customer_id", F.trunc("invoice_date", "month").alias("month")).agg(sales_total().alias("amount"))
+    month = F.trunc("invoice_date", "month").alias("month")
+    months = purchases(lines).groupBy("customer_id", month).agg(sales_total().alias("amount"))
+    from_first_month = Window.partitionBy("cohort_month").orderBy("months_since")
     months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
     cells = (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), cents_or_zero(F.sum("amount")).cast("double").alias("amount"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since")))
+        .withColumn("cohort_size", F.first("active_customers").over(from_first_month))
     )
     retention = (F.col("active_customers") / F.col("cohort_size")).alias("retention")
     return cells.select("cohort_month", "months_since", "cohort_size", "active_customers", retention, "amount")
@@ -87,9 +91,11 @@ def sales_by_status(lines: DataFrame) -> DataFrame:
     A buyer is new in their first month, continuing if they also bought in the month before, in
     whichever country, and returning otherwise.
     """
-    buyers = dated(lines).groupBy("customer_id", "country", F.trunc("invoice_date", "month").alias("month_start")).agg(*line_sums())
+    month_start = F.trunc("invoice_date", "month").alias("month_start")
+    buyers = dated(lines).groupBy("customer_id", "country", month_start).agg(*line_sums())
     month = month_number(F.col("month_start"))
-    last_seen = F.max(month).over(Window.partitionBy("customer_id").orderBy(month).rangeBetween(Window.unboundedPreceding, -1))
+    earlier_months = Window.partitionBy("customer_id").orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
+    last_seen = F.max(month).over(earlier_months)
     status = (
         F.when(F.col("customer_id").isNull(), "anonymous")
         .when(last_seen.isNull(), "new")
@@ -108,4 +114,4 @@ def sales_by_status(lines: DataFrame) -> DataFrame:
 
 
 def _invoices_and_amount() -> list[Column]:
-    return [F.count_distinct("invoice_no").alias("invoices"), cents_or_zero(sales_total()).alias("amount")]
+    return [invoice_count(), rounded_amount().cast("double").alias("amount")]

@@ -21,13 +21,16 @@ def fingerprints(records: DataFrame) -> DataFrame:
     Such records are ``ambiguous``: a system that detects changes by hash would miss them.
     """
     hashed = records.select("customer_id", *ATTRIBUTES).distinct()
-    hashed = hashed.withColumns({"key_hash": F.xxhash64("customer_id"), "row_hash": F.xxhash64("customer_id", *ATTRIBUTES)})
+    hashed = hashed.withColumns({"key_hash": F.xxhash64("customer_id"), "row_hash": F.xxhash64(*hashed.columns)})
     return hashed.withColumn("ambiguous", F.count("*").over(Window.partitionBy("customer_id", "row_hash")) > 1)
 
 
 def attribute_changes(records: DataFrame) -> DataFrame:
     """Per month and attribute, how often a load filled, cleared or replaced it, and for how many customers."""
-    steps = [F.struct(F.lit(name).alias("attribute"), F.col("previous")[name].alias("old"), F.col(name).alias("new")) for name in ATTRIBUTES]
+    steps = [
+        F.struct(F.lit(name).alias("attribute"), F.col("previous")[name].alias("old"), F.col(name).alias("new"))
+        for name in ATTRIBUTES
+    ]
     load_month = F.trunc(F.to_date(utc_clock(F.col("load_time"))), "month")
     old, new = F.col("old"), F.col("new")
     return (
@@ -57,7 +60,8 @@ def identity_groups(records: DataFrame) -> DataFrame:
     held = held.select("customer_id", F.concat_ws(":", "kind", "value").alias("mark"))
     holders = held.groupBy("mark").agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
     shared = stage(holders.where(F.col("least") < F.col("greatest")).drop("greatest"))
-    roots = component_roots(spread_join(held, shared, "mark").select("customer_id", "least")).toDF("customer_id", "group_id")
+    links = spread_join(held, shared, "mark").select("customer_id", "least")
+    roots = component_roots(links).toDF("customer_id", "group_id")
     grouped = records.select("customer_id").distinct().join(roots, "customer_id", "left")
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
     sized = spread_join(grouped, roots.groupBy("group_id").agg(F.count("*").alias("others")), "group_id", "left")

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents_or_zero, sales_total
+from tillhouse.functions.measures import line_count, rounded_amount
 from tillhouse.layers.silver_invoices import dated
 from tillhouse.operators.sketches import merged_estimate, sketch, trailing_distinct
 from tillhouse.reports.buyers import purchases
 
 
 def active_customers(lines: DataFrame) -> DataFrame:
-    """Lines, and estimated buyers and invoices, per country and month (level 0), country (1), month (2) and in all (3)."""
+    """Lines and estimated buyers and invoices per country and month (level 0), country (1), month (2), in all (3)."""
     cells = dated(lines).groupBy("country", F.trunc("invoice_date", "month").alias("month_start"))
-    cells = cells.agg(F.count("*").alias("lines"), sketch("customer_id").alias("customers"), sketch("invoice_no").alias("invoices"))
+    cells = cells.agg(line_count(), sketch("customer_id").alias("customers"), sketch("invoice_no").alias("invoices"))
     cube = cells.cube("country", "month_start").agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("lines").alias("lines"),
@@ -33,7 +33,8 @@ def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (7, 30, 36
 
 def invoice_value_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Quantiles of invoice value per country and year; each is a real value whose rank is off by at most 0.05%."""
-    values = dated(lines).groupBy("country", "invoice_year", "invoice_no").agg(cents_or_zero(sales_total()).cast("double").alias("value"))
+    value = rounded_amount().cast("double").alias("value")
+    values = dated(lines).groupBy("country", "invoice_year", "invoice_no").agg(value)
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], 2000)
     return values.groupBy("country", "invoice_year").agg(
         F.count("*").alias("invoices"), *[quantiles[n].alias(f"p{percent}") for n, percent in enumerate(percents)]
@@ -49,9 +50,12 @@ def heavy_keys(lines: DataFrame, share: float = 0.005) -> DataFrame:
     keys = {"customer": "customer_id", "product": "stock_code"}
     candidates = lines.freqItems(list(keys.values()), share / 2).first()
     marks = [
-        F.struct(F.lit(kind).alias("key_type"), F.when(F.col(name).isin(found), F.col(name).cast("string")).alias("key_value"))
+        F.struct(
+            F.lit(kind).alias("key_type"),
+            F.when(F.col(name).isin(found), F.col(name).cast("string")).alias("key_value"),
+        )
         for (kind, name), found in zip(keys.items(), candidates)
     ]
-    counts = lines.select(F.inline(F.array(*marks))).groupBy("key_type", "key_value").agg(F.count("*").alias("lines"))
+    counts = lines.select(F.inline(F.array(*marks))).groupBy("key_type", "key_value").agg(line_count())
     shares = counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("key_type")))
     return shares.where(F.col("key_value").isNotNull() & (F.col("share") >= share)).drop("share")

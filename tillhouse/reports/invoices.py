@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import line_count, line_sums
 from tillhouse.functions.money import cents, cents_or_zero, sales_total
 from tillhouse.functions.times import utc_clock
-from tillhouse.layers.gold import line_sums
 from tillhouse.layers.silver_invoices import LINE_COLUMNS, dated, is_sale
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
@@ -17,7 +17,7 @@ def totals(lines: DataFrame) -> DataFrame:
     Products are counted apart, so that only two narrow columns are shuffled line by line.
     """
     heading = ["customer_id", "country", "invoice_date"]
-    headings = lines.groupBy("invoice_no", *heading).agg(F.count("*").alias("lines"), *line_sums())
+    headings = lines.groupBy("invoice_no", *heading).agg(line_count(), *line_sums())
     invoices = headings.groupBy("invoice_no").agg(
         *[F.min(name).alias(name) for name in heading],
         F.sum("lines").alias("lines"),
@@ -60,7 +60,7 @@ def late_arrivals(lines: DataFrame, days_allowed: int = 1) -> DataFrame:
     month, delay = ["invoice_year", "invoice_month"], F.col("delay")
     days_to_load = F.datediff(F.to_date(utc_clock(F.col("load_time"))), "invoice_date")
     histogram = dated(lines).groupBy(*month, days_to_load.alias("delay"))
-    histogram = histogram.agg(F.count("*").alias("lines"), sales_total().alias("amount"), F.max("load_time").alias("load_time"))
+    histogram = histogram.agg(line_count(), sales_total().alias("amount"), F.max("load_time").alias("load_time"))
     same_month = Window.partitionBy(*month)
     covers_99 = F.sum("lines").over(same_month.orderBy(delay)) * 100 >= F.sum("lines").over(same_month) * 99
     late = delay > days_allowed

@@ -1,13 +1,12 @@
 """What sells: favourites by segment, returns, and products that are bought together."""
 
-from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import rounded_amount
 from tillhouse.functions.money import cents_or_zero, sales_total
-from tillhouse.layers.gold import line_sums
 from tillhouse.layers.silver_invoices import renamed
 from tillhouse.operators.baskets import frequent_sets, item_counts, shared_baskets
 from tillhouse.operators.ordering import top_per_group
@@ -18,23 +17,25 @@ from tillhouse.sources.scratch import stage
 def top_by_segment(lines: DataFrame, customers: DataFrame, size: int = 5) -> DataFrame:
     """The best-selling products of each country and gender, each under its most common description."""
     lines = _with_product(lines)
-    sold = spread_join(lines.select("customer_id", "country", "stock_code", "quantity", "unit_price"), _genders(customers), "customer_id", "left")
-    totals = sold.groupBy("country", "gender", "stock_code").agg(*line_sums()).withColumn("amount", cents_or_zero("amount"))
+    sold = lines.select("customer_id", "country", "stock_code", "quantity", "unit_price")
+    sold = spread_join(sold, _genders(customers), "customer_id", "left")
+    totals = sold.groupBy("country", "gender", "stock_code").agg(F.sum("quantity").alias("quantity"), rounded_amount())
     best = top_per_group(totals, ["country", "gender"], [F.desc("amount"), "stock_code"], size)
     wordings = lines.where(F.col("description").isNotNull()).groupBy("stock_code", "description").count()
-    names = top_per_group(wordings, ["stock_code"], [F.desc("count"), "description"], 1).select("stock_code", "description")
+    names = top_per_group(wordings, ["stock_code"], [F.desc("count"), "description"], 1).drop("position")
     return best.join(names, "stock_code", "left").select(
         "country", "gender", "position", "stock_code", "description", "quantity", F.col("amount").cast("double")
     )
 
 
 def preference_by_gender(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per product and gender: its buyers, their share of that gender (``reach``) and that against everyone (``lift``)."""
+    """Per product and gender: the buyers, their share of that gender (``reach``) and its ``lift`` over everyone's."""
     genders = _genders(customers)
     bought = _with_product(lines).where(F.col("customer_id").isNotNull()).select("customer_id", "stock_code")
     audience = bought.select("customer_id").distinct().join(genders, "customer_id", "left")
     audience = stage(audience.groupBy(F.col("gender").alias("audience_gender")).agg(F.count("*").alias("audience")))
-    buyers = bought.distinct().join(genders, "customer_id", "left").groupBy("stock_code", "gender").agg(F.count("*").alias("buyers"))
+    owners = bought.distinct().join(genders, "customer_id", "left")
+    buyers = owners.groupBy("stock_code", "gender").agg(F.count("*").alias("buyers"))
     reach = F.col("buyers") / F.col("audience")
     overall_reach = F.sum("buyers").over(Window.partitionBy("stock_code")) / audience.agg(F.sum("audience")).scalar()
     return buyers.join(audience, F.col("gender").eqNullSafe(F.col("audience_gender"))).select(
@@ -76,12 +77,15 @@ def bought_together(lines: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def frequent_product_sets(lines: DataFrame, min_support: Fraction = Fraction(1, 200), min_baskets: int = 5) -> DataFrame:
-    """All sets of two or more products that are on at least that share and that number of invoices."""
+def frequent_product_sets(lines: DataFrame, one_in: int = 200, min_baskets: int = 5) -> DataFrame:
+    """All sets of two or more products that are on one in so many invoices, and on at least ``min_baskets``."""
     baskets = _baskets(lines)
     invoices = baskets.count()
-    return frequent_sets(baskets, max(min_baskets, ceil(invoices * min_support))).select(
-        F.col("set").alias("stock_codes"), F.size("set").alias("set_size"), "baskets", (F.col("baskets") / invoices).alias("support")
+    return frequent_sets(baskets, max(min_baskets, ceil(invoices / one_in))).select(
+        F.col("set").alias("stock_codes"),
+        F.size("set").alias("set_size"),
+        "baskets",
+        (F.col("baskets") / invoices).alias("support"),
     )
 
 
@@ -95,4 +99,5 @@ def _genders(customers: DataFrame) -> DataFrame:
 
 def _baskets(lines: DataFrame) -> DataFrame:
     """The distinct products of each invoice; however many lines it has, a basket is no larger than the catalog."""
-    return stage(_with_product(lines).groupBy("invoice_no").agg(F.sort_array(F.collect_set("stock_code")).alias("items")).select("items"))
+    items = F.sort_array(F.collect_set("stock_code")).alias("items")
+    return stage(_with_product(lines).groupBy("invoice_no").agg(items).select("items"))

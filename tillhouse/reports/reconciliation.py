@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents, sales_total
 from tillhouse.layers.silver_invoices import is_sale
 
 
 def mismatches(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Sales without an id ('no_id'), a record ('unknown') or a current one ('closed'), and customers with 'no_sales'."""
+    """Sales without an id ('no_id'), a record ('unknown') or a current one ('closed'); customers with 'no_sales'."""
     buyers = lines.groupBy("customer_id").agg(
-        F.count("*").alias("lines"),
+        line_count(),
         cents(sales_total()).cast("double").alias("amount"),
         F.max("invoice_date").alias("last_invoice_date"),
     )
@@ -23,7 +24,11 @@ def mismatches(lines: DataFrame, versions: DataFrame) -> DataFrame:
     )
     both = buyers.join(_current_rows(versions), "customer_id", "full")
     return both.where(mismatch.isNotNull()).select(
-        "customer_id", mismatch.alias("mismatch"), F.coalesce("lines", F.lit(0)).alias("lines"), "amount", "last_invoice_date"
+        "customer_id",
+        mismatch.alias("mismatch"),
+        F.coalesce("lines", F.lit(0)).alias("lines"),
+        "amount",
+        "last_invoice_date",
     )
 
 
@@ -45,7 +50,7 @@ def loads(bronze: DataFrame, versions: DataFrame) -> DataFrame:
         buyers.join(_current_rows(versions), "customer_id", "left")
         .groupBy("load_time")
         .agg(
-            *[F.sum(name).alias(name) for name in ("bronze_rows", "no_invoice_rows", "bad_quantity_rows", "silver_rows")],
+            *[F.sum(name).alias(name) for name in buyers.columns if name.endswith("_rows")],
             silver_rows_where(matches == 0).alias("unmatched_rows"),
             silver_rows_where(matches > 1).alias("multiplied_rows"),
             F.sum("quantity").alias("silver_quantity"),

@@ -7,9 +7,9 @@ grow with the volume of sales.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import invoice_count, line_count, line_sums, rounded_amount
 from tillhouse.functions.money import cents, cents_or_zero, sales_total
 from tillhouse.functions.times import month_number
-from tillhouse.layers.gold import line_sums
 from tillhouse.layers.silver_invoices import dated
 from tillhouse.sources.scratch import stage
 
@@ -21,7 +21,7 @@ def by_country_month(lines: DataFrame) -> DataFrame:
     month = ["invoice_year", "invoice_month"]
     invoices = lines.groupBy("country", *month, "invoice_no", "customer_id").agg(*line_sums())
     totals = invoices.groupBy("country", *month).agg(
-        F.count_distinct("invoice_no").alias("invoices"),
+        invoice_count(),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("quantity").alias("quantity"),
         cents(F.sum("amount")).alias("amount"),
@@ -33,7 +33,7 @@ def by_country_month(lines: DataFrame) -> DataFrame:
 def demographics_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Totals for every subset of country, gender and year; ``level`` adds 4, 2 and 1 for those left out."""
     axes = [*SEGMENT, "invoice_year"]
-    buyers = lines.groupBy("customer_id", "country", "invoice_year").agg(F.count("*").alias("lines"), *line_sums())
+    buyers = lines.groupBy("customer_id", "country", "invoice_year").agg(line_count(), *line_sums())
     cube = _with_gender(buyers, customers).cube(*axes).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("lines").alias("lines"),
@@ -49,7 +49,7 @@ def country_ranking(lines: DataFrame) -> DataFrame:
     known = dated(lines).where(F.col("country").isNotNull())
     quarters = known.groupBy(F.trunc("invoice_date", "quarter").alias("quarter_start"), "country")
     return (
-        quarters.agg(cents_or_zero(sales_total()).alias("amount"))
+        quarters.agg(rounded_amount())
         .withColumn("sales_rank", F.rank().over(Window.partitionBy("quarter_start").orderBy(F.desc("amount"))))
         .withColumn("previous_rank", F.max("sales_rank").over(_months_earlier(["country"], "quarter_start", 3)))
         .withColumn("places_gained", F.col("previous_rank") - F.col("sales_rank"))
@@ -97,7 +97,7 @@ def trend_by_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def daily_moving_totals(lines: DataFrame) -> DataFrame:
     """Each country's sales on every day from its first to its last, with 7-day, 28-day and year-to-date totals."""
-    days = dated(lines).groupBy("country", F.col("invoice_date").alias("sales_day")).agg(cents_or_zero(sales_total()).alias("amount"))
+    days = dated(lines).groupBy("country", F.col("invoice_date").alias("sales_day")).agg(rounded_amount())
     eve_of_next_sale = F.lead("sales_day").over(Window.partitionBy("country").orderBy("sales_day")) - 1
     calendar = (
         days.withColumn("through", F.coalesce(eve_of_next_sale, "sales_day"))
@@ -121,7 +121,8 @@ def _with_gender(buyers: DataFrame, customers: DataFrame) -> DataFrame:
 def _segment_months(lines: DataFrame, customers: DataFrame) -> DataFrame:
     month_start = F.trunc("invoice_date", "month").alias("month_start")
     buyers = dated(lines).groupBy("customer_id", "country", month_start).agg(sales_total().alias("amount"))
-    return _with_gender(buyers, customers).groupBy(*SEGMENT, "month_start").agg(cents_or_zero(F.sum("amount")).alias("amount"))
+    months = _with_gender(buyers, customers).groupBy(*SEGMENT, "month_start")
+    return months.agg(cents_or_zero(F.sum("amount")).alias("amount"))
 
 
 def _months_earlier(keys: list[str], day: str, months: int) -> WindowSpec:

@@ -42,7 +42,8 @@ def restore(archive: DataFrame, folder: str) -> None:
 def original_name(name: Column) -> Column:
     """The name under which a restored file first arrived; null for any other file."""
     escaped = F.substring_index(name, "@", -1)
-    return F.when(original_arrival(name).isNotNull(), F.try_url_decode(F.left(escaped, F.length(escaped) - len(SUFFIX))))
+    escaped = F.left(escaped, F.length(escaped) - len(SUFFIX))
+    return F.when(original_arrival(name).isNotNull(), F.try_url_decode(escaped))
 
 
 def original_arrival(name: Column) -> Column:

@@ -37,14 +37,15 @@ class _State:
         return [f"{self.generation}/{commit}" for commit in self.commits if int(commit) > after]
 
 
+def _catalog_kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def drop_from_catalog(spark: SparkSession, name: str) -> None:
-    """Take a view or external table out of the catalog, if it is there. Its files stay."""
-    if not spark.catalog.tableExists(name):
-        return
-    kind = spark.catalog.getTable(name).tableType
-    if kind == "MANAGED":
-        raise ValueError(f"{name} is a managed table of someone else; dropping it would delete its files")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    """Take a view or external table out of the catalog. A managed table stays, since its files would go with it."""
+    kind = _catalog_kind(spark, name)
+    if kind in ("VIEW", "EXTERNAL"):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 class Table:
@@ -119,7 +120,10 @@ class Table:
         """Point the table's name in the catalog at its present content."""
         state, catalog = self._existing(), self.spark.catalog
         columns = [(column.name, column.dataType.simpleString()) for column in state.schema]
-        if catalog.tableExists(self.name) and self.spark.table(self.name).dtypes == columns:
+        kind = _catalog_kind(self.spark, self.name)
+        if kind == "MANAGED":
+            raise ValueError(f"the name {self.name} is taken by a managed table")
+        if kind == "EXTERNAL" and self.spark.table(self.name).dtypes == columns:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{folder}}", folder=state.generation)
             catalog.refreshTable(self.name)
         else:

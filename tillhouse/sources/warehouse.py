@@ -50,6 +50,12 @@ class Warehouse:
     def gold_sales(self) -> Table:
         return self.table("gold_sales", "sales")
 
+    @property
+    def layer_tables(self) -> list[Table]:
+        """The five tables of the workflow."""
+        bronze = [self.bronze_customers, self.bronze_invoices]
+        return [*bronze, self.silver_customers, self.silver_invoices, self.gold_sales]
+
     @property
     def group_members(self) -> Table:
         return self.table(ACCESS_DATABASE, "group_members")
@@ -78,8 +84,7 @@ class Warehouse:
 
     def register_tables(self) -> None:
         """Enter the standard tables that have been written into the session's catalog."""
-        layers = (self.bronze_customers, self.bronze_invoices, self.silver_customers, self.silver_invoices, self.gold_sales)
-        for table in (*layers, self.group_members, self.layer_grants):
+        for table in (*self.layer_tables, self.group_members, self.layer_grants):
             if table.exists():
                 table.register()
 
@@ -106,7 +111,8 @@ class Warehouse:
             self.spark.sql(statement, folder=f"{self.root}/databases/{database}")
 
     def _build(self) -> int:
-        return max((int(name) for name in files.names_in(self.spark, f"{self.root}/builds") if name.isdigit()), default=1)
+        names = files.names_in(self.spark, f"{self.root}/builds")
+        return max((int(name) for name in names if name.isdigit()), default=1)
 
     def _build_folder(self, build: int) -> str:
         return f"{self.root}/builds/{build:04d}"

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from tillhouse.sources.table import Progress
 
 
-def drain(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, Progress], None], mode: str = "append") -> None:
+def drain(
+    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, Progress], None], mode: str = "append"
+) -> None:
     """Hand each new batch to ``write`` and return when none is left.
 
     After a failure Spark offers the last batch again. ``write`` gets the batch's number as a progress

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import added_up, line_count, line_sums
 from tillhouse.functions.money import cents_or_zero, sales_total
 from tillhouse.functions.times import utc_clock, utc_instant
-from tillhouse.layers.gold import added_up, line_sums
 from tillhouse.layers.gold_incremental import IncrementalGold
 from tillhouse.layers.silver_customers import records
 from tillhouse.layers.silver_invoices import dated, sales_lines, timed_sales_lines
@@ -33,7 +33,7 @@ def keep_segment_totals(bronze: DataFrame, versions: DataFrame, table: Table, ch
 
     def write(lines: DataFrame, progress: Progress) -> None:
         per_buyer = lines.groupBy("customer_id", "country", "invoice_year", "invoice_month")
-        totals = per_buyer.agg(F.count("*").alias("lines"), *line_sums()).join(genders, "customer_id", "left").drop("customer_id")
+        totals = per_buyer.agg(line_count(), *line_sums()).join(genders, "customer_id", "left").drop("customer_id")
         if table.exists():
             totals = totals.unionByName(table.read())
         table.replace(totals.groupBy(*SEGMENT_MONTH).agg(F.sum("lines").alias("lines"), *added_up()), progress)
@@ -51,7 +51,8 @@ def keep_hourly_totals(bronze: DataFrame, table: KeyedTable, checkpoint: str, ho
     late = utc_clock(F.col("load_time")) > F.timestamp_add("HOUR", F.lit(hours_allowed), sold_at)
     hour = F.timestamp_add("MINUTE", -F.minute(sold_at), sold_at)
     on_time_quantity = F.when(~late, F.col("quantity")).alias("quantity")
-    lines = dated(timed_sales_lines(bronze), "sold_at").select("country", hour.alias("hour"), on_time_quantity, "unit_price")
+    lines = dated(timed_sales_lines(bronze), "sold_at")
+    lines = lines.select("country", hour.alias("hour"), on_time_quantity, "unit_price")
     totals = lines.groupBy("country", "hour").agg(
         F.count("quantity").alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
