@@ -12,6 +12,8 @@ from tillhouse.sources.scratch import stage
 
 # Days added to a customer's tenure, so that one purchase yesterday doesn't read as one every day.
 TENURE_PRIOR_DAYS = 30
+# Finer digits of a learned weight only reflect the order in which the tasks happened to add up.
+WEIGHT_DECIMALS = 6
 
 
 def repeat_purchase_scores(lines: DataFrame, today: date, horizon_days: int = 92) -> DataFrame:
@@ -66,5 +68,5 @@ def _fitted_log_odds(examples: DataFrame) -> Column:
         return F.log(F.lit((returned + 1) / (lapsed + 1)))
     training = examples.select("label", array_to_vector(F.array(*_features())).alias("features"))
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, _features())]
-    return sum(terms, F.lit(model.intercept))
+    intercept, *weights = (round(float(value), WEIGHT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    return sum((weight * feature for weight, feature in zip(weights, _features())), F.lit(intercept))

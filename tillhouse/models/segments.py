@@ -24,7 +24,8 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         return buyers.withColumn("segment", F.lit(0))
     point = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
     points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row").fit(points)
     spend = [center[MEASURES.index("amount")] for center in model.clusterCenters()]
     by_spend = F.lit(sorted(range(len(spend)), key=spend.__getitem__))
     segment = (F.array_position(by_spend, F.col("prediction")) - 1).cast("int")
