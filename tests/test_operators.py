@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, rows, settings
-from tillhouse.operators import baskets
+from tillhouse.operators import baskets, cooccurrence
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.ordering import totals_before, with_neighbours
 from tillhouse.operators.sketches import trailing_distinct
@@ -97,11 +97,28 @@ def as_baskets(spark, shopping):
     return spark.createDataFrame([(items,) for items in shopping], "items array<string>")
 
 
-def test_shared_baskets_add_up_over_blocks(spark, shopping):
-    counts = Counter((item, other) for items in shopping for item in items for other in items if item != other)
+def ranked_companions(shopping) -> list[tuple]:
+    ranked = []
+    for item in set().union(*shopping):
+        counts = Counter(other for items in shopping if item in items for other in items if other != item)
+        best_first = sorted(counts, key=lambda other: (-counts[other], other))
+        ranked += [(item, other, counts[other], position) for position, other in enumerate(best_first, 1)]
+    return ranked
+
+
+@pytest.mark.parametrize("counters", [25, 1000], ids=["handed on early", "held to the end"])
+def test_shared_baskets_add_up_over_blocks(spark, shopping, monkeypatch, counters):
+    monkeypatch.setattr(cooccurrence, "ENTRIES_PER_BLOCK", 10)
+    monkeypatch.setattr(cooccurrence, "COUNTERS_PER_TASK", counters)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        result = rows(baskets.shared_baskets(as_baskets(spark, shopping), entries_per_block=10))
-    assert result == in_order((*pair, count) for pair, count in counts.items())
+        result = rows(cooccurrence.shared_baskets(as_baskets(spark, shopping)))
+    assert result == in_order(ranked_companions(shopping))
+
+
+def test_shared_baskets_are_chosen_by_their_finished_counts(spark, shopping):
+    expected = [row for row in ranked_companions(shopping) if row[2] >= 14 and row[3] <= 4]
+    assert 0 < len(expected) < 36
+    assert rows(cooccurrence.shared_baskets(as_baskets(spark, shopping), at_least=14, top=4)) == in_order(expected)
 
 
 @pytest.mark.parametrize("listed_items", [0, 100])

@@ -11,28 +11,32 @@ from pyspark.sql import functions as F
 
 # Time of sale, 'd-M-yyyy H.m', from the year 1900 on.
 SALE_TIME = r"^\d\d?-\d\d?-(?:19|[2-9]\d)\d\d (?:[01]?\d|2[0-3])\.[0-5]?\d\z"
+# The usual way to write it, in which day, month and year have fixed places.
+PADDED_SALE_TIME = r"^\d\d-\d\d-2\d\d\d (?:[01]?\d|2[0-3])\.[0-5]\d\z"
 # Validity of a dimension row, 'yyyy-MM-dd HH:mm:ss' with up to six digits of fraction.
 VALIDITY_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 
-def _between(text: Column, opening: str, closing: str, occurrence: int = 1) -> Column:
-    return F.substring_index(F.substring_index(text, closing, occurrence), opening, -1).try_cast("int")
+def _iso_day(text: Column) -> Column:
+    """The day of a well-formed time of sale as year-month-day; null for any other text.
 
-
-def _on_day_of_sale(text: Column, hour: Column, minute: Column) -> Column:
-    day = F.substring_index(text, "-", 1).try_cast("int")
-    month, year = _between(text, "-", "-", 2), _between(text, "-", " ")
-    return F.when(text.rlike(SALE_TIME), F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
+    Nearly every job does this to every line. Rearranging the text for a cast takes about half as
+    long as parsing it by a pattern, and doesn't depend on the session's parser policy.
+    """
+    by_place = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
+    by_separator = F.array_join(F.reverse(F.split(F.substring_index(text, " ", 1), "-")), "-")
+    return F.when(text.rlike(PADDED_SALE_TIME), by_place).when(text.rlike(SALE_TIME), by_separator)
 
 
 def sale_date(text: Column) -> Column:
     """The day of a time of sale; null for any other text and for days that don't exist."""
-    return _on_day_of_sale(text, F.lit(0), F.lit(0)).cast("date")
+    return _iso_day(text).try_cast("date")
 
 
 def sale_clock(text: Column) -> Column:
     """A time of sale to the minute; null exactly where ``sale_date`` is."""
-    return _on_day_of_sale(text, _between(text, " ", "."), F.substring_index(text, ".", -1).try_cast("int"))
+    time_of_day = F.replace(F.substring_index(text, " ", -1), F.lit("."), F.lit(":"))
+    return F.concat(_iso_day(text), F.lit(" "), time_of_day).try_cast("timestamp_ntz")
 
 
 def validity_clock(text: Column) -> Column:

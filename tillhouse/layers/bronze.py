@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillhouse.functions import csv
+from tillhouse.functions.rescued import rescued_cells
 from tillhouse.functions.times import moment
 from tillhouse.layers import bronze_schema
 from tillhouse.layers.bronze_schema import BOOKKEEPING, FeedColumn
@@ -60,9 +61,9 @@ def declare(table: Table, types: dict[str, str]) -> None:
 
 def rescued_values(bronze: DataFrame) -> DataFrame:
     """One row per rescued field: file_name, column_name, reason ('unfit' or 'surplus') and raw_value."""
-    entries = F.explode(F.from_json("rescued_data", "map<string,string>")).alias("column_name", "raw_value")
+    cells = F.inline(rescued_cells(F.col("rescued_data")))
     reason = F.when(F.col("column_name").startswith(SURPLUS_PREFIX), "surplus").otherwise("unfit")
-    rescued = bronze.where(F.col("rescued_data").isNotNull()).select("file_name", entries)
+    rescued = bronze.where(F.col("rescued_data").isNotNull()).select("file_name", cells)
     return rescued.select("file_name", "column_name", reason.alias("reason"), "raw_value")
 
 

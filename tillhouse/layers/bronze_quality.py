@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv
+from tillhouse.functions.rescued import rescued_cells
 from tillhouse.layers.feeds import Feed
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
@@ -64,13 +65,5 @@ def profile(bronze: DataFrame, columns: list[str]) -> DataFrame:
             rows_where(F.array_contains("rescued_keys", name.lower())).alias("rescued_rows"),
         )
 
-    keyed = frequencies.withColumn("rescued_keys", _object_keys(F.col("rescued_data")))
+    keyed = frequencies.withColumn("rescued_keys", rescued_cells(F.col("rescued_data"))["column_name"])
     return keyed.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))
-
-
-def _object_keys(text: Column) -> Column:
-    """The lower-cased top-level keys of a JSON object; null for any other text."""
-    # Spark's parser overlooks whatever follows the first value, but not inside an array.
-    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strictly)
-    return F.when(F.size(objects) == 1, F.transform(F.map_keys(F.get(objects, 0)), lambda key: F.lower(key)))

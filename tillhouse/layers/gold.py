@@ -48,14 +48,19 @@ def lines_with_customers(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def sales(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Gold with current attributes; equal to grouping ``lines_with_customers``.
+    """Gold with current attributes; equal to grouping ``lines_with_customers``."""
+    return with_current_attributes(daily_totals(lines), versions)
+
+
+def with_current_attributes(totals: DataFrame, versions: DataFrame) -> DataFrame:
+    """Gold from ``daily_totals``.
 
     A customer with several current versions counts once for each, so damage in the dimension shows
     in gold rather than being hidden.
     """
     current = versions.where("is_current").groupBy("customer_id", *ATTRIBUTES).agg(F.count("*").alias("copies"))
     copies = F.coalesce("copies", F.lit(1))
-    joined = daily_totals(lines).join(current, "customer_id", "left")
+    joined = totals.join(current, "customer_id", "left")
     # Narrow operands keep all eight decimals in the product.
     amount = F.col("amount").try_cast("decimal(25,8)") * copies.cast("decimal(12,0)")
     return published(joined.withColumns({"quantity": F.col("quantity") * copies, "amount": amount}))

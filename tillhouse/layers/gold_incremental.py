@@ -8,6 +8,7 @@ from tillhouse.layers import gold
 from tillhouse.layers.gold import GRAIN
 from tillhouse.layers.silver_customers import ATTRIBUTES, records, upsert_current
 from tillhouse.layers.silver_invoices import sales_lines
+from tillhouse.operators.pruning import could_match
 from tillhouse.sources.loads import unapplied_loads
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress
@@ -48,7 +49,8 @@ class IncrementalGold:
             return
         totals = gold.daily_totals(lines).withColumn("created_in", F.lit(self.table.version + 1))
         if self.table.exists():
-            totals, stored = stage(totals), self.table.read()
+            totals = stage(totals)
+            stored = self.table.read().where(could_match("invoice_date", totals))
             gaining = stored.join(totals, [stored[key].eqNullSafe(totals[key]) for key in GRAIN], "left_semi")
             both = totals.unionByName(gaining.select(totals.columns))
             totals = both.groupBy(*GRAIN).agg(*added_up(), F.min("created_in").alias("created_in"))
@@ -74,4 +76,6 @@ class IncrementalGold:
 
     def _write(self, rows: DataFrame, progress: Progress) -> None:
         changed_in = F.lit(self.table.version + 1).alias("changed_in")
-        self.table.upsert(rows.select(*GRAIN, "latest.*", "quantity", "amount", "created_in", changed_in), progress)
+        rows = rows.select(*GRAIN, "latest.*", "quantity", "amount", "created_in", changed_in)
+        # In this order, the next run's lookup of a few recent days skips most pages of each file.
+        self.table.upsert(rows.sortWithinPartitions("invoice_date"), progress)

@@ -20,6 +20,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 ADMIN_GROUP = "admin"
 SSN_MASK = "***-**-****"
+SSN_SHAPE = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 ALL_PRIVILEGES = "ALL PRIVILEGES"
 READ_PRIVILEGES = ["USE CATALOG", "USE SCHEMA", "SELECT"]
 
@@ -82,6 +83,21 @@ def protect(warehouse: Warehouse) -> list[str]:
     return [attach(policy, table, warehouse.group_members) for policy, table in governed if table.exists()]
 
 
+def ssn_exposure(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Per text column in which something looks like an ssn: its ``ssn_rows`` and whether it is ``masked``.
+
+    A mask covers a column, not a value, so a shifted field can carry an ssn out into the open.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    finds = F.array_compact(F.array(*[F.when(F.col(name).rlike(SSN_SHAPE), name) for name in texts]))
+    return (
+        rows.select(F.explode(finds).alias("column_name"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("ssn_rows"))
+        .withColumn("masked", F.col("column_name").isin(list(policy.masks)))
+    )
+
+
 def effective_privileges(members: DataFrame, grants: DataFrame) -> DataFrame:
     """Per principal and layer: the privileges of all their groups, and whether these allow reading."""
     layers = grants.agg(F.collect_set("layer_name")).scalar()

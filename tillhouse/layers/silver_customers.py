@@ -47,6 +47,13 @@ def catch_up(bronze: DataFrame, dimension: KeyedTable) -> None:
         _add_versions(dimension, CUSTOMER.backlog_versions(records(backlog), dimension.read()), progress)
 
 
+def add_unknown_buyers(lines: DataFrame, dimension: KeyedTable) -> None:
+    """Give the buyers whose record hasn't arrived yet a placeholder, so that every sale finds its customer."""
+    placeholders = stage(CUSTOMER.placeholders(lines, dimension.read()))
+    if not placeholders.isEmpty():
+        dimension.upsert(placeholders)
+
+
 def upsert_current(table: KeyedTable, new_records: DataFrame, progress: Progress) -> None:
     """Fold records into a table of each customer's latest attributes, first load time and record count."""
     if table.has_reached(progress):

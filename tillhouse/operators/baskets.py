@@ -1,19 +1,14 @@
-"""Exact counts of the items that share baskets. A basket is a row with ``items``, sorted distinct codes."""
+"""Sets of items that many baskets hold. A basket is a row with ``items``, its sorted distinct codes."""
 
 from functools import reduce
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import shuffle_width, spread_join
+from tillhouse.operators.cooccurrence import shared_baskets
+from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
 
-# Basket entries that a task holds in memory before it hands on their counts.
-ENTRIES_PER_BLOCK = 4_000_000
-VECTORS_PER_BATCH = 128
 # The longest list of common items that is sent to the tasks to thin out the baskets in advance.
 MAX_LISTED_ITEMS = 20_000
 
@@ -23,54 +18,6 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
-def shared_baskets(baskets: DataFrame, entries_per_block: int = ENTRIES_PER_BLOCK) -> DataFrame:
-    """``item``, ``other`` and the number of ``baskets`` that hold both, partitioned by ``item``.
-
-    This is the product of the sparse basket-by-item matrix with its transpose. Each task multiplies
-    its own block and ships one sparse vector per item, so the pairs within a basket never become
-    rows, and memory grows with a basket's size rather than with its square.
-    """
-
-    def vectors_of(block: pa.ListArray):
-        entries, sizes = block.flatten().dictionary_encode(), block.value_lengths().to_numpy()
-        names, codes = entries.dictionary, entries.indices.to_numpy()
-        coded = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], entries.indices)
-        baskets_by_item = np.repeat(np.arange(len(block)), sizes)[codes.argsort(kind="stable")]
-        holders = np.split(baskets_by_item, np.bincount(codes).cumsum())
-        for items in map(list, batched(range(len(names)), VECTORS_PER_BATCH)):
-            company = (coded.take(holders[item]).flatten().to_numpy() for item in items)
-            others, counts = zip(*[np.unique(met, return_counts=True) for met in company])
-            offsets = np.cumsum([0, *map(len, others)])
-            yield pa.record_batch(
-                {
-                    "item": names.take(items),
-                    "other": pa.ListArray.from_arrays(offsets, names.take(np.concatenate(others))),
-                    "baskets": pa.ListArray.from_arrays(offsets, np.concatenate(counts).astype("int32")),
-                }
-            )
-
-    def multiply_blocks(batches):
-        block, entries = [], 0
-        for batch in batches:
-            block.append(batch["items"])
-            entries += len(batch["items"].flatten())
-            if entries >= entries_per_block:
-                yield from vectors_of(pa.concat_arrays(block))
-                block, entries = [], 0
-        if block:
-            yield from vectors_of(pa.concat_arrays(block))
-
-    return (
-        baskets.select("items")
-        .mapInArrow(multiply_blocks, "item string, other array<string>, baskets array<int>")
-        .repartition(shuffle_width(baskets.sparkSession), "item")
-        .select("item", F.inline(F.arrays_zip("other", "baskets")))
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.sum("baskets").alias("baskets"))
-    )
-
-
 def frequent_sets(baskets: DataFrame, at_least: int) -> DataFrame:
     """Every sorted ``set`` of two or more items that is in at least so many ``baskets``.
 
@@ -83,7 +30,7 @@ def frequent_sets(baskets: DataFrame, at_least: int) -> DataFrame:
     if len(common) <= MAX_LISTED_ITEMS:
         # Only a shortcut: with a longer list the rare items drop out one pass later.
         baskets = baskets.withColumn("items", F.filter("items", lambda item: item.isin([row.item for row in common])))
-    pairs = shared_baskets(baskets).where((F.col("item") < F.col("other")) & is_frequent)
+    pairs = shared_baskets(baskets, at_least).where(F.col("item") < F.col("other"))
     found = [stage(pairs.select(F.array("item", "other").alias("set"), "baskets"))]
     leads = baskets.select(F.array().cast("array<string>").alias("set"), "items", F.lit(1).alias("baskets"))
     while not found[-1].isEmpty():

@@ -18,6 +18,13 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_greatest")).select(*keys, "_greatest.*")
 
 
+def most_common(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
+    """Per key, the non-null value with the most rows or the greatest total weight; the least one on a tie."""
+    votes = rows.where(F.col(value).isNotNull()).groupBy(*keys, value)
+    votes = votes.agg((F.count("*") if weight is None else F.sum(weight)).alias("_votes"))
+    return votes.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("_votes"), value)).alias(value))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
     """The first rows of each group with their ``position``; Spark applies the limit before the shuffle too."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -70,6 +70,16 @@ class Type2Dimension:
         """A new dimension from a source with one record per key."""
         return self._opened(source, millis_text(utc_clock(moment(run_time))), OPEN_END_MILLIS)
 
+    def placeholders(self, facts: DataFrame, versions: DataFrame) -> DataFrame:
+        """A version without attributes for each key of the facts that has no version at all.
+
+        It is valid from the first ``load_time`` of the key's facts, until a merge brings the real record.
+        """
+        used = facts.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.min("load_time").alias("load_time"))
+        unknown = used.join(versions.select(self.key).distinct(), self.key, "left_anti")
+        blank = unknown.withColumns({name: F.lit(None).cast(versions.schema[name].dataType) for name in self.attributes})
+        return self._opened(blank, millis_text(utc_clock(F.col("load_time"))), OPEN_END)
+
     def changes(self, source: DataFrame, versions: DataFrame) -> DataFrame:
         """The records of a source, one per key, that are new or differ from a current version."""
         compared = self._compared(source, versions).where(self._departs_from_current())

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import gold, governance
+from tillhouse.layers.feeds import CUSTOMERS
 from tillhouse.layers.governance import Policy
-from tillhouse.plans.inputs import Inputs, labelled
+from tillhouse.plans.inputs import Inputs, Replay, labelled
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -50,6 +51,13 @@ def governed_sales_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.yearly_sales_by_reader(inputs.lines, inputs.read("group_members"))
 
 
+def ssn_exposure_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ingest the customer files and find the columns into which an ssn has strayed, masked or not."""
+    replay = Replay(Inputs(spark, data_dir), warehouse)
+    replay.deliver(CUSTOMERS).ingest(CUSTOMERS)
+    return governance.ssn_exposure(replay.warehouse.bronze_customers.read(), governance.BRONZE_CUSTOMERS)
+
+
 def _as_seen_by(
     readers: Sequence[str], policy: Policy, table: Table, warehouse: Warehouse, inputs: Inputs
 ) -> DataFrame:

@@ -64,6 +64,14 @@ def scd2_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return dimension.read()
 
 
+def scd2_inferred_members(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Add a placeholder to the standing dimension for each buyer whose record hasn't arrived yet."""
+    inputs = Inputs(spark, data_dir)
+    dimension = _standing_dimension(inputs, warehouse)
+    silver_customers.add_unknown_buyers(inputs.lines, dimension)
+    return dimension.read()
+
+
 def scd2_history_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the whole dimension from bronze, as the table ``customers_replayed``."""
     table = (warehouse or Warehouse.scratch(spark)).table("silver_customers", "customers_replayed")

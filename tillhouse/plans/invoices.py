@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import silver_invoices
+from tillhouse.layers import corrections, silver_invoices
 from tillhouse.plans.inputs import Inputs
-from tillhouse.reports import invoices
+from tillhouse.reports import invoices, load_monitor
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -35,3 +35,18 @@ def invoice_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's lines reached bronze, which tells how long its sales keep changing."""
     return invoices.late_arrivals(Inputs(spark, data_dir).lines)
+
+
+def invoice_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each load's volume and faults with the four weeks before, and raise alerts on outliers."""
+    return load_monitor.checks(Inputs(spark, data_dir).bronze_invoices)
+
+
+def invoices_rescued_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows whose rescued values can be put back, such as '6 pcs', and whether that recovers a sale."""
+    return corrections.repair_log(Inputs(spark, data_dir).bronze_invoices)
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a country among the sales, with the standard name that it stands for."""
+    return corrections.country_names(Inputs(spark, data_dir).lines)

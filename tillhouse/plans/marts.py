@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
-from tillhouse.layers import gold
+from tillhouse.layers import corrections, gold
 from tillhouse.layers.gold_incremental import IncrementalGold
 from tillhouse.layers.silver_invoices import timed_sales_lines
 from tillhouse.plans.inputs import Inputs
@@ -30,6 +30,14 @@ def gold_sales_as_of(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return table.read()
 
 
+def gold_sales_corrected(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild ``sales_corrected``: gold with repaired values, one name per country and no redelivered lines."""
+    inputs = Inputs(spark, data_dir)
+    table = (warehouse or Warehouse.scratch(spark)).table("gold_sales", "sales_corrected")
+    table.replace(gold.with_current_attributes(corrections.daily_totals(inputs.bronze_invoices), inputs.versions))
+    return table.read()
+
+
 def gold_sales_sorted_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace ``sales_export``: daily sales in files of one global order, for tools that read ranges of customers."""
     table = (warehouse or Warehouse.scratch(spark)).table("gold_sales", "sales_export")
@@ -69,3 +77,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of every bronze load on its way to gold."""
     inputs = Inputs(spark, data_dir)
     return reconciliation.loads(inputs.bronze_invoices, inputs.versions)
+
+
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each country's monthly sales have moved since the month was closed."""
+    return reconciliation.restatements(Inputs(spark, data_dir).lines)

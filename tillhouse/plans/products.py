@@ -1,9 +1,25 @@
-"""Reports on what customers prefer and what they send back."""
+"""The product tables, and reports on what customers prefer and what they send back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.layers import silver_products
 from tillhouse.plans.inputs import Inputs
 from tillhouse.reports import products
+from tillhouse.sources.warehouse import Warehouse
+
+
+def silver_products_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild ``products``: one row per product, with the description and price that most of its lines have."""
+    table = (warehouse or Warehouse.scratch(spark)).table("silver_invoices", "products")
+    table.replace(silver_products.catalog(Inputs(spark, data_dir).lines))
+    return table.read()
+
+
+def product_price_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild ``product_prices``: a type-2 dimension of each product's usual price from month to month."""
+    table = (warehouse or Warehouse.scratch(spark)).table("silver_invoices", "product_prices")
+    table.replace(silver_products.price_history(Inputs(spark, data_dir).lines))
+    return table.read()
 
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,8 @@ def sales_trend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_daily_moving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per country without gaps, with 7-day, 28-day and year-to-date totals."""
     return sales.daily_moving_totals(Inputs(spark, data_dir).lines)
+
+
+def sales_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's change in yearly sales, split into volume, prices, and new and lost products."""
+    return sales.change_breakdown(Inputs(spark, data_dir).lines)

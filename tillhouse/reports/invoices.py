@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import line_count, line_sums
 from tillhouse.functions.money import cents, cents_or_zero, sales_total
 from tillhouse.functions.times import utc_clock
-from tillhouse.layers.silver_invoices import LINE_COLUMNS, dated, is_sale
-from tillhouse.operators.skew import spread_join
-from tillhouse.sources.scratch import stage
+from tillhouse.layers.corrections import redelivered
+from tillhouse.layers.silver_invoices import dated
 
 
 def totals(lines: DataFrame) -> DataFrame:
@@ -32,18 +31,10 @@ def totals(lines: DataFrame) -> DataFrame:
 
 
 def redeliveries(bronze: DataFrame) -> DataFrame:
-    """Per invoice, the rows that repeat a line of an earlier load and what they wrongly add to sales.
-
-    Only invoices that span several loads can have any, so only their lines are compared in full.
-    """
-    sales = bronze.where(is_sale()).select(*LINE_COLUMNS, "load_time")
-    spans = sales.groupBy("invoiceno").agg((F.min("load_time") < F.max("load_time")).alias("several_loads"))
-    suspects = spread_join(sales, stage(spans.where("several_loads").select("invoiceno")), "invoiceno", "left_semi")
-    deliveries = suspects.groupBy(*LINE_COLUMNS, "load_time").agg(F.count("*").alias("rows"))
-    first_load = F.min("load_time").over(Window.partitionBy(*LINE_COLUMNS))
-    repeats = deliveries.withColumn("first_load", first_load).where(F.col("load_time") > F.col("first_load"))
+    """Per invoice, the rows that repeat a line of an earlier load and what they wrongly add to sales."""
     pieces = F.col("quantity") * F.col("rows")
-    return repeats.groupBy(F.col("invoiceno").alias("invoice_no")).agg(
+    per_invoice = redelivered(bronze).groupBy(F.col("invoiceno").alias("invoice_no"))
+    return per_invoice.agg(
         F.sum("rows").alias("redelivered_rows"),
         F.count_distinct("load_time").alias("later_loads"),
         F.max("load_time").alias("last_load_time"),

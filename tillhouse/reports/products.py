@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import rounded_amount
 from tillhouse.functions.money import cents_or_zero, sales_total
 from tillhouse.layers.silver_invoices import renamed
-from tillhouse.operators.baskets import frequent_sets, item_counts, shared_baskets
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.baskets import frequent_sets, item_counts
+from tillhouse.operators.cooccurrence import shared_baskets
+from tillhouse.operators.ordering import most_common, top_per_group
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
 
@@ -21,9 +22,7 @@ def top_by_segment(lines: DataFrame, customers: DataFrame, size: int = 5) -> Dat
     sold = spread_join(sold, _genders(customers), "customer_id", "left")
     totals = sold.groupBy("country", "gender", "stock_code").agg(F.sum("quantity").alias("quantity"), rounded_amount())
     best = top_per_group(totals, ["country", "gender"], [F.desc("amount"), "stock_code"], size)
-    wordings = lines.where(F.col("description").isNotNull()).groupBy("stock_code", "description").count()
-    names = top_per_group(wordings, ["stock_code"], [F.desc("count"), "description"], 1).drop("position")
-    return best.join(names, "stock_code", "left").select(
+    return best.join(most_common(lines, ["stock_code"], "description"), "stock_code", "left").select(
         "country", "gender", "position", "stock_code", "description", "quantity", F.col("amount").cast("double")
     )
 
@@ -61,7 +60,7 @@ def bought_together(lines: DataFrame, size: int = 5) -> DataFrame:
     """For each product, the others that are most often on the same invoice, with confidence and lift."""
     baskets = _baskets(lines)
     held = stage(item_counts(baskets))
-    best = top_per_group(shared_baskets(baskets), ["item"], [F.desc("baskets"), "other"], size)
+    best = shared_baskets(baskets, top=size)
     confidence = F.col("baskets") / F.col("with_item")
     return (
         best.join(held.toDF("item", "with_item"), "item")

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count
-from tillhouse.functions.money import cents, sales_total
-from tillhouse.layers.silver_invoices import is_sale
+from tillhouse.functions.money import cents, cents_or_zero, sales_total
+from tillhouse.functions.times import utc_clock
+from tillhouse.layers.gold import GRAIN
+from tillhouse.layers.silver_invoices import dated, is_sale
 
 
 def mismatches(lines: DataFrame, versions: DataFrame) -> DataFrame:
@@ -60,5 +62,30 @@ def loads(bronze: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def restatements(lines: DataFrame, days_to_close: int = 3) -> DataFrame:
+    """Per country and month, how much lines that came after the month's close have changed its sales.
+
+    A month is closed once ``days_to_close`` days of the next one have passed. ``rows_added`` and
+    ``rows_changed`` count the rows of gold that appeared or grew after that.
+    """
+    month_start = F.trunc("invoice_date", "month").alias("month_start")
+    late = F.datediff(F.to_date(utc_clock(F.col("load_time"))), F.last_day("invoice_date")) > days_to_close
+    gold_rows = dated(lines).groupBy(*GRAIN)
+    gold_rows = gold_rows.agg(
+        sales_total(F.when(~late, F.col("quantity"))).alias("closed_amount"),
+        sales_total().alias("amount"),
+        F.bool_and(late).alias("added"),
+        F.bool_or(late).alias("touched"),
+    )
+    closed, final = cents_or_zero(F.sum("closed_amount")), cents_or_zero(F.sum("amount"))
+    return gold_rows.groupBy("country", month_start).agg(
+        closed.cast("double").alias("closed_amount"),
+        final.cast("double").alias("amount"),
+        (final - closed).cast("double").alias("restated_by"),
+        F.count_if("added").alias("rows_added"),
+        F.count_if(F.col("touched") & ~F.col("added")).alias("rows_changed"),
+    )
+
+
 def _current_rows(versions: DataFrame) -> DataFrame:
     return versions.groupBy("customer_id").agg(F.count_if("is_current").alias("current_rows"))

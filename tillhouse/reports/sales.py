@@ -114,6 +114,39 @@ def daily_moving_totals(lines: DataFrame) -> DataFrame:
     return totals.select("country", "invoice_date", *[F.col(name).cast("double") for name in ("amount", *frames)])
 
 
+def change_breakdown(lines: DataFrame) -> DataFrame:
+    """Why a country's sales differ from the year before: volume, prices, and products gained or lost.
+
+    The volume effect values a product's change in pieces at last year's mean price, cut to cents, and
+    the price effect is the rest of its change, so the four parts add up to the whole exactly. Only
+    lines with a product and a price count, and only countries that have such lines in both years.
+    """
+    priced = dated(lines.where(F.col("stock_code").isNotNull() & F.col("unit_price").isNotNull()))
+    sold = F.struct(F.sum("quantity").alias("pieces"), (cents(sales_total()) * 100).cast("bigint").alias("cents"))
+    years = priced.groupBy("country", "stock_code", "invoice_year").agg(sold.alias("sold"))
+    year, ago = F.col("invoice_year"), F.col("ago")
+    compared = (
+        years.withColumn("ago", F.explode(F.lit([0, 1])))
+        .groupBy("country", "stock_code", (year + ago).alias("invoice_year"))
+        .agg(F.max(F.when(ago == 0, F.col("sold"))).alias("now"), F.max(F.when(ago == 1, F.col("sold"))).alias("past"))
+    )
+    now, past = F.col("now.cents"), F.col("past.cents")
+    volume = F.expr("CAST(now.pieces - past.pieces AS DECIMAL(19)) * past.cents DIV past.pieces")
+    parts = {
+        "previous_amount": past,
+        "amount": now,
+        "volume_effect": volume,
+        "price_effect": now - past - volume,
+        "new_products": F.when(F.isnull("past"), now),
+        "lost_products": F.when(F.isnull("now"), -past),
+    }
+    totals = compared.groupBy("country", "invoice_year").agg(
+        *[(F.coalesce(F.sum(part), F.lit(0)) / 100).alias(name) for name, part in parts.items()],
+        ((F.count("now") > 0) & (F.count("past") > 0)).alias("comparable"),
+    )
+    return totals.where("comparable").drop("comparable")
+
+
 def _with_gender(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     return buyers.join(customers.select("customer_id", "gender"), "customer_id", "left")
 

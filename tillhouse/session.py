@@ -23,8 +23,12 @@ TUNING = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. Without a ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillhouse").config(map=TUNING | (settings or {}))
+    """A session tuned for these jobs. Without a ``master``, the one given to spark-submit applies.
+
+    Spark's web page shows plans with their literals, so it is off unless ``settings`` turn it on.
+    """
+    settings = TUNING | {"spark.ui.enabled": "false"} | (settings or {})
+    builder = SparkSession.builder.appName("tillhouse").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

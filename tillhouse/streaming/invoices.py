@@ -1,9 +1,9 @@
 """Streams over bronze invoice lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.layers.silver_invoices import LINE_COLUMNS, is_sale, sales_lines
+from tillhouse.operators.pruning import could_match
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress, Table
@@ -39,7 +39,7 @@ def deduplicate(bronze: DataFrame, unique: Table, checkpoint: str) -> None:
 def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
     """The lines that aren't among those seen, comparing only with stored invoices that they could repeat."""
     invoices = stage(lines.select("invoiceno").distinct())
-    seen = seen.where(F.col("invoiceno").between(*invoices.agg(F.min("invoiceno"), F.max("invoiceno")).first()))
+    seen = seen.where(could_match("invoiceno", invoices))
     if fits_broadcast(invoices):
         seen = seen.join(invoices, "invoiceno", "left_semi")
     return lines.join(seen, [lines[name].eqNullSafe(seen[name]) for name in LINE_COLUMNS], "left_anti")
