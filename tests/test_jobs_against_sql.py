@@ -46,6 +46,7 @@ STATEMENTS = {
     dimension.scd2_staged_changes: dimension_sql.MERGE_SOURCE,
     dimension.scd2_history_replay: dimension_sql.REPLAYED_DIMENSION,
     dimension.scd2_catch_up: dimension_sql.CAUGHT_UP_DIMENSION,
+    dimension.scd2_inferred_members: dimension_sql.DIMENSION_WITH_PLACEHOLDERS,
     dimension.scd2_snapshot_as_of: dimension_sql.SNAPSHOTS,
     dimension.scd2_integrity_audit: dimension_sql.INTEGRITY_FAULTS,
     dimension.scd2_repair: dimension_sql.REPAIRED_DIMENSION,
@@ -56,18 +57,24 @@ STATEMENTS = {
     invoices.invoice_totals: invoices_sql.INVOICE_TOTALS,
     invoices.invoice_redeliveries: invoices_sql.REDELIVERIES,
     invoices.invoice_late_arrivals: invoices_sql.LATE_ARRIVALS,
+    invoices.invoice_load_monitor: invoices_sql.LOAD_CHECKS,
+    invoices.invoices_rescued_repair: invoices_sql.REPAIR_LOG,
+    invoices.country_spellings: invoices_sql.COUNTRY_SPELLINGS,
     marts.gold_sales: marts_sql.GOLD_SALES,
     marts.invoices_with_customers: marts_sql.LINES_WITH_CUSTOMERS,
     marts.gold_sales_sorted_export: marts_sql.RANKED_DAILY_SALES,
     marts.gold_sales_as_of: marts_sql.GOLD_SALES_AS_OF,
+    marts.gold_sales_corrected: marts_sql.CORRECTED_GOLD,
     marts.gold_incremental_refresh: marts_sql.REFRESHED_GOLD,
     marts.customer_sales_mismatches: marts_sql.CUSTOMER_MISMATCHES,
     marts.layer_reconciliation: marts_sql.LOAD_RECONCILIATION,
+    marts.gold_restatements: marts_sql.RESTATEMENTS,
     access.layer_setup_and_grants: access_sql.EFFECTIVE_PRIVILEGES,
     access.governed_bronze_customers: access_sql.MASKED_BRONZE_CUSTOMERS,
     access.governed_silver_customers: access_sql.MASKED_DIMENSION,
     access.governed_gold_sales: access_sql.MASKED_AND_FILTERED_GOLD,
     access.governed_sales_by_reader: access_sql.YEARLY_SALES_BY_READER,
+    access.ssn_exposure_scan: access_sql.SSN_EXPOSURE,
     workflow.landing_to_gold: workflow_sql.GOLD_FROM_FILES,
     workflow.landing_to_customer_dimension: workflow_sql.DIMENSION_FROM_FILES,
     workflow.workflow_restart_after_stop: workflow_sql.TABLE_SIZES,
@@ -85,6 +92,7 @@ STATEMENTS = {
     sales.sales_growth_by_segment: sales_sql.GROWTH_BY_SEGMENT,
     sales.sales_trend_by_segment: sales_sql.TREND_BY_SEGMENT,
     sales.sales_daily_moving_totals: sales_sql.DAILY_MOVING_TOTALS,
+    sales.sales_change_breakdown: sales_sql.CHANGE_BREAKDOWN,
     buyers.top_customers_by_country: buyers_sql.TOP_CUSTOMERS,
     buyers.customer_rfm_scores: buyers_sql.RFM_SCORES,
     buyers.customer_sales_concentration: buyers_sql.SALES_CONCENTRATION,
@@ -95,6 +103,8 @@ STATEMENTS = {
     products.returns_by_product: products_sql.RETURNS_BY_PRODUCT,
     products.products_bought_together: products_sql.BOUGHT_TOGETHER,
     products.frequent_product_sets: products_sql.FREQUENT_SETS,
+    products.silver_products_load: products_sql.PRODUCT_CATALOG,
+    products.product_price_history: products_sql.PRICE_VERSIONS,
     estimates.approx_heavy_keys: estimates_sql.HEAVY_KEYS,
 }
 

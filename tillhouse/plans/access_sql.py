@@ -1,6 +1,6 @@
 """The results of the access jobs in DuckDB SQL."""
 
-from tillhouse.plans.inputs_sql import AMOUNT, LINES
+from tillhouse.plans.inputs_sql import AMOUNT, DATA_LINES, LINES
 from tillhouse.plans.marts_sql import GOLD_SALES
 
 _ADMINS = "(SELECT principal FROM group_members WHERE group_name = 'admin')"
@@ -37,3 +37,12 @@ SELECT principal, invoice_year, count(*) AS lines, count(DISTINCT country) AS co
 FROM (SELECT unnest((SELECT list(DISTINCT principal) FROM group_members)) AS principal, * FROM {LINES})
 WHERE principal IN {_ADMINS} OR country = 'United States'
 GROUP BY ALL"""
+
+_SSN_SHAPE = "'[0-9]{3}-[0-9]{2}-[0-9]{4}'"
+SSN_EXPOSURE = f"""
+WITH cells AS (
+    SELECT line_id, unnest(['file_name'] || header) AS name, unnest([file_name] || fields) AS field
+    FROM (SELECT *, row_number() OVER () AS line_id FROM {DATA_LINES} WHERE feed = 'customers'))
+SELECT coalesce(nullif(name, 'customerid'), 'rescued_data') AS column_name, count(DISTINCT line_id) AS ssn_rows,
+       column_name IN ('ssn', 'rescued_data') AS masked
+FROM cells WHERE regexp_matches(field, {_SSN_SHAPE}) GROUP BY column_name"""

@@ -5,6 +5,7 @@ from tillhouse.plans.inputs_sql import (
     CURRENT_VERSIONS,
     GREATEST_ATTRIBUTES_FIRST,
     LATEST_RECORDS,
+    LINES,
     LOAD_CLOCK,
     RECORD_PER_LOAD,
     RECORDS,
@@ -85,6 +86,14 @@ CAUGHT_UP_DIMENSION = _with_added(f"""
     USING (customer_id)
     WHERE [[{ATTRIBUTES}]] IS DISTINCT FROM CASE WHEN previous IS NULL THEN standing ELSE [previous] END""")
 
+DIMENSION_WITH_PLACEHOLDERS = f"""
+SELECT * FROM customer_versions
+UNION ALL BY NAME
+SELECT *, strftime({LOAD_CLOCK}, {_MILLIS}) AS effective_date, '9999-12-31 23:59:59' AS expiration_date,
+       true AS is_current
+FROM (SELECT customer_id, min(load_time) AS load_time FROM {LINES} ANTI JOIN customer_versions USING (customer_id)
+      WHERE customer_id IS NOT NULL GROUP BY customer_id)"""
+
 _RECORD_PER_RUN = f"""(
     SELECT * FROM (SELECT *, unnest(['2022-09-01', '2022-11-01', '2023-01-02'])::TIMESTAMP AS valid_from FROM {RECORDS})
     WHERE {LOAD_CLOCK} < valid_from OR valid_from = '2023-01-02'

@@ -1,6 +1,6 @@
 """The results of the invoice jobs in DuckDB SQL."""
 
-from tillhouse.plans.inputs_sql import AMOUNT, DATED_LINES, INVOICE_ROWS, LINES, LOAD_CLOCK
+from tillhouse.plans.inputs_sql import AMOUNT, DATED_LINES, INVOICE_ROWS, LINES, LOAD_CLOCK, invoice_rows
 
 LINE_COLUMNS = "invoiceno, stockcode, description, quantity, invoicedate, unitprice, customerid, country"
 
@@ -42,3 +42,57 @@ SELECT invoice_year, invoice_month, count(*) AS lines, count(*) FILTER (delay >
        coalesce(round(sum(line_amount) FILTER (delay > 1), 2), 0)::DOUBLE AS late_amount,
        max(load_time) AS last_load_time
 FROM ranked GROUP BY ALL"""
+
+LOAD_CHECKS = f"""
+WITH loads AS (
+    SELECT load_time, {LOAD_CLOCK}::DATE AS load_day,
+           unnest(['rows', 'dropped', 'undated', 'anonymous', 'unpriced']) AS measure,
+           unnest([n, dropped / n, undated / n, anonymous / n, unpriced / n]::DOUBLE[]) AS observed
+    FROM (SELECT load_time, count(*) AS n, count(*) FILTER (NOT is_sale) AS dropped,
+                 count(*) FILTER (sold_at IS NULL) AS undated, count(*) FILTER (customer_id IS NULL) AS anonymous,
+                 count(*) FILTER (unit_price IS NULL) AS unpriced
+          FROM {INVOICE_ROWS} GROUP BY load_time)),
+compared AS (
+    SELECT l.load_time, l.measure, l.observed, quantile_disc(peer.observed, 0.5) AS expected
+    FROM loads l LEFT JOIN loads peer ON peer.measure = l.measure AND l.load_day - peer.load_day BETWEEN 1 AND 28
+        AND (l.measure <> 'rows' OR isodow(l.load_day) = isodow(peer.load_day))
+    GROUP BY ALL)
+SELECT *, coalesce(CASE WHEN measure = 'rows' THEN observed NOT BETWEEN expected / 2 AND expected * 2
+                        ELSE observed > expected + 0.1 END, false) AS alert
+FROM compared"""
+
+
+def _rescued_number(column: str, pattern: str, data_type: str) -> str:
+    """The number in the text that was rescued for an empty column, if the text has the given form."""
+    cell = f"""regexp_extract(rescued_data, '"(?i:{column})": ?"{pattern}"', 1)"""
+    return f"CASE WHEN {column} IS NULL AND json_valid(rescued_data) THEN TRY_CAST({cell} AS {data_type}) END"
+
+
+REPAIRED_ROWS = f"""(
+    SELECT * REPLACE (coalesce(invoiceno, found_no) AS invoiceno, coalesce(quantity, found_quantity) AS quantity)
+    FROM (SELECT *, {_rescued_number("invoiceno", "[A-Z]([0-9]+)", "BIGINT")} AS found_no,
+                 {_rescued_number("quantity", " *(-?[0-9]+) *(?:pcs)?", "INT")} AS found_quantity
+          FROM invoices_raw))"""
+
+REPAIR_LOG = f"""
+SELECT {LINE_COLUMNS}, load_time,
+       string_split(concat_ws(',', CASE WHEN found_no IS NOT NULL THEN 'invoiceno' END,
+                                   CASE WHEN found_quantity IS NOT NULL THEN 'quantity' END), ',') AS repaired_columns,
+       is_sale AS recovered_sale
+FROM {invoice_rows(REPAIRED_ROWS)} WHERE found_no IS NOT NULL OR found_quantity IS NOT NULL"""
+
+
+def country_names(lines: str) -> str:
+    """Each spelling of a country among the lines, with its quantity and the standard name."""
+    return f"""
+    SELECT country, quantity,
+           CASE WHEN plain NOT IN ('', 'not given', 'unknown') THEN first(country) OVER (
+               PARTITION BY CASE WHEN plain IN ('us', 'usa') THEN 'united states'
+                                 WHEN plain = 'uk' THEN 'united kingdom' ELSE plain END
+               ORDER BY quantity DESC, country) END AS standard_name
+    FROM (SELECT country, sum(quantity)::BIGINT AS quantity,
+                 lower(trim(regexp_replace(country, ' +', ' ', 'g'), ' ')) AS plain
+          FROM {lines} WHERE country IS NOT NULL GROUP BY country)"""
+
+
+COUNTRY_SPELLINGS = country_names(LINES)

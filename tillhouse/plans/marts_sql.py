@@ -5,14 +5,17 @@ from tillhouse.plans.inputs_sql import (
     AMOUNT,
     ATTRIBUTES,
     CURRENT_VERSIONS,
+    DATED_LINES,
     GREATEST_ATTRIBUTES_FIRST,
     INVOICE_ROWS,
     LATEST_RECORDS,
     LINES,
+    LOAD_CLOCK,
     RECORDS,
     gold,
+    invoice_rows,
 )
-from tillhouse.plans.invoices_sql import SILVER_INVOICES
+from tillhouse.plans.invoices_sql import LINE_COLUMNS, REPAIRED_ROWS, SILVER_INVOICES, country_names
 
 GOLD_SALES = gold(LINES, CURRENT_VERSIONS)
 
@@ -69,3 +72,24 @@ SELECT load_time, count(*) AS bronze_rows, count(*) FILTER (invoiceno IS NULL) A
 FROM {INVOICE_ROWS} LEFT JOIN (SELECT customer_id, count(*) AS matches FROM {CURRENT_VERSIONS} GROUP BY ALL)
 USING (customer_id)
 GROUP BY load_time"""
+
+_FIRST_DELIVERIES = f"""(
+    SELECT * FROM {invoice_rows(REPAIRED_ROWS)} WHERE is_sale
+    QUALIFY load_time = min(load_time) OVER (PARTITION BY {LINE_COLUMNS}))"""
+_CORRECTED_LINES = f"""(
+    SELECT l.* REPLACE (standard_name AS country)
+    FROM {_FIRST_DELIVERIES} l LEFT JOIN ({country_names(_FIRST_DELIVERIES)}) n ON l.country = n.country)"""
+CORRECTED_GOLD = gold(_CORRECTED_LINES, CURRENT_VERSIONS)
+
+RESTATEMENTS = f"""
+WITH judged AS (SELECT *, {LOAD_CLOCK}::DATE > last_day(invoice_date) + 3 AS late FROM {DATED_LINES}),
+months AS (
+    SELECT country, month_start, coalesce(round(sum(line_amount) FILTER (NOT late), 2), 0) AS at_close,
+           coalesce({AMOUNT}, 0) AS by_now, count(DISTINCT (customer_id, invoice_date)) AS rows_now,
+           count(DISTINCT (customer_id, invoice_date)) FILTER (NOT late) AS rows_at_close,
+           count(DISTINCT (customer_id, invoice_date)) FILTER (late) AS rows_touched
+    FROM judged GROUP BY country, month_start)
+SELECT country, month_start, at_close::DOUBLE AS closed_amount, by_now::DOUBLE AS amount,
+       (by_now - at_close)::DOUBLE AS restated_by, rows_now - rows_at_close AS rows_added,
+       rows_touched - rows_added AS rows_changed
+FROM months"""

@@ -59,3 +59,29 @@ holders(stock_codes, invoice_no) AS (
 SELECT stock_codes, len(stock_codes)::INT AS set_size, count(*) AS baskets, count(*) / (SELECT n FROM total) AS support
 FROM holders WHERE len(stock_codes) > 1
 GROUP BY stock_codes"""
+
+_CLEANED_LINES = f"""(
+    SELECT upper(trim(stock_code, ' ')) AS stock_code, nullif(trim(description, ' '), '') AS description,
+           CASE WHEN unit_price > 0 THEN unit_price END AS usual_price, invoice_date, month_start
+    FROM {LINES} WHERE trim(stock_code, ' ') <> '')"""
+
+
+def _most_common(value: str, keys: str) -> str:
+    return f"""(
+    SELECT {keys}, {value} FROM {_CLEANED_LINES} WHERE {value} IS NOT NULL GROUP BY {keys}, {value}
+    QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, {value}) = 1)"""
+
+
+PRODUCT_CATALOG = f"""
+SELECT * FROM (SELECT stock_code, count(*) AS lines, min(invoice_date) AS first_sold, max(invoice_date) AS last_sold
+               FROM {_CLEANED_LINES} GROUP BY stock_code)
+LEFT JOIN {_most_common("description", "stock_code")} USING (stock_code)
+LEFT JOIN {_most_common("usual_price", "stock_code")} USING (stock_code)"""
+
+PRICE_VERSIONS = f"""
+SELECT stock_code, usual_price, month_start || ' 00:00:00.000' AS effective_date,
+       coalesce(lead(month_start) OVER chain || ' 00:00:00.000', '9999-12-31 23:59:59.000') AS expiration_date,
+       lead(month_start) OVER chain IS NULL AS is_current, (row_number() OVER chain)::INT AS version_no
+FROM (SELECT * FROM {_most_common("usual_price", "stock_code, month_start")} WHERE month_start IS NOT NULL
+      QUALIFY usual_price IS DISTINCT FROM lag(usual_price) OVER (PARTITION BY stock_code ORDER BY month_start))
+WINDOW chain AS (PARTITION BY stock_code ORDER BY month_start)"""

@@ -62,3 +62,19 @@ SELECT country, invoice_date, sold::DOUBLE AS amount,
        (sum(sold) OVER (PARTITION BY country ORDER BY invoice_date ROWS 27 PRECEDING))::DOUBLE AS amount_28d,
        (sum(sold) OVER (PARTITION BY country, year(invoice_date) ORDER BY invoice_date))::DOUBLE AS amount_ytd
 FROM filled"""
+
+CHANGE_BREAKDOWN = f"""
+WITH sold AS (
+    SELECT [country] AS place, stock_code, invoice_year, sum(quantity) AS pieces, ({AMOUNT} * 100)::HUGEINT AS cents
+    FROM {DATED_LINES} WHERE stock_code IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT *, (pieces - past_pieces) * past_cents // past_pieces AS volume
+    FROM sold FULL JOIN (
+        SELECT place, stock_code, invoice_year + 1 AS invoice_year, pieces AS past_pieces, cents AS past_cents FROM sold
+    ) USING (place, stock_code, invoice_year))
+SELECT place[1] AS country, invoice_year, sum(past_cents) / 100 AS previous_amount, sum(cents) / 100 AS amount,
+       coalesce(sum(volume), 0) / 100 AS volume_effect,
+       coalesce(sum(cents - past_cents - volume), 0) / 100 AS price_effect,
+       coalesce(sum(cents) FILTER (past_pieces IS NULL), 0) / 100 AS new_products,
+       coalesce(-sum(past_cents) FILTER (pieces IS NULL), 0) / 100 AS lost_products
+FROM compared GROUP BY place, invoice_year HAVING count(pieces) > 0 AND count(past_pieces) > 0"""
