@@ -9,6 +9,7 @@ import pytest
 from tests.samples import add_rows, awkward_rows, line, record, version, write_tables
 from tests.support import Stopped, assert_matches_sql, rows, settings, stopping_at
 from tillhouse.layers.gold import STORAGE_ORDER
+from tillhouse.layers.gold_incremental import IncrementalGold
 from tillhouse.plans import invoices, invoices_sql, marts, marts_sql, streams_sql
 from tillhouse.sources import files
 
@@ -102,8 +103,11 @@ def test_a_refresh_writes_only_new_and_changed_rows(spark, warehouse, two_period
 
 
 def test_a_refresh_that_is_killed_after_each_commit_still_equals_a_rebuild(spark, warehouse, two_periods):
-    for _ in range(4):
+    sales = IncrementalGold(warehouse, "sales_refreshed")
+    for commits in [(1, 0), (1, 1), (2, 1)]:
         with stopping_at(files, "rename", call=2), pytest.raises(Stopped):
             marts.gold_incremental_refresh(spark, two_periods, warehouse)
+        assert (sales.customers.version, sales.table.version) == commits
     refreshed = marts.gold_incremental_refresh(spark, two_periods, warehouse)
+    assert (sales.customers.version, sales.table.version) == (2, 2)
     assert_matches_sql(refreshed.drop("status"), streams_sql.GOLD_WITH_LATEST_RECORDS, two_periods)

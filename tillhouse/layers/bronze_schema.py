@@ -7,15 +7,15 @@ and ``first_seen``, the arrival in microseconds of the earliest file that named
 
 import re
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import csv
+from tillhouse.sources.files import make_folder
 from tillhouse.sources.landing import FILES_PER_BATCH, CsvFiles, drain_files
-from tillhouse.sources.scratch import scratch_path, stage
+from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.table import Progress
 
 BOOKKEEPING = {"rescued_data": "string", "file_name": "string", "modified_at": "timestamp", "load_time": "timestamp"}
@@ -84,13 +84,13 @@ def _by_header_name(pairs: DataFrame) -> dict:
 
 def infer_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``infer_types`` over all values of all files in a landing folder."""
-    votes = [spark.range(0).select(F.lit("").alias("column_name"), F.lit(0).alias("rung"))]
+    votes = make_folder(spark, scratch_path(spark, "votes"))
 
     def count_batch(batch: CsvFiles, _: Progress) -> None:
-        votes.append(stage(type_votes(batch)))
+        type_votes(batch).write.mode("append").parquet(votes)
 
     drain_files(spark, folder, scratch_path(spark, "inference"), count_batch, files_per_batch)
-    return infer_types(reduce(DataFrame.unionByName, votes))
+    return infer_types(spark.read.schema("column_name string, rung int").parquet(votes))
 
 
 def type_votes(files: CsvFiles) -> DataFrame:

@@ -26,6 +26,19 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*GRAIN).agg(*line_sums())
 
 
+def running_totals(silver: Table, totals: Table) -> DataFrame:
+    """``daily_totals`` of a whole silver table, of which only the lines that are new since the last call are read.
+
+    ``totals`` keeps the unrounded sums of each call's lines, about a tenth as many rows as silver has.
+    """
+    new_lines, version = silver.appended_since(totals.position("silver") or 0)
+    totals.append(daily_totals(new_lines), {"silver": version})
+    if totals.version == 1:
+        return totals.read()
+    # One shuffle by customer serves both this sum and the join with the dimension.
+    return totals.read().repartition("customer_id").groupBy(*GRAIN).agg(*added_up())
+
+
 def published(totals: DataFrame, *further: Column | str, attributes: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
     """Totals in the columns that readers of gold know. This is the only place where they are rounded."""
     return with_year_and_month(totals).select(

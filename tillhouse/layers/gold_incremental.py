@@ -9,11 +9,14 @@ from tillhouse.layers.gold import GRAIN
 from tillhouse.layers.silver_customers import ATTRIBUTES, records, upsert_current
 from tillhouse.layers.silver_invoices import sales_lines
 from tillhouse.operators.pruning import could_match
+from tillhouse.session import side_by_side
 from tillhouse.sources.loads import unapplied_loads
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import stage, working_space
 from tillhouse.sources.table import Progress
 from tillhouse.sources.warehouse import Warehouse
 
+FIGURES = [*GRAIN, "quantity", "amount", "created_in"]
+
 
 class IncrementalGold:
     """Gold with each customer's latest attributes, kept by upserts. Lines and records may come in any order.
@@ -26,35 +29,37 @@ class IncrementalGold:
         self.table = warehouse.keyed_table("gold_sales", name, GRAIN)
         self.customers = warehouse.keyed_table("silver_customers", f"{name}_customers", ["customer_id"])
 
+    @working_space()
     def refresh(self, bronze_invoices: DataFrame, bronze_customers: DataFrame) -> None:
-        """Take in the loads of both bronze tables that came since the last refresh."""
+        """Take in the loads of both bronze tables that came since the last refresh, in one commit."""
         customers, customer_progress = unapplied_loads(bronze_customers, self.table, "customer_loads")
         invoices, invoice_progress = unapplied_loads(bronze_invoices, self.table, "invoice_loads")
-        self.add_records(records(customers), customer_progress)
-        self.add_lines(sales_lines(invoices), customer_progress | invoice_progress)
+        new_records, lines, progress = records(customers), sales_lines(invoices), customer_progress | invoice_progress
+        if not self.table.exists():
+            upsert_current(self.customers, new_records, customer_progress)
+            self.add_lines(lines, progress)
+        elif not self.table.has_reached(progress):
+            outdated, grown = side_by_side(
+                self.table.spark,
+                lambda: self._outdated_by(new_records, customer_progress),
+                lambda: stage(self._grown_by(lines)),
+            )
+            only_outdated = outdated.join(grown.alias("grown"), _same_row(outdated, "grown"), "left_anti")
+            self._write(self._with_latest(grown).unionByName(only_outdated), progress)
 
+    @working_space()
     def add_records(self, new_records: DataFrame, progress: Progress) -> None:
         """Take in customer records and restate the rows that show attributes which are now outdated."""
-        upsert_current(self.customers, new_records, progress)
-        if not self.table.exists() or self.table.has_reached(progress):
-            return
-        delivered = new_records.select("customer_id").distinct()
-        latest = stage(self._latest().join(delivered, "customer_id", "left_semi"))
-        outdated = self.table.read().join(latest, "customer_id").where(F.col("latest") != F.struct(*ATTRIBUTES))
-        self._write(outdated, progress)
+        if not self.table.exists():
+            upsert_current(self.customers, new_records, progress)
+        elif not self.table.has_reached(progress):
+            self._write(self._outdated_by(new_records, progress), progress)
 
+    @working_space()
     def add_lines(self, lines: DataFrame, progress: Progress) -> None:
         """Add silver lines to the rows of their country, customer and day, however long ago that day was."""
-        if self.table.has_reached(progress):
-            return
-        totals = gold.daily_totals(lines).withColumn("created_in", F.lit(self.table.version + 1))
-        if self.table.exists():
-            totals = stage(totals)
-            stored = self.table.read().where(could_match("invoice_date", totals))
-            gaining = stored.join(totals, [stored[key].eqNullSafe(totals[key]) for key in GRAIN], "left_semi")
-            both = totals.unionByName(gaining.select(totals.columns))
-            totals = both.groupBy(*GRAIN).agg(*added_up(), F.min("created_in").alias("created_in"))
-        self._write(totals.join(self._latest(), "customer_id", "left"), progress)
+        if not self.table.has_reached(progress):
+            self._write(self._with_latest(self._grown_by(lines)), progress)
 
     def read(self, *further: Column) -> DataFrame:
         """The table in the columns of gold."""
@@ -66,16 +71,36 @@ class IncrementalGold:
         status = F.when(F.col("created_in") > version, "new").when(F.col("changed_in") > version, "changed")
         return status.otherwise("kept").alias("status")
 
-    def _latest(self) -> DataFrame:
+    def _grown_by(self, lines: DataFrame) -> DataFrame:
+        """The new figures of the rows that gain lines. Only the stored days that the lines fall on are read."""
+        totals = gold.daily_totals(lines).withColumn("created_in", F.lit(self.table.version + 1))
+        if not self.table.exists():
+            return totals
+        totals = stage(totals)
+        stored = self.table.read().where(could_match("invoice_date", totals)).select(FIGURES)
+        gaining = stored.join(totals.alias("totals"), _same_row(stored, "totals"), "left_semi")
+        return totals.unionByName(gaining).groupBy(*GRAIN).agg(*added_up(), F.min("created_in").alias("created_in"))
+
+    def _outdated_by(self, new_records: DataFrame, progress: Progress) -> DataFrame:
+        """Store records, and return the rows that no longer show their customer's ``latest`` attributes."""
+        upsert_current(self.customers, new_records, progress)
+        latest = stage(self._latest().join(new_records.select("customer_id").distinct(), "customer_id", "left_semi"))
+        outdated = self.table.read().join(latest, "customer_id").where(F.col("latest") != F.struct(*ATTRIBUTES))
+        return outdated.select(*FIGURES, "latest")
+
+    def _with_latest(self, figures: DataFrame) -> DataFrame:
         if self.customers.exists():
-            customers = self.customers.read()
-        else:
-            nobody = self.table.spark.range(0).toDF("customer_id")
-            customers = nobody.withColumns(dict.fromkeys(ATTRIBUTES, F.lit(None).cast("string")))
-        return customers.select("customer_id", F.struct(*ATTRIBUTES).alias("latest"))
+            return figures.join(self._latest(), "customer_id", "left")
+        return figures.withColumn("latest", F.struct(*[F.lit(None).cast("string").alias(name) for name in ATTRIBUTES]))
+
+    def _latest(self) -> DataFrame:
+        return self.customers.read().select("customer_id", F.struct(*ATTRIBUTES).alias("latest"))
 
     def _write(self, rows: DataFrame, progress: Progress) -> None:
-        changed_in = F.lit(self.table.version + 1).alias("changed_in")
-        rows = rows.select(*GRAIN, "latest.*", "quantity", "amount", "created_in", changed_in)
+        rows = rows.select(*FIGURES, F.lit(self.table.version + 1).alias("changed_in"), "latest.*")
         # In this order, the next run's lookup of a few recent days skips most pages of each file.
         self.table.upsert(rows.sortWithinPartitions("invoice_date"), progress)
+
+
+def _same_row(rows: DataFrame, other: str) -> list[Column]:
+    return [rows[key].eqNullSafe(F.col(f"{other}.{key}")) for key in GRAIN]

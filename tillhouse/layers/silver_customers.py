@@ -9,7 +9,7 @@ from tillhouse.layers.feeds import CUSTOMERS
 from tillhouse.operators.ordering import greatest_per_key
 from tillhouse.operators.scd2 import Type2Dimension
 from tillhouse.sources.loads import unapplied_loads
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import stage, working_space
 from tillhouse.sources.table import KeyedTable, Progress
 
 ATTRIBUTES = ("customer_name", "email", "ip_address", "gender", "ssn")
@@ -47,6 +47,7 @@ def catch_up(bronze: DataFrame, dimension: KeyedTable) -> None:
         _add_versions(dimension, CUSTOMER.backlog_versions(records(backlog), dimension.read()), progress)
 
 
+@working_space()
 def add_unknown_buyers(lines: DataFrame, dimension: KeyedTable) -> None:
     """Give the buyers whose record hasn't arrived yet a placeholder, so that every sale finds its customer."""
     placeholders = stage(CUSTOMER.placeholders(lines, dimension.read()))
@@ -54,6 +55,7 @@ def add_unknown_buyers(lines: DataFrame, dimension: KeyedTable) -> None:
         dimension.upsert(placeholders)
 
 
+@working_space()
 def upsert_current(table: KeyedTable, new_records: DataFrame, progress: Progress) -> None:
     """Fold records into a table of each customer's latest attributes, first load time and record count."""
     if table.has_reached(progress):
@@ -74,6 +76,7 @@ def upsert_current(table: KeyedTable, new_records: DataFrame, progress: Progress
     table.upsert(rows, progress)
 
 
+@working_space()
 def _add_versions(dimension: KeyedTable, added: DataFrame, progress: Progress | None) -> None:
     """Close and add in one commit that rewrites only the customers concerned."""
     added = stage(added)

@@ -78,10 +78,13 @@ class Workflow:
         silver.append(silver_invoices.sales_lines(new_rows), {"bronze": version})
 
     def build_gold(self) -> None:
-        """Rebuild gold if either silver table has changed."""
+        """Rebuild gold if either silver table has changed, reading only the silver lines that are new."""
         invoices, customers = self.warehouse.silver_invoices, self.warehouse.silver_customers
         progress = {"silver_invoices": invoices.version, "silver_customers": customers.version}
+        if self.warehouse.gold_sales.has_reached(progress):
+            return
+        totals = gold.running_totals(invoices, self.warehouse.table("gold_sales", "totals_by_run"))
         # A hint may have made the id text in one feed only.
-        same_type = F.col("customer_id").try_cast(invoices.schema["customer_id"].dataType)
-        rows = gold.sales(invoices.read(), customers.read().withColumn("customer_id", same_type))
+        same_type = F.col("customer_id").try_cast(totals.schema["customer_id"].dataType)
+        rows = gold.with_current_attributes(totals, customers.read().withColumn("customer_id", same_type))
         gold.overwrite(self.warehouse.gold_sales, rows, progress)

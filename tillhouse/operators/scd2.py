@@ -77,8 +77,8 @@ class Type2Dimension:
         """
         used = facts.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.min("load_time").alias("load_time"))
         unknown = used.join(versions.select(self.key).distinct(), self.key, "left_anti")
-        blank = unknown.withColumns({name: F.lit(None).cast(versions.schema[name].dataType) for name in self.attributes})
-        return self._opened(blank, millis_text(utc_clock(F.col("load_time"))), OPEN_END)
+        blanks = {name: F.lit(None).cast(versions.schema[name].dataType) for name in self.attributes}
+        return self._opened(unknown.withColumns(blanks), millis_text(utc_clock(F.col("load_time"))), OPEN_END)
 
     def changes(self, source: DataFrame, versions: DataFrame) -> DataFrame:
         """The records of a source, one per key, that are new or differ from a current version."""
@@ -102,7 +102,8 @@ class Type2Dimension:
 
     def next_versions(self, source: DataFrame, versions: DataFrame, run_time: datetime) -> DataFrame:
         """The versions that merging a source, with one record per key, adds at the run time."""
-        return self._opened(self.changes(source, versions), utc_clock(moment(run_time)).cast("string"), OPEN_END)
+        added = self._opened(self.changes(source, versions), utc_clock(moment(run_time)).cast("string"), OPEN_END)
+        return added.withColumn("version_no", F.lit(1))
 
     def backlog_versions(self, records: DataFrame, versions: DataFrame) -> DataFrame:
         """The versions that merging load after load would add, found in one pass.
@@ -113,15 +114,18 @@ class Type2Dimension:
         loads = self._compared(self.load_by_load(records), versions)
         departs = F.when(F.col("ordinal") == 1, self._departs_from_current()).otherwise(self._departs_from_previous())
         starts = loads.where(departs).withColumn("valid_from", utc_clock(F.col("load_time")))
-        return self._chained(starts, OPEN_END).drop("version_no")
+        return self._chained(starts, OPEN_END)
 
     def continued(self, versions: DataFrame, added: DataFrame) -> DataFrame:
-        """All rows of the keys that get new versions: history, closed current rows and the additions."""
-        closing = added.groupBy(self.key).agg(F.min("effective_date").alias("closed_at"))
+        """All rows of the keys that get new versions: history, closed current rows and the additions.
+
+        ``added`` comes from ``next_versions`` or ``backlog_versions``, which number a key's additions from 1.
+        """
+        closing = added.where(F.col("version_no") == 1).select(self.key, F.col("effective_date").alias("closed_at"))
         expiration = F.when(F.col("is_current"), F.col("closed_at")).otherwise(F.col("expiration_date"))
         stored = spread_join(versions, closing, self.key)
         closed = stored.withColumns({"expiration_date": expiration, "is_current": F.lit(False)})
-        return closed.select(self.version_columns).unionByName(added)
+        return closed.select(self.version_columns).unionByName(added.drop("version_no"))
 
     def replay(self, records: DataFrame) -> DataFrame:
         """The whole dimension from all records ever delivered; a version starts at the load that brought it."""

@@ -3,21 +3,22 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path, with the session's credentials."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing and return its full address, scheme included."""
-    file_system, folder = _locate(spark, path)
+    file_system, folder = locate(spark, path)
     file_system.mkdirs(folder)
     return file_system.makeQualified(folder).toString()
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    file_system, folder = _locate(spark, path)
+    file_system, folder = locate(spark, path)
     if not file_system.exists(folder):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
@@ -25,16 +26,16 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that nothing has yet."""
-    file_system, new = _locate(spark, target)
+    file_system, new = locate(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
-    if not file_system.rename(_locate(spark, source)[1], new):
+    if not file_system.rename(locate(spark, source)[1], new):
         raise OSError(f"could not rename {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     stream = file_system.create(file, False)
     try:
         stream.write(text.encode())
@@ -44,7 +45,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     stream = file_system.open(file)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,28 +1,44 @@
 """Working space on storage that every executor shares."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+
+@contextmanager
+def working_space() -> Iterator[None]:
+    """A block, or a decorated function, at whose end the scratch folders that it made are removed.
+
+    Outside such a block they stay, because a DataFrame that was handed to the caller may still read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def when_done(action: Callable[[], object]) -> None:
+    """Run an action at the end of the innermost ``working_space``, if there is one."""
+    if cleanup := _cleanup.get():
+        cleanup.callback(action)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{application}/{purpose}-{uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/tillhouse-{application}/{purpose}-{uuid4().hex}"
+    file_system, own_folder = files.locate(spark, path)
+    when_done(lambda: file_system.delete(own_folder, True))
+    return path
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -35,3 +51,14 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()

@@ -1,6 +1,6 @@
 """Named Parquet tables whose writes appear all at once and can be repeated safely.
 
-Rows are written to a hidden folder, which is then renamed to ``<location>/<generation>/<commit>``.
+Spark writes the rows to a hidden folder, which is then renamed to ``<location>/<generation>/commit_no=<n>``.
 An append adds a commit to the newest generation and a replacement starts a new generation, so
 nothing is changed or deleted under a running reader. Each commit carries a note with the table's
 schema and with how far each of its sources has been read; data and progress thus never disagree.
@@ -17,24 +17,34 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 
+COMMIT_COLUMN = "commit_no"
 COMMIT_NOTE = "_commit.json"
 
 Progress = dict[str, int]
 
 
+def _commit_name(commit: int) -> str:
+    return f"{COMMIT_COLUMN}={commit}"
+
+
 @dataclass(frozen=True)
 class _State:
     generation: str = ""
-    commits: tuple[str, ...] = ()
+    commits: tuple[int, ...] = ()
     schema: StructType | None = None
     progress: Progress = field(default_factory=dict)
 
     @property
     def version(self) -> int:
-        return int(self.commits[-1]) if self.commits else 0
+        return self.commits[-1] if self.commits else 0
 
     def folders(self, after: int = 0) -> list[str]:
-        return [f"{self.generation}/{commit}" for commit in self.commits if int(commit) > after]
+        return [f"{self.generation}/{_commit_name(commit)}" for commit in self.commits if commit > after]
+
+    def has_reached(self, progress: Progress | None) -> bool:
+        return bool(progress) and all(
+            source in self.progress and self.progress[source] >= position for source, position in progress.items()
+        )
 
 
 def _catalog_kind(spark: SparkSession, name: str) -> str | None:
@@ -61,7 +71,7 @@ class Table:
         self.location = location
 
     def exists(self) -> bool:
-        return bool(self._numbered(self.location))
+        return bool(self._generations())
 
     @property
     def version(self) -> int:
@@ -79,19 +89,18 @@ class Table:
 
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether a write with this progress has been made already."""
-        if not progress:
-            return False
-        stored = self._state().progress
-        return all(source in stored and stored[source] >= position for source, position in progress.items())
+        return self._state().has_reached(progress)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't affect the result."""
-        return self._contents(self._existing())
+        return self._scan(self._existing())
 
     def appended_since(self, version: int) -> tuple[DataFrame, int]:
         """The rows committed after a version, and the version that they lead to."""
         state = self._existing()
-        return self._scan(state.schema, state.folders(after=version)), state.version
+        if 0 < version < state.commits[0]:
+            raise ValueError(f"{self.name} was replaced after version {version}; rebuild the tables that follow it")
+        return self._scan(state, after=version), state.version
 
     def stream(self, **options) -> DataFrame:
         """Follow the appends to the table as a stream, with any options of Spark's file source."""
@@ -102,19 +111,19 @@ class Table:
         """Write a table that must not exist yet."""
         if self.exists():
             raise FileExistsError(f"{self.name} exists already")
-        self.replace(rows, progress)
+        self._commit(_State(), rows, progress, replacing=True)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, creating the table if it is missing. New columns widen it and are null in older rows."""
-        offered = dict(rows.dtypes)
-        lost = [c.name for c in self.schema or [] if offered.get(c.name) != c.dataType.simpleString()]
+        state, offered = self._state(), dict(rows.dtypes)
+        lost = [c.name for c in state.schema or [] if offered.get(c.name) != c.dataType.simpleString()]
         if lost:
             raise ValueError(f"the rows lack or retype these columns of {self.name}: {', '.join(lost)}")
-        self._commit(rows, progress, replacing=False)
+        self._commit(state, rows, progress, replacing=not state.commits)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap the whole content for the given rows, which may be derived from the table itself."""
-        self._commit(rows, progress, replacing=True)
+        self._commit(self._state(), rows, progress, replacing=True)
 
     def register(self) -> None:
         """Point the table's name in the catalog at its present content."""
@@ -130,38 +139,39 @@ class Table:
             drop_from_catalog(self.spark, self.name)
             catalog.createTable(self.name, state.generation, "parquet", state.schema, recursiveFileLookup="true")
 
-    def _commit(self, rows: DataFrame, progress: Progress | None, replacing: bool) -> None:
-        if self.has_reached(progress):
+    def obsolete_folders(self) -> list[str]:
+        """Replaced generations and the leavings of failed writes: what no new reader will open."""
+        live = self._generations()[-1:]
+        return [f"{self.location}/{name}" for name in files.names_in(self.spark, self.location) if name not in live]
+
+    def _commit(self, state: _State, rows: DataFrame, progress: Progress | None, replacing: bool) -> None:
+        if state.has_reached(progress):
             return
-        state = self._state()
-        commit = f"{state.version + 1:08d}"
-        pending = f"{self.location}/_pending-{uuid4().hex}"
-        if replacing or not state.commits:
-            folder, target = f"{pending}/{commit}", f"{self.location}/{commit}"
+        commit, pending = state.version + 1, f"{self.location}/_pending-{uuid4().hex}"
+        if replacing:
+            folder, target = f"{pending}/{_commit_name(commit)}", f"{self.location}/{commit:08d}"
         else:
-            folder, target = pending, f"{state.generation}/{commit}"
+            folder, target = pending, f"{state.generation}/{_commit_name(commit)}"
         note = {"schema": rows.schema.toNullable().jsonValue(), "progress": state.progress | (progress or {})}
         rows.write.parquet(folder)
         files.write_text(self.spark, f"{folder}/{COMMIT_NOTE}", json.dumps(note))
         files.rename(self.spark, pending, target)
         self.register()
 
-    def _contents(self, state: _State) -> DataFrame:
-        return self._scan(state.schema, state.folders())
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(self, state: _State, after: int = 0, **options) -> DataFrame:
+        return self.spark.read.schema(state.schema).options(**options).parquet(*state.folders(after))
 
-    def _numbered(self, folder: str) -> list[str]:
-        return [name for name in files.names_in(self.spark, folder) if name.isdigit()]
+    def _generations(self) -> list[str]:
+        return [name for name in files.names_in(self.spark, self.location) if name.isdigit()]
 
     def _state(self) -> _State:
-        generations = self._numbered(self.location)
+        generations = self._generations()
         if not generations:
             return _State()
         generation = f"{self.location}/{generations[-1]}"
-        commits = tuple(self._numbered(generation))
-        note = json.loads(files.read_text(self.spark, f"{generation}/{commits[-1]}/{COMMIT_NOTE}"))
+        numbers = [name.removeprefix(f"{COMMIT_COLUMN}=") for name in files.names_in(self.spark, generation)]
+        commits = tuple(sorted(int(number) for number in numbers if number.isdigit()))
+        note = json.loads(files.read_text(self.spark, f"{generation}/{_commit_name(commits[-1])}/{COMMIT_NOTE}"))
         return _State(generation, commits, StructType.fromJson(note["schema"]), note["progress"])
 
     def _existing(self) -> _State:
@@ -174,8 +184,9 @@ class Table:
 class KeyedTable(Table):
     """A table in which the rows of some keys can be exchanged without rewriting the others.
 
-    An upsert writes only its own rows, and reading takes each key from the last commit that has it.
-    Once ``MAX_UPSERTS`` have piled up, they are folded into a new generation to keep reads short.
+    An upsert writes only its own rows, and reading takes each key from the last commit that has it:
+    one anti join with the upserted keys. Once ``MAX_UPSERTS`` have piled up, they are folded into a new
+    generation to keep that join small.
     """
 
     MAX_UPSERTS = 8
@@ -186,33 +197,37 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let the rows replace all stored rows of their keys; null is a key like any other."""
-        schema = self.schema
-        if schema and set(rows.columns) != set(schema.names):
-            raise ValueError(f"an upsert needs exactly the columns of {self.name}: {', '.join(schema.names)}")
-        self.append(rows.select(schema.names) if schema else rows, progress)
-        if len(self._state().commits) > self.MAX_UPSERTS:
-            self.replace(self.read())
+        state = self._state()
+        columns = state.schema.names if state.commits else rows.columns
+        if set(rows.columns) != set(columns):
+            raise ValueError(f"an upsert needs exactly the columns of {self.name}: {', '.join(columns)}")
+        if not state.has_reached(progress):
+            self.append(rows.select(columns), progress)
+            if len(state.commits) >= self.MAX_UPSERTS:
+                self.replace(self.read())
+
+    def read(self) -> DataFrame:
+        state = self._existing()
+        if len(state.commits) == 1:
+            return self._scan(state)
+        written = self._scan(state, basePath=state.generation)
+        return self.spark.sql(self._latest_per_key("{written}", state), written=written)
 
     def register(self) -> None:
         state = self._existing()
-        query = self._latest_per_key([f"parquet.`{folder}`" for folder in state.folders()])
+        query = f"SELECT * FROM parquet.`{state.folders()[0]}`"
+        if len(state.commits) > 1:
+            query = self._latest_per_key(f"parquet.`{state.generation}`", state)
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
-    def _contents(self, state: _State) -> DataFrame:
-        if len(state.commits) == 1:
-            return super()._contents(state)
-        commits = {f"commit{n}": self._scan(state.schema, [folder]) for n, folder in enumerate(state.folders())}
-        return self.spark.sql(self._latest_per_key([f"{{{name}}}" for name in commits]), **commits)
-
-    def _latest_per_key(self, commits: list[str]) -> str:
-        """SQL for the rows of each commit, given as a relation, whose keys no later commit has."""
-        names = [f"written{n}" for n in range(len(commits))]
-        scans = [f"SELECT * FROM {name}" for name in names]
-        selects = []
-        for n, name in enumerate(names[:-1]):
-            later = f"SELECT DISTINCT {', '.join(self.keys)} FROM ({' UNION ALL '.join(scans[n + 1 :])})"
-            same_key = " AND ".join(f"{name}.{key} <=> later.{key}" for key in self.keys)
-            selects.append(f"{scans[n]} LEFT ANTI JOIN ({later}) later ON {same_key}")
-        sources = ", ".join(f"{name} AS (SELECT * FROM {commit})" for name, commit in zip(names, commits))
-        return f"WITH {sources} {' UNION ALL '.join([*selects, scans[-1]])}"
+    def _latest_per_key(self, relation: str, state: _State) -> str:
+        """SQL for those rows of a generation whose key no later commit has."""
+        keys, same_key = ", ".join(self.keys), " AND ".join(f"written.{key} <=> upserted.{key}" for key in self.keys)
+        return f"""
+            WITH written AS (SELECT * FROM {relation}),
+            upserted AS (
+                SELECT {keys}, max({COMMIT_COLUMN}) AS last_commit_no
+                FROM written WHERE {COMMIT_COLUMN} > {state.commits[0]} GROUP BY {keys})
+            SELECT * EXCEPT ({COMMIT_COLUMN})
+            FROM written LEFT ANTI JOIN upserted ON {same_key} AND {COMMIT_COLUMN} < last_commit_no"""

@@ -1,15 +1,17 @@
 """The databases and tables of the three layers under one root folder."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from tillhouse.sources import files
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import scratch_path, when_done
 from tillhouse.sources.table import KeyedTable, Table, drop_from_catalog
 
 LAYER_DATABASES = ("bronze_customers", "bronze_invoices", "silver_customers", "silver_invoices", "gold_sales")
 ACCESS_DATABASE = "access"
+DATABASES = (*LAYER_DATABASES, ACCESS_DATABASE)
 
 
 class Warehouse:
@@ -27,8 +29,15 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared working folder, for runs that must not touch a real one."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        """An empty warehouse in the shared folder, for runs that must not touch a real one.
+
+        If it is made within a ``working_space``, it goes with it.
+        """
+        prefix = f"scratch_{uuid4().hex[:12]}_"
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), prefix)
+        for database in DATABASES:
+            when_done(partial(spark.sql, f"DROP DATABASE IF EXISTS {prefix}{database} CASCADE"))
+        return warehouse
 
     @property
     def bronze_customers(self) -> Table:
@@ -79,7 +88,7 @@ class Warehouse:
 
     def create_databases(self) -> None:
         """Create the databases of all layers that are missing."""
-        for database in (*LAYER_DATABASES, ACCESS_DATABASE):
+        for database in DATABASES:
             self._create_database(database)
 
     def register_tables(self) -> None:
@@ -92,7 +101,7 @@ class Warehouse:
         """Drop the tables of all layers and forget their schemas and the progress of all streams.
 
         One new folder does all the forgetting, so a reset can't stop halfway. The files of the
-        abandoned build stay until their owner removes them.
+        abandoned build stay until their owner removes them; see ``obsolete_folders``.
         """
         files.make_folder(self.spark, self._build_folder(self._build() + 1))
         self.create_databases()
@@ -100,10 +109,22 @@ class Warehouse:
             for entry in self.spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
                 drop_from_catalog(self.spark, f"{database}.{entry.tableName}")
 
+    def obsolete_folders(self) -> list[str]:
+        """Abandoned builds, replaced tables and failed writes, which can go once no job or query is running."""
+        builds = [f"{self.root}/builds/{name}" for name in files.names_in(self.spark, f"{self.root}/builds")]
+        obsolete = [build for build in map(self._build_folder, range(1, self._build())) if build in builds]
+        for database in DATABASES:
+            for name in files.names_in(self.spark, self._database_folder(database)):
+                obsolete += self.table(database, name).obsolete_folders()
+        return obsolete
+
     def _name_and_location(self, database: str, name: str) -> tuple[str, str]:
         self._create_database(database)
+        return f"{self.prefix}{database}.{name}", f"{self._database_folder(database)}/{name}"
+
+    def _database_folder(self, database: str) -> str:
         home = self.root if database == ACCESS_DATABASE else self._build_folder(self._build())
-        return f"{self.prefix}{database}.{name}", f"{home}/{database}/{name}"
+        return f"{home}/{database}"
 
     def _create_database(self, database: str) -> None:
         if not self.spark.catalog.databaseExists(self.prefix + database):

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.scratch import working_space
 from tillhouse.sources.table import Progress
 
 
@@ -14,8 +15,10 @@ def drain(
 
     After a failure Spark offers the last batch again. ``write`` gets the batch's number as a progress
     to pass to its tables, which then skip what they have, so each row takes effect exactly once.
+    Whatever ``write`` stages is removed after each batch.
     """
 
+    @working_space()
     def write_batch(batch: DataFrame, number: int) -> None:
         # The id lives in the checkpoint: it survives restarts and changes when the numbers start again.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

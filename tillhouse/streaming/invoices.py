@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.layers.silver_invoices import LINE_COLUMNS, is_sale, sales_lines
 from tillhouse.operators.pruning import could_match
 from tillhouse.operators.skew import fits_broadcast
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress, Table
 from tillhouse.streaming.drain import drain
@@ -14,8 +15,11 @@ def route(bronze: DataFrame, silver: Table, rejected: Table, checkpoint: str) ->
     """Append each new sale to silver, renamed and dated, and every other row unchanged to ``rejected``."""
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        silver.append(sales_lines(batch), progress)
-        rejected.append(batch.where(~is_sale()), progress)
+        side_by_side(
+            batch.sparkSession,
+            lambda: silver.append(sales_lines(batch), progress),
+            lambda: rejected.append(batch.where(~is_sale()), progress),
+        )
 
     drain(bronze, checkpoint, write)
 
