@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import landed, write_tables
-from tests.support import rows, settings, stopping_at
+from tests.support import assert_matches_sql, rows, settings, stopping_at
 from tillhouse.layers import bronze, bronze_schema
 from tillhouse.layers.feeds import Feed
-from tillhouse.plans.ingestion import landing_file_audit
+from tillhouse.plans.ingestion import bronze_invoices_ingest, landing_file_audit
+from tillhouse.plans.ingestion_sql import BRONZE_INVOICES
 from tillhouse.sources import files
 from tillhouse.sources.table import Table
 
@@ -39,8 +40,21 @@ def landing(warehouse, tmp_path):
     return Landing(warehouse, tmp_path)
 
 
+@pytest.fixture
+def line_by_line(monkeypatch):
+    """Treat every file as a large one."""
+    monkeypatch.setattr("tillhouse.sources.landing.SMALL_FILE_BYTES", 0)
+
+
+@pytest.fixture(params=["whole", "line_by_line"])
+def either_way(request):
+    if request.param == "line_by_line":
+        request.getfixturevalue("line_by_line")
+
+
+@pytest.mark.usefixtures("either_way")
 def test_each_file_is_read_by_its_own_header(landing):
-    landing.put("a b+%41.csv", '﻿ID,Name\r\n1," Cup, ""big"" "\r\n\r\n2')
+    landing.put("a b+%41.csv", '\ufeffID,Name\r\n1," Cup, ""big"" "\r\n\r\n2')
     landing.put("b.csv.gz", gzip.compress(b"\n  \nname,id\nBowl,3\nname,id\n"), datetime(2023, 2, 1))
     landing.put("empty.csv", "")
     landing.ingest()
@@ -52,6 +66,21 @@ def test_each_file_is_read_by_its_own_header(landing):
     ]
 
 
+@pytest.mark.usefixtures("either_way")
+def test_names_that_look_like_patterns_repeat_no_file(landing):
+    names = ["a.csv", "a[1].csv", "*.csv", "{a,b}.cs?", "back\\slash.csv"]
+    for number, name in enumerate(names):
+        landing.put(name, f"id\n{number}")
+    landing.put("empty[2].csv", "")
+    landing.ingest()
+    assert landing.stored("id", "file_name") == list(enumerate(names))
+
+
+@pytest.mark.usefixtures("line_by_line", "without_broadcasts")
+def test_awkward_files_give_the_same_rows_line_by_line(spark, awkward_tables):
+    assert assert_matches_sql(bronze_invoices_ingest(spark, awkward_tables), BRONZE_INVOICES, awkward_tables) > 0
+
+
 def test_a_run_takes_only_unseen_files_however_old(landing):
     landing.ingest()
     assert landing.stored("id") == []
@@ -66,6 +95,7 @@ def test_a_run_takes_only_unseen_files_however_old(landing):
     assert first_load < second_load
 
 
+@pytest.mark.usefixtures("line_by_line")
 def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, landing):
     landing.put("large.csv", "\n" * 3000 + "name,id\n" + "".join(f"item {n},{n}\n" for n in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):

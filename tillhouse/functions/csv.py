@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
+BYTE_ORDER_MARK = "\ufeff"
 # One field with the comma before it: enclosed in quotes with inner quotes doubled, or bare.
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
@@ -22,6 +23,12 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def lines(text: Column) -> Column:
+    """The lines of a file that aren't blank, without their CRLF or LF and without a byte order mark."""
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.filter(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: ~is_blank(line))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     enclosed = field.startswith('"') & field.endswith('"')

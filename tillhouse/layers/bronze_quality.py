@@ -13,7 +13,7 @@ from tillhouse.sources.scratch import stage
 def audit_files(feed: Feed, files: DataFrame) -> DataFrame:
     """Per file (file_name, modified_at, content): its lines, its header's drift and the file that it repeats."""
     base, header = F.lit(list(feed.columns)), F.col("header")
-    lines = F.filter(F.split("content", r"\r?\n"), lambda line: ~csv.is_blank(line))
+    lines = csv.lines(F.col("content"))
     parsed = files.select("file_name", "modified_at", F.sha2("content", 256).alias("digest"), lines.alias("lines"))
     parsed = parsed.withColumn("header", F.coalesce(csv.header_names(F.get("lines", 0)), F.array()))
     ragged = F.filter("lines", lambda line: F.size(csv.fields(line)) != F.size(header))

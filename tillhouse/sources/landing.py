@@ -1,11 +1,14 @@
 """CSV files in a landing folder, each read by its own header.
 
-Files are read line by line, so Spark spreads a large file over many tasks and packs small ones
-together. One pass finds each file's header and a second one joins it to the file's data lines.
+Most files are small. Such a file is read in one piece, so its lines have their header at hand, and
+Spark packs hundreds of them into a task. Large and compressed files are read line by line instead,
+which spreads a large one over many tasks: one pass finds the headers and a second joins them to the lines.
 """
 
+import re
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,47 +16,87 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv
 from tillhouse.operators.skew import shuffle_width, spread_join
 from tillhouse.session import defaults
-from tillhouse.sources import archive, files
+from tillhouse.sources import archive
+from tillhouse.sources.files import make_folder
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress
 from tillhouse.streaming.drain import drain
 
-# Few enough that the headers of a batch usually fit a broadcast, so that its lines need no shuffle.
+# Bounds the list of file names that a batch is planned with, and what a restart has to do again.
 FILES_PER_BATCH = 100_000
+# The largest file that a task holds in one piece.
+SMALL_FILE_BYTES = 8 * 2**20
+COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 class CsvFiles:
-    """The headers and data lines of the files in one batch of ``drain_files``."""
+    """The headers and data lines of some files, which are given as their sizes by path."""
 
-    def __init__(self, lines: DataFrame):
-        # A batch has fixed splits, each read in file order, so both passes and any retry number lines alike.
-        numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-        self._lines = numbered.where(~csv.is_blank(F.col("line")))
-        first = self._lines.groupBy("file").agg(F.min(F.struct("split", "line_id", "line", "file_time")).alias("top"))
-        name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-        self._headers = stage(
-            first.select(
-                "file",
-                F.coalesce(archive.original_name(name), name).alias("file_name"),
-                F.coalesce(archive.original_arrival(name), "top.file_time").alias("modified_at"),
-                csv.header_names(F.col("top.line")).alias("header"),
-                F.col("top.line_id").alias("header_id"),
-            )
-        )
+    def __init__(self, spark: SparkSession, sizes: dict[str, int]):
+        small, large = [], []
+        for path, size in sizes.items():
+            literal_pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+            (large if size > SMALL_FILE_BYTES or path.endswith(COMPRESSED) else small).append(literal_pattern)
+        self._parts = [kind(spark, paths) for kind, paths in ((_SmallFiles, small), (_LargeFiles, large)) if paths]
 
     def columns(self) -> DataFrame:
         """One row per file and header name: file_name, modified_at, position (from 0) and column_name."""
-        names = self._headers.select("*", F.posexplode("header").alias("position", "column_name"))
-        first_mention = F.array_position("header", F.col("column_name")) == F.col("position") + 1
-        return names.where(first_mention).select("file_name", "modified_at", "position", "column_name")
+        headers = reduce(DataFrame.unionByName, [part.headers() for part in self._parts])
+        names = headers.select("*", F.explode_outer(F.array_distinct("header")).alias("column_name"))
+        position = (F.array_position("header", F.col("column_name")) - 1).cast("int").alias("position")
+        return names.where(F.col("column_name").isNotNull()).select("file_name", "modified_at", position, "column_name")
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per data line: file_name, modified_at, fields, and ``per_file`` expressions of ``header``."""
+        columns = ["file_name", "modified_at", csv.fields(F.col("line")).alias("fields"), *per_file]
+        return reduce(DataFrame.unionByName, [part.data_lines(per_file).select(columns) for part in self._parts])
+
+
+class _SmallFiles:
+    """Files that are read in one piece each.
+
+    Their arrays are taken apart by outer generators only. Before an inner one, Spark would split
+    each file once more to test whether it is empty.
+    """
+
+    def __init__(self, spark: SparkSession, paths: list[str]):
+        files = spark.read.format("binaryFile").load(paths)
+        origin = _origin(F.substring_index("path", "/", -1), F.col("modificationTime"))
+        split = files.select(*origin, csv.lines(F.col("content").cast("string")).alias("lines"))
+        self._files = split.withColumn("header", csv.header_names(F.get("lines", 0)))
+
+    def headers(self) -> DataFrame:
+        return self._files.drop("lines")
+
+    def data_lines(self, per_file: dict[str, Column]) -> DataFrame:
+        lines = self._files.withColumns(per_file).select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        return lines.where(F.col("line_no") > 0)
+
+
+class _LargeFiles:
+    """Files that are read line by line, in as many splits as their size calls for."""
+
+    def __init__(self, spark: SparkSession, paths: list[str]):
+        lines = spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            F.col("_metadata.file_block_start").alias("split"),
+            _without_return(F.col("value")).alias("line"),
+        )
+        # The splits are fixed and each is read in file order, so both passes and any retry number lines alike.
+        self._lines = lines.withColumn("line_id", F.monotonically_increasing_id()).where(~csv.is_blank(F.col("line")))
+        first = self._lines.groupBy("file").agg(F.min(F.struct("split", "line_id", "line", "file_time")).alias("top"))
+        origin = _origin(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), F.col("top.file_time"))
+        header = csv.header_names(F.col("top.line")).alias("header")
+        self._headers = stage(first.select("file", *origin, header, F.col("top.line_id").alias("header_id")))
+
+    def headers(self) -> DataFrame:
+        return self._headers.drop("file", "header_id")
+
+    def data_lines(self, per_file: dict[str, Column]) -> DataFrame:
         headers = self._headers.withColumns(per_file).drop("header")
         lines = spread_join(self._lines.select("file", "line_id", "line"), headers, "file")
-        return lines.where(F.col("line_id") != F.col("header_id")).select(
-            "file_name", "modified_at", csv.fields(F.col("line")).alias("fields"), *per_file
-        )
+        return lines.where(F.col("line_id") != F.col("header_id"))
 
 
 def drain_files(
@@ -64,16 +107,18 @@ def drain_files(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Stream the files of a folder that the checkpoint hasn't seen to ``write``, in batches of whole files."""
+
+    def write_batch(listing: DataFrame, progress: Progress) -> None:
+        # Next to a name like 'sales[1].csv', Spark's stream repeats the other files. Here each counts once.
+        if sizes := dict(listing.collect()):
+            write(CsvFiles(listing.sparkSession, sizes), progress)
+
+    reader = spark.readStream.format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     # Without a maximum age, Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     with tuned_for_small_files(spark):
-        lines = reader.text(files.make_folder(spark, folder), lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-            F.col("_metadata.file_block_start").alias("split"),
-            _without_return(F.col("value")).alias("line"),
-        )
-        drain(lines, checkpoint, lambda batch, progress: write(CsvFiles(batch), progress))
+        drain(reader.load(make_folder(spark, folder)).select("path", "length"), checkpoint, write_batch)
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -81,10 +126,20 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark)),
         "spark.sql.files.openCostInBytes": "256k",
+        # By default the splits follow the number of executors, which can change between two passes.
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
     }
     return defaults(spark, settings)
 
 
+def _origin(name: Column, modified: Column) -> list[Column]:
+    """``file_name`` and ``modified_at``; a file that was restored from an archive keeps its original ones."""
+    return [
+        F.coalesce(archive.original_name(name), name).alias("file_name"),
+        F.coalesce(archive.original_arrival(name), modified).alias("modified_at"),
+    ]
+
+
 def _without_return(line: Column) -> Column:
     """A line without the CR of a CRLF ending. Cutting bytes spares Spark from counting characters."""
     return F.substring(line.cast("binary"), 1, F.octet_length(line) - line.endswith("\r").cast("int")).cast("string")
