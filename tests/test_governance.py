@@ -2,10 +2,11 @@
 
 import pytest
 
+from tests.samples import landed, write_tables
 from tests.support import rows
 from tillhouse.layers import governance
 from tillhouse.layers.governance import SSN_MASK, Policy
-from tillhouse.plans.access import layer_setup_and_grants
+from tillhouse.plans.access import layer_setup_and_grants, ssn_exposure_scan
 from tillhouse.sources.warehouse import LAYER_DATABASES
 
 SALES = [("France", "900-00-0001"), ("United States", "900-00-0002"), ("United States", None), (None, "900-00-0003")]
@@ -75,3 +76,41 @@ def test_setup_creates_the_databases_and_a_second_run_changes_nothing(spark, war
     assert all(spark.catalog.databaseExists(warehouse.prefix + name) for name in LAYER_DATABASES)
     assert rows(layer_setup_and_grants(spark, awkward_tables, warehouse)) == first
     assert (warehouse.group_members.version, warehouse.layer_grants.version) == (1, 1)
+
+
+def test_every_table_with_an_ssn_gets_a_view(spark, warehouse, gold):
+    live = warehouse.keyed_table("gold_sales", "sales_live", ["country"])
+    live.create(gold.read())
+    live.upsert(gold.read().where("ssn IS NULL"))
+    warehouse.table("gold_sales", "countries").create(gold.read().drop("ssn"))
+    assert governance.protect(warehouse) == [f"{gold.name}_governed", f"{live.name}_governed"]
+    assert rows(spark.table(f"{live.name}_governed")) == MASKED_SALES[:1]
+
+
+def test_the_sql_functions_follow_the_session_user(spark, warehouse, gold, set_members):
+    governance.serve(warehouse)
+    access = f"{warehouse.prefix}access"
+    own_query = f"SELECT country, {access}.masked_ssn(ssn) FROM {gold.name} WHERE {access}.in_group(country)"
+    user = spark.sql("SELECT current_user()").first()[0]
+    assert rows(spark.sql(own_query)) == []
+    set_members((user, "France"))
+    assert rows(spark.sql(own_query)) == [("France", SSN_MASK)]
+    set_members((user, "France"), (user, "admin"))
+    assert rows(spark.sql(own_query)) == SALES[:1]
+
+
+def test_reading_as_someone_takes_a_grant_on_the_layer(spark, warehouse, gold):
+    grants = [("gold", "admin", "ALL PRIVILEGES"), ("silver", "Admin", "SELECT")]
+    grants += [("gold", "Admin", "USE CATALOG"), ("gold", "Admin", "USE SCHEMA"), ("gold", "admins", "SELECT")]
+    governance.store_grants(warehouse, spark.createDataFrame(grants, ["layer_name", "group_name", "privilege_name"]))
+    assert rows(governance.read_as("ops", warehouse, "gold_sales", "sales")) == SALES
+    assert rows(governance.read_as("lead", warehouse, "gold_sales", "sales")) == MASKED_SALES
+    for reader, database, name in [("lead", "silver_invoices", "invoices"), ("stranger", "gold_sales", "sales")]:
+        with pytest.raises(PermissionError):
+            governance.read_as(reader, warehouse, database, name)
+
+
+def test_the_scan_finds_an_ssn_that_a_shifted_field_has_exposed(spark, tmp_path):
+    content = "CustomerID,gender,SSN\n1,F,900-00-0001\n2,900-00-0002\n3,x,F,900-00-0003\n4,F,none"
+    found = ssn_exposure_scan(spark, write_tables(tmp_path, customer_files=[landed("a.csv", content)]))
+    assert rows(found) == [("gender", 1, False), ("rescued_data", 1, True), ("ssn", 1, True)]

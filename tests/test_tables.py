@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, in_order, rows, stopping_at
+from tillhouse.session import side_by_side
 from tillhouse.sources import files
-from tillhouse.sources.scratch import SHARED_FOLDER_SETTING, stage
-from tillhouse.sources.table import KeyedTable
+from tillhouse.sources.scratch import SHARED_FOLDER_SETTING, stage, working_space
+from tillhouse.sources.table import KeyedTable, drop_from_catalog
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.drain import drain
 
@@ -133,3 +134,61 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert numbers(staged) == [0, 1, 2]
     assert all(Path(urlparse(file).path).is_relative_to(urlparse(shared).path) for file in staged.inputFiles())
+
+
+def folder_of(result) -> Path:
+    return Path(urlparse(result.inputFiles()[0]).path).parent
+
+
+def test_a_working_space_removes_what_it_made_and_nothing_else(spark):
+    earlier = stage(spark.range(1))
+    with pytest.raises(Stopped), working_space():
+        with working_space():
+            inner = folder_of(stage(spark.range(1)))
+        (in_thread,) = side_by_side(spark, lambda: folder_of(stage(spark.range(1))))
+        trial = Warehouse.scratch(spark)
+        trial.gold_sales.create(earlier)
+        stored = folder_of(trial.gold_sales.read())
+        assert (inner.exists(), in_thread.exists(), stored.exists()) == (False, True, True)
+        raise Stopped
+    assert not in_thread.exists() and not stored.exists()
+    assert spark.catalog.listDatabases(f"{trial.prefix}*") == []
+    assert numbers(earlier) == [0]
+
+
+def test_a_stream_leaves_nothing_staged(spark, warehouse):
+    source, staged = warehouse.bronze_invoices, []
+    source.create(spark.range(3))
+    drain(source.stream(), warehouse.checkpoint("copy"), lambda batch, _: staged.append(folder_of(stage(batch))))
+    assert [folder.exists() for folder in staged] == [False]
+
+
+def test_a_keyed_table_is_registered_as_keyed_by_a_later_session(spark, warehouse):
+    table = warehouse.keyed_table("gold_sales", "ids", ["id"])
+    for _ in range(2):
+        table.upsert(spark.range(2))
+    drop_from_catalog(spark, table.name)
+    Warehouse(spark, warehouse.root, warehouse.prefix).register_tables()
+    assert numbers(spark.table(table.name)) == [0, 1]
+
+
+def test_a_follower_notices_that_its_source_was_replaced(spark, warehouse):
+    source = warehouse.bronze_invoices
+    source.create(spark.range(1))
+    source.replace(spark.range(2))
+    with pytest.raises(ValueError, match="replaced"):
+        source.appended_since(1)
+
+
+def test_only_replaced_abandoned_and_failed_writes_are_obsolete(spark, warehouse):
+    warehouse.gold_sales.create(spark.range(1))
+    assert warehouse.obsolete_folders() == []
+    warehouse.reset()
+    table = warehouse.gold_sales
+    for write in (table.create, table.replace, table.append):
+        write(spark.range(1))
+    with stopping_at(files, "rename"), pytest.raises(Stopped):
+        table.append(spark.range(1))
+    build, generation, failed = warehouse.obsolete_folders()
+    assert (build, generation) == (f"{warehouse.root}/builds/0001", f"{table.location}/00000001")
+    assert failed.startswith(f"{table.location}/_pending-")

@@ -2,6 +2,8 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -131,3 +133,24 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_tables, tmp_path, cap
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_jobs())
     main(["job", "country_ranking", "--data", small_tables, "--output", str(tmp_path / "ranking")])
     assert rows(spark.read.parquet(str(tmp_path / "ranking"))) == rows(country_ranking(spark, small_tables))
+
+
+def test_the_command_line_queries_a_warehouse_and_lists_what_can_go(spark, warehouse, tmp_path, capsys):
+    for size in (1, 3):
+        warehouse.gold_sales.replace(spark.range(size))
+    place = ["--warehouse", warehouse.root, "--prefix", "visitor_"]
+    main(["sql", "SELECT count(*) FROM visitor_gold_sales.sales", *place, "--output", str(tmp_path / "count")])
+    assert rows(spark.read.parquet(str(tmp_path / "count"))) == [(3,)]
+    main(["obsolete", *place])
+    assert capsys.readouterr().out.splitlines() == [f"{warehouse.gold_sales.location}/00000001"]
+
+
+def test_a_later_run_builds_gold_without_the_earlier_silver_files(warehouse, workflow, deliver):
+    deliver(FIRST, 1)
+    workflow.run()
+    for file in warehouse.silver_invoices.read().inputFiles():
+        # Damage made up for the test: reading this file again would fail.
+        Path(urlparse(file).path).write_text("unreadable")
+    deliver(SECOND, 6)
+    workflow.run()
+    assert gold_of(warehouse.gold_sales.read()) == FINAL_GOLD

@@ -1,12 +1,13 @@
-"""Command line: run the workflow over a landing zone, or one named job over a folder of tables."""
+"""Command line: run the workflow or a named job, and look into a warehouse."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
+from tillhouse.layers import governance
 from tillhouse.layers.feeds import FEEDS
 from tillhouse.layers.workflow import Workflow
 from tillhouse.plans import (
@@ -24,6 +25,7 @@ from tillhouse.plans import (
     workflow,
 )
 from tillhouse.session import build_session
+from tillhouse.sources.scratch import working_space
 from tillhouse.sources.warehouse import Warehouse
 
 LAYER_JOBS = (ingestion, dimension, invoices, marts, access, workflow, streams)
@@ -41,46 +43,49 @@ def named_jobs() -> dict[str, Callable]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "jobs":
-        for name, job in named_jobs().items():
-            print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
-    elif options.command == "job":
-        job = named_jobs()[options.name]
-        if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
-            parser.error(f"{options.name} doesn't write to a warehouse")
-        _run_job(build_session(options.master), job, options)
-    else:
-        _run_workflow(build_session(options.master), options)
+    options = _parser().parse_args(arguments)
+    with working_space():
+        options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the named jobs")
+    commands = parser.add_subparsers(required=True)
+
+    def add_command(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
 
-    run = commands.add_parser("run", help="take new landing files through bronze and silver to gold")
+    run = add_command("run", _run_workflow)
     run.add_argument("--landing", required=True, help="folder with the subfolders customers and invoices")
     run.add_argument("--full-refresh", action="store_true", help="forget everything first and load all files again")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="when new customer versions start; default: now")
     for feed in FEEDS:
         run.add_argument(f"--{feed.name}-hints", default="", help="types to force, such as 'CustomerID string'")
 
-    job = commands.add_parser("job", help="run a named job")
+    add_command("jobs", _list_jobs)
+    job = add_command("job", _run_job)
     job.add_argument("name", choices=named_jobs(), metavar="name")
     job.add_argument("--data", required=True, help="folder of input tables")
-    job.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
 
-    for command in (run, job):
-        command.add_argument("--warehouse", required=command is run, help="root folder of the warehouse")
+    sql = add_command("sql", _run_sql)
+    sql.add_argument("statement", help="such as 'SELECT * FROM gold_sales.sales_governed'")
+
+    obsolete = add_command("obsolete", _list_obsolete)
+
+    for command in (job, sql):
+        command.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
+    for command in (run, job, sql, obsolete):
+        command.add_argument("--warehouse", required=command is not job, help="root folder of the warehouse")
         command.add_argument("--prefix", default="", help="put before the names of the warehouse's databases")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
     return parser
 
 
-def _run_workflow(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse, options.prefix)
+def _run_workflow(options: argparse.Namespace) -> None:
+    """Take new landing files through bronze and silver to gold."""
+    warehouse = _warehouse(options)
     steps = Workflow(warehouse, options.landing, {feed.name: getattr(options, f"{feed.name}_hints") for feed in FEEDS})
     if options.full_refresh:
         steps.full_refresh(options.run_time)
@@ -90,9 +95,40 @@ def _run_workflow(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{table.name}: version {table.version}")
 
 
-def _run_job(spark: SparkSession, job: Callable, options: argparse.Namespace) -> None:
-    target = {"warehouse": Warehouse(spark, options.warehouse, options.prefix)} if options.warehouse else {}
-    result = job(spark, options.data, **target)
+def _list_jobs(_: argparse.Namespace) -> None:
+    """List the named jobs."""
+    for name, job in named_jobs().items():
+        print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    """Run a named job."""
+    job = named_jobs()[options.name]
+    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.name} doesn't write to a warehouse")
+    target = {"warehouse": _warehouse(options)} if options.warehouse else {}
+    _deliver(job(build_session(options.master), options.data, **target), options)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    """Query the tables and governed views of a warehouse."""
+    warehouse = _warehouse(options)
+    warehouse.register_tables()
+    governance.serve(warehouse)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def _list_obsolete(options: argparse.Namespace) -> None:
+    """List the folders of a warehouse that can be removed once no job or query is running."""
+    for folder in _warehouse(options).obsolete_folders():
+        print(folder)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(options.master), options.warehouse, options.prefix)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -83,7 +83,7 @@ def sales_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Gold with the attributes that were valid at each line's ``sold_at``; every line counts once."""
     per_minute = stage(lines.groupBy("country", "customer_id", "sold_at").agg(*line_sums()))
     matched = attributes_as_of(per_minute, "sold_at", ["country"], versions, CUSTOMER)
-    days = matched.withColumn("invoice_date", F.to_date("sold_at")).groupBy(*GRAIN, *ATTRIBUTES)
+    days = matched.withColumnRenamed("day", "invoice_date").groupBy(*GRAIN, *ATTRIBUTES)
     return published(days.agg(*added_up()))
 
 

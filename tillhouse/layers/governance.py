@@ -7,7 +7,7 @@ table's files: that is for the storage's own permissions.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents, sales_total
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ACCESS_DATABASE, Warehouse
 
 ADMIN_GROUP = "admin"
 SSN_MASK = "***-**-****"
@@ -32,11 +32,17 @@ class Policy:
     masks: dict[str, str | None]
     visible_rows: str = "true"
 
+    def fitted_to(self, table: Table) -> "Policy":
+        """The policy without the masks of columns that a table doesn't have."""
+        columns = table.schema.names
+        return replace(self, masks={name: mask for name, mask in self.masks.items() if name in columns})
+
 
 # A shifted field can put an ssn among the rescued values, so bronze hides those as well.
 BRONZE_CUSTOMERS = Policy({"ssn": SSN_MASK, "rescued_data": None})
 SILVER_CUSTOMERS = Policy({"ssn": SSN_MASK})
 GOLD_SALES = Policy({"ssn": SSN_MASK}, "country = 'United States'")
+POLICIES = {"bronze_customers": BRONZE_CUSTOMERS, "silver_customers": SILVER_CUSTOMERS, "gold_sales": GOLD_SALES}
 
 
 def store_members(warehouse: Warehouse, members: DataFrame) -> None:
@@ -74,13 +80,46 @@ def attach(policy: Policy, table: Table, members: Table, reader: str | None = No
 
 
 def protect(warehouse: Warehouse) -> list[str]:
-    """Attach the standard policies to those of the three tables with personal data that exist."""
-    governed = [
-        (BRONZE_CUSTOMERS, warehouse.bronze_customers),
-        (SILVER_CUSTOMERS, warehouse.silver_customers),
-        (GOLD_SALES, warehouse.gold_sales),
+    """Give every stored table that has an ssn the governed view of its database, and return the views' names."""
+    return [
+        attach(policy.fitted_to(table), table, warehouse.group_members)
+        for database, policy in POLICIES.items()
+        for table in warehouse.stored_tables(database)
+        if "ssn" in table.schema.names
     ]
-    return [attach(policy, table, warehouse.group_members) for policy, table in governed if table.exists()]
+
+
+def create_functions(warehouse: Warehouse) -> None:
+    """Create the SQL functions ``in_group(name)`` and ``masked_ssn(ssn)``, for views that people write themselves."""
+    database = warehouse.prefix + ACCESS_DATABASE
+    groups = f"SELECT collect_set(group_name) FROM {warehouse.group_members.name} WHERE principal = current_user()"
+    bodies = {
+        "in_group(name STRING)": f"array_contains(({groups}), name)",
+        "masked_ssn(ssn STRING)": f"if({database}.in_group('{ADMIN_GROUP}'), ssn, '{SSN_MASK}')",
+    }
+    for signature, body in bodies.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{signature} RETURN {body}")
+
+
+def serve(warehouse: Warehouse) -> None:
+    """Put the governed views and the SQL functions into the catalog, if memberships have been stored."""
+    if warehouse.group_members.exists():
+        protect(warehouse)
+        create_functions(warehouse)
+
+
+def read_as(reader: str, warehouse: Warehouse, database: str, name: str) -> DataFrame:
+    """A table as a principal sees it. Raises ``PermissionError`` unless their groups may read its layer."""
+    layer, members = database.partition("_")[0], warehouse.group_members
+    privileges = effective_privileges(members.read(), warehouse.layer_grants.read()).where("can_read")
+    if privileges.where((F.col("principal") == reader) & (F.col("layer_name") == layer)).isEmpty():
+        raise PermissionError(f"{reader} may not read the {layer} layer")
+    table = warehouse.open(database, name)
+    if database not in POLICIES:
+        return table.read()
+    for stored in (members, table):
+        stored.register()
+    return warehouse.spark.table(attach(POLICIES[database].fitted_to(table), table, members, reader))
 
 
 def ssn_exposure(rows: DataFrame, policy: Policy) -> DataFrame:

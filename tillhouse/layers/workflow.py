@@ -37,8 +37,7 @@ class Workflow:
         self.ingest(*FEEDS)
         side_by_side(spark, lambda: self.load_customers(run_time), self.load_invoices)
         self.build_gold()
-        if self.warehouse.group_members.exists():
-            governance.protect(self.warehouse)
+        governance.serve(self.warehouse)
 
     def full_refresh(self, run_time: datetime | None = None) -> None:
         """Forget all tables, schemas and progress, and load everything from the landing files again."""

@@ -1,46 +1,39 @@
 """Point-in-time lookups in a type-2 dimension whose versions may overlap."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.scd2 import Type2Dimension, with_validity
 from tillhouse.operators.skew import spread_join
 
 
-def _midnight(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
-
-
 def attributes_as_of(
     facts: DataFrame, at: str, grain: list[str], versions: DataFrame, dimension: Type2Dimension
 ) -> DataFrame:
-    """Give each fact the attributes that its key had at the clock ``at``; null if no version was valid.
+    """Give each fact its ``day`` and the attributes that its key had at the clock ``at``, null if no version was valid.
 
     Facts must be unique by key, ``at`` and ``grain``. Of several valid versions the one that began
     last wins, then the one with the greatest attributes.
 
     Versions are cut to the days on which their key has facts, and all that cover the same part of a
     day collapse into their winner. Facts then meet only the few pieces of their own key and day,
-    so a busy key is spread over the calendar and never paired with its whole history.
+    so a busy key is spread over the calendar and never paired with its whole history. The result
+    is partitioned by key and day, so grouping it by these and more takes no further shuffle.
     """
-    key, day = dimension.key, F.col("_day")
-    facts = facts.withColumn("_day", F.to_date(at))
-    intervals = (
-        with_validity(versions)
-        .where(F.col("valid_from") < F.col("valid_until"))
-        .groupBy(key, "valid_from", "valid_until")
-        .agg(F.max(F.struct("valid_from", *dimension.attributes)).alias("_version"))
-    )
+    key, day = dimension.key, F.col("day")
+    facts = facts.withColumn("day", F.to_date(at))
+    bounds = {"day_start": day.cast("timestamp_ntz"), "day_end": (day + 1).cast("timestamp_ntz")}
+    days = facts.select(key, day).distinct().withColumns(bounds)
+    version = F.struct("valid_from", *dimension.attributes).alias("_version")
     pieces = (
-        spread_join(intervals, facts.select(key, "_day").distinct(), key)
-        .withColumn("_from", F.greatest("valid_from", _midnight(day)))
-        .withColumn("_until", F.least("valid_until", _midnight(day + 1)))
-        .where(F.col("_from") < F.col("_until"))
-        .groupBy(key, "_day", "_from", "_until")
+        spread_join(with_validity(versions).select(key, "valid_from", "valid_until", version), days, key)
+        .withColumns({"_from": F.greatest("valid_from", "day_start"), "_until": F.least("valid_until", "day_end")})
+        .where((F.col("valid_from") < F.col("_until")) & (F.col("_from") < F.col("valid_until")))
+        .groupBy(F.col(key).alias("_key"), day.alias("_day"), "_from", "_until")
         .agg(F.max("_version").alias("_version"))
-        .withColumnsRenamed({key: "_key", "_day": "_piece_day"})
     )
-    covers = [F.col(key) == F.col("_key"), day == F.col("_piece_day"), F.expr(f"_from <= {at} AND {at} < _until")]
-    best_first = Window.partitionBy(key, "_day", at, *grain).orderBy(F.desc("_version"))
-    matched = facts.join(pieces, covers, "left").withColumn("_choice", F.row_number().over(best_first))
-    return matched.where(F.col("_choice") == 1).select(*facts.columns, "_version.*").drop("_day", "valid_from")
+    covers = [F.col(key) == F.col("_key"), day == F.col("_day"), F.expr(f"_from <= {at} AND {at} < _until")]
+    best_first = Window.partitionBy(key, day, at, *grain).orderBy(F.desc("_version"))
+    matched = facts.repartition(key, day).join(pieces, covers, "left")
+    best = matched.withColumn("_choice", F.row_number().over(best_first)).where(F.col("_choice") == 1)
+    return best.select(*facts.columns, "_version.*").drop("valid_from")

@@ -2,13 +2,14 @@
 
 Spark writes the rows to a hidden folder, which is then renamed to ``<location>/<generation>/commit_no=<n>``.
 An append adds a commit to the newest generation and a replacement starts a new generation, so
-nothing is changed or deleted under a running reader. Each commit carries a note with the table's
-schema and with how far each of its sources has been read; data and progress thus never disagree.
+nothing is changed or deleted under a running reader. Each commit carries a note with the table's schema,
+its keys and how far each of its sources has been read; data and progress thus never disagree.
 
 A table has one writer at a time and needs storage that renames folders atomically.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -33,6 +34,7 @@ class _State:
     commits: tuple[int, ...] = ()
     schema: StructType | None = None
     progress: Progress = field(default_factory=dict)
+    keys: Sequence[str] = ()
 
     @property
     def version(self) -> int:
@@ -65,6 +67,8 @@ class Table:
     the table has already reached is skipped, which is what makes a restarted job harmless.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
@@ -152,7 +156,8 @@ class Table:
             folder, target = f"{pending}/{_commit_name(commit)}", f"{self.location}/{commit:08d}"
         else:
             folder, target = pending, f"{state.generation}/{_commit_name(commit)}"
-        note = {"schema": rows.schema.toNullable().jsonValue(), "progress": state.progress | (progress or {})}
+        reached = state.progress | (progress or {})
+        note = {"schema": rows.schema.toNullable().jsonValue(), "progress": reached, "keys": self.keys}
         rows.write.parquet(folder)
         files.write_text(self.spark, f"{folder}/{COMMIT_NOTE}", json.dumps(note))
         files.rename(self.spark, pending, target)
@@ -172,7 +177,7 @@ class Table:
         numbers = [name.removeprefix(f"{COMMIT_COLUMN}=") for name in files.names_in(self.spark, generation)]
         commits = tuple(sorted(int(number) for number in numbers if number.isdigit()))
         note = json.loads(files.read_text(self.spark, f"{generation}/{_commit_name(commits[-1])}/{COMMIT_NOTE}"))
-        return _State(generation, commits, StructType.fromJson(note["schema"]), note["progress"])
+        return _State(generation, commits, StructType.fromJson(note["schema"]), note["progress"], note["keys"])
 
     def _existing(self) -> _State:
         state = self._state()
@@ -191,7 +196,7 @@ class KeyedTable(Table):
 
     MAX_UPSERTS = 8
 
-    def __init__(self, spark: SparkSession, name: str, location: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, name: str, location: str, keys: Sequence[str]):
         super().__init__(spark, name, location)
         self.keys = keys
 
@@ -231,3 +236,10 @@ class KeyedTable(Table):
                 FROM written WHERE {COMMIT_COLUMN} > {state.commits[0]} GROUP BY {keys})
             SELECT * EXCEPT ({COMMIT_COLUMN})
             FROM written LEFT ANTI JOIN upserted ON {same_key} AND {COMMIT_COLUMN} < last_commit_no"""
+
+
+def open_table(spark: SparkSession, name: str, location: str) -> Table:
+    """A stored table as the kind that it was written as."""
+    table = Table(spark, name, location)
+    keys = table._state().keys
+    return KeyedTable(spark, name, location, keys) if keys else table

@@ -1,5 +1,6 @@
 """The databases and tables of the three layers under one root folder."""
 
+from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_path, when_done
-from tillhouse.sources.table import KeyedTable, Table, drop_from_catalog
+from tillhouse.sources.table import KeyedTable, Table, drop_from_catalog, open_table
 
 LAYER_DATABASES = ("bronze_customers", "bronze_invoices", "silver_customers", "silver_invoices", "gold_sales")
 ACCESS_DATABASE = "access"
@@ -82,6 +83,14 @@ class Warehouse:
     def keyed_table(self, database: str, name: str, keys: list[str]) -> KeyedTable:
         return KeyedTable(self.spark, *self._name_and_location(database, name), keys)
 
+    def open(self, database: str, name: str) -> Table:
+        """A table that some job has written, keyed or not."""
+        return open_table(self.spark, *self._name_and_location(database, name))
+
+    def stored_tables(self, *databases: str) -> list[Table]:
+        """The tables that have been written to some databases, by default to any."""
+        return [table for table in self._begun_tables(databases or DATABASES) if table.exists()]
+
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress."""
         return f"{self._build_folder(self._build())}/checkpoints/{stream}"
@@ -92,10 +101,9 @@ class Warehouse:
             self._create_database(database)
 
     def register_tables(self) -> None:
-        """Enter the standard tables that have been written into the session's catalog."""
-        for table in (*self.layer_tables, self.group_members, self.layer_grants):
-            if table.exists():
-                table.register()
+        """Enter all stored tables into the session's catalog, which starts empty unless it has a metastore."""
+        for table in self.stored_tables():
+            table.register()
 
     def reset(self) -> None:
         """Drop the tables of all layers and forget their schemas and the progress of all streams.
@@ -112,11 +120,12 @@ class Warehouse:
     def obsolete_folders(self) -> list[str]:
         """Abandoned builds, replaced tables and failed writes, which can go once no job or query is running."""
         builds = [f"{self.root}/builds/{name}" for name in files.names_in(self.spark, f"{self.root}/builds")]
-        obsolete = [build for build in map(self._build_folder, range(1, self._build())) if build in builds]
-        for database in DATABASES:
-            for name in files.names_in(self.spark, self._database_folder(database)):
-                obsolete += self.table(database, name).obsolete_folders()
-        return obsolete
+        abandoned = [build for build in map(self._build_folder, range(1, self._build())) if build in builds]
+        return abandoned + [folder for table in self._begun_tables(DATABASES) for folder in table.obsolete_folders()]
+
+    def _begun_tables(self, databases: Sequence[str]) -> list[Table]:
+        folders = {database: files.names_in(self.spark, self._database_folder(database)) for database in databases}
+        return [self.open(database, name) for database, names in folders.items() for name in names]
 
     def _name_and_location(self, database: str, name: str) -> tuple[str, str]:
         self._create_database(database)
