@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 import xxhash
 
-from tests.samples import OPEN_END, add_rows, awkward_rows, record, version, write_tables
+from tests.samples import OPEN_END, add_rows, awkward_rows, line, record, version, write_tables
 from tests.support import in_order, rows
 from tillhouse.layers.silver_customers import ATTRIBUTES, CUSTOMER
 from tillhouse.plans import dimension
@@ -42,7 +42,15 @@ def test_catching_up_equals_merging_one_load_at_a_time(spark, warehouse, tmp_pat
     assert rows(result) == merged_one_load_at_a_time(tables["customer_versions"], delivered)
 
 
-@pytest.mark.parametrize("job", [dimension.silver_customers_merge, dimension.scd2_catch_up])
+@pytest.mark.parametrize(
+    "job",
+    [
+        dimension.silver_customers_merge,
+        dimension.scd2_catch_up,
+        dimension.scd2_full_sync,
+        dimension.scd2_inferred_members,
+    ],
+)
 def test_a_repeated_run_writes_nothing(spark, warehouse, awkward_tables, job):
     first, commits = rows(job(spark, awkward_tables, warehouse)), warehouse.silver_customers.version
     assert rows(job(spark, awkward_tables, warehouse)) == first
@@ -61,6 +69,42 @@ def test_a_merge_notices_a_moved_value_and_rewrites_only_changed_customers(spark
     ]
 
 
+def test_a_customer_who_leaves_the_source_is_closed_and_can_come_back(spark, warehouse, tmp_path):
+    standing = [version(1, "Ana"), version(2, "Bo")]
+    folder = write_tables(tmp_path, customer_versions=standing, customers_raw=[record(1, "Ana")])
+    dimension.scd2_full_sync(spark, folder, warehouse, datetime(2023, 1, 2))
+    add_rows(folder, "customers_raw", [record(2, "Bo")])
+    result = dimension.scd2_full_sync(spark, folder, warehouse, datetime(2023, 2, 6))
+    assert rows(result.select("customer_name", "effective_date", "expiration_date")) == [
+        ("Ana", "2021-01-01 00:00:00", OPEN_END),
+        ("Bo", "2021-01-01 00:00:00", "2023-01-02 00:00:00"),
+        ("Bo", "2023-02-06 00:00:00", OPEN_END),
+    ]
+
+
+def test_a_placeholder_stands_in_until_the_record_arrives(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, invoices_raw=[line(), line(customerid=None)], customers_raw=[record(1, "Ana")])
+    dimension.scd2_inferred_members(spark, folder, warehouse)
+    merged = dimension.silver_customers_merge(spark, folder, warehouse)
+    assert rows(merged.select("effective_date", "customer_id", "customer_name", "is_current")) == [
+        ("2022-07-04 01:00:00.000", 1, None, False),
+        ("2023-01-02 00:00:00", 1, "Ana", True),
+    ]
+
+
+def test_a_golden_record_takes_each_attribute_from_its_last_filled_delivery(spark, tmp_path):
+    delivered = [
+        record(5, "Ana", email="ana@mail.example", ssn="900-00-0001", gender="F"),
+        record(3, "Ana Lind", datetime(2022, 8, 1), email="Ana@mail.example", ssn="000-00-0000", gender=""),
+        record(9, "Bo", ssn="000-00-0000"),
+    ]
+    golden = dimension.customer_golden_records(spark, write_tables(tmp_path, customers_raw=delivered))
+    assert rows(golden.drop("load_time", "ip_address")) == [
+        (3, 2, "Ana Lind", "Ana@mail.example", "F", "900-00-0001"),
+        (9, 1, "Bo", None, None, None),
+    ]
+
+
 def test_an_initial_load_refuses_to_overwrite(spark, warehouse, awkward_tables):
     dimension.silver_customers_initial_load(spark, awkward_tables, warehouse)
     with pytest.raises(FileExistsError):

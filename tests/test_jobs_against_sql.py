@@ -46,12 +46,14 @@ STATEMENTS = {
     dimension.scd2_staged_changes: dimension_sql.MERGE_SOURCE,
     dimension.scd2_history_replay: dimension_sql.REPLAYED_DIMENSION,
     dimension.scd2_catch_up: dimension_sql.CAUGHT_UP_DIMENSION,
+    dimension.scd2_full_sync: dimension_sql.SYNCHRONIZED_DIMENSION,
     dimension.scd2_inferred_members: dimension_sql.DIMENSION_WITH_PLACEHOLDERS,
     dimension.scd2_snapshot_as_of: dimension_sql.SNAPSHOTS,
     dimension.scd2_integrity_audit: dimension_sql.INTEGRITY_FAULTS,
     dimension.scd2_repair: dimension_sql.REPAIRED_DIMENSION,
     dimension.customer_attribute_changes: dimension_sql.ATTRIBUTE_CHANGES,
     dimension.customer_identity_groups: dimension_sql.IDENTITY_GROUPS,
+    dimension.customer_golden_records: dimension_sql.GOLDEN_RECORDS,
     invoices.silver_invoices_load: invoices_sql.SILVER_INVOICES,
     invoices.invoices_quarantine: invoices_sql.QUARANTINED_LINES,
     invoices.invoice_totals: invoices_sql.INVOICE_TOTALS,
@@ -59,6 +61,7 @@ STATEMENTS = {
     invoices.invoice_late_arrivals: invoices_sql.LATE_ARRIVALS,
     invoices.invoice_load_monitor: invoices_sql.LOAD_CHECKS,
     invoices.invoices_rescued_repair: invoices_sql.REPAIR_LOG,
+    invoices.invoices_date_recovery: invoices_sql.DATING_LOG,
     invoices.country_spellings: invoices_sql.COUNTRY_SPELLINGS,
     marts.gold_sales: marts_sql.GOLD_SALES,
     marts.invoices_with_customers: marts_sql.LINES_WITH_CUSTOMERS,
@@ -101,6 +104,7 @@ STATEMENTS = {
     products.top_products_by_segment: products_sql.TOP_PRODUCTS,
     products.product_preference_by_gender: products_sql.PREFERENCE_BY_GENDER,
     products.returns_by_product: products_sql.RETURNS_BY_PRODUCT,
+    products.returns_matched_to_sales: products_sql.RETURNS_WITH_SALES,
     products.products_bought_together: products_sql.BOUGHT_TOGETHER,
     products.frequent_product_sets: products_sql.FREQUENT_SETS,
     products.silver_products_load: products_sql.PRODUCT_CATALOG,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, rows, settings
-from tillhouse.operators import baskets, cooccurrence
+from tillhouse.operators import baskets, cooccurrence, pruning
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.ordering import totals_before, with_neighbours
 from tillhouse.operators.sketches import trailing_distinct
@@ -48,6 +48,14 @@ def test_a_spread_join_parts_even_identical_rows(spark):
     assert largest_partition(spread_join(facts, lookup, "id", "left")) < 20_000
 
 
+@pytest.mark.parametrize(("listed_values", "kept"), [(5, [2, 5]), (1, [2, 3, 4, 5])], ids=["listed", "as a range"])
+@pytest.mark.parametrize("nulls", [[], [None]], ids=["without null", "with null"])
+def test_pruning_keeps_every_value_of_the_batch(spark, monkeypatch, listed_values, kept, nulls):
+    monkeypatch.setattr(pruning, "MAX_LISTED_VALUES", listed_values)
+    stored, batch = (spark.createDataFrame(values, "int") for values in ([*range(9), None], [2, 5, 5, *nulls]))
+    assert [value for (value,) in rows(stored.where(pruning.could_match("value", batch)))] == kept + nulls
+
+
 def test_totals_before_cross_range_borders_and_leave_out_ties(spark):
     draw = random.Random(1)
     values = [(draw.choice([None, *range(40)]), draw.randint(-5, 9)) for _ in range(400)]

@@ -49,6 +49,11 @@ def utc_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def utc_day(column: str) -> Column:
+    """The UTC day of the instants in a column."""
+    return F.to_date(utc_clock(F.col(column)))
+
+
 def utc_instant(clock: Column) -> Column:
     """The instant at which a UTC clock shows the given time."""
     return F.concat(clock.cast("string"), F.lit("Z")).cast("timestamp")

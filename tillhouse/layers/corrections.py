@@ -1,4 +1,4 @@
-"""Remedies for the known faults of the invoice feed: rescued values, redelivered lines and stray spellings.
+"""Remedies for the known faults of the invoice feed: rescued values, odd dates, redeliveries, stray spellings.
 
 Standard gold takes the lines as they came. These corrections rest on judgement, so they feed a table of their own.
 """
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import added_up
 from tillhouse.functions.rescued import rescued_cells, rescued_value
+from tillhouse.functions.times import sale_date, utc_day
 from tillhouse.layers import gold
-from tillhouse.layers.silver_invoices import LINE_COLUMNS, is_sale, renamed, sales_lines
+from tillhouse.layers.silver_invoices import LINE_COLUMNS, is_sale, renamed
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
 
@@ -18,6 +19,14 @@ REPAIRS = {
     "invoiceno": r"^[A-Z]([0-9]+)\z",
     "quantity": r"^ *(-?[0-9]+) *(?:pcs)?\z",
 }
+# Other ways in which tills write the day of a sale, each with the replacement that gives year-month-day.
+OTHER_DAY_FORMS = {
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z": "$1",
+    r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})\z": "$3-$2-$1",
+    r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{2})\z": "20$3-$2-$1",
+}
+# A day read from such a text is believed only if the line was loaded within this many days after it.
+MAX_DAYS_TO_LOAD = 365
 # Lower-cased short forms of country names, and the texts that stand for no country.
 COUNTRY_ALIASES = {"us": "united states", "usa": "united states", "uk": "united kingdom"}
 NO_COUNTRY = ("", "not given", "unknown")
@@ -35,17 +44,25 @@ def repaired(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.isnull("rescued_data")).unionByName(_repair(bronze).select(bronze.columns))
 
 
+def dating_log(bronze: DataFrame) -> DataFrame:
+    """The undated sales lines with their ``likely_date`` and the ``evidence`` for it: their 'text' or their 'load'."""
+    undated = bronze.where(is_sale() & sale_date(F.col("invoicedate")).isNull())
+    evidence = F.when(_day_in_text().isNull(), "load").otherwise("text")
+    return undated.select(*LINE_COLUMNS, "load_time", _likely_day().alias("likely_date"), evidence.alias("evidence"))
+
+
 def redelivered(bronze: DataFrame) -> DataFrame:
-    """Each sales line and later ``load_time`` in which it came again, with the number of its ``rows`` there.
+    """Each sales line and later ``load_time`` in which it came again, with the number of its ``rows`` there."""
+    sales = _sales(bronze)
+    return _deliveries(sales, _in_several_loads(sales)).where("is_later").drop("is_later")
 
-    Only invoices that span several loads can have any, so only their lines are compared in full.
-    """
-    sales = bronze.where(is_sale()).select(*LINE_COLUMNS, "load_time")
-    spans = sales.groupBy("invoiceno").agg((F.min("load_time") < F.max("load_time")).alias("several_loads"))
-    suspects = spread_join(sales, stage(spans.where("several_loads").select("invoiceno")), "invoiceno", "left_semi")
-    deliveries = suspects.groupBy(*LINE_COLUMNS, "load_time").agg(F.count("*").alias("rows"))
-    is_later = F.col("load_time") > F.min("load_time").over(Window.partitionBy(*LINE_COLUMNS))
-    return deliveries.withColumn("is_later", is_later).where("is_later").drop("is_later")
+
+def first_delivered(bronze: DataFrame) -> DataFrame:
+    """The sales lines that aren't ``redelivered``; each row stands for as many equal ones as its ``rows`` says."""
+    sales = _sales(bronze)
+    suspects = _in_several_loads(sales)
+    beyond_doubt = spread_join(sales, suspects, "invoiceno", "left_anti").withColumn("rows", F.lit(1))
+    return beyond_doubt.unionByName(_deliveries(sales, suspects).where("NOT is_later").drop("is_later"))
 
 
 def country_names(sales: DataFrame) -> DataFrame:
@@ -57,23 +74,36 @@ def country_names(sales: DataFrame) -> DataFrame:
     plain = F.lower(F.trim(F.regexp_replace("country", " +", " ")))
     same_country = Window.partitionBy(_unaliased(plain)).orderBy(F.desc("quantity"), "country")
     spellings = sales.where(F.col("country").isNotNull()).groupBy("country").agg(F.sum("quantity").alias("quantity"))
-    return spellings.withColumn("standard_name", F.when(~plain.isin(*NO_COUNTRY), F.first("country").over(same_country)))
+    standard_name = F.when(~plain.isin(*NO_COUNTRY), F.first("country").over(same_country))
+    return spellings.withColumn("standard_name", standard_name)
 
 
 def daily_totals(bronze: DataFrame) -> DataFrame:
-    """Gold's totals per country, customer and day after all three corrections.
-
-    Redelivered lines are booked back with a negative quantity, which spares comparing every line with them.
-    """
-    rows = repaired(bronze)
-    reversals = renamed(redelivered(rows).withColumn("quantity", -F.col("rows") * F.col("quantity")))
-    lines = sales_lines(rows)
-    totals = stage(gold.daily_totals(lines.unionByName(reversals.select(lines.columns))))
+    """Gold's totals per country, customer and day after all four corrections."""
+    lines = renamed(first_delivered(repaired(bronze)).withColumn("quantity", F.col("rows") * F.col("quantity")))
+    totals = stage(gold.daily_totals(lines.withColumn("invoice_date", F.coalesce("invoice_date", _likely_day()))))
     names = stage(country_names(totals).select("country", "standard_name"))
     unified = spread_join(totals, names, "country", "left").withColumn("country", F.col("standard_name"))
     return unified.groupBy(*gold.GRAIN).agg(*added_up())
 
 
+def _sales(bronze: DataFrame) -> DataFrame:
+    return bronze.where(is_sale()).select(*LINE_COLUMNS, "load_time")
+
+
+def _in_several_loads(sales: DataFrame) -> DataFrame:
+    """The invoices that span several loads. Only their lines can have come again and need comparing in full."""
+    spans = sales.groupBy("invoiceno").agg((F.min("load_time") < F.max("load_time")).alias("several_loads"))
+    return stage(spans.where("several_loads").select("invoiceno"))
+
+
+def _deliveries(sales: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per line of the invoices and load: its ``rows``, and whether the load ``is_later`` than the line's first."""
+    deliveries = spread_join(sales, invoices, "invoiceno", "left_semi").groupBy(*LINE_COLUMNS, "load_time")
+    is_later = F.col("load_time") > F.min("load_time").over(Window.partitionBy(*LINE_COLUMNS))
+    return deliveries.agg(F.count("*").alias("rows")).withColumn("is_later", is_later)
+
+
 def _repair(bronze: DataFrame) -> DataFrame:
     """The rows with rescued values, repaired as far as possible, and the names of their ``repaired_columns``."""
 
@@ -92,5 +122,18 @@ def _repair(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _day_in_text() -> Column:
+    """The day that ``invoicedate`` names in one of the other forms, whatever follows it; null if not plausible."""
+    word = F.substring_index("invoicedate", " ", 1)
+    readings = [F.when(word.rlike(form), F.regexp_replace(word, form, iso)) for form, iso in OTHER_DAY_FORMS.items()]
+    day = F.coalesce(*readings).try_cast("date")
+    return F.when(F.datediff(utc_day("load_time"), day).between(0, MAX_DAYS_TO_LOAD), day)
+
+
+def _likely_day() -> Column:
+    """Failing that, the day before the load, since most lines are loaded in the night after their sale."""
+    return F.coalesce(_day_in_text(), utc_day("load_time") - 1)
+
+
 def _unaliased(name: Column) -> Column:
     return F.coalesce(*[F.when(name == alias, meaning) for alias, meaning in COUNTRY_ALIASES.items()], name)

@@ -40,6 +40,16 @@ def load(source: DataFrame, dimension: KeyedTable, run_time: datetime, progress:
         dimension.create(CUSTOMER.first_versions(source, run_time), progress)
 
 
+@working_space()
+def synchronize(source: DataFrame, dimension: KeyedTable, run_time: datetime) -> None:
+    """Merge a source that lists every customer, and in the same commit close those whom it no longer lists."""
+    versions = dimension.read()
+    added = stage(CUSTOMER.next_versions(source, versions, run_time))
+    retired = stage(CUSTOMER.retired(versions, source, run_time))
+    if not (added.isEmpty() and retired.isEmpty()):
+        dimension.upsert(CUSTOMER.continued(versions, added).unionByName(retired))
+
+
 def catch_up(bronze: DataFrame, dimension: KeyedTable) -> None:
     """Apply all loads that the dimension hasn't seen, as if each had been merged at its own load time."""
     backlog, progress = unapplied_loads(bronze, dimension, "customer_loads")

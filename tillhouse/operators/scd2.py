@@ -122,10 +122,12 @@ class Type2Dimension:
         ``added`` comes from ``next_versions`` or ``backlog_versions``, which number a key's additions from 1.
         """
         closing = added.where(F.col("version_no") == 1).select(self.key, F.col("effective_date").alias("closed_at"))
-        expiration = F.when(F.col("is_current"), F.col("closed_at")).otherwise(F.col("expiration_date"))
-        stored = spread_join(versions, closing, self.key)
-        closed = stored.withColumns({"expiration_date": expiration, "is_current": F.lit(False)})
-        return closed.select(self.version_columns).unionByName(added.drop("version_no"))
+        return self._closed(versions, closing).unionByName(added.drop("version_no"))
+
+    def retired(self, versions: DataFrame, source: DataFrame, run_time: datetime) -> DataFrame:
+        """All rows of the current keys that a complete source no longer has, closed at the run time."""
+        missing = versions.where("is_current").select(self.key).distinct().join(source, self.key, "left_anti")
+        return self._closed(versions, missing.withColumn("closed_at", utc_clock(moment(run_time)).cast("string")))
 
     def replay(self, records: DataFrame) -> DataFrame:
         """The whole dimension from all records ever delivered; a version starts at the load that brought it."""
@@ -221,6 +223,12 @@ class Type2Dimension:
     def _departs_from_previous(self) -> Column:
         return ~F.struct(*self.attributes).eqNullSafe(F.col("previous"))
 
+    def _closed(self, versions: DataFrame, closing: DataFrame) -> DataFrame:
+        """All rows of the keys in ``closing``, with their current ones ending at its ``closed_at``."""
+        expiration = F.when(F.col("is_current"), F.col("closed_at")).otherwise(F.col("expiration_date"))
+        ended = {"expiration_date": expiration, "is_current": F.lit(False)}
+        return spread_join(versions, closing, self.key).withColumns(ended).select(self.version_columns)
+
     def _opened(self, records: DataFrame, effective: Column, open_end: str) -> DataFrame:
         validity = {"effective_date": effective, "expiration_date": F.lit(open_end), "is_current": F.lit(True)}
         return records.select(self.record_columns).withColumns(validity)

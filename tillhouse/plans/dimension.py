@@ -56,6 +56,16 @@ def silver_customers_successive_runs(
     return in_whole_seconds(dimension.read())
 
 
+def scd2_full_sync(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Merge bronze as the complete list of customers, so that those who have left the source are closed too."""
+    inputs = Inputs(spark, data_dir)
+    dimension = _standing_dimension(inputs, warehouse)
+    silver_customers.synchronize(inputs.customers, dimension, run_time)
+    return dimension.read()
+
+
 def scd2_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply a backlog of loads to the standing dimension without losing the versions in between."""
     inputs = Inputs(spark, data_dir)
@@ -122,6 +132,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_records.identity_groups(Inputs(spark, data_dir).records)
 
 
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, merged from the latest filled attributes of all their customer ids."""
+    return customer_records.golden_records(Inputs(spark, data_dir).records)
+
+
 def _standing_dimension(inputs: Inputs, warehouse: Warehouse | None) -> KeyedTable:
     """The warehouse's dimension, started as a copy of the standing one if there is none."""
     dimension = (warehouse or Warehouse.scratch(inputs.spark)).silver_customers

@@ -78,6 +78,13 @@ FROM starts WINDOW chain AS (PARTITION BY customer_id ORDER BY load_time)"""
 
 MERGED_DIMENSION = _with_added(f"SELECT *, '2023-01-02 00:00:00' AS effective_date FROM ({CHANGED_CUSTOMERS})")
 
+SYNCHRONIZED_DIMENSION = f"""
+SELECT * EXCLUDE (has_left) REPLACE (
+    CASE WHEN has_left THEN '2023-01-02 00:00:00' ELSE expiration_date END AS expiration_date,
+    is_current AND NOT has_left AS is_current)
+FROM (SELECT *, is_current AND customer_id NOT IN (SELECT customer_id FROM {RECORDS}) AS has_left
+      FROM ({MERGED_DIMENSION}))"""
+
 CAUGHT_UP_DIMENSION = _with_added(f"""
     SELECT *, strftime({LOAD_CLOCK}, {_MILLIS}) AS effective_date
     FROM (SELECT *, lag([{ATTRIBUTES}]) OVER (PARTITION BY customer_id ORDER BY load_time) AS previous
@@ -159,3 +166,11 @@ reach(customer_id, reached) AS (
     SELECT customer_id, other FROM reach JOIN links ON reached = one)
 SELECT customer_id, min(reached) AS group_id, count(*) OVER (PARTITION BY min(reached)) AS group_size
 FROM reach GROUP BY customer_id"""
+
+_LAST_FILLED = ", ".join(
+    f"first({name} ORDER BY load_time DESC, {name} DESC) FILTER ({name} NOT IN ('', '000-00-0000')) AS {name}"
+    for name in _NAMES
+)
+GOLDEN_RECORDS = f"""
+SELECT group_id, group_size, {_LAST_FILLED}, max(load_time) AS load_time
+FROM {RECORDS} JOIN ({IDENTITY_GROUPS}) USING (customer_id) GROUP BY group_id, group_size"""

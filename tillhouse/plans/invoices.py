@@ -47,6 +47,11 @@ def invoices_rescued_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.repair_log(Inputs(spark, data_dir).bronze_invoices)
 
 
+def invoices_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely day for each undated sales line, from its text in another format or else from its load."""
+    return corrections.dating_log(Inputs(spark, data_dir).bronze_invoices)
+
+
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a country among the sales, with the standard name that it stands for."""
     return corrections.country_names(Inputs(spark, data_dir).lines)

@@ -81,6 +81,19 @@ SELECT {LINE_COLUMNS}, load_time,
        is_sale AS recovered_sale
 FROM {invoice_rows(REPAIRED_ROWS)} WHERE found_no IS NOT NULL OR found_quantity IS NOT NULL"""
 
+_WORD = "split_part(invoicedate, ' ', 1)"
+_READING = rf"""CASE
+    WHEN regexp_full_match({_WORD}, '\d\d\d\d-\d\d-\d\d') THEN try_strptime({_WORD}, '%Y-%m-%d')
+    WHEN regexp_full_match({_WORD}, '\d\d?[-/]\d\d?[-/]\d\d(\d\d)?')
+    THEN try_strptime(regexp_replace(replace({_WORD}, '/', '-'), '-(\d\d)$', '-20\1'), '%d-%m-%Y') END::DATE"""
+_DAY_IN_TEXT = f"CASE WHEN {LOAD_CLOCK}::DATE - {_READING} BETWEEN 0 AND 365 THEN {_READING} END"
+LIKELY_DATE = f"coalesce(invoice_date, {_DAY_IN_TEXT}, {LOAD_CLOCK}::DATE - 1)"
+
+DATING_LOG = f"""
+SELECT {LINE_COLUMNS}, load_time, {LIKELY_DATE} AS likely_date,
+       CASE WHEN {_DAY_IN_TEXT} IS NULL THEN 'load' ELSE 'text' END AS evidence
+FROM {LINES} WHERE invoice_date IS NULL"""
+
 
 def country_names(lines: str) -> str:
     """Each spelling of a country among the lines, with its quantity and the standard name."""

@@ -31,7 +31,7 @@ def gold_sales_as_of(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def gold_sales_corrected(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild ``sales_corrected``: gold with repaired values, one name per country and no redelivered lines."""
+    """Rebuild ``sales_corrected``: gold with repaired values and dates, one name per country and no redeliveries."""
     inputs = Inputs(spark, data_dir)
     table = (warehouse or Warehouse.scratch(spark)).table("gold_sales", "sales_corrected")
     table.replace(gold.with_current_attributes(corrections.daily_totals(inputs.bronze_invoices), inputs.versions))

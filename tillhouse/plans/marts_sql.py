@@ -15,7 +15,7 @@ from tillhouse.plans.inputs_sql import (
     gold,
     invoice_rows,
 )
-from tillhouse.plans.invoices_sql import LINE_COLUMNS, REPAIRED_ROWS, SILVER_INVOICES, country_names
+from tillhouse.plans.invoices_sql import LIKELY_DATE, LINE_COLUMNS, REPAIRED_ROWS, SILVER_INVOICES, country_names
 
 GOLD_SALES = gold(LINES, CURRENT_VERSIONS)
 
@@ -74,10 +74,11 @@ USING (customer_id)
 GROUP BY load_time"""
 
 _FIRST_DELIVERIES = f"""(
-    SELECT * FROM {invoice_rows(REPAIRED_ROWS)} WHERE is_sale
+    SELECT *, {LIKELY_DATE} AS likely_date FROM {invoice_rows(REPAIRED_ROWS)} WHERE is_sale
     QUALIFY load_time = min(load_time) OVER (PARTITION BY {LINE_COLUMNS}))"""
 _CORRECTED_LINES = f"""(
-    SELECT l.* REPLACE (standard_name AS country)
+    SELECT l.* REPLACE (standard_name AS country, likely_date AS invoice_date,
+                        year(likely_date)::INT AS invoice_year, month(likely_date)::INT AS invoice_month)
     FROM {_FIRST_DELIVERIES} l LEFT JOIN ({country_names(_FIRST_DELIVERIES)}) n ON l.country = n.country)"""
 CORRECTED_GOLD = gold(_CORRECTED_LINES, CURRENT_VERSIONS)
 

@@ -39,6 +39,11 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.returns(Inputs(spark, data_dir).bronze_invoices)
 
 
+def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the customer's last purchase of the product, which shows refunds that no sale explains."""
+    return products.returns_with_sales(Inputs(spark, data_dir).bronze_invoices)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others that are most often on the same invoice."""
     return products.bought_together(Inputs(spark, data_dir).lines)

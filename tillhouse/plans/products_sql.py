@@ -36,6 +36,21 @@ SELECT stock_code, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS s
 FROM {INVOICE_ROWS} WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL AND quantity <> 0
 GROUP BY stock_code"""
 
+RETURNS_WITH_SALES = f"""
+WITH returned AS (
+    SELECT customer_id, stock_code, invoice_date AS return_date, -sum(quantity)::BIGINT AS returned_quantity,
+           (-{AMOUNT_OR_ZERO})::DOUBLE AS refund
+    FROM {INVOICE_ROWS}
+    WHERE quantity < 0 AND customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL
+    GROUP BY ALL),
+sold AS (
+    SELECT customer_id, stock_code, invoice_date AS sale_date, sum(quantity)::BIGINT AS sold_quantity
+    FROM {LINES} GROUP BY ALL)
+SELECT r.*, sale_date, sold_quantity, (return_date - sale_date)::INT AS days_kept
+FROM returned r LEFT JOIN sold s
+ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND sale_date <= return_date
+QUALIFY row_number() OVER (PARTITION BY r.customer_id, r.stock_code, return_date ORDER BY sale_date DESC) = 1"""
+
 BOUGHT_TOGETHER = f"""
 WITH items AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS held FROM ({_BASKET_ITEMS}))
 SELECT a.stock_code,

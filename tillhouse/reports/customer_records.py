@@ -2,10 +2,10 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_clock
+from tillhouse.functions.times import utc_day
 from tillhouse.layers.silver_customers import ATTRIBUTES, CUSTOMER
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.skew import spread_join
@@ -31,7 +31,7 @@ def attribute_changes(records: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("attribute"), F.col("previous")[name].alias("old"), F.col(name).alias("new"))
         for name in ATTRIBUTES
     ]
-    load_month = F.trunc(F.to_date(utc_clock(F.col("load_time"))), "month")
+    load_month = F.trunc(utc_day("load_time"), "month")
     old, new = F.col("old"), F.col("new")
     return (
         CUSTOMER.load_by_load(records)
@@ -49,7 +49,35 @@ def attribute_changes(records: DataFrame) -> DataFrame:
 
 
 def identity_groups(records: DataFrame) -> DataFrame:
-    """Each customer's ``group_id`` and ``group_size``; ids that ever shared an ssn or email are one person.
+    """Each customer's ``group_id`` and ``group_size``; ids that ever shared an ssn or email are one person."""
+    aliases = _aliases(records)
+    grouped = records.select("customer_id").distinct().join(aliases, "customer_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    sized = spread_join(grouped, aliases.groupBy("group_id").agg(F.count("*").alias("others")), "group_id", "left")
+    return sized.select("customer_id", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
+
+
+def golden_records(records: DataFrame) -> DataFrame:
+    """One record per identity group, with each attribute as it was last delivered filled under any of its ids."""
+
+    def last_known(name: str) -> Column:
+        filled = ~F.col(name).isin("", PLACEHOLDER_SSN)
+        return F.max(F.when(filled, F.struct("load_time", F.col(name).alias("value")))).alias(name)
+
+    per_id = records.groupBy("customer_id").agg(*map(last_known, ATTRIBUTES), F.max("load_time").alias("load_time"))
+    return (
+        per_id.join(_aliases(records), "customer_id", "left")
+        .groupBy(F.coalesce("group_id", "customer_id").alias("group_id"))
+        .agg(
+            F.count("*").alias("group_size"),
+            *[F.max(name)["value"].alias(name) for name in ATTRIBUTES],
+            F.max("load_time").alias("load_time"),
+        )
+    )
+
+
+def _aliases(records: DataFrame) -> DataFrame:
+    """Each ``customer_id`` that is linked to a smaller one, with the least id of its group as ``group_id``.
 
     Everyone who shares a value is linked to its least holder only, so a value that is shared by
     millions gives that many links and not their square.
@@ -61,8 +89,4 @@ def identity_groups(records: DataFrame) -> DataFrame:
     holders = held.groupBy("mark").agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
     shared = stage(holders.where(F.col("least") < F.col("greatest")).drop("greatest"))
     links = spread_join(held, shared, "mark").select("customer_id", "least")
-    roots = component_roots(links).toDF("customer_id", "group_id")
-    grouped = records.select("customer_id").distinct().join(roots, "customer_id", "left")
-    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    sized = spread_join(grouped, roots.groupBy("group_id").agg(F.count("*").alias("others")), "group_id", "left")
-    return sized.select("customer_id", "group_id", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
+    return component_roots(links).toDF("customer_id", "group_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, line_sums
 from tillhouse.functions.money import cents, cents_or_zero, sales_total
-from tillhouse.functions.times import utc_clock
+from tillhouse.functions.times import utc_day
 from tillhouse.layers.corrections import redelivered
 from tillhouse.layers.silver_invoices import dated
 
@@ -49,7 +49,7 @@ def late_arrivals(lines: DataFrame, days_allowed: int = 1) -> DataFrame:
     Delays are whole days, so their histogram is small and gives the 99th percentile exactly.
     """
     month, delay = ["invoice_year", "invoice_month"], F.col("delay")
-    days_to_load = F.datediff(F.to_date(utc_clock(F.col("load_time"))), "invoice_date")
+    days_to_load = F.datediff(utc_day("load_time"), "invoice_date")
     histogram = dated(lines).groupBy(*month, days_to_load.alias("delay"))
     histogram = histogram.agg(line_count(), sales_total().alias("amount"), F.max("load_time").alias("load_time"))
     same_month = Window.partitionBy(*month)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import sale_date, utc_clock
+from tillhouse.functions.times import sale_date, utc_day
 from tillhouse.layers.silver_invoices import is_sale
 
 LOOKBACK_DAYS = 28
@@ -26,7 +26,7 @@ def checks(bronze: DataFrame, volume_factor: float = 2, extra_share: float = 0.1
     shares = [(F.count_if(fault) / F.count("*")).alias(name) for name, fault in faults.items()]
     loads = bronze.groupBy("load_time").agg(F.count("*").cast("double").alias("rows"), *shares)
 
-    day, is_volume = F.to_date(utc_clock(F.col("load_time"))), F.col("measure") == "rows"
+    day, is_volume = utc_day("load_time"), F.col("measure") == "rows"
     peers = Window.partitionBy("measure", F.when(is_volume, F.weekday(day))).orderBy(F.unix_date(day))
     observed, expected = F.col("observed"), F.col("expected")
     odd_volume = (observed > expected * volume_factor) | (observed * volume_factor < expected)

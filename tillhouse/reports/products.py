@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import rounded_amount
 from tillhouse.functions.money import cents_or_zero, sales_total
-from tillhouse.layers.silver_invoices import renamed
+from tillhouse.layers.silver_invoices import dated, is_sale, renamed
 from tillhouse.operators.baskets import frequent_sets, item_counts
 from tillhouse.operators.cooccurrence import shared_baskets
 from tillhouse.operators.ordering import most_common, top_per_group
@@ -56,6 +56,32 @@ def returns(bronze: DataFrame) -> DataFrame:
     return totals.withColumn("return_rate", F.try_divide("returned_quantity", "sold_quantity"))
 
 
+def returns_with_sales(bronze: DataFrame) -> DataFrame:
+    """Per customer, product and day with returns: the last day up to then on which they bought it, null if none.
+
+    Lines are summed per day first, so even the busiest customer and product have one row per day in the window.
+    """
+    pair, quantity = ["customer_id", "stock_code"], F.col("quantity")
+    movements = _with_product(renamed(bronze.where(is_sale() | (quantity < 0)))).where(F.col("customer_id").isNotNull())
+    with_returns = stage(movements.where(quantity < 0).select(pair).distinct())
+    returned = F.when(quantity < 0, -quantity.cast("bigint"))
+    sale = F.when(F.col("sold_quantity") > 0, F.struct(F.col("return_date").alias("sale_date"), "sold_quantity"))
+    return (
+        dated(movements)
+        .groupBy(*pair, F.col("invoice_date").alias("return_date"))
+        .agg(
+            F.sum(returned).alias("returned_quantity"),
+            cents_or_zero(sales_total(returned)).cast("double").alias("refund"),
+            F.sum(F.when(quantity > 0, quantity)).alias("sold_quantity"),
+        )
+        .join(with_returns, pair, "left_semi")
+        .withColumn("last_sale", F.last(sale, ignorenulls=True).over(Window.partitionBy(pair).orderBy("return_date")))
+        .where(F.col("returned_quantity") > 0)
+        .select(*pair, "return_date", "returned_quantity", "refund", "last_sale.*")
+        .withColumn("days_kept", F.datediff("return_date", "sale_date"))
+    )
+
+
 def bought_together(lines: DataFrame, size: int = 5) -> DataFrame:
     """For each product, the others that are most often on the same invoice, with confidence and lift."""
     baskets = _baskets(lines)

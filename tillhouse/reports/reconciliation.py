@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents, cents_or_zero, sales_total
-from tillhouse.functions.times import utc_clock
+from tillhouse.functions.times import utc_day
 from tillhouse.layers.gold import GRAIN
 from tillhouse.layers.silver_invoices import dated, is_sale
 
@@ -69,7 +69,7 @@ def restatements(lines: DataFrame, days_to_close: int = 3) -> DataFrame:
     ``rows_changed`` count the rows of gold that appeared or grew after that.
     """
     month_start = F.trunc("invoice_date", "month").alias("month_start")
-    late = F.datediff(F.to_date(utc_clock(F.col("load_time"))), F.last_day("invoice_date")) > days_to_close
+    late = F.datediff(utc_day("load_time"), F.last_day("invoice_date")) > days_to_close
     gold_rows = dated(lines).groupBy(*GRAIN)
     gold_rows = gold_rows.agg(
         sales_total(F.when(~late, F.col("quantity"))).alias("closed_amount"),
