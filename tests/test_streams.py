@@ -1,5 +1,6 @@
 """The streams end with the same tables however their rows are batched, ordered and interrupted."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -68,3 +69,11 @@ def test_gold_can_start_before_any_customer_has_arrived(spark, warehouse, tmp_pa
     assert rows(streams.stream_gold_sales(spark, str(tmp_path), warehouse).select("customer_name")) == [(None,)]
     add_rows(tmp_path, "customers_raw", [record(1, "Ana")])
     assert rows(streams.stream_gold_sales(spark, str(tmp_path), warehouse).select("customer_name")) == [("Ana",)]
+
+
+def test_a_file_is_read_however_much_older_it_is_than_those_seen(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, invoices_raw=[line()])
+    streams.stream_invoice_dedup(spark, folder, warehouse)
+    add_rows(folder, "invoices_raw", [line(invoiceno=2)])
+    os.utime(tmp_path / "invoices_raw.parquet" / "part-1.parquet", (0, datetime(2020, 1, 1).timestamp()))
+    assert streams.stream_invoice_dedup(spark, folder, warehouse).count() == 2

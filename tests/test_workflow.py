@@ -1,6 +1,7 @@
 """The whole workflow over a small landing zone. The customers and their numbers are made up for the tests."""
 
 import os
+import re
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,7 +12,9 @@ from tests.support import rows, stopping_at
 from tillhouse.__main__ import main, named_jobs
 from tillhouse.layers import governance
 from tillhouse.layers.workflow import Workflow
+from tillhouse.plans.buyers import top_customers_by_country
 from tillhouse.plans.sales import country_ranking
+from tillhouse.plans.streams import stream_gold_sales
 from tillhouse.sources import files
 from tillhouse.sources.table import drop_from_catalog
 
@@ -154,3 +157,18 @@ def test_a_later_run_builds_gold_without_the_earlier_silver_files(warehouse, wor
     deliver(SECOND, 6)
     workflow.run()
     assert gold_of(warehouse.gold_sales.read()) == FINAL_GOLD
+
+
+def test_reports_and_streams_can_read_the_warehouse(spark, warehouse, workflow, deliver):
+    for delivery, day in [(FIRST, 1), (SECOND, 6)]:
+        deliver(delivery, day)
+        workflow.run()
+        live = stream_gold_sales(spark, warehouse.root, warehouse)
+    assert gold_of(live) == FINAL_GOLD
+    best = top_customers_by_country(spark, warehouse.root).select("country", "customer_name", "amount")
+    assert rows(best) == [("France", "Ana Lind", 3.51), ("Peru", "Cy", 4.0)]
+
+
+def test_every_job_is_described_for_users():
+    described = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(described) == sorted(named_jobs())

@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     add_command("jobs", _list_jobs)
     job = add_command("job", _run_job)
     job.add_argument("name", choices=named_jobs(), metavar="name")
-    job.add_argument("--data", required=True, help="folder of input tables")
+    job.add_argument("--data", required=True, help="folder of input tables, or the root of a warehouse to read")
 
     sql = add_command("sql", _run_sql)
     sql.add_argument("statement", help="such as 'SELECT * FROM gold_sales.sales_governed'")

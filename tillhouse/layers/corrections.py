@@ -41,7 +41,7 @@ def repair_log(bronze: DataFrame) -> DataFrame:
 
 def repaired(bronze: DataFrame) -> DataFrame:
     """All bronze rows, with empty cells filled from the rescued values that ``REPAIRS`` can read."""
-    return bronze.where(F.isnull("rescued_data")).unionByName(_repair(bronze).select(bronze.columns))
+    return bronze.where(F.isnull("rescued_data")).unionByName(stage(_repair(bronze).select(bronze.columns)))
 
 
 def dating_log(bronze: DataFrame) -> DataFrame:

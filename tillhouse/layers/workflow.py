@@ -32,7 +32,6 @@ class Workflow:
     def run(self, run_time: datetime | None = None) -> None:
         """Bring all layers up to date; new customer versions take effect at ``run_time``, by default now."""
         spark = self.warehouse.spark
-        self.warehouse.create_databases()
         self.warehouse.register_tables()
         self.ingest(*FEEDS)
         side_by_side(spark, lambda: self.load_customers(run_time), self.load_invoices)

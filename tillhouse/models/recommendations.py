@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ordering import top_per_group, totals_before
 from tillhouse.operators.skew import shuffle_width, spread_join
 from tillhouse.reports.buyers import purchases
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 
 SCORES = "customer_id bigint, stock_code string, score double"
@@ -29,7 +30,11 @@ def recommend(lines: DataFrame, today: date, size: int = 10, seed: int = 7, tile
     """
     past = purchases(lines.where(F.col("stock_code").isNotNull())).where(F.col("invoice_date") < today)
     bought = stage(past.groupBy("customer_id", "stock_code").count())
-    customers, products = _numbered(bought, "customer_id", "user"), _numbered(bought, "stock_code", "item")
+    customers, products = side_by_side(
+        lines.sparkSession,
+        lambda: _numbered(bought, "customer_id", "user"),
+        lambda: _numbered(bought, "stock_code", "item"),
+    )
     user_tiles, item_tiles = (ceil(ids.count() / tile_side) for ids in (customers, products))
     if not user_tiles:
         scores = lines.sparkSession.createDataFrame([], SCORES)

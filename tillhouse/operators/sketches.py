@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import defaults
 from tillhouse.sources.scratch import stage
 
 # 2^14 registers: a standard error of 0.8% in at most 16 kB.
 SKETCH_BITS = 14
+# Groups whose sketches a task keeps in memory. Beyond Spark's default of 128, it would sort its rows instead.
+GROUPS_IN_MEMORY = 4096
 
 
 def sketch(column: str) -> Column:
@@ -16,6 +19,13 @@ def sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, SKETCH_BITS)
 
 
+def staged_sketches(aggregated: DataFrame) -> DataFrame:
+    """Compute an aggregation of ``sketch`` columns in one pass over the rows, without sorting them."""
+    setting = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(GROUPS_IN_MEMORY)}
+    with defaults(aggregated.sparkSession, setting):
+        return stage(aggregated)
+
+
 def merged_estimate(sketches: Column | str) -> Column:
     """Aggregate: the estimated number of distinct values in all the sketches together."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches, True))
@@ -28,7 +38,7 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, spans: Sequence[int
     long as the span; each span is then the tail of one block and the head of the next, so it takes
     two running unions per day instead of one union for every day of the span.
     """
-    daily = stage(rows.groupBy(day).agg(sketch(value).alias("sketch")))
+    daily = staged_sketches(rows.groupBy(day).agg(sketch(value).alias("sketch")))
     calendar = daily.agg(F.min(day).alias("first"), F.max(day).alias("last")).select(
         "last", F.posexplode(F.sequence("first", "last")).alias("number", day)
     )

@@ -1,4 +1,4 @@
-"""The named jobs. Each takes a session and a folder of input tables and returns a DataFrame.
+"""The named jobs. Each takes a session and a folder of input tables, or a warehouse, and returns a DataFrame.
 
 A job that stores tables takes an optional ``warehouse`` and returns what it stored; without one it
 works in an empty scratch warehouse. Beside each module, ``<module>_sql`` states the same results in

@@ -1,4 +1,4 @@
-"""A folder of input tables in the shapes that the jobs start from."""
+"""The input tables in the shapes that the jobs start from."""
 
 from datetime import datetime
 from functools import partial, reduce
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import moment
 from tillhouse.layers import silver_customers, silver_invoices
 from tillhouse.layers.feeds import Feed
+from tillhouse.layers.silver_customers import CUSTOMER
 from tillhouse.layers.workflow import Workflow
 from tillhouse.session import side_by_side
 from tillhouse.sources import archive
@@ -19,6 +20,8 @@ ARCHIVES = {"customers": "customer_files", "invoices": "invoice_files"}
 
 
 class Inputs(Dataset):
+    """A warehouse has silver ready; from a plain folder of tables it is derived on the way."""
+
     @property
     def bronze_invoices(self) -> DataFrame:
         return self.read("invoices_raw")
@@ -35,6 +38,8 @@ class Inputs(Dataset):
     @property
     def lines(self) -> DataFrame:
         """The bronze invoices as silver has them."""
+        if self.warehouse:
+            return self.warehouse.open("silver_invoices", "invoices").read()
         return silver_invoices.sales_lines(self.bronze_invoices)
 
     @property
@@ -45,10 +50,15 @@ class Inputs(Dataset):
     @property
     def customers(self) -> DataFrame:
         """Each customer as last delivered."""
+        if self.warehouse:
+            return CUSTOMER.latest(self.versions.where("is_current"))
         return silver_customers.latest_records(self.bronze_customers)
 
     @property
     def genders(self) -> DataFrame:
+        """Each customer's gender as last delivered."""
+        if self.warehouse:
+            return self.customers.select("customer_id", "gender")
         return silver_customers.latest_genders(self.bronze_customers)
 
     def files(self, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, rounded_amount
 from tillhouse.layers.silver_invoices import dated
-from tillhouse.operators.sketches import merged_estimate, sketch, trailing_distinct
+from tillhouse.operators.sketches import merged_estimate, sketch, staged_sketches, trailing_distinct
 from tillhouse.reports.buyers import purchases
 
 
@@ -15,7 +15,7 @@ def active_customers(lines: DataFrame) -> DataFrame:
     """Lines and estimated buyers and invoices per country and month (level 0), country (1), month (2), in all (3)."""
     cells = dated(lines).groupBy("country", F.trunc("invoice_date", "month").alias("month_start"))
     cells = cells.agg(line_count(), sketch("customer_id").alias("customers"), sketch("invoice_no").alias("invoices"))
-    cube = cells.cube("country", "month_start").agg(
+    cube = staged_sketches(cells).cube("country", "month_start").agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("lines").alias("lines"),
         merged_estimate("customers").alias("customers"),

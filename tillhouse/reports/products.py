@@ -28,18 +28,21 @@ def top_by_segment(lines: DataFrame, customers: DataFrame, size: int = 5) -> Dat
 
 
 def preference_by_gender(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per product and gender: the buyers, their share of that gender (``reach``) and its ``lift`` over everyone's."""
-    genders = _genders(customers)
-    bought = _with_product(lines).where(F.col("customer_id").isNotNull()).select("customer_id", "stock_code")
-    audience = bought.select("customer_id").distinct().join(genders, "customer_id", "left")
-    audience = stage(audience.groupBy(F.col("gender").alias("audience_gender")).agg(F.count("*").alias("audience")))
-    owners = bought.distinct().join(genders, "customer_id", "left")
-    buyers = owners.groupBy("stock_code", "gender").agg(F.count("*").alias("buyers"))
+    """Per product and gender: the buyers, their share of that gender (``reach``) and its ``lift`` over everyone's.
+
+    A customer's products are no more than the catalog has, and gathering them is the only large shuffle.
+    """
+    bought = _with_product(lines).where(F.col("customer_id").isNotNull())
+    owners = bought.groupBy("customer_id").agg(F.collect_set("stock_code").alias("products"))
+    owners = owners.join(customers.select("customer_id", "gender"), "customer_id", "left")
+    # The null code stands for any product, and so counts all buyers of a gender.
+    codes = F.explode(F.array_append("products", F.lit(None).cast("string"))).alias("stock_code")
+    buyers = stage(owners.select(codes, "gender").groupBy("stock_code", "gender").agg(F.count("*").alias("buyers")))
+    audience = buyers.where(F.isnull("stock_code")).select("gender", "buyers").toDF("audience_gender", "audience")
     reach = F.col("buyers") / F.col("audience")
     overall_reach = F.sum("buyers").over(Window.partitionBy("stock_code")) / audience.agg(F.sum("audience")).scalar()
-    return buyers.join(audience, F.col("gender").eqNullSafe(F.col("audience_gender"))).select(
-        "stock_code", "gender", "buyers", reach.alias("reach"), (reach / overall_reach).alias("lift")
-    )
+    matched = _with_product(buyers).join(audience, F.col("gender").eqNullSafe(F.col("audience_gender")))
+    return matched.select("stock_code", "gender", "buyers", reach.alias("reach"), (reach / overall_reach).alias("lift"))
 
 
 def returns(bronze: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Unlike the default, this type has statistics, so that filters on load_time skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keep the sketches of a few thousand groups in a hash table instead of sorting the rows.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Pack many small files into one task, and spread a single small one over several.
     "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join even where that costs another shuffle.

@@ -1,8 +1,14 @@
-"""A folder of Parquet inputs: bronze tables, the standing dimension, archived files and access lists."""
+"""The input tables of the jobs: bronze tables, the standing dimension, archived files and access lists."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillhouse.sources.files import ANY_FILE_AGE
+from tillhouse.sources.table import Table
+from tillhouse.sources.warehouse import Warehouse
 
 _ARCHIVE = "file_name string, modified_at timestamp, content string"
 SCHEMAS = {
@@ -18,6 +24,14 @@ SCHEMAS = {
     "group_members": "principal string, group_name string",
     "layer_grants": "layer_name string, group_name string, privilege_name string",
 }
+# Where a warehouse has the same tables. It keeps no archive of files.
+IN_WAREHOUSE = {
+    "invoices_raw": ("bronze_invoices", "invoices_raw"),
+    "customers_raw": ("bronze_customers", "customers_raw"),
+    "customer_versions": ("silver_customers", "customers_scd"),
+    "group_members": ("access", "group_members"),
+    "layer_grants": ("access", "layer_grants"),
+}
 
 # A backlog is drained in batches of this size, which is the most that a restart has to do again.
 BYTES_PER_BATCH = 2**40
@@ -25,15 +39,29 @@ BYTES_PER_BATCH = 2**40
 
 @dataclass(frozen=True)
 class Dataset:
-    """Each table is ``<folder>/<name>.parquet``, a single file or a folder of files."""
+    """The root of a warehouse, or a folder in which each table is ``<name>.parquet``, a file or a folder of files."""
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        return Warehouse.found_at(self.spark, self.folder)
+
     def read(self, name: str) -> DataFrame:
+        if self.warehouse:
+            return self._stored(name).read().select(StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        if self.warehouse:
+            stream = self._stored(name).stream(maxBytesPerTrigger=BYTES_PER_BATCH)
+            return stream.select(StructType.fromDDL(SCHEMAS[name]).names)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_FILE_AGE)
         # The file source takes a single file only through a pattern, hence the braces.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _stored(self, name: str) -> Table:
+        if name not in IN_WAREHOUSE:
+            raise FileNotFoundError(f"{self.folder} is a warehouse, which has no table {name}")
+        return self.warehouse.open(*IN_WAREHOUSE[name])

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Without this option, a stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path, with the session's credentials."""

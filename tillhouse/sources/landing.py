@@ -17,7 +17,7 @@ from tillhouse.functions import csv
 from tillhouse.operators.skew import shuffle_width, spread_join
 from tillhouse.session import defaults
 from tillhouse.sources import archive
-from tillhouse.sources.files import make_folder
+from tillhouse.sources.files import ANY_FILE_AGE, make_folder
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress
 from tillhouse.streaming.drain import drain
@@ -113,10 +113,8 @@ def drain_files(
         if sizes := dict(listing.collect()):
             write(CsvFiles(listing.sparkSession, sizes), progress)
 
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    # Without a maximum age, Spark ignores a file that is a week older than the newest one it has seen.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     with tuned_for_small_files(spark):
         drain(reader.load(make_folder(spark, folder)).select("path", "length"), checkpoint, write_batch)
 

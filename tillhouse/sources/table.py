@@ -109,7 +109,8 @@ class Table:
     def stream(self, **options) -> DataFrame:
         """Follow the appends to the table as a stream, with any options of Spark's file source."""
         state = self._existing()
-        return self.spark.readStream.schema(state.schema).options(**options).parquet(f"{state.generation}/*")
+        reader = self.spark.readStream.schema(state.schema).options(**files.ANY_FILE_AGE | options)
+        return reader.parquet(f"{state.generation}/*")
 
     def create(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Write a table that must not exist yet."""

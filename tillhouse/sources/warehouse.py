@@ -28,6 +28,11 @@ class Warehouse:
         self.root = files.make_folder(spark, root)
         self.prefix = prefix
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, root: str) -> "Warehouse | None":
+        """The warehouse that has been written to a folder; None if the folder holds something else."""
+        return cls(spark, root) if files.names_in(spark, f"{root}/builds") else None
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder, for runs that must not touch a real one.
@@ -78,13 +83,15 @@ class Warehouse:
         return self.table(f"bronze_{feed}", f"{feed}_raw")
 
     def table(self, database: str, name: str) -> Table:
+        self._create_database(database)
         return Table(self.spark, *self._name_and_location(database, name))
 
     def keyed_table(self, database: str, name: str, keys: list[str]) -> KeyedTable:
+        self._create_database(database)
         return KeyedTable(self.spark, *self._name_and_location(database, name), keys)
 
     def open(self, database: str, name: str) -> Table:
-        """A table that some job has written, keyed or not."""
+        """A table that some job has written, keyed or not. Opening it doesn't touch the catalog."""
         return open_table(self.spark, *self._name_and_location(database, name))
 
     def stored_tables(self, *databases: str) -> list[Table]:
@@ -101,7 +108,8 @@ class Warehouse:
             self._create_database(database)
 
     def register_tables(self) -> None:
-        """Enter all stored tables into the session's catalog, which starts empty unless it has a metastore."""
+        """Enter the databases and stored tables into the session's catalog, which without a metastore starts empty."""
+        self.create_databases()
         for table in self.stored_tables():
             table.register()
 
@@ -128,7 +136,6 @@ class Warehouse:
         return [self.open(database, name) for database, names in folders.items() for name in names]
 
     def _name_and_location(self, database: str, name: str) -> tuple[str, str]:
-        self._create_database(database)
         return f"{self.prefix}{database}.{name}", f"{self._database_folder(database)}/{name}"
 
     def _database_folder(self, database: str) -> str:
