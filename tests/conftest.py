@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests import samples
-from tests.support import settings
+from tests.support import FAR_FROM_UTC, WITHOUT_BROADCASTS, settings
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -57,12 +57,11 @@ def warehouse(spark):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Plan the joins as for tables that are too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, WITHOUT_BROADCASTS):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with settings(spark, FAR_FROM_UTC):
         yield

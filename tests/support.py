@@ -2,7 +2,6 @@
 
 import math
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -12,6 +11,10 @@ import pyarrow as pa
 
 from tillhouse.sources.dataset import SCHEMAS
 
+# Joins are then planned as for tables that are too large to broadcast.
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+
 
 @contextmanager
 def settings(spark, values):
@@ -54,9 +57,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    without_zone = column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+    return [_plain(value) for value in without_zone.to_pylist()]
+
+
 def _plain(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
     if isinstance(value, dict):
         value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, list) else value
@@ -75,7 +81,7 @@ def in_order(tuples) -> list[tuple]:
 def rows(result) -> list[tuple]:
     """The rows of a DataFrame or Arrow table as tuples in a fixed order, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*[map(_plain, column.to_pylist()) for column in table.columns]))
+    return in_order(zip(*map(_values, table.columns)))
 
 
 def _columns(table: pa.Table) -> list[tuple]:

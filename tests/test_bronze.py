@@ -25,6 +25,7 @@ class Landing:
         self.folder, self.table, self.checkpoint = folder, warehouse.bronze("stock"), warehouse.checkpoint("stock")
 
     def put(self, name, content, arrival=datetime(2023, 1, 1)):
+        (self.folder / name).parent.mkdir(parents=True, exist_ok=True)
         (self.folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
         os.utime(self.folder / name, (0, arrival.replace(tzinfo=UTC).timestamp()))
 
@@ -37,7 +38,7 @@ class Landing:
 
 @pytest.fixture
 def landing(warehouse, tmp_path):
-    return Landing(warehouse, tmp_path)
+    return Landing(warehouse, tmp_path / "landing zone")
 
 
 @pytest.fixture
@@ -76,6 +77,23 @@ def test_names_that_look_like_patterns_repeat_no_file(landing):
     assert landing.stored("id", "file_name") == list(enumerate(names))
 
 
+@pytest.mark.usefixtures("either_way")
+def test_files_in_subfolders_are_known_by_their_path(landing):
+    contents = {"a.csv": "id,name\n0,x", "2023/01/a.csv": "name,id\nx,1", "day=2/a.csv": "id\n2"}
+    for name, content in contents.items():
+        landing.put(name, content)
+    landing.put("_uploading/a.csv", "id\n9")
+    landing.ingest()
+    assert landing.stored("id", "file_name") == list(enumerate(contents))
+
+
+def test_archived_files_keep_names_of_any_length(spark, tmp_path):
+    names = ["", "_" * 200, "." * 401, "Ж" * 127]
+    archive = [landed(name, f"InvoiceNo\n{number}") for number, name in enumerate(names)]
+    ingested = bronze_invoices_ingest(spark, write_tables(tmp_path, invoice_files=archive))
+    assert rows(ingested.select("InvoiceNo", "file_name")) == list(enumerate(names))
+
+
 @pytest.mark.usefixtures("line_by_line", "without_broadcasts")
 def test_awkward_files_give_the_same_rows_line_by_line(spark, awkward_tables):
     assert assert_matches_sql(bronze_invoices_ingest(spark, awkward_tables), BRONZE_INVOICES, awkward_tables) > 0

@@ -99,6 +99,11 @@ def test_fields_survive_a_trip_through_a_csv_writer(spark):
     assert applied(spark, csv.fields, lines) == lines
 
 
+def test_header_names_are_lower_cased_in_any_alphabet(spark):
+    line = 'InvoiceNo,"GRÖSSE, NET",ЦЕНА'
+    assert applied(spark, csv.header_names, [line]) == {line: ["invoiceno", "grösse, net", "цена"]}
+
+
 def test_a_huge_quoted_field_is_read_whole(spark):
     line = '1,"' + 'a "", ' * 200_000 + '",2'
     assert applied(spark, csv.fields, [line]) == {line: ["1", 'a ", ' * 200_000, "2"]}

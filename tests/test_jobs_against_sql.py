@@ -1,8 +1,11 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import FAR_FROM_UTC, WITHOUT_BROADCASTS, assert_matches_sql
 from tillhouse.plans import (
     access,
     access_sql,
@@ -115,17 +118,39 @@ STATEMENTS = {
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def matching_rows(request, spark):
+    """Compare the job of a test with its SQL and count the rows.
+
+    One small job leaves most cores idle, so the first call for a test starts all of its selected jobs.
+    """
+
+    def compare(job, folder, session_settings):
+        session = spark.newSession()
+        for name, value in session_settings.items():
+            session.conf.set(name, value)
+        return assert_matches_sql(job(session, folder), STATEMENTS[job], folder)
+
+    @cache
+    def started(test, folder, **session_settings):
+        jobs = [item.callspec.params["job"] for item in request.session.items if item.function is test]
+        return {job: pool.submit(compare, job, folder, session_settings) for job in jobs}
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda test, job, folder, **session_settings: started(test, folder, **session_settings)[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @every_job
-def test_on_typical_tables(spark, job, typical_tables):
-    assert assert_matches_sql(job(spark, typical_tables), STATEMENTS[job], typical_tables) > 0
+def test_on_typical_tables(matching_rows, job, typical_tables):
+    assert matching_rows(test_on_typical_tables, job, typical_tables) > 0
 
 
 @every_job
-@pytest.mark.usefixtures("without_broadcasts", "far_from_utc")
-def test_on_awkward_tables(spark, job, awkward_tables):
-    assert assert_matches_sql(job(spark, awkward_tables), STATEMENTS[job], awkward_tables) > 0
+def test_on_awkward_tables(matching_rows, job, awkward_tables):
+    assert matching_rows(test_on_awkward_tables, job, awkward_tables, **WITHOUT_BROADCASTS, **FAR_FROM_UTC) > 0
 
 
 @every_job
-def test_on_empty_tables(spark, job, empty_tables):
-    assert_matches_sql(job(spark, empty_tables), STATEMENTS[job], empty_tables)
+def test_on_empty_tables(matching_rows, job, empty_tables):
+    matching_rows(test_on_empty_tables, job, empty_tables)

@@ -1 +1 @@
-"""Column expressions for the values in the feeds: times, money and CSV fields."""
+"""Column expressions for the values in the feeds: times, money, text and CSV fields."""

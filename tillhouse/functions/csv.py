@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
+from tillhouse.functions.text import lower
+
 BYTE_ORDER_MARK = "\ufeff"
 # One field with the comma before it: enclosed in quotes with inner quotes doubled, or bare.
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
@@ -43,7 +45,7 @@ def fields(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names of a header line, lower-cased because case doesn't tell columns apart."""
-    return F.transform(fields(line), lambda name: F.lower(name))
+    return F.transform(fields(line), lower)
 
 
 def typed(value: Column, data_type: DataType) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import lower
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -12,7 +14,7 @@ def rescued_cells(text: Column) -> Column:
     objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
     cells = F.transform(
         F.map_entries(F.get(objects, 0)),
-        lambda cell: F.struct(F.lower(cell["key"]).alias("column_name"), cell["value"].alias("raw_value")),
+        lambda cell: F.struct(lower(cell["key"]).alias("column_name"), cell["value"].alias("raw_value")),
     )
     return F.when(F.size(objects) == 1, cells)
 

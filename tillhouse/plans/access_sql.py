@@ -39,9 +39,12 @@ WHERE principal IN {_ADMINS} OR country = 'United States'
 GROUP BY ALL"""
 
 _SSN_SHAPE = "'[0-9]{3}-[0-9]{2}-[0-9]{4}'"
+_STORED_NAME = r"""regexp_replace(trim(regexp_replace(name, '[^a-z0-9]+', '_', 'g'), '_'),
+    '^(rescued_data|file_name|modified_at|load_time)$', '\1_')"""
 SSN_EXPOSURE = f"""
 WITH cells AS (
-    SELECT line_id, unnest(['file_name'] || header) AS name, unnest([file_name] || fields) AS field
+    SELECT line_id, unnest([file_name] || fields) AS field,
+           unnest(['file_name'] || [{_STORED_NAME} FOR name IN header]) AS name
     FROM (SELECT *, row_number() OVER () AS line_id FROM {DATA_LINES} WHERE feed = 'customers'))
 SELECT coalesce(nullif(name, 'customerid'), 'rescued_data') AS column_name, count(DISTINCT line_id) AS ssn_rows,
        column_name IN ('ssn', 'rescued_data') AS masked

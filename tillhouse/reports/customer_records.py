@@ -1,10 +1,9 @@
 """What the customer feed delivers: changes, fingerprints and one person under several ids."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_lower
 from tillhouse.functions.times import utc_day
 from tillhouse.layers.silver_customers import ATTRIBUTES, CUSTOMER
 from tillhouse.operators.components import component_roots
@@ -82,7 +81,7 @@ def _aliases(records: DataFrame) -> DataFrame:
     Everyone who shares a value is linked to its least holder only, so a value that is shared by
     millions gives that many links and not their square.
     """
-    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
+    email = ascii_lower(F.trim("email"))
     marks = F.posexplode(F.array(F.nullif("ssn", F.lit(PLACEHOLDER_SSN)), email)).alias("kind", "value")
     held = records.select("customer_id", marks).where(F.col("value") != "")
     held = held.select("customer_id", F.concat_ws(":", "kind", "value").alias("mark"))

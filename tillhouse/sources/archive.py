@@ -3,7 +3,7 @@
 An archive is a table of ``file_name``, ``modified_at`` and ``content``. Object stores can't set a
 file's modification time and Spark skips or unpacks files by their name, so a restored file is
 called ``restored@<arrival in microseconds>@<escaped name>.csv`` and the landing reader takes name
-and arrival from there.
+and arrival from there. A name that is too long for one folder entry continues in subfolders.
 """
 
 from urllib.parse import quote
@@ -17,6 +17,10 @@ from tillhouse.sources import files
 
 RESTORED = "restored@"
 SUFFIX = ".csv"
+# Characters of an escaped name per folder entry; file systems allow about 255 bytes.
+LONGEST_PIECE = 200
+
+_RESTORED_NAME = rf"^{RESTORED}(-?\d+)@(.*)\{SUFFIX}\z"
 
 
 def restore(archive: DataFrame, folder: str) -> None:
@@ -30,10 +34,14 @@ def restore(archive: DataFrame, folder: str) -> None:
                 hidden = f"{base}/_{uuid4().hex}"
                 with file_system.open_output_stream(hidden) as stream:
                     stream.write(content.as_buffer())
+                if "/" in name:
+                    file_system.create_dir(f"{base}/{name.rpartition('/')[0]}")
                 file_system.move(hidden, f"{base}/{name}")
             yield batch.select(["name"])
 
     escaped = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    # The '@' keeps a piece from beginning with a character that hides it.
+    escaped = F.regexp_replace(escaped, f".{{{LONGEST_PIECE}}}", "$0/@")
     name = F.concat(F.lit(RESTORED), F.unix_micros("modified_at"), F.lit("@"), escaped, F.lit(SUFFIX))
     written = archive.select(name.alias("name"), "content").mapInArrow(write_files, "name string")
     written.write.format("noop").mode("append").save()
@@ -41,11 +49,10 @@ def restore(archive: DataFrame, folder: str) -> None:
 
 def original_name(name: Column) -> Column:
     """The name under which a restored file first arrived; null for any other file."""
-    escaped = F.substring_index(name, "@", -1)
-    escaped = F.left(escaped, F.length(escaped) - len(SUFFIX))
+    escaped = F.replace(F.regexp_extract(name, _RESTORED_NAME, 2), F.lit("/@"))
     return F.when(original_arrival(name).isNotNull(), F.try_url_decode(escaped))
 
 
 def original_arrival(name: Column) -> Column:
     """The time at which a restored file first arrived; null for any other file."""
-    return F.timestamp_micros(F.regexp_extract(name, rf"^{RESTORED}(-?\d+)@[^@]*\{SUFFIX}\z", 1).try_cast("bigint"))
+    return F.timestamp_micros(F.nullif(F.regexp_extract(name, _RESTORED_NAME, 1), F.lit("")).try_cast("bigint"))

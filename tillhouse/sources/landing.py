@@ -1,4 +1,4 @@
-"""CSV files in a landing folder, each read by its own header.
+"""CSV files in a landing folder and its subfolders, each read by its own header.
 
 Most files are small. Such a file is read in one piece, so its lines have their header at hand, and
 Spark packs hundreds of them into a task. Large and compressed files are read line by line instead,
@@ -30,14 +30,15 @@ COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".z
 
 
 class CsvFiles:
-    """The headers and data lines of some files, which are given as their sizes by path."""
+    """The headers and data lines of some files in a folder, which are given as their sizes by path."""
 
-    def __init__(self, spark: SparkSession, sizes: dict[str, int]):
+    def __init__(self, spark: SparkSession, folder: str, sizes: dict[str, int]):
         small, large = [], []
         for path, size in sizes.items():
             literal_pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
             (large if size > SMALL_FILE_BYTES or path.endswith(COMPRESSED) else small).append(literal_pattern)
-        self._parts = [kind(spark, paths) for kind, paths in ((_SmallFiles, small), (_LargeFiles, large)) if paths]
+        kinds = {_SmallFiles: small, _LargeFiles: large}
+        self._parts = [kind(spark, folder, paths) for kind, paths in kinds.items() if paths]
 
     def columns(self) -> DataFrame:
         """One row per file and header name: file_name, modified_at, position (from 0) and column_name."""
@@ -59,9 +60,9 @@ class _SmallFiles:
     each file once more to test whether it is empty.
     """
 
-    def __init__(self, spark: SparkSession, paths: list[str]):
+    def __init__(self, spark: SparkSession, folder: str, paths: list[str]):
         files = spark.read.format("binaryFile").load(paths)
-        origin = _origin(F.substring_index("path", "/", -1), F.col("modificationTime"))
+        origin = _origin(folder, F.col("path"), F.col("modificationTime"))
         split = files.select(*origin, csv.lines(F.col("content").cast("string")).alias("lines"))
         self._files = split.withColumn("header", csv.header_names(F.get("lines", 0)))
 
@@ -76,9 +77,9 @@ class _SmallFiles:
 class _LargeFiles:
     """Files that are read line by line, in as many splits as their size calls for."""
 
-    def __init__(self, spark: SparkSession, paths: list[str]):
+    def __init__(self, spark: SparkSession, folder: str, paths: list[str]):
         lines = spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_modification_time").alias("file_time"),
             F.col("_metadata.file_block_start").alias("split"),
             _without_return(F.col("value")).alias("line"),
@@ -86,7 +87,7 @@ class _LargeFiles:
         # The splits are fixed and each is read in file order, so both passes and any retry number lines alike.
         self._lines = lines.withColumn("line_id", F.monotonically_increasing_id()).where(~csv.is_blank(F.col("line")))
         first = self._lines.groupBy("file").agg(F.min(F.struct("split", "line_id", "line", "file_time")).alias("top"))
-        origin = _origin(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), F.col("top.file_time"))
+        origin = _origin(folder, F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), F.col("top.file_time"))
         header = csv.header_names(F.col("top.line")).alias("header")
         self._headers = stage(first.select("file", *origin, header, F.col("top.line_id").alias("header_id")))
 
@@ -107,16 +108,17 @@ def drain_files(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Stream the files of a folder that the checkpoint hasn't seen to ``write``, in batches of whole files."""
+    folder = make_folder(spark, folder)
 
     def write_batch(listing: DataFrame, progress: Progress) -> None:
         # Next to a name like 'sales[1].csv', Spark's stream repeats the other files. Here each counts once.
         if sizes := dict(listing.collect()):
-            write(CsvFiles(listing.sparkSession, sizes), progress)
+            write(CsvFiles(listing.sparkSession, folder, sizes), progress)
 
     reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     with tuned_for_small_files(spark):
-        drain(reader.load(make_folder(spark, folder)).select("path", "length"), checkpoint, write_batch)
+        drain(reader.load(folder, recursiveFileLookup=True).select("path", "length"), checkpoint, write_batch)
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -130,8 +132,10 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
     return defaults(spark, settings)
 
 
-def _origin(name: Column, modified: Column) -> list[Column]:
-    """``file_name`` and ``modified_at``; a file that was restored from an archive keeps its original ones."""
+def _origin(folder: str, path: Column, modified: Column) -> list[Column]:
+    """``file_name``, the path within the folder, and ``modified_at``; a restored file keeps its original ones."""
+    depth = len(re.findall("[^/]+", folder))
+    name = F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "")
     return [
         F.coalesce(archive.original_name(name), name).alias("file_name"),
         F.coalesce(archive.original_arrival(name), modified).alias("modified_at"),
