@@ -9,8 +9,10 @@ import xxhash
 
 from tests.samples import OPEN_END, add_rows, awkward_rows, line, record, version, write_tables
 from tests.support import in_order, rows
+from tillhouse.layers import silver_customers
 from tillhouse.layers.silver_customers import ATTRIBUTES, CUSTOMER
 from tillhouse.plans import dimension
+from tillhouse.plans.inputs import Inputs
 
 RAW_ATTRIBUTES = ["customername", *ATTRIBUTES[1:]]
 
@@ -57,6 +59,13 @@ def test_a_repeated_run_writes_nothing(spark, warehouse, awkward_tables, job):
     assert warehouse.silver_customers.version == commits
 
 
+def test_merging_an_unchanged_source_writes_nothing_even_without_progress(spark, warehouse, awkward_tables):
+    source, table = Inputs(spark, awkward_tables).customers, warehouse.silver_customers
+    for day in (1, 2):
+        silver_customers.load(source, table, datetime(2023, 1, day))
+    assert table.version == 1
+
+
 def test_a_merge_notices_a_moved_value_and_rewrites_only_changed_customers(spark, warehouse, tmp_path):
     standing = [version(1, "Ana"), version(2, "Bo"), version(3, "Cy"), version(3, "Cy")]
     delivered = [record(1, None, email="Ana"), record(2, "Bo"), record(2, "Outdated", datetime(2022, 1, 1))]

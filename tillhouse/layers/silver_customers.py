@@ -40,6 +40,13 @@ def load(source: DataFrame, dimension: KeyedTable, run_time: datetime, progress:
         dimension.create(CUSTOMER.first_versions(source, run_time), progress)
 
 
+def load_new(bronze: DataFrame, dimension: KeyedTable, run_time: datetime) -> None:
+    """``load`` each customer's latest record among the loads that the dimension hasn't seen; older ones aren't read."""
+    new_rows, progress = unapplied_loads(bronze, dimension, "customer_loads")
+    if not dimension.has_reached(progress):
+        load(latest_records(new_rows), dimension, run_time, progress)
+
+
 @working_space()
 def synchronize(source: DataFrame, dimension: KeyedTable, run_time: datetime) -> None:
     """Merge a source that lists every customer, and in the same commit close those whom it no longer lists."""

@@ -40,7 +40,7 @@ def silver_customers_merge(
     """Merge each customer's latest record into the standing dimension: close what changed, add what is new."""
     inputs = Inputs(spark, data_dir)
     dimension = _standing_dimension(inputs, warehouse)
-    silver_customers.load(inputs.customers, dimension, run_time)
+    silver_customers.load_new(inputs.bronze_customers, dimension, run_time)
     return dimension.read()
 
 
@@ -51,8 +51,8 @@ def silver_customers_successive_runs(
     inputs, dimension = Inputs(spark, data_dir), Warehouse.scratch(spark).silver_customers
     for earlier_run in earlier_runs:
         loaded = inputs.bronze_customers.where(F.col("load_time") < moment(earlier_run))
-        silver_customers.load(silver_customers.latest_records(loaded), dimension, earlier_run)
-    silver_customers.load(inputs.customers, dimension, run_time)
+        silver_customers.load_new(loaded, dimension, earlier_run)
+    silver_customers.load_new(inputs.bronze_customers, dimension, run_time)
     return in_whole_seconds(dimension.read())
 
 

@@ -113,7 +113,8 @@ def drain_files(
     def write_batch(listing: DataFrame, progress: Progress) -> None:
         # Next to a name like 'sales[1].csv', Spark's stream repeats the other files. Here each counts once.
         if sizes := dict(listing.collect()):
-            write(CsvFiles(listing.sparkSession, folder, sizes), progress)
+            with _fixed_splits(listing.sparkSession):
+                write(CsvFiles(listing.sparkSession, folder, sizes), progress)
 
     reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -126,12 +127,15 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark)),
         "spark.sql.files.openCostInBytes": "256k",
-        # By default the splits follow the number of executors, which can change between two passes.
-        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
     }
     return defaults(spark, settings)
 
 
+def _fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark splits files by the number of executors, which can change between two passes."""
+    return defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
 def _origin(folder: str, path: Column, modified: Column) -> list[Column]:
     """``file_name``, the path within the folder, and ``modified_at``; a restored file keeps its original ones."""
     depth = len(re.findall("[^/]+", folder))
