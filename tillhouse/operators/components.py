@@ -2,17 +2,25 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of a chain's
-length. Before each pass, every task also settles the links that it can see on its own.
+length. Before each pass, every task also settles its own links, in blocks of a fixed size.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import spread_join
+from tillhouse.session import share_package
 from tillhouse.sources.scratch import stage
 
+LINK_SCHEMA = "node bigint, parent bigint"
+# The most links that a task holds in memory at a time.
+LINKS_PER_BLOCK = 500_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least id of its component, for each linked id that is not a root itself.
@@ -20,12 +28,25 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two id columns. Throughout, a link is kept as ``node`` and a smaller ``parent``.
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
-    links = _settled_per_task(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
+    links = _settled_in_blocks(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     while not _only_stars(links):
-        links = _settled_per_task(_small_star(stage(_large_star(links))))
+        links = _settled_in_blocks(_small_star(stage(_large_star(links))))
     return links.withColumnRenamed("parent", "root")
 
 
+def stars(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    """For links held in memory, at most one link per id, to the least id that it is connected with."""
+    ids, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(ids))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    attached = ids[root] != ids
+    return pa.record_batch({"node": ids[attached], "parent": ids[root][attached]})
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -49,22 +70,18 @@ def _only_stars(links: DataFrame) -> bool:
     return uses.where(F.col("has_parent") & (F.col("links") > 1)).isEmpty()
 
 
-def _settled_per_task(links: DataFrame) -> DataFrame:
-    """Replace the links of each shuffle partition by stars that connect the same ids."""
+def _settled_in_blocks(links: DataFrame) -> DataFrame:
+    """Replace each block of links by stars that connect the same ids."""
+    share_package(links.sparkSession)
+    proper = links.where(F.col("node") != F.col("parent")).distinct()
+    return stage(proper.mapInArrow(partial(_settle, LINKS_PER_BLOCK), LINK_SCHEMA))
 
-    def settle(batches):
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        ids, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(ids))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        attached = ids[root] != ids
-        yield pa.record_batch({"node": ids[attached], "parent": ids[root][attached]})
 
-    proper = links.where(F.col("node") != F.col("parent")).distinct()
-    return stage(proper.mapInArrow(settle, "node bigint, parent bigint"))
+def _settle(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+        while held.shape[1] >= block_size:
+            yield stars(*held[:, :block_size])
+            held = held[:, block_size:]
+    yield stars(*held)

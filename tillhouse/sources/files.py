@@ -27,6 +27,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in and below a folder."""
+    file_system, entry = locate(spark, path)
+    return file_system.getContentSummary(entry).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that nothing has yet."""
     file_system, new = locate(spark, target)
