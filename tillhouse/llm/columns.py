@@ -27,6 +27,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
+def row_hash(columns: Sequence[Column]) -> Column:
+    """A hash of columns of any type, which orders tied rows the same way in every run."""
+    return F.xxhash64(*[column.cast("string") for column in columns])
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the rows' columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -6,15 +6,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, quality, simhash
+from tillhouse.llm import bpe, mixing, quality, search, simhash, warc
 from tillhouse.llm.columns import text_of, with_computed
+from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.storage import read_spread, read_table
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.vocabulary import Vocabulary, vocabulary_path
+from tillhouse.sources.scratch import scratch_path
 
 COUNTING_VOCABULARY, ENCODING_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
 FOLDS = 5
+# Every document whose id is a multiple of this is searched for.
+QUERY_STRIDE = 20
+
+# DuckDB SQL for the result of ``archived_pages``.
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+    placed AS (
+        SELECT *, nullif(CASE WHEN strlen(payload) >= 1000 THEN max(page_id) OVER (PARTITION BY payload) END, page_id)
+            AS refers_to
+        FROM payloads)
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+    FROM placed"""
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -51,6 +66,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to WARC archives in the shared folder, and list the records that are read back from them."""
+    archives = scratch_path(spark, "warc")
+    warc.write_archives(read_spread(spark, folder, "pages"), archives)
+    records = warc.read_archives(spark, archives, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in a training order in which large sources are damped and every stretch keeps to the weights."""
+    documents = read_table(spark, folder, "documents")
+    return mixing.mix(documents, mixing.damped_weights(documents))
+
+
 def encoding_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Checksums of each document's token ids and of their decoding, to compare one encoder's output with another's."""
     vocabulary = Vocabulary(vocabulary_path(ENCODING_VOCABULARY, tokenizer_folder))
@@ -63,5 +92,18 @@ def encoding_digests(spark: SparkSession, folder: str, tokenizer_folder: str | N
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_spread(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every twentieth one, itself included."""
+    documents = read_spread(spark, folder, "documents")
+    queries = documents.where(F.col("doc_id") % QUERY_STRIDE == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_k(documents, queries)
+
+
 def _id_digests(lists: pa.ListArray) -> tuple[list[str]]:
     return ([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists.to_numpy(False)],)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.columns import text_of, unused_name, with_computed
+from tillhouse.llm.columns import row_hash, text_of, unused_name, with_computed
 from tillhouse.llm.hamming import spanning_links
 from tillhouse.llm.pigeonhole import BITS, bit_matrix
 from tillhouse.operators.components import component_roots
@@ -42,10 +42,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     grouped = _grouped(documents.select(identity.alias("identity"), "text"), shingle_words, max_distance)
     key, copy = unused_name(documents, "_identity"), unused_name(documents, "_copy")
     keepers = grouped.groupBy("group").agg(F.min("identity").alias(key))
-    others = F.xxhash64(F.lit(0), *[documents[f"`{name}`"].cast("string") for name in documents.drop("text").columns])
-    numbered = documents.withColumn(key, identity).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(others))
-    )
+    copies = Window.partitionBy(key).orderBy(row_hash([documents[f"`{name}`"] for name in documents.columns]))
+    numbered = documents.withColumn(key, identity).withColumn(copy, F.row_number().over(copies))
     return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
 
 

@@ -1,11 +1,15 @@
 """Reading the corpus tables, and reaching shared storage from inside a task."""
 
+from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
+from tillhouse.sources.scratch import scratch_path
 
 # A Parquet file up to this size usually is a single row group, which only one task can read.
 ROW_GROUP_BYTES = 2**27
@@ -27,3 +31,27 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def open_storage(address: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for an address with its scheme, as Spark prints it."""
     return FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def share_table(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write rows to the shared folder; returns them as read from there, and their address for ``shared_batches``."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "shared")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), files.make_folder(spark, folder)
+
+
+def shared_batches(address: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task, stream a table that ``share_table`` wrote, in batches of fewer than twice ``size`` rows."""
+    storage, folder = open_storage(address)
+    held = []
+    for file in storage.get_file_info(FileSelector(folder)):
+        if file.base_name.endswith(".parquet"):
+            with ParquetFile(file.path, filesystem=storage, buffer_size=2**20) as table:
+                for batch in table.iter_batches(size, use_threads=False):
+                    held.append(batch)
+                    if sum(map(len, held)) >= size:
+                        yield pa.concat_batches(held)
+                        held = []
+    if held:
+        yield pa.concat_batches(held)
