@@ -1,8 +1,14 @@
 """Joins that don't leave the rows of one dominant key to one task."""
 
+from itertools import accumulate
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import byte_setting
+from tillhouse.sources import files
+
 # Bounds the list of hot keys. Milder skew than one part in this many is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 
@@ -13,9 +19,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the rows come from files that together are within the session's broadcast threshold."""
+    spark, sources = rows.sparkSession, rows.inputFiles()
+    threshold = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    totals = accumulate(files.size_of(spark, unquote(source)) for source in sources)
+    return bool(sources) and all(total <= threshold for total in totals)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

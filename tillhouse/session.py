@@ -1,6 +1,7 @@
 """The Spark session, and running independent steps in it at the same time."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,6 +42,12 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, checkout])
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as '10MB', '256k' or '-1' as a number of bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session hasn't been given."""

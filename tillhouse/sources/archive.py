@@ -6,13 +6,12 @@ called ``restored@<arrival in microseconds>@<escaped name>.csv`` and the landing
 and arrival from there. A name that is too long for one folder entry continues in subfolders.
 """
 
-from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import share_package
 from tillhouse.sources import files
 
 RESTORED = "restored@"
@@ -25,10 +24,11 @@ _RESTORED_NAME = rf"^{RESTORED}(-?\d+)@(.*)\{SUFFIX}\z"
 
 def restore(archive: DataFrame, folder: str) -> None:
     """Write each archived file into the folder, in parallel; a file appears only when it is complete."""
-    address = files.make_folder(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
+    address = files.make_folder(archive.sparkSession, folder)
+    share_package(archive.sparkSession)
 
     def write_files(batches):
-        file_system, base = FileSystem.from_uri(quote(address, safe=":/@"))
+        file_system, base = files.open_storage(address)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 hidden = f"{base}/_{uuid4().hex}"

@@ -1,5 +1,8 @@
 """The few folder operations that the jobs need, on any file system that Spark can write to."""
 
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # Without this option, a stream ignores a file that is a week older than the newest one it has seen.
@@ -12,6 +15,11 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def open_storage(address: str) -> tuple[FileSystem, str]:
+    """For use inside a task: Arrow's file system and path for a full address, as ``make_folder`` gives it."""
+    return FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing and return its full address, scheme included."""
     file_system, folder = locate(spark, path)
