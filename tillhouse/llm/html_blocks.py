@@ -141,6 +141,10 @@ class _BlockParser(HTMLParser):
             if self._open[-1].linked:
                 self._link_chars += len("".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """As in a browser, '<![' opens a comment; the base class would fail on any keyword that it doesn't know."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         while len(self._open) > 1:

@@ -1,10 +1,9 @@
 """Reading the corpus tables, and reaching shared storage from inside a task."""
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +27,6 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def open_storage(address: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for an address with its scheme, as Spark prints it."""
-    return FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
-
-
 def share_table(rows: DataFrame) -> tuple[DataFrame, str]:
     """Write rows to the shared folder; returns them as read from there, and their address for ``shared_batches``."""
     spark = rows.sparkSession
@@ -43,7 +37,7 @@ def share_table(rows: DataFrame) -> tuple[DataFrame, str]:
 
 def shared_batches(address: str, size: int) -> Iterator[pa.RecordBatch]:
     """Inside a task, stream a table that ``share_table`` wrote, in batches of fewer than twice ``size`` rows."""
-    storage, folder = open_storage(address)
+    storage, folder = files.open_storage(address)
     held = []
     for file in storage.get_file_info(FileSelector(folder)):
         if file.base_name.endswith(".parquet"):

@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.columns import SLICE_SIZE, text_of
 from tillhouse.llm.salvage import TRAILER, Gap, Record, salvage
-from tillhouse.llm.storage import open_storage
 from tillhouse.operators.skew import spread_join
 from tillhouse.session import share_package
 from tillhouse.sources import files
@@ -96,7 +95,7 @@ def _write(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterato
     rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
     if not (first := next(rows, None)):
         return
-    storage, path = open_storage(folder)
+    storage, path = files.open_storage(folder)
     draft = f"{path}/.{uuid4().hex}"
     with storage.open_output_stream(draft, buffer_size=SLICE_SIZE) as archive:
         for records, row in enumerate(chain([first], rows), 1):
@@ -146,7 +145,7 @@ def _labelled_sha1(data: bytes) -> str:
 def _read(schema: pa.Schema, payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for address in (address for batch in batches for address in batch[0].to_pylist()):
-        storage, path = open_storage(address)
+        storage, path = files.open_storage(address)
         with io.BufferedReader(storage.open_input_file(path), 2**16) as archive:
             for found in salvage(archive):
                 row = _gap_row(found) if isinstance(found, Gap) else _record_row(found, payloads)
