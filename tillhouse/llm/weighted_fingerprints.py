@@ -34,11 +34,10 @@ def fingerprints(
     columns are ignored. Terms are counted within their row, and only the winning samples are shuffled.
     """
     names = [f"key_{number}" for number in range(len(keys))]
-    terms = documents.select(
-        *[F.col(key).alias(name) for key, name in zip(keys, names)],
-        F.xxhash64(text_of(text)).alias("content"),
-        F.inline_outer(_weighted_terms(text_of(text))),
-    )
+    texts = documents.select(*[F.col(key).alias(name) for key, name in zip(keys, names)], text_of(text).alias("text"))
+    # Selected beside the generator, the hash would be computed again for every term.
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    terms = texts.select(*names, "content", F.inline_outer(_weighted_terms(F.col("text"))))
     draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     can_win, ticket = _draw(F.col("term"), F.col("weight"), F.col("total"), F.col("sample"))
     winners = draws.where(can_win).groupBy(*names, "content", "sample").agg(F.min(ticket).alias("ticket"))
