@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import documents, prose, stored, table
 from tests.support import rows
 from tillhouse.llm import jobs, search
-from tillhouse.llm.shard_index import Bm25, ShardIndex
+from tillhouse.llm.shard_index import Bm25, Segment, ShardIndex
 
 QUERIES = "query_id long, text string"
 
@@ -49,12 +49,13 @@ def test_the_job_equals_exhaustive_scoring_of_the_sample_corpus(spark, typical_t
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("k, shard_words, partitions", [(1, 10**6, 1), (10, 10**6, 1), (10, 900, 3), (700, 20_000, 2)])
-def test_sharding_and_pruning_change_nothing_even_among_ties(spark, monkeypatch, k, shard_words, partitions):
+@pytest.mark.parametrize("k, shard_bytes, partitions", [(1, 10**6, 1), (10, 10**6, 1), (10, 5000, 3), (700, 90_000, 2)])
+def test_sharding_and_pruning_change_nothing_even_among_ties(spark, monkeypatch, k, shard_bytes, partitions):
     monkeypatch.setattr(search, "MERGE_WIDTH", 4)
     corpus = [(600 - n, prose(n if n % 3 else 0, 5 + n % 90 if n % 3 else 30)) for n in range(600)]
     queries = [*corpus[:40], (-1, "the"), (-2, "kalo unheard"), (-3, "of and to")]
-    found = search.top_k(table(spark, corpus).coalesce(partitions), table(spark, queries, QUERIES), k, shard_words=shard_words)
+    given = table(spark, corpus).coalesce(partitions)
+    found = search.top_k(given, table(spark, queries, QUERIES), k, shard_bytes=shard_bytes)
     assert_same_hits(found, exhaustive(corpus, queries, k))
 
 
@@ -65,11 +66,13 @@ def test_few_documents_are_scored_in_full(large_tables):
     def idf_of(vocabulary):
         return np.log(len(terms) / np.array([frequencies[term] for term in vocabulary.to_pylist()]))
 
-    index = ShardIndex(np.arange(len(terms)), terms, Bm25(1.2, 0.75, len(terms.values) / len(terms)), idf_of)
+    segment = Segment(pa.array(range(len(terms))), terms)
+    index = ShardIndex([segment], Bm25(1.2, 0.75, len(terms.values) / len(terms)), idf_of)
     numbers = {term: number for number, term in enumerate(index.vocabulary.to_pylist())}
-    for query in terms[:100].to_pylist():
-        index.search(np.array([numbers[term] for term in set(query)], int), 10)
-    assert index.fully_scored < 0.1 * 100 * len(terms)
+    for query in map(set, terms[:100].to_pylist()):
+        ((ids, _),) = index.search(np.array([numbers[term] for term in query], int), np.array([0, len(query)]), 10)
+        assert len(ids) > 0
+    assert 0 < index.fully_scored < 0.1 * 100 * len(terms)
 
 
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):

@@ -6,21 +6,20 @@ be too many to broadcast, so they are written to the shared folder, from where e
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import SLICE_SIZE, offsets_of, slices, text_of
-from tillhouse.llm.shard_index import Bm25, ShardIndex
+from tillhouse.llm.columns import SLICE_SIZE, offsets_of, slices, text_of, with_computed
+from tillhouse.llm.shard_index import DOCUMENT_BITS, Bm25, Segment, ShardIndex, joint_vocabulary
 from tillhouse.llm.storage import share_table, shared_batches
-from tillhouse.session import share_package
 from tillhouse.sources.scratch import stage
 
-QUERIES_PER_BLOCK, TERMS_PER_BLOCK = 2000, 500_000
+QUERIES_PER_BLOCK, TERMS_PER_BLOCK = 4000, 500_000
 # About this many shards' hits for a query are merged in one step.
 MERGE_WIDTH = 1000
 _HITS_SCHEMA = "query long, query_id long, hits array<struct<cost: double, doc_id: long>>"
@@ -32,61 +31,48 @@ def top_k(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    shard_words: int = 5_000_000,
+    shard_bytes: int = 100_000_000,
 ) -> DataFrame:
     """For each of the ``queries`` (``query_id``, ``text``), the best k ``documents`` (``doc_id``, ``text``).
 
-    Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``; the lower id wins a tie. Terms are the lower-cased
-    runs of letters and digits of the whole text. Each distinct term of a query counts once, with the weight
+    Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``; the lower id wins a tie. Terms are the
+    lower-cased runs of letters and digits of the whole text. Each distinct term of a query counts once, with the weight
     ln(1 + (N - df + 0.5) / (df + 0.5)).
 
     Only documents that share a term with the query are hits, so null and empty texts neither find nor are found.
     Repeated rows are separate documents or queries. A document without an id counts in the statistics but is no hit.
-    Other columns are ignored. ``shard_words`` bounds a task's memory and has no effect on the result.
+    Other columns are ignored. ``shard_bytes`` of text bounds a task's memory and has no effect on the result.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    corpus = documents.select(F.col("doc_id").cast("long"), terms_of("text").alias("terms"))
-    asked, query_folder = share_table(
-        queries.select(
-            F.monotonically_increasing_id().alias("query"),
-            F.col("query_id").cast("long"),
-            F.array_distinct(terms_of("text")).alias("terms"),
-        )
-    )
-    frequencies, size, words = _statistics(corpus)
+    if k < 1 or not 0 <= k1 <= 50 or not 0 <= b <= 1:
+        raise ValueError("k must be positive, k1 from 0 to 50 and b from 0 to 1")
+    corpus = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
+    asked = with_computed(queries, text_of("text"), "terms array<string>", lambda texts: [terms_of(texts)])
+    number, terms = F.monotonically_increasing_id().alias("query"), F.array_distinct("terms").alias("terms")
+    asked, query_folder = share_table(asked.select(number, F.col("query_id").cast("long"), terms))
+
+    counts = corpus.mapInArrow(partial(_count_terms, shard_bytes), "term string, df long, words long, bytes long")
+    counts = stage(counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
+    size, words, text_bytes = counts.where(F.isnull("term")).drop("term").first() or (0, 0, 0)
     idf = F.log1p((size - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    needed = frequencies.join(asked.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
+    needed = counts.join(asked.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
     _, idf_folder = share_table(needed.select("term", idf.alias("idf")))
 
-    share_package(documents.sparkSession)
-    bm25 = Bm25(k1, b, words / size if words else 1.0)
-    search = partial(_search_shards, query_folder, idf_folder, bm25, k, shard_words)
-    hits = corpus.where(F.col("doc_id").isNotNull()).mapInArrow(search, _HITS_SCHEMA)
-    groups = words // shard_words
+    # Each shard pays for every query, so small splits are joined, though not so tightly that one spills over.
+    groups = max(ceil(1.25 * text_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    bm25 = Bm25(k1, b, words / size if words else 1)
+    search = partial(_search_shards, query_folder, idf_folder, bm25, k, shard_bytes)
+    hits = corpus.where(F.col("doc_id").isNotNull()).coalesce(groups).mapInArrow(search, _HITS_SCHEMA)
     while (groups := groups // MERGE_WIDTH) > 1:
         hits = _merged(hits.withColumn("group", F.pmod(F.xxhash64("hits"), F.lit(groups))), k, "group")
     ranked = _merged(hits, k).select("query_id", F.posexplode_outer("hits").alias("place", "hit"))
-    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.cost")).alias("score"))
+    rank, score = F.col("place") + 1, -F.col("hit.cost")
+    return ranked.select("query_id", rank.alias("rank"), "hit.doc_id", score.alias("score"))
 
 
-def terms_of(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits in a text."""
-    return F.regexp_extract_all(F.lower(text_of(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def _statistics(corpus: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each ``term`` with its ``df``, and the numbers of documents and words, from one pass.
-
-    Every document is given the null term too, whose row thus has the totals.
-    """
-    with_null = F.array_append(F.array_distinct("terms"), F.lit(None).cast("string"))
-    uses = corpus.select(F.size("terms").alias("length"), with_null.alias("distinct"))
-    uses = uses.select("length", F.explode_outer("distinct").alias("term"))
-    words = F.sum(F.when(F.isnull("term"), F.col("length")))
-    frequencies = stage(uses.groupBy("term").agg(F.count("*").alias("df"), words.alias("words")))
-    size, words = frequencies.where(F.isnull("term")).select("df", "words").first() or (0, 0)
-    return frequencies, size, words
+def terms_of(texts: pa.Array) -> pa.ListArray:
+    """The lower-cased runs of letters and digits in each text."""
+    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " "))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(spaced, ""), None, spaced)).fill_null([])
 
 
 def _merged(hits: DataFrame, k: int, *keys: str) -> DataFrame:
@@ -95,27 +81,40 @@ def _merged(hits: DataFrame, k: int, *keys: str) -> DataFrame:
     return hits.groupBy("query", "query_id", *keys).agg(best.alias("hits"))
 
 
+def _count_terms(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard, the ``df`` of each term, and a row for the null term with its documents, words and bytes."""
+    for segments, size in _shards(batches, shard_bytes):
+        vocabulary, sizes, _ = joint_vocabulary(segments)
+        lengths, none = np.concatenate([segment.lengths for segment in segments]), pa.nulls(len(sizes), pa.int64())
+        counts = pa.record_batch({"term": vocabulary, "df": sizes, "words": none, "bytes": none})
+        yield counts
+        yield pa.record_batch([[None], [len(lengths)], [lengths.sum()], [size]], counts.schema)
+
+
 def _search_shards(
-    query_folder: str, idf_folder: str, bm25: Bm25, k: int, shard_words: int, batches: Iterator[pa.RecordBatch]
+    query_folder: str, idf_folder: str, bm25: Bm25, k: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(batches, shard_words):
-        index = ShardIndex(shard["doc_id"].to_numpy(), shard["terms"], bm25, partial(_idf_of, idf_folder))
+    for segments, _ in _shards(batches, shard_bytes):
+        index = ShardIndex(segments, bm25, partial(_idf_of, idf_folder))
+        segments.clear()
         for block in shared_batches(query_folder, QUERIES_PER_BLOCK):
             yield _answer(index, block, k)
+        del index
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:
-    held, words = [], 0
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[list[Segment], int]]:
+    """The segments of each shard and the bytes of their texts. Empty texts count too, so that their numbers fit."""
+    segments, size, least = [], 0, ceil(4 * shard_bytes / 2**DOCUMENT_BITS)
     for batch in batches:
-        sizes = batch["terms"].value_lengths().to_numpy() + 1
-        for part in slices(sizes, min(shard_words, SLICE_SIZE // 4)):
-            held.append(batch[part])
-            words += sizes[part].sum()
-            if words >= shard_words:
-                yield pa.concat_batches(held)
-                held, words = [], 0
-    if held:
-        yield pa.concat_batches(held)
+        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), least)
+        for part in slices(sizes, min(shard_bytes, SLICE_SIZE)):
+            segments.append(Segment(pa.concat_arrays([batch["doc_id"][part]]), terms_of(batch["text"][part])))
+            size += sizes[part].sum()
+            if size >= shard_bytes:
+                yield segments, size
+                segments, size = [], 0
+    if segments:
+        yield segments, size
 
 
 def _idf_of(folder: str, vocabulary: pa.Array) -> np.ndarray:
@@ -130,8 +129,7 @@ def _idf_of(folder: str, vocabulary: pa.Array) -> np.ndarray:
 def _answer(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
     places = pc.index_in(queries["terms"].flatten(), index.vocabulary)
     offsets = offsets_of(places.is_valid().to_numpy(False))[offsets_of(queries["terms"].value_lengths().to_numpy())]
-    terms = places.drop_null().to_numpy()
-    ids, scores = zip(*(index.search(terms[start:end], k) for start, end in pairwise(offsets)))
+    ids, scores = zip(*index.search(places.drop_null().to_numpy(), offsets, k))
     found = np.array([len(hits) for hits in ids])
     hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["cost", "doc_id"])
     answers = queries.drop_columns("terms").append_column("hits", pa.ListArray.from_arrays(offsets_of(found), hits))

@@ -10,19 +10,26 @@ by one is far too slow in Python, so each of these steps is done for all of a sh
 - Those are scored in rounds, best bound first, and the rising threshold prunes the rest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.columns import offsets_of
 
-BLOCK_DOCUMENTS = 8
+_BLOCK_BITS = 2
+BLOCK_DOCUMENTS = 2**_BLOCK_BITS
 # A list lags if it holds at least one in this many of the shard's documents.
 LAGGING_SHARE = 8
-# Term scores are multiples of this, so that their sums are exact and neither order nor sharding can break a tie.
+# Scores are whole multiples of this, so that their sums are exact and neither order nor sharding can break a tie.
 SCORE_UNIT = 2.0**-32
+# A posting is one long: the document's number in these low bits, and its score above them.
+DOCUMENT_BITS = 20
+# The bounds of this many queries are summed in one matrix product.
+QUERIES_PER_STEP = 64
+STRIPES = 128
 
 
 @dataclass(frozen=True)
@@ -34,88 +41,137 @@ class Bm25:
     mean_length: float
 
 
+class Segment:
+    """The postings of a few documents, term after term: the ``sizes`` of the lists, ``documents`` and ``counts``."""
+
+    def __init__(self, ids: pa.Array, terms: pa.ListArray):
+        words = terms.flatten().dictionary_encode()
+        self.ids, self.lengths, self.vocabulary = ids, terms.value_lengths().to_numpy(), words.dictionary
+        keys = words.indices.to_numpy().astype(np.int64) << 32 | np.repeat(np.arange(len(ids)), self.lengths)
+        keys, counts = np.unique(keys, return_counts=True)
+        self.sizes, self.documents, self.counts = (a.astype(np.int32) for a in (np.bincount(keys >> 32), keys, counts))
+
+
+def joint_vocabulary(segments: list[Segment]) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+    """The distinct terms of some segments, how many documents have each, and where each segment's terms are in it."""
+    words = pa.concat_arrays([segment.vocabulary for segment in segments]).dictionary_encode()
+    places = np.split(words.indices.to_numpy(), offsets_of([len(segment.sizes) for segment in segments])[1:-1])
+    sizes = np.zeros(len(words.dictionary), np.int64)
+    for segment, terms in zip(segments, places):
+        sizes[terms] += segment.sizes
+    return words.dictionary, sizes, places
+
+
 class ShardIndex:
-    """Posting lists with BM25 scores. Documents are numbered by length, so that a block's scores are alike."""
-
-    def __init__(self, ids: np.ndarray, terms: pa.ListArray, bm25: Bm25, idf_of: Callable[[pa.Array], np.ndarray]):
-        lengths = terms.value_lengths().to_numpy()
-        order = np.argsort(lengths, kind="stable")
-        self._ids, self._width = ids[order], -(-len(ids) // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
-        self.vocabulary, sizes, self._documents, counts = _postings(terms, np.argsort(order))
-        self._offsets = offsets_of(sizes)
-
-        damping = bm25.k1 * (1 - bm25.b + bm25.b * lengths[order] / bm25.mean_length)
-        scores = counts / (counts + damping[self._documents])
-        scores *= np.repeat(idf_of(self.vocabulary) * (bm25.k1 + 1) / SCORE_UNIT, sizes)
-        self._scores = np.multiply(np.maximum(np.rint(scores, out=scores), 1, out=scores), SCORE_UNIT, out=scores)
-
-        lagging = np.flatnonzero(sizes * LAGGING_SHARE >= len(ids))
-        self._column = np.full(len(sizes), -1, np.int32)
+    """Posting lists with BM25 scores. Documents are numbered by length, so that a block's scores are alike.
+
+    ``idf_of`` gives the global weights of the shard's terms. A term with the weight zero can't be searched for.
+    """
+
+    def __init__(self, segments: list[Segment], bm25: Bm25, idf_of: Callable[[pa.Array], np.ndarray]):
+        order = np.argsort(np.concatenate([segment.lengths for segment in segments]), kind="stable")
+        self._ids = np.concatenate([segment.ids for segment in segments])[order]
+        self._width = -(-len(order) // STRIPES) * STRIPES
+        vocabulary, sizes, places = joint_vocabulary(segments)
+        idf, offsets = idf_of(vocabulary), offsets_of(sizes)
+        postings = _scored_postings(segments, places, np.argsort(order), offsets, idf, bm25)
+
+        self.vocabulary, starts, ends = vocabulary.filter(idf > 0), offsets[:-1][idf > 0], offsets[1:][idf > 0]
+        self._leading = np.array([postings[start:end].tobytes() for start, end in zip(starts, ends)], object)
+        lagging = np.flatnonzero((ends - starts) * LAGGING_SHARE >= len(order))
+        self._leading[lagging] = b""
+        self._column = np.full(len(starts), -1, np.int32)
         self._column[lagging] = np.arange(len(lagging))
         self._probed = np.zeros((self._width, len(lagging)))
-        for column, postings in enumerate(self._lists(lagging)):
-            self._probed[self._documents[postings], column] = self._scores[postings]
-        blocks = self._probed.reshape(self._width // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS, len(lagging))
-        self._block_max = np.ascontiguousarray(blocks.max(axis=1).T)
-        self._list_max = self._block_max.max(axis=1)
+        for column, term in enumerate(lagging):
+            documents, scores = _unpacked(postings[starts[term] : ends[term]])
+            self._probed[documents, column] = scores
+        self._block_max = self._probed.reshape(self._width >> _BLOCK_BITS, BLOCK_DOCUMENTS, len(lagging)).max(axis=1)
+        self._list_max = self._block_max.max(axis=0)
         self.fully_scored = 0
 
-    def search(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best k documents for distinct term numbers; lower ids win ties."""
-        columns = self._column[terms]
-        lagging = columns[columns >= 0]
-        known = self._leading_scores(terms[columns < 0])
-        in_query = np.bincount(lagging, minlength=len(self._list_max)).astype(float)
+    def search(self, terms: np.ndarray, offsets: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, a run of distinct term numbers, the ids and scores of its best k; lower ids win ties."""
+        for first in range(0, len(offsets) - 1, QUERIES_PER_STEP):
+            ends = offsets[first : first + QUERIES_PER_STEP + 1]
+            columns, queries = self._column[terms[ends[0] : ends[-1]]], np.repeat(range(len(ends) - 1), np.diff(ends))
+            lagging = np.zeros((len(ends) - 1, len(self._list_max)))
+            lagging[queries[columns >= 0], columns[columns >= 0]] = 1
+            bounds = lagging @ self._list_max, lagging @ self._block_max.T
+            for (start, end), *query in zip(pairwise(ends), lagging, *bounds):
+                yield self._best(self._leading_scores(terms[start:end]), *query, k)
+
+    def _leading_scores(self, terms: np.ndarray) -> np.ndarray:
+        postings = np.frombuffer(b"".join(self._leading[terms].tolist()), np.int64)
+        scores = np.zeros(self._width, np.int64)
+        np.add.at(scores, *_unpacked(postings))
+        return scores.astype(np.float64)
+
+    def _best(
+        self, known: np.ndarray, lagging: np.ndarray, list_bound: float, block_bounds: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Finish one query from the scores of its leading lists, a mask of its lagging ones, and their bounds."""
 
         def scored(documents: np.ndarray) -> np.ndarray:
             self.fully_scored += len(documents)
-            return known[documents] + self._probed[documents] @ in_query
+            return known[documents] + self._probed.take(documents, axis=0) @ lagging
 
-        best = _greatest(known, 2 * k)
+        best = _promising(known, 3 * k)
         scores = scored(best)
         threshold = _threshold(scores, k)
 
-        is_pivot = known >= threshold - self._list_max[lagging].sum()
-        is_pivot[best] = False
-        pivots = np.flatnonzero(is_pivot)
-        bounds = known[pivots] + self._block_max[lagging].sum(axis=0)[pivots // BLOCK_DOCUMENTS]
-        while (alive := bounds >= threshold).any():
+        known[best] = -np.inf
+        pivots = (known >= threshold - list_bound).nonzero()[0]
+        bounds = known[pivots] + block_bounds[pivots >> _BLOCK_BITS]
+        while len(alive := (bounds >= threshold).nonzero()[0]):
             pivots, bounds = pivots[alive], bounds[alive]
             chosen = _greatest(bounds, 4 * len(best))
             bounds[chosen] = 0
             best, scores = np.concatenate([best, pivots[chosen]]), np.concatenate([scores, scored(pivots[chosen])])
             threshold = _threshold(scores, k)
 
-        ids, scores = self._ids[best[scores >= threshold]], scores[scores >= threshold]
+        hits = (scores >= threshold).nonzero()[0]
+        ids, scores = self._ids[best[hits]], scores[hits]
         ranked = np.lexsort([ids, -scores])[:k]
-        return ids[ranked], scores[ranked]
+        return ids[ranked], scores[ranked] * SCORE_UNIT
 
-    def _lists(self, terms: np.ndarray) -> list[slice]:
-        return list(map(slice, self._offsets[terms].tolist(), self._offsets[terms + 1].tolist()))
 
-    def _leading_scores(self, terms: np.ndarray) -> np.ndarray:
-        lists = self._lists(terms) or [slice(0)]
-        documents = np.concatenate([self._documents[postings] for postings in lists])
-        return np.bincount(documents, np.concatenate([self._scores[postings] for postings in lists]), self._width)
+def _scored_postings(
+    segments: list[Segment],
+    places: list[np.ndarray],
+    numbers: np.ndarray,
+    offsets: np.ndarray,
+    idf: np.ndarray,
+    bm25: Bm25,
+) -> np.ndarray:
+    """The segments' postings with their scores, each put in the next free place of its term's list."""
+    postings, free, first = np.empty(offsets[-1], np.int64), offsets[:-1].copy(), 0
+    for segment, terms in zip(segments, places):
+        damping = bm25.k1 * (1 - bm25.b + bm25.b * segment.lengths / bm25.mean_length)
+        saturation = segment.counts * (bm25.k1 + 1) / (segment.counts + damping[segment.documents])
+        scores = np.maximum(np.rint(np.repeat(idf[terms], segment.sizes) * saturation / SCORE_UNIT), 1).astype(np.int64)
+        targets = np.repeat(free[terms] - offsets_of(segment.sizes)[:-1], segment.sizes) + np.arange(len(scores))
+        postings[targets] = scores << DOCUMENT_BITS | numbers[first + segment.documents]
+        free[terms] += segment.sizes
+        first += len(segment.ids)
+    return postings
+
+
+def _unpacked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return postings & (2**DOCUMENT_BITS - 1), postings >> DOCUMENT_BITS
 
 
-def _postings(terms: pa.ListArray, numbers: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, the sizes of their lists, and the document number and count of each posting."""
-    words = terms.flatten().dictionary_encode()
-    keys = np.left_shift(words.indices.to_numpy(), 32, dtype=np.int64)
-    keys |= np.repeat(numbers.astype(np.int32), terms.value_lengths().to_numpy())
-    keys.sort()
-    first = np.ones(len(keys) + 1, bool)
-    first[1:-1] = keys[1:] != keys[:-1]
-    keys = keys[first[:-1]]
-    counts = np.diff(np.flatnonzero(first).astype(np.int32))
-    return words.dictionary, np.bincount(keys >> 32), keys.astype(np.int32), counts
+def _promising(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of the greatest values. The maxima of a few stripes first rule out nearly all others."""
+    floor = np.sort(values.reshape(-1, STRIPES).max(axis=0))[-min(count, STRIPES)]
+    above = (values >= floor).nonzero()[0]
+    return above[_greatest(values[above], count)]
 
 
 def _greatest(values: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition(values, -count)[-count:] if len(values) > count else np.arange(len(values))
+    return values.argpartition(-count)[-count:] if len(values) > count else np.arange(len(values))
 
 
 def _threshold(scores: np.ndarray, k: int) -> float:
     """The score that a document needs: the k-th best so far, and in any case more than none."""
-    return max(np.partition(scores, -k)[-k] if len(scores) >= k else 0, SCORE_UNIT)
+    return max(np.partition(scores, -k)[-k] if len(scores) >= k else 0, 1)
