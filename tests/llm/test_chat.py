@@ -19,16 +19,17 @@ EXAMPLES = [
     ({"messages": MESSAGES, "id": 1, "meta": {"prompt": "?"}}, "messages", PAIR),
     ({"prompt": "Q", "system": "S", "messages": MESSAGES}, "messages", (("system", "S"), *PAIR)),
     ({"messages": [{"role": "user", "content": [{"text": "Q"}, {"type": "image"}]}, MESSAGES[1]]}, "messages", PAIR),
-    ({"messages": [{"role": None, "content": None}, {"role": "tool", "content": 7}]}, "messages", (("", ""), ("tool", "7"))),
+    ({"messages": [{"role": None, "content": None}]}, "messages", (("", ""),)),
+    ({"messages": [{"role": "tool", "content": 7}]}, "messages", (("tool", "7"),)),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", PAIR),
     ({"contents": [{"role": "model", "parts": [{"text": "A"}, {"text": "B"}]}]}, "parts", (("assistant", "AB"),)),
     ({"instruction": "Q", "input": "", "output": "A", "system": None}, "instruction", PAIR),
     ({"output": "A", "input": "I", "instruction": "Q"}, "instruction", (("user", "Q\n\nI"), PAIR[1])),
     ({"instruction": "Q", "context": None, "response": "A"}, "context", PAIR),
-    ({"prompt": '{"messages": []}', "completion": None}, "completion", (("user", '{"messages": []}'), ("assistant", ""))),
+    ({"prompt": '{"input": 1}', "completion": None}, "completion", (("user", '{"input": 1}'), ("assistant", ""))),
     ({"prompt": "Q", "response": "A"}, "response", PAIR),
     ({"question": "Q", "answer": "A"}, "question", PAIR),
-    *[(unknown, None, None) for unknown in ({"messages": [{"who": "x"}]}, {"messages": []}, {"prompt": "Q"}, {}, [1], 7)],
+    *[(other, None, None) for other in ({"messages": [{"who": "x"}]}, {"messages": []}, {"prompt": "Q"}, {}, [1], 7)],
 ]
 
 
@@ -60,7 +61,9 @@ def test_the_mask_covers_the_assistants_texts_and_nothing_else(spark):
     assert rows(format_chats(chats).drop("turns")) == expected
 
 
-@pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "</s>", ("$$", ".*"), ("tool", "user"))])
+@pytest.mark.parametrize(
+    "template", [Template(), Template("[INST]", "[/INST]", "</s>", ("$$", ".*"), ("tool", "user"))]
+)
 def test_hostile_texts_come_back_exactly_and_forge_no_marker(spark, template):
     draw = random.Random(1)
     pieces = [*template.control_strings, *"\\<|>[]/\n$", "<|end", "end|>", *[text for text in ODD_TEXTS[:-2] if text]]
@@ -83,10 +86,12 @@ def test_hostile_texts_come_back_exactly_and_forge_no_marker(spark, template):
         wanted = [said for role, said in chat if role in template.trained_roles]
         assert list(turns) == chat and trained == "".join(wanted)
         assert [re.sub(r"(?s)\\(.)", r"\1", text[start:end]) for start, end in spans] == wanted
-        assert [text.count(control) for control in template.control_strings] == [len(chat)] * 3 + [0] * len(template.reserved)
+        assert list(map(text.count, template.control_strings)) == [len(chat)] * 3 + [0] * len(template.reserved)
 
 
-@pytest.mark.parametrize("markers", [("##", "::", "\n\n"), ("<a>", "<a>", "<b>"), ("<a>", "\n", "<b>"), ("<a", "<a>", "<b>")])
+@pytest.mark.parametrize(
+    "markers", [("##", "::", "\n\n"), ("<a>", "<a>", "<b>"), ("<a>", "\n", "<b>"), ("<a", "<a>", "<b>")]
+)
 def test_markers_that_a_text_could_forge_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

@@ -68,14 +68,16 @@ def test_within_an_article_a_label_between_link_lists_goes_but_figures_stay():
 
 
 def test_references_white_space_breaks_and_hidden_text():
-    page = """<h1> A &amp;amp; B&#x21; </h1><article><p>x&nbsp;&lt;b&gt;\n\t<b>y</b>z <a href=/>w</a><br>next<br> <br>last
+    page = """<h1> A &amp;amp; B&#x21; </h1><article><p>x&nbsp;&lt;b&gt;\n\t<b>y</b>z <a href=/>w</a>
+        <br>next<br> <br>last
         <!-- no --><span hidden>no</span><i style='display: none'>no</i><button>no</button><svg><text>no</text></svg>"""
     assert blocks(page) == ["A &amp; B!", "x <b> yz w next", "last"]
 
 
 def test_no_malformed_page_fails():
     draw = random.Random(1)
-    pieces = [*re.split("(?=<)", "".join(LAYOUTS.values())), "<![x", "<!", "<?", "</", "<a href='", "&#", "&#" + "9" * 5000]
+    pieces = re.split("(?=<)", "".join(LAYOUTS.values()))
+    pieces += ["<![x", "<!", "<?", "</", "<a href='", "&#", "&#" + "9" * 5000]
     for _ in range(1500):
         assert isinstance(main_text("".join(draw.choices(pieces + ODD_TEXTS[1:], k=draw.randrange(30)))), str)
 

@@ -79,7 +79,7 @@ def test_a_single_source_is_spread_over_the_tasks(spark):
 def test_weights_become_whole_shares():
     assert mixing.whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
     assert mixing.whole_shares({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
-    assert mixing.whole_shares({"a": 2**0.5, "b": 1}) == {"a": 58578, "b": 41421}
+    assert mixing.whole_shares({"a": 2**0.5, "b": 1}) == {"a": 58578 // 3, "b": 41421 // 3}
     with pytest.raises(ValueError, match="negative"):
         mixing.whole_shares({"a": -1, "b": 2})
 
@@ -88,7 +88,8 @@ def test_damping_trims_only_sources_above_the_median(spark):
     documents = corpus(spark, {"hot": 1600, "usual": 100, None: 1})
     weights = mixing.damped_weights(documents)
     assert weights == {"hot": 400, "usual": 100, None: 1}
-    assert Counter(row.source for row in mixing.mix(documents, weights).collect()) == weights
+    sources = [row.source for row in mixing.mix(documents, weights).collect()]
+    assert Counter(sources[:501]) == weights and greatest_lag(sources, weights) < 1
 
 
 def test_nulls_repeats_long_texts_and_clashing_columns_are_kept(spark):

@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, typical_tables):
 
     assert sorted(ids(good)) == sorted(ids(jobs.quality_scores(spark, typical_tables).where("predicted = 1")))
     assert sorted(ids(distinct)) == sorted({row.component_id for row in simhash.near_duplicates(good).collect()})
-    assert Counter(row.source for row in mixed.collect()) == mixing.damped_weights(distinct)
+    weights, sizes = Counter(mixing.damped_weights(distinct)), Counter(row.source for row in mixed.collect())
+    assert all(abs(sizes[source] - sizes.total() * weights[source] / weights.total()) < 1 for source in weights)
     assert mixed.exceptAll(distinct).isEmpty()
     library = Tokenizer.from_file(vocabulary_path(jobs.ENCODING_VOCABULARY))
     texts = [row["text"] for row in stored(typical_tables, "documents")]

@@ -89,7 +89,8 @@ def test_without_examples_everything_is_kept_and_without_documents_nothing(spark
 
 
 def test_scoring_replaces_clashing_columns_and_runs_once_without_a_shuffle(spark, model, capsys):
-    given = table(spark, [(None, junk(999), "old", "old", 1)] * 2, "doc_id long, text string, score string, predicted string, label int")
+    schema = "doc_id long, text string, score string, predicted string, label int"
+    given = table(spark, [(None, junk(999), "old", "old", 1)] * 2, schema)
     rejected = quality.score(given, model).where("predicted = 0")
     assert rows(rejected.drop("text")) == [(None, 0.0, 0, 1)] * 2
     plan = plan_of(rejected, capsys)

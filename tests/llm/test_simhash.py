@@ -46,7 +46,8 @@ def test_fingerprints_follow_their_definition():
 def test_links_connect_exactly_what_all_near_pairs_connect(spark, max_distance, block_size):
     draw = random.Random(max_distance)
     centres = [0] * 20 + [ALL_BITS] * 5 + [draw.getrandbits(64) for _ in range(40)]
-    flipped = (draw.choice(centres) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 6))) for _ in range(900))
+    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 6))) for _ in range(900))
+    flipped = (draw.choice(centres) ^ flip for flip in flips)
     prints = set(map(signed, flipped))
     near = [pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) & ALL_BITS).bit_count() <= max_distance]
     links = rows(spanning_links(table(spark, zip(prints), "fingerprint long"), max_distance, block_size))
@@ -92,7 +93,8 @@ def test_correlated_bits_share_a_partition_that_is_then_left_out(spark):
 
 
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, typical_tables):
-    prints = {row["doc_id"]: simhash.fingerprint(row["text"].encode()) & ALL_BITS for row in stored(typical_tables, "documents")}
+    corpus = stored(typical_tables, "documents")
+    prints = {row["doc_id"]: simhash.fingerprint(row["text"].encode()) & ALL_BITS for row in corpus}
     least = components(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
     assert len(set(least.values())) < len(prints)
     expected = [(doc_id, f"{value:016x}", least[doc_id]) for doc_id, value in prints.items()]

@@ -93,7 +93,9 @@ def test_pre_tokens_are_cut_where_no_token_joins_two_bytes(tiny_file):
     assert bpe.fragment_offsets(cuts, *flat_bytes(pa.array([b"abcxab", b"c"]))).tolist() == [0, 3, 4, 6, 7]
 
 
-@pytest.mark.parametrize("part, setting, value", [("model", "dropout", 0.1), ("pre_tokenizer", "add_prefix_space", True)])
+@pytest.mark.parametrize(
+    "part, setting, value", [("model", "dropout", 0.1), ("pre_tokenizer", "add_prefix_space", True)]
+)
 def test_settings_that_are_not_implemented_are_refused(tiny_file, part, setting, value):
     settings = json.loads(tiny_file.read_text())
     settings[part][setting] = value

@@ -62,7 +62,8 @@ def test_noise_with_false_starts_between_records_loses_nothing(parts):
     mixed = [piece for pair in zip(noise, parts) for piece in pair]
     ids, gaps = read(b"".join(mixed))
     assert ids == list(range(7))
-    assert [(gap.offset, gap.length) for gap in gaps] == list(zip([0, *accumulate(map(len, mixed))][::2], map(len, noise)))
+    starts = [0, *accumulate(map(len, mixed))][::2]
+    assert [(gap.offset, gap.length) for gap in gaps] == list(zip(starts, map(len, noise)))
 
 
 @pytest.mark.parametrize(
@@ -125,7 +126,8 @@ def test_large_copies_revisit_the_greatest_page(spark, tmp_path):
     expected = [(page_id, "revisit", 299, 1000, large_sha1) for page_id in [None, *range(299)]]
     expected += [(299, "response", None, 1000, large_sha1)] * 2
     expected += [(page_id, "response", None, 999, small_sha1) for page_id in (500, 501)]
-    assert rows(scan.select("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest")) == in_order(expected)
+    found = scan.select("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
+    assert rows(found) == in_order(expected)
     revisits = scan.where("record_type = 'revisit'").select("refers_to_record", "payload").distinct()
     assert rows(revisits) == [(scan.where("page_id = 299").first().record_id, None)]
 

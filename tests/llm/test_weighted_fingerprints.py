@@ -44,7 +44,8 @@ def generalised_jaccard(one, other):
 
 
 def likenesses(spark, pairs, samples):
-    prints = by_id(fingerprints(documents(spark, [text for pair in pairs for text in pair]), samples=samples), "fingerprint")
+    texts = documents(spark, [text for pair in pairs for text in pair])
+    prints = by_id(fingerprints(texts, samples=samples), "fingerprint")
     paired = table(spark, zip(range(len(pairs)), prints[::2], prints[1::2]), "doc_id long, one string, other string")
     return by_id(paired.withColumn("likeness", likeness(F.col("one"), F.col("other"))), "likeness")
 

@@ -108,8 +108,11 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article:
         # At the edge of the text, a heading belongs to what follows it, and a last short sentence to what precedes it.
         return after if introduces else before if block.tag == "p" and block.text[-1] in ".!?" else Label.BAD
 
-    neighbours = zip(blocks, labels, _decided_neighbours(labels, edge), [*labels[1:], edge])
-    return [inherited(block, *around, then) if label is Label.SHORT else label for block, label, around, then in neighbours]
+    neighbours = _decided_neighbours(labels, edge)
+    return [
+        inherited(block, *around, following) if label is Label.SHORT else label
+        for block, label, around, following in zip(blocks, labels, neighbours, [*labels[1:], edge])
+    ]
 
 
 def _decided_neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Label, Label]]:

@@ -13,7 +13,7 @@ Zone = Enum("Zone", "FURNITURE ARTICLE UNKNOWN")
 # An element is taken for the article only if it has the headline or this share of the page's own text.
 ARTICLE_SHARE = 0.25
 # Headings, in English, German, French and Spanish, under which readers write.
-_COMMENTS_HEADING = re.compile(
+_COMMENTS = re.compile(
     r"(\d+ )?(readers?'? )?(comments?|replies|leave a (comment|reply)|kommentare?|commentaires?|comentarios?)"
     r"( ?\(\d+\))?:?",
     re.IGNORECASE,
@@ -48,14 +48,16 @@ def _furniture(blocks: list[Block], regions: list[Region]) -> list[Region]:
         elif region.purpose is Purpose.LIKELY_FURNITURE:
             holds_page = text(region) > page_text * (0.5 if headlines(region) else 0.9 if region.tag == "form" else 1)
             found += [] if holds_page else [region]
-        elif region.purpose is Purpose.FURNITURE or (region.purpose is Purpose.HEADER and not in_declared[region.start]):
+        elif region.purpose is Purpose.HEADER:
+            found += [] if in_declared[region.start] else [region]
+        elif region.purpose is Purpose.FURNITURE:
             found.append(region)
     return found + _comment_sections(blocks, regions)
 
 
 def _comment_sections(blocks: list[Block], regions: list[Region]) -> list[Region]:
     """From each heading that announces comments to the end of the innermost element that goes on after it."""
-    headings = [n for n, block in enumerate(blocks) if block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)]
+    headings = [n for n, block in enumerate(blocks) if block.tag in HEADINGS and _COMMENTS.fullmatch(block.text)]
     sections = []
     for region in regions:
         inside = slice(bisect_left(headings, region.start), bisect_left(headings, region.end - 1))
