@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, rows, settings
-from tillhouse.operators import baskets, cooccurrence, pruning
+from tillhouse.operators import baskets, components, cooccurrence, pruning
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.ordering import totals_before, with_neighbours
 from tillhouse.operators.sketches import trailing_distinct
-from tillhouse.operators.skew import hot_keys, spread_join
+from tillhouse.operators.skew import fits_broadcast, hot_keys, spread_join
+from tillhouse.sources.scratch import stage
 
 
 @pytest.fixture(autouse=True)
@@ -148,3 +149,17 @@ def test_trailing_distinct_counts_are_exact_while_small(spark):
     ]
     frame = spark.createDataFrame([(start + timedelta(day), who) for day, who in visits], "day date, who bigint")
     assert rows(trailing_distinct(frame, "day", "who", [1, 7, 365])) == in_order(expected)
+
+
+def test_components_do_not_depend_on_how_many_links_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_BLOCK", 40)
+    chain = spark.range(200).selectExpr("id", "id + 1")
+    assert rows(component_roots(chain)) == in_order((node, 0) for node in range(1, 201))
+
+
+def test_only_rows_from_files_within_the_threshold_count_as_fit_to_broadcast(spark):
+    staged = stage(spark.range(10_000))
+    for threshold, fits in [("10MB", True), ("2k", False), ("-1", False)]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert fits_broadcast(staged) == fits
+    assert not fits_broadcast(spark.range(10**12))

@@ -37,9 +37,24 @@ def test_a_change_in_sales_splits_into_volume_price_and_range(report):
 def test_a_return_is_matched_to_the_last_sale_before_it(report):
     lines = [line(invoicedate=f"{day}-7-2022 9.30", quantity=day) for day in (1, 5, 20)]
     lines += [line(invoiceno=None, invoicedate="12-7-2022 9.30", quantity=-2, customerid=buyer) for buyer in (1, 2)]
+    sold_at, returned_at = datetime(2022, 7, 5, 9, 30), datetime(2022, 7, 12, 9, 30)
     assert rows(report(products.returns_matched_to_sales, lines)) == [
-        (1, "A", date(2022, 7, 12), 2, 2.0, date(2022, 7, 5), 5, 7),
-        (2, "A", date(2022, 7, 12), 2, 2.0, None, None, None),
+        (1, "A", returned_at, 2, 2.0, sold_at, 5, 7, "matched"),
+        (2, "A", returned_at, 2, 2.0, None, None, None, "no_earlier_sale"),
+    ]
+
+
+def test_every_returned_piece_is_kept_with_its_finding(report):
+    moves = {"9.00": -5, "17.00": 7, "18.00": -4, "19.00": -6}
+    lines = [line(invoicedate=f"1-7-2022 {minute}", quantity=quantity) for minute, quantity in moves.items()]
+    lines += [line(quantity=-1, customerid=None), line(quantity=-2, stockcode=None), line(quantity=-3, invoicedate="?")]
+    assert rows(report(products.returns_matched_to_sales, lines).select("returned_quantity", "finding")) == [
+        (1, "no_customer"),
+        (2, "no_product"),
+        (3, "undated"),
+        (4, "matched"),
+        (5, "no_earlier_sale"),
+        (6, "exceeds_sale"),
     ]
 
 

@@ -16,8 +16,6 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 
 SCORES = "customer_id bigint, stock_code string, score double"
-# Buying a product more often than this says no more about liking it.
-FULL_CONFIDENCE_LINES = 10
 # A task scores this many customers against this many products at a time: 64 MB of scores.
 TILE_SIDE = 4096
 
@@ -40,7 +38,7 @@ def recommend(lines: DataFrame, today: date, size: int = 10, seed: int = 7, tile
         scores = lines.sparkSession.createDataFrame([], SCORES)
     else:
         ratings = spread_join(bought.join(customers, "customer_id"), products, "stock_code")
-        ratings = stage(ratings.select("user", "item", F.least("count", F.lit(FULL_CONFIDENCE_LINES)).alias("rating")))
+        ratings = stage(ratings.select("user", "item", F.log1p("count").alias("rating")))
         blocks = min(shuffle_width(lines.sparkSession), 2 * user_tiles)
         learner = ALS(rank=24, maxIter=5, regParam=0.3, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
         model = learner.fit(ratings)

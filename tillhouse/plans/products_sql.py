@@ -38,18 +38,21 @@ GROUP BY stock_code"""
 
 RETURNS_WITH_SALES = f"""
 WITH returned AS (
-    SELECT customer_id, stock_code, invoice_date AS return_date, -sum(quantity)::BIGINT AS returned_quantity,
+    SELECT customer_id, stock_code, sold_at AS returned_at, -sum(quantity)::BIGINT AS returned_quantity,
            (-{AMOUNT_OR_ZERO})::DOUBLE AS refund
-    FROM {INVOICE_ROWS}
-    WHERE quantity < 0 AND customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL
-    GROUP BY ALL),
-sold AS (
-    SELECT customer_id, stock_code, invoice_date AS sale_date, sum(quantity)::BIGINT AS sold_quantity
-    FROM {LINES} GROUP BY ALL)
-SELECT r.*, sale_date, sold_quantity, (return_date - sale_date)::INT AS days_kept
-FROM returned r LEFT JOIN sold s
-ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND sale_date <= return_date
-QUALIFY row_number() OVER (PARTITION BY r.customer_id, r.stock_code, return_date ORDER BY sale_date DESC) = 1"""
+    FROM {INVOICE_ROWS} WHERE quantity < 0 GROUP BY ALL),
+sold AS (SELECT customer_id, stock_code, sold_at, sum(quantity)::BIGINT AS sold_quantity FROM {LINES} GROUP BY ALL),
+matched AS (
+    SELECT r.*, sold_at, sold_quantity
+    FROM returned r LEFT JOIN sold s
+    ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND sold_at <= returned_at
+    QUALIFY row_number() OVER (PARTITION BY r.customer_id, r.stock_code, returned_at ORDER BY sold_at DESC) = 1)
+SELECT * REPLACE (returned_at::TIMESTAMPTZ AS returned_at, sold_at::TIMESTAMPTZ AS sold_at),
+       (returned_at::DATE - sold_at::DATE)::INT AS days_kept,
+       CASE WHEN customer_id IS NULL THEN 'no_customer' WHEN stock_code IS NULL THEN 'no_product'
+            WHEN returned_at IS NULL THEN 'undated' WHEN sold_at IS NULL THEN 'no_earlier_sale'
+            WHEN sum(returned_quantity) OVER same_sale > sold_quantity THEN 'exceeds_sale' ELSE 'matched' END AS finding
+FROM matched WINDOW same_sale AS (PARTITION BY customer_id, stock_code, sold_at ORDER BY returned_at)"""
 
 BOUGHT_TOGETHER = f"""
 WITH items AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS held FROM ({_BASKET_ITEMS}))

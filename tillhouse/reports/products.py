@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import rounded_amount
 from tillhouse.functions.money import cents_or_zero, sales_total
-from tillhouse.layers.silver_invoices import dated, is_sale, renamed
+from tillhouse.functions.times import utc_instant
+from tillhouse.layers.silver_invoices import is_sale, renamed
 from tillhouse.operators.baskets import frequent_sets, item_counts
 from tillhouse.operators.cooccurrence import shared_baskets
 from tillhouse.operators.ordering import most_common, top_per_group
@@ -60,28 +61,42 @@ def returns(bronze: DataFrame) -> DataFrame:
 
 
 def returns_with_sales(bronze: DataFrame) -> DataFrame:
-    """Per customer, product and day with returns: the last day up to then on which they bought it, null if none.
+    """All returns, per customer, product and minute, with the last sale up to that minute and a ``finding``.
 
-    Lines are summed per day first, so even the busiest customer and product have one row per day in the window.
+    It is 'matched', or 'exceeds_sale' once more has come back than that sale had, or else says why there is no sale:
+    'no_customer', 'no_product', 'undated' or 'no_earlier_sale'. Lines are summed per minute before the window.
     """
     pair, quantity = ["customer_id", "stock_code"], F.col("quantity")
-    movements = _with_product(renamed(bronze.where(is_sale() | (quantity < 0)))).where(F.col("customer_id").isNotNull())
-    with_returns = stage(movements.where(quantity < 0).select(pair).distinct())
-    returned = F.when(quantity < 0, -quantity.cast("bigint"))
-    sale = F.when(F.col("sold_quantity") > 0, F.struct(F.col("return_date").alias("sale_date"), "sold_quantity"))
-    return (
-        dated(movements)
-        .groupBy(*pair, F.col("invoice_date").alias("return_date"))
-        .agg(
-            F.sum(returned).alias("returned_quantity"),
-            cents_or_zero(sales_total(returned)).cast("double").alias("refund"),
-            F.sum(F.when(quantity > 0, quantity)).alias("sold_quantity"),
-        )
-        .join(with_returns, pair, "left_semi")
-        .withColumn("last_sale", F.last(sale, ignorenulls=True).over(Window.partitionBy(pair).orderBy("return_date")))
-        .where(F.col("returned_quantity") > 0)
-        .select(*pair, "return_date", "returned_quantity", "refund", "last_sale.*")
-        .withColumn("days_kept", F.datediff("return_date", "sale_date"))
+    movements = renamed(bronze.where(is_sale() | (quantity < 0))).withColumnRenamed("sold_at", "at")
+    pieces = -quantity.cast("bigint")
+    refund = cents_or_zero(sales_total(pieces)).cast("double").alias("refund")
+    returns = movements.where(quantity < 0).groupBy(*pair, "at").agg(F.sum(pieces).alias("returned_quantity"), refund)
+    returns = stage(returns)
+    sales = movements.where(quantity > 0).groupBy(*pair, "at").agg(F.sum(quantity).alias("quantity"))
+    sales = sales.dropna().join(returns.select(pair).distinct(), pair, "left_semi")
+
+    gaps = {"no_customer": "customer_id", "no_product": "stock_code", "undated": "at"}
+    gap = F.coalesce(*[F.when(F.isnull(column), finding) for finding, column in gaps.items()])
+    last_sale = F.max("sale").over(Window.partitionBy(pair).orderBy("at"))
+    returned_so_far = F.sum("returned_quantity").over(Window.partitionBy(*pair, "sale").orderBy("at"))
+    finding = F.when(F.isnull("sale"), "no_earlier_sale").when(returned_so_far > F.col("sale.quantity"), "exceeds_sale")
+    matched = (
+        returns.where(gap.isNull())
+        .unionByName(sales.select(*pair, "at", F.struct("at", "quantity").alias("sale")), allowMissingColumns=True)
+        .withColumn("sale", last_sale)
+        .where(F.col("returned_quantity").isNotNull())
+        .withColumn("finding", finding.otherwise("matched"))
+    )
+    unmatchable = returns.where(gap.isNotNull()).withColumn("finding", gap)
+    return matched.unionByName(unmatchable, allowMissingColumns=True).select(
+        *pair,
+        utc_instant(F.col("at")).alias("returned_at"),
+        "returned_quantity",
+        "refund",
+        utc_instant(F.col("sale.at")).alias("sold_at"),
+        F.col("sale.quantity").alias("sold_quantity"),
+        F.datediff("at", "sale.at").alias("days_kept"),
+        "finding",
     )
 
 
