@@ -154,6 +154,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "customer_versions": with_repeats([stored() for _ in range(200)]),
         "invoice_files": _awkward_files(draw, sale),
         "customer_files": _awkward_files(draw, delivered),
+        "erasure_requests": [{"customer_id": key, "requested_at": LOAD} for key in (7, 7, None, 3, 61, 99, 1000)],
         "group_members": [
             {"principal": principal, "group_name": group}
             for principal, groups in GROUPS.items()

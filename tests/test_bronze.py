@@ -1,20 +1,24 @@
 """Ingestion from real folders. All file contents, damaged ones included, are made up for the tests."""
 
+import bz2
 import gzip
 import json
 import os
+import zlib
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import landed, write_tables
-from tests.support import assert_matches_sql, rows, settings, stopping_at
+from tests.support import assert_matches_sql, in_order, rows, settings, stopping_at
 from tillhouse.layers import bronze, bronze_schema
 from tillhouse.layers.feeds import Feed
 from tillhouse.plans.ingestion import bronze_invoices_ingest, landing_file_audit
 from tillhouse.plans.ingestion_sql import BRONZE_INVOICES
 from tillhouse.sources import files
+from tillhouse.sources.landing import CsvFiles
 from tillhouse.sources.table import Table
 
 STOCK = Feed("stock", {"id": "bigint", "name": "string"})
@@ -41,16 +45,10 @@ def landing(warehouse, tmp_path):
     return Landing(warehouse, tmp_path / "landing zone")
 
 
-@pytest.fixture
-def line_by_line(monkeypatch):
-    """Treat every file as a large one."""
-    monkeypatch.setattr("tillhouse.sources.landing.SMALL_FILE_BYTES", 0)
-
-
-@pytest.fixture(params=["whole", "line_by_line"])
-def either_way(request):
-    if request.param == "line_by_line":
-        request.getfixturevalue("line_by_line")
+@pytest.fixture(params=["128m", "5"], ids=["whole", "in pieces"])
+def either_way(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 @pytest.mark.usefixtures("either_way")
@@ -94,9 +92,31 @@ def test_archived_files_keep_names_of_any_length(spark, tmp_path):
     assert rows(ingested.select("InvoiceNo", "file_name")) == list(enumerate(names))
 
 
-@pytest.mark.usefixtures("line_by_line", "without_broadcasts")
-def test_awkward_files_give_the_same_rows_line_by_line(spark, awkward_tables):
-    assert assert_matches_sql(bronze_invoices_ingest(spark, awkward_tables), BRONZE_INVOICES, awkward_tables) > 0
+def test_awkward_files_give_the_same_rows_in_pieces(spark, awkward_tables):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert assert_matches_sql(bronze_invoices_ingest(spark, awkward_tables), BRONZE_INVOICES, awkward_tables) > 0
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_small_large_and_compressed_copies_give_equal_rows(landing, ending):
+    lines = ["name,id", "in\rside,1", "\ufeffmarked,2", "last,7\r"]
+    small, large = (ending.join([lines[0], *padding, *lines[1:]]).encode() for padding in ([], [" " * 999] * 9500))
+    copies = {"small.csv": small, "large.csv": large}
+    copies |= {"a.csv.gz": gzip.compress(large), "b.csv.bz2": bz2.compress(small)}
+    copies |= {"c.csv.zst": pa.compress(small, "zstd", asbytes=True), "d.csv.deflate": zlib.compress(small)}
+    for name, content in copies.items():
+        landing.put(name, content)
+    landing.ingest()
+    expected = [("in\rside", 1, None), ("\ufeffmarked", 2, None), ("last", None, '{"id":"7\\r"}')]
+    assert landing.stored("name", "id", "rescued_data") == in_order(expected * len(copies))
+
+
+def test_a_header_is_read_without_the_rest_of_its_file(spark, landing):
+    # Reading this file to its end would fail.
+    landing.put("cut.csv.gz", gzip.compress(b"id,name\n" + os.urandom(2**21))[: 2**20])
+    listing = [(f"file:{landing.folder}/cut.csv.gz", 2**20, 0)]
+    columns = CsvFiles(spark, f"file:{landing.folder}", listing).columns()
+    assert rows(columns.select("column_name")) == [("id",), ("name",)]
 
 
 def test_a_run_takes_only_unseen_files_however_old(landing):
@@ -113,7 +133,6 @@ def test_a_run_takes_only_unseen_files_however_old(landing):
     assert first_load < second_load
 
 
-@pytest.mark.usefixtures("line_by_line")
 def test_a_large_file_is_split_over_tasks_and_keeps_its_header(spark, landing):
     landing.put("large.csv", "\n" * 3000 + "name,id\n" + "".join(f"item {n},{n}\n" for n in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -190,12 +209,11 @@ def test_a_restart_neither_loses_nor_repeats_a_file(landing, step):
     assert landing.stored("id") == [(0,), (1,), (2,)]
 
 
-def test_too_many_column_names_stop_the_run(landing, monkeypatch):
-    monkeypatch.setattr(bronze_schema, "MAX_COLUMNS", 3)
-    landing.put("headless.csv", "1,2,3,4\n5,6,7,8")
-    with pytest.raises(StreamingQueryException, match="header"):
-        landing.ingest()
-    assert not landing.table.exists()
+def test_a_very_wide_file_stops_nothing(landing):
+    landing.put("wide.csv", ",".join(f"c{n}" for n in range(2100)) + "\n" + "," * 2099 + "x")
+    landing.put("good.csv", "id\n1")
+    landing.ingest()
+    assert landing.stored("id", "c2099") == [(1, None), (None, "x")]
 
 
 def test_the_audit_names_drift_and_copies(spark, tmp_path):

@@ -36,6 +36,12 @@ def test_a_day_is_read_from_other_forms_if_it_is_plausible(spark, tmp_path):
     assert rows(log.select("invoicedate", "likely_date", "evidence")) == in_order(expected)
 
 
+def test_a_day_long_before_its_load_is_believed_unless_a_limit_is_given(spark, tmp_path):
+    folder = write_tables(tmp_path, invoices_raw=[line(invoicedate="2019-06-09")])
+    for limit, day in [(None, date(2019, 6, 9)), (365, date(2022, 7, 3))]:
+        assert rows(invoices.invoices_date_recovery(spark, folder, limit).select("likely_date")) == [(day,)]
+
+
 def test_the_load_dates_most_lines_rightly_when_their_text_is_hidden(spark, typical_tables):
     hidden = {"description": sale_date(F.col("invoicedate")), "invoicedate": F.lit("pending")}
     guesses = corrections.dating_log(Inputs(spark, typical_tables).bronze_invoices.withColumns(hidden))

@@ -44,6 +44,27 @@ def test_catching_up_equals_merging_one_load_at_a_time(spark, warehouse, tmp_pat
     assert rows(result) == merged_one_load_at_a_time(tables["customer_versions"], delivered)
 
 
+def test_catching_up_puts_late_files_in_their_place(spark, warehouse, tmp_path):
+    tables = awkward_rows(8)
+    delivered = [row for row in tables["customers_raw"] if row["customerid"] is not None]
+    folder = write_tables(tmp_path, customer_versions=tables["customer_versions"])
+    for part in range(3):
+        add_rows(folder, "customers_raw", delivered[part::3])
+        result = dimension.scd2_catch_up(spark, folder, warehouse)
+    assert rows(result) == merged_one_load_at_a_time(tables["customer_versions"], delivered)
+
+
+def test_a_late_file_is_merged_but_displaces_no_newer_record(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, customers_raw=[record(1, "Ana"), record(2, "Bo")])
+    dimension.silver_customers_merge(spark, folder, warehouse)
+    backfill = datetime(2022, 1, 1)
+    add_rows(folder, "customers_raw", [record(1, "Outdated", backfill), record(2, "Bob"), record(3, "Cy", backfill)])
+    with pytest.raises(ValueError, match="before that of the last run"):
+        dimension.silver_customers_merge(spark, folder, warehouse, datetime(2023, 1, 1))
+    merged = dimension.silver_customers_merge(spark, folder, warehouse, datetime(2023, 1, 9))
+    assert rows(merged.where("is_current").select("customer_name")) == [("Ana",), ("Bob",), ("Cy",)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -91,12 +112,34 @@ def test_a_customer_who_leaves_the_source_is_closed_and_can_come_back(spark, war
     ]
 
 
+@pytest.mark.parametrize("export_time, staying", [(None, [1, 2, 4]), (datetime(2022, 12, 12), [4])])
+def test_a_customer_missing_from_the_last_export_is_closed(spark, tmp_path, export_time, staying):
+    exports = {datetime(2022, 7, 4): [1, 2, 3], datetime(2022, 12, 5): [1, 2], datetime(2022, 12, 12): [4]}
+    delivered = [record(key, "Ana", load_time) for load_time, keys in exports.items() for key in keys]
+    standing = [version(key, "Ana") for key in (1, 2, 3)]
+    folder = write_tables(tmp_path, customer_versions=standing, customers_raw=delivered)
+    result = dimension.scd2_full_sync(spark, folder, export_time=export_time)
+    assert rows(result.where("is_current").select("customer_id")) == list(zip(staying))
+
+
+def test_a_closed_customer_gets_a_placeholder_only_from_a_later_sale_on(spark, tmp_path):
+    standing = [version(key, "Ana", expiration="2022-06-01 00:00:00") for key in (1, 2)]
+    sales = [line(customerid=key, invoicedate="1-5-2022 8.00") for key in (1, 2)]
+    sales += [line(), line(customerid=3, invoicedate="?")]
+    folder = write_tables(tmp_path, customer_versions=standing, invoices_raw=sales)
+    result = dimension.scd2_inferred_members(spark, folder)
+    assert rows(result.where("is_current").select("customer_id", "effective_date")) == [
+        (1, "2022-07-01 09:30:00.000"),
+        (3, "2022-07-04 01:00:00.000"),
+    ]
+
+
 def test_a_placeholder_stands_in_until_the_record_arrives(spark, warehouse, tmp_path):
     folder = write_tables(tmp_path, invoices_raw=[line(), line(customerid=None)], customers_raw=[record(1, "Ana")])
     dimension.scd2_inferred_members(spark, folder, warehouse)
     merged = dimension.silver_customers_merge(spark, folder, warehouse)
     assert rows(merged.select("effective_date", "customer_id", "customer_name", "is_current")) == [
-        ("2022-07-04 01:00:00.000", 1, None, False),
+        ("2022-07-01 09:30:00.000", 1, None, False),
         ("2023-01-02 00:00:00", 1, "Ana", True),
     ]
 

@@ -1,16 +1,20 @@
 """Silver invoices and the gold tables over several runs. All customers and sales are made up for the tests."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import add_rows, awkward_rows, line, record, version, write_tables
+from tests.samples import add_rows, arrow_table, awkward_rows, line, record, version, write_tables
 from tests.support import Stopped, assert_matches_sql, rows, settings, stopping_at
+from tillhouse.layers.feeds import FEEDS
 from tillhouse.layers.gold import STORAGE_ORDER
 from tillhouse.layers.gold_incremental import IncrementalGold
 from tillhouse.plans import invoices, invoices_sql, marts, marts_sql, streams_sql
+from tillhouse.plans.inputs import Inputs
 from tillhouse.sources import files
 
 DECEMBER = datetime(2022, 12, 5)
@@ -27,16 +31,24 @@ DECEMBER = datetime(2022, 12, 5)
     ],
     ids=["silver", "quarantine", "gold", "as of", "export"],
 )
-def test_runs_over_growing_bronze_count_each_row_once(spark, warehouse, tmp_path, job, statement):
+def test_runs_over_growing_bronze_count_each_row_once_however_old_its_load(spark, warehouse, tmp_path, job, statement):
     tables = awkward_rows(5)
     folder = write_tables(tmp_path, customer_versions=tables["customer_versions"])
-    for early in (True, False):
-        loads = [row for row in tables["invoices_raw"] if (row["load_time"] < datetime(2022, 10, 1)) == early]
-        add_rows(folder, "invoices_raw", loads)
+    for part in (0, 1):
+        add_rows(folder, "invoices_raw", tables["invoices_raw"][part::2])
         job(spark, folder, warehouse)
     assert_matches_sql(job(spark, folder, warehouse), statement, folder)
 
 
+def test_a_bronze_file_that_changes_after_its_load_is_refused(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, invoices_raw=[line()])
+    invoices.silver_invoices_load(spark, folder, warehouse)
+    longer = arrow_table("invoices_raw", [line(), line(quantity=2)])
+    pq.write_table(longer, f"{folder}/invoices_raw.parquet/part-0.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        invoices.silver_invoices_load(spark, folder, warehouse)
+
+
 def test_gold_keeps_unknown_buyers_and_counts_once_per_current_version(spark, tmp_path):
     sales = [line(unitprice=0.0025), line(customerid=2), line(customerid=None, unitprice=None), line(quantity=0)]
     standing = [version(1, "Ana"), version(1, "Ana"), version(2, "Bo", expiration="2021-06-01 00:00:00")]
@@ -84,7 +96,7 @@ def two_periods(tmp_path):
     return write_tables(tmp_path, invoices_raw=sales, customers_raw=delivered)
 
 
-def test_a_refresh_writes_only_new_and_changed_rows(spark, warehouse, two_periods):
+def test_a_refresh_marks_only_new_and_changed_rows(spark, warehouse, two_periods):
     refreshed = marts.gold_incremental_refresh(spark, two_periods, warehouse)
     assert rows(refreshed.select("customer_id", "customer_name", "TotalAmount", "status")) == [
         (1, "Ana", 0.01, "changed"),
@@ -93,17 +105,49 @@ def test_a_refresh_writes_only_new_and_changed_rows(spark, warehouse, two_period
         (4, "Di", 0.0, "changed"),
         (None, None, 1.0, "new"),
     ]
-    table = warehouse.table("gold_sales", "sales_refreshed")
-    written, commits = table.appended_since(1)
-    assert rows(written.select("customer_id")) == [(1,), (2,), (4,), (None,)]
+    table = warehouse.open("gold_sales", "sales_refreshed")
+    commits = table.version
 
     again = marts.gold_incremental_refresh(spark, two_periods, warehouse)
     assert rows(again.drop("status")) == rows(refreshed.drop("status"))
     assert table.version == commits
 
 
+def test_a_refresh_reads_and_writes_only_the_partitions_that_change(spark, warehouse, tmp_path):
+    sales = [line(customerid=month, invoicedate=f"1-{month}-2022 9.30") for month in (1, 2, 3, 4)]
+    folder = write_tables(tmp_path, invoices_raw=sales, customers_raw=[record(key, "Ana") for key in (1, 2, 3, 4)])
+    marts.gold_incremental_refresh(spark, folder, warehouse, buckets=64)
+    table = warehouse.open("gold_sales", "sales_refreshed")
+    before = set(table.read().inputFiles())
+    untouched = {Path(urlparse(file).path) for file in before if re.search("month=20220[34]", file)}
+    contents = {file: file.read_bytes() for file in untouched}
+    for file in untouched:
+        # Damage made up for the test: reading this file would fail.
+        file.write_text("unreadable")
+    add_rows(folder, "invoices_raw", sales[:1])
+    add_rows(folder, "customers_raw", [record(2, "Bo"), record(3, "Ana", DECEMBER)])
+    marts.gold_incremental_refresh(spark, folder, warehouse)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    written = set(table.read().inputFiles()) - before
+    assert sorted(re.search(r"month=(\d+)", file)[1] for file in written) == ["202201", "202202"]
+    expected = [(1, "Ana", 2), (2, "Bo", 1), (3, "Ana", 1), (4, "Ana", 1)]
+    assert rows(table.read().select("customer_id", "customer_name", "quantity")) == expected
+
+
+def test_refreshes_with_late_files_equal_a_rebuild(spark, warehouse, tmp_path):
+    tables, folder = awkward_rows(7), write_tables(tmp_path)
+    for part in range(3):
+        for name in ("invoices_raw", "customers_raw"):
+            add_rows(folder, name, tables[name][part::3])
+        refreshed = marts.gold_incremental_refresh(spark, folder, warehouse)
+    assert_matches_sql(refreshed.drop("status"), streams_sql.GOLD_WITH_LATEST_RECORDS, folder)
+
+
 def test_a_refresh_that_is_killed_after_each_commit_still_equals_a_rebuild(spark, warehouse, two_periods):
     sales = IncrementalGold(warehouse, "sales_refreshed")
+    for feed in FEEDS:
+        Inputs(spark, two_periods).bronze_loads(feed, warehouse)
     for commits in [(1, 0), (1, 1), (2, 1)]:
         with stopping_at(files, "rename", call=2), pytest.raises(Stopped):
             marts.gold_incremental_refresh(spark, two_periods, warehouse)

@@ -5,9 +5,9 @@ import pytest
 from tests.samples import landed, write_tables
 from tests.support import rows
 from tillhouse.layers import governance
-from tillhouse.layers.governance import SSN_MASK, Policy
 from tillhouse.plans.access import layer_setup_and_grants, ssn_exposure_scan
-from tillhouse.sources.warehouse import LAYER_DATABASES
+from tillhouse.sources.policies import GOLD_SALES, SSN_MASK, Policy
+from tillhouse.sources.warehouse import LAYER_DATABASES, Warehouse
 
 SALES = [("France", "900-00-0001"), ("United States", "900-00-0002"), ("United States", None), (None, "900-00-0003")]
 MASKED_SALES = [("United States", SSN_MASK)] * 2
@@ -30,14 +30,14 @@ def gold(spark, warehouse, set_members):
 
 @pytest.mark.parametrize("reader", ["lead", "stranger", "OPS", "x' OR principal <> '", "x\\", "{ops}", ""])
 def test_only_exact_members_of_admin_see_everything(spark, warehouse, gold, reader):
-    view = governance.attach(governance.GOLD_SALES, gold, warehouse.group_members, reader)
-    admin_view = governance.attach(governance.GOLD_SALES, gold, warehouse.group_members, "ops")
+    view = governance.attach(GOLD_SALES, gold, warehouse.group_members, reader)
+    admin_view = governance.attach(GOLD_SALES, gold, warehouse.group_members, "ops")
     assert rows(spark.table(view)) == MASKED_SALES
     assert rows(spark.table(admin_view)) == rows(gold.read()) == SALES
 
 
 def test_the_session_user_is_looked_up_at_read_time(spark, warehouse, gold, set_members):
-    (view,) = governance.protect(warehouse)
+    view = gold.name
     assert rows(spark.table(view)) == MASKED_SALES
     set_members((spark.sql("SELECT current_user()").first()[0], "admin"))
     assert rows(spark.table(view)) == SALES
@@ -46,14 +46,14 @@ def test_the_session_user_is_looked_up_at_read_time(spark, warehouse, gold, set_
 
 
 def test_a_filter_cannot_probe_the_masked_value(spark, warehouse, gold):
-    (view,) = governance.protect(warehouse)
+    view = gold.name
     assert spark.table(view).where("ssn = '900-00-0002' OR ssn IS NULL").isEmpty()
 
 
 def test_rules_outlast_overwrites_and_upserts(spark, warehouse, gold):
     dimension, columns = warehouse.silver_customers, "customer_id int, ssn string"
     dimension.create(spark.createDataFrame([(1, "900-00-0001")], columns))
-    dimension_view, gold_view = governance.protect(warehouse)
+    dimension_view, gold_view = dimension.name, gold.name
     gold.replace(gold.read().union(gold.read()))
     dimension.upsert(spark.createDataFrame([(2, "900-00-0002")], columns))
     assert rows(spark.table(gold_view)) == MASKED_SALES * 2
@@ -62,13 +62,12 @@ def test_rules_outlast_overwrites_and_upserts(spark, warehouse, gold):
 
 def test_bronze_hides_an_ssn_that_slipped_into_the_rescued_values(spark, warehouse, set_members):
     warehouse.bronze_customers.create(spark.createDataFrame([("F", '{"_c6":"900-00-0001"}')], ["ssn", "rescued_data"]))
-    (view,) = governance.protect(warehouse)
-    assert rows(spark.table(view)) == [(SSN_MASK, None)]
+    assert rows(spark.table(warehouse.bronze_customers.name)) == [(SSN_MASK, None)]
 
 
 def test_a_mask_on_a_missing_column_is_an_error(warehouse, gold):
     with pytest.raises(ValueError, match="snn"):
-        governance.attach(Policy({"snn": SSN_MASK}), gold, warehouse.group_members)
+        governance.attach(Policy({"snn": SSN_MASK}), gold, warehouse.group_members, "ops")
 
 
 def test_setup_creates_the_databases_and_a_second_run_changes_nothing(spark, warehouse, awkward_tables):
@@ -78,19 +77,61 @@ def test_setup_creates_the_databases_and_a_second_run_changes_nothing(spark, war
     assert (warehouse.group_members.version, warehouse.layer_grants.version) == (1, 1)
 
 
-def test_every_table_with_an_ssn_gets_a_view(spark, warehouse, gold):
+def test_every_gold_table_is_filtered_even_when_a_new_session_writes_it(spark, warehouse, gold):
     live = warehouse.keyed_table("gold_sales", "sales_live", ["country"])
     live.create(gold.read())
     live.upsert(gold.read().where("ssn IS NULL"))
-    warehouse.table("gold_sales", "countries").create(gold.read().drop("ssn"))
-    assert governance.protect(warehouse) == [f"{gold.name}_governed", f"{live.name}_governed"]
-    assert rows(spark.table(f"{live.name}_governed")) == MASKED_SALES[:1]
+    countries = Warehouse(spark, warehouse.root, f"other_{warehouse.prefix}").table("gold_sales", "countries")
+    countries.create(gold.read().drop("ssn"))
+    assert rows(spark.table(live.name)) == MASKED_SALES[:1]
+    assert rows(spark.table(countries.name)) == [("United States",)] * 2
+
+
+def test_columns_that_files_add_to_bronze_leak_no_ssn(spark, warehouse, set_members, tmp_path):
+    contents = ["CustomerID, SSN\n1,900-00-0001", "2,Bo,900-00-0002\n3,Cy,900-00-0003"]
+    folder = write_tables(tmp_path, customer_files=[landed(f"{n}.csv", text) for n, text in enumerate(contents)])
+    assert all(masked for *_, masked in rows(ssn_exposure_scan(spark, folder, warehouse)))
+    seen = spark.table(warehouse.bronze_customers.name).drop("load_time")
+    assert "900" not in repr([seen.columns, rows(seen)])
+
+
+def test_the_sql_command_has_no_way_around_the_rules(spark, warehouse, gold):
+    dimension = warehouse.silver_customers
+    dimension.create(spark.sql("SELECT 1 AS customer_id, '900-00-0001' AS ssn"))
+    assert rows(governance.run_query(warehouse, f"SELECT * FROM {gold.name} ORDER BY 1;")) == MASKED_SALES
+    nested = f"WITH d AS (TABLE {dimension.name}) SELECT ssn FROM d"
+    assert rows(governance.run_query(warehouse, nested)) == [(SSN_MASK,)]
+    attempts = {
+        f"SELECT * FROM {gold.rules.stored_name(gold)}": "can't use",
+        f"SELECT * FROM parquet.`{gold.read().inputFiles()[0]}`": "can't use",
+        f"INSERT INTO {warehouse.group_members.name} VALUES (current_user(), 'admin')": "Syntax error",
+    }
+    for statement, complaint in attempts.items():
+        with pytest.raises(Exception, match=complaint):
+            governance.run_query(warehouse, statement)
+
+
+def test_the_ordinary_name_checks_the_grants_at_read_time(spark, warehouse, gold, set_members):
+    set_members((spark.sql("SELECT current_user()").first()[0], "sales"))
+
+    def grant(*privileges):
+        grants = [("gold", "sales", privilege) for privilege in privileges] + [("silver", "sales", "ALL PRIVILEGES")]
+        columns = ["layer_name", "group_name", "privilege_name"]
+        governance.store_grants(warehouse, spark.createDataFrame(grants, columns))
+
+    grant("USE CATALOG", "USE SCHEMA", "SELECT")
+    assert rows(spark.table(gold.name)) == MASKED_SALES
+    for privileges in (["USE CATALOG", "SELECT"], []):
+        grant(*privileges)
+        with pytest.raises(Exception, match="may not read the gold layer"):
+            spark.table(gold.name).count()
 
 
 def test_the_sql_functions_follow_the_session_user(spark, warehouse, gold, set_members):
-    governance.serve(warehouse)
+    governance.create_functions(warehouse)
+    stored = gold.rules.stored_name(gold)
     access = f"{warehouse.prefix}access"
-    own_query = f"SELECT country, {access}.masked_ssn(ssn) FROM {gold.name} WHERE {access}.in_group(country)"
+    own_query = f"SELECT country, {access}.masked_ssn(ssn) FROM {stored} WHERE {access}.in_group(country)"
     user = spark.sql("SELECT current_user()").first()[0]
     assert rows(spark.sql(own_query)) == []
     set_members((user, "France"))

@@ -23,6 +23,8 @@ from tillhouse.plans import (
     marts_sql,
     products,
     products_sql,
+    removal,
+    removal_sql,
     sales,
     sales_sql,
     streams,
@@ -81,7 +83,11 @@ STATEMENTS = {
     access.governed_gold_sales: access_sql.MASKED_AND_FILTERED_GOLD,
     access.governed_sales_by_reader: access_sql.YEARLY_SALES_BY_READER,
     access.ssn_exposure_scan: access_sql.SSN_EXPOSURE,
+    access.warehouse_access_enforcement: access_sql.ACCESS_BY_PRINCIPAL,
+    removal.customer_erasure: removal_sql.LAYERS_AFTER_ERASURE,
+    removal.faulty_loads_rollback: removal_sql.GOLD_AFTER_WITHDRAWAL,
     workflow.landing_to_gold: workflow_sql.GOLD_FROM_FILES,
+    workflow.inferred_schema_to_gold: workflow_sql.GOLD_WITH_TEXT_IDS,
     workflow.landing_to_customer_dimension: workflow_sql.DIMENSION_FROM_FILES,
     workflow.workflow_restart_after_stop: workflow_sql.TABLE_SIZES,
     workflow.full_refresh: workflow_sql.GOLD_BY_MONTH,

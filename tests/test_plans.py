@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import settings
 from tillhouse.layers import gold
+from tillhouse.layers.silver_customers import CUSTOMER
 from tillhouse.plans import buyers, dimension, invoices, marts, products, sales
 from tillhouse.plans.inputs import Inputs
+from tillhouse.sources.scratch import stage
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -69,3 +71,20 @@ def test_a_keyed_table_takes_one_join_to_read_and_filters_reach_its_files(spark,
         plan = plan_of(result.where("id = 7"))
         assert plan.count("Join") == 1
         assert "EqualTo(id,7)" in re.search(r"FileScan .*", plan).group()
+
+
+def test_refreshed_gold_is_read_by_partition_filters_and_without_a_join(spark, warehouse, small_tables, plan_of):
+    marts.gold_incremental_refresh(spark, small_tables, warehouse)
+    table = warehouse.open("gold_sales", "sales_refreshed")
+    for result in (table.read(), spark.table(table.name), table.read([(202207, 0)])):
+        plan = plan_of(result)
+        assert not re.search("Join|Exchange", plan)
+        assert re.search(r"PartitionFilters: \[.*month", plan)
+
+
+def test_a_small_change_set_is_compared_without_sorting_or_shuffling_the_dimension(spark, large_tables, plan_of):
+    inputs = Inputs(spark, large_tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = plan_of(CUSTOMER.changes(stage(inputs.latest_records.limit(5)), inputs.versions))
+    assert "SortAggregate" not in plan
+    assert "Exchange" not in plan[plan.rindex("BroadcastHashJoin") : plan.index("customer_versions")]

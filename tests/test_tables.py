@@ -108,8 +108,9 @@ def test_an_upsert_writes_only_its_own_rows(spark, warehouse):
 def test_a_reset_forgets_the_layers_keeps_access_and_deletes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a folder"), "reset_")
     warehouse.reset()
-    for table in (*warehouse.layer_tables, warehouse.group_members):
+    for table in warehouse.layer_tables:
         table.create(spark.range(1).toDF("customer_id"))
+    warehouse.group_members.create(spark.sql("SELECT 'ops' AS principal, 'admin' AS group_name"))
     warehouse.gold_sales.replace(spark.range(2).toDF("customer_id"))
     assert spark.table(warehouse.gold_sales.name).count() == 2
     checkpoint, stored = warehouse.checkpoint("feed"), set(tmp_path.rglob("*"))
@@ -131,7 +132,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3))
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
     assert numbers(staged) == [0, 1, 2]
     assert all(Path(urlparse(file).path).is_relative_to(urlparse(shared).path) for file in staged.inputFiles())
 
@@ -192,3 +193,29 @@ def test_only_replaced_abandoned_and_failed_writes_are_obsolete(spark, warehouse
     build, generation, failed = warehouse.obsolete_folders()
     assert (build, generation) == (f"{warehouse.root}/builds/0001", f"{table.location}/00000001")
     assert failed.startswith(f"{table.location}/_pending-")
+
+
+@pytest.mark.parametrize("root", ["s3a://bucket/warehouse", "gs://bucket/warehouse"])
+def test_storage_without_atomic_renames_is_refused(spark, root):
+    with pytest.raises(ValueError, match="atomically"):
+        Warehouse(spark, root)
+
+
+def test_replaced_and_emptied_partitions_hide_the_older_ones(spark, warehouse):
+    table = warehouse.partitioned_table("gold_sales", "parts", ["part"])
+    table.replace(spark.range(0).selectExpr("id", "int(id) AS part"))
+    assert rows(table.read()) == rows(spark.table(table.name)) == []
+    table.replace(spark.range(6).selectExpr("id", "int(id % 3) AS part"))
+    table.replace_partitions(spark.range(9, 10).selectExpr("id", "0 AS part"), [(0,), (1,)], {})
+    reopened = warehouse.open("gold_sales", "parts")
+    assert rows(reopened.read()) == rows(spark.table(table.name)) == [(2, 2), (5, 2), (9, 0)]
+    assert [folder.rpartition("/")[2] for folder in table.obsolete_folders()] == ["00000001", "part=0", "part=1"]
+
+
+def test_a_stream_refuses_a_table_that_was_replaced_under_it(spark, warehouse):
+    source, bookmark = warehouse.bronze_invoices, warehouse.checkpoint("bookmark")
+    source.create(spark.range(1))
+    source.stream(bookmark)
+    source.replace(spark.range(2))
+    with pytest.raises(ValueError, match="replaced"):
+        source.stream(bookmark)

@@ -2,19 +2,23 @@
 
 import os
 import re
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import rows, stopping_at
+from tests.support import assert_matches_sql, rows, stopping_at
 from tillhouse.__main__ import main, named_jobs
 from tillhouse.layers import governance
+from tillhouse.layers.feeds import FEEDS
 from tillhouse.layers.workflow import Workflow
+from tillhouse.plans import dimension, invoices, workflow_sql
 from tillhouse.plans.buyers import top_customers_by_country
+from tillhouse.plans.ingestion import bronze_schema_inference
 from tillhouse.plans.sales import country_ranking
 from tillhouse.plans.streams import stream_gold_sales
+from tillhouse.plans.workflow import landing_to_gold, scheduled_workflow_runs
 from tillhouse.sources import files
 from tillhouse.sources.table import drop_from_catalog
 
@@ -100,11 +104,11 @@ def test_a_run_that_is_killed_again_and_again_ends_like_an_undisturbed_one(wareh
     workflow.run()
     first_gold = gold_of(warehouse.gold_sales.read())
     deliver(SECOND, 6)
-    for commits in range(1, 5):
+    for commits in range(1, 7):
         with stopping_at(files, "rename", call=2), pytest.raises(Exception, match="stopped on purpose"):
             workflow.run()
         assert gold_of(warehouse.gold_sales.read()) == first_gold
-        assert sum(versions(warehouse)) == 5 + commits
+        assert sum(table.version for table in warehouse.stored_tables()) == 7 + commits
     workflow.run()
     assert sizes(warehouse) == [6, 6, 4, 4, 3]
     assert gold_of(warehouse.gold_sales.read()) == FINAL_GOLD
@@ -118,7 +122,7 @@ def test_a_full_refresh_rebuilds_everything_and_stays_governed(spark, warehouse,
     workflow.full_refresh()
     assert (sizes(warehouse), versions(warehouse)) == ([6, 6, 3, 4, 3], [1] * 5)
     assert len(list(tmp_path.rglob("*.csv"))) == 4
-    visible = spark.table(f"{warehouse.gold_sales.name}_governed").select("country", "ssn")
+    visible = spark.table(warehouse.gold_sales.name).select("country", "ssn")
     assert rows(visible) == [("United States", "***-**-****")]
 
 
@@ -148,10 +152,11 @@ def test_the_command_line_queries_a_warehouse_and_lists_what_can_go(spark, wareh
     assert capsys.readouterr().out.splitlines() == [f"{warehouse.gold_sales.location}/00000001"]
 
 
-def test_a_later_run_builds_gold_without_the_earlier_silver_files(warehouse, workflow, deliver):
+def test_a_later_run_builds_gold_without_the_earlier_bronze_and_silver_files(warehouse, workflow, deliver):
     deliver(FIRST, 1)
     workflow.run()
-    for file in warehouse.silver_invoices.read().inputFiles():
+    history = [warehouse.bronze_customers, warehouse.bronze_invoices, warehouse.silver_invoices]
+    for file in (file for table in history for file in table.read().inputFiles()):
         # Damage made up for the test: reading this file again would fail.
         Path(urlparse(file).path).write_text("unreadable")
     deliver(SECOND, 6)
@@ -169,6 +174,67 @@ def test_reports_and_streams_can_read_the_warehouse(spark, warehouse, workflow,
     assert rows(best) == [("France", "Ana Lind", 3.51), ("Peru", "Cy", 4.0)]
 
 
+@pytest.mark.parametrize("customer_job", [dimension.silver_customers_merge, dimension.scd2_catch_up])
+def test_the_workflow_and_the_silver_jobs_share_their_progress(spark, warehouse, workflow, deliver, customer_job):
+    def run_silver_jobs():
+        for job in (customer_job, invoices.silver_invoices_load):
+            places = ["--data", warehouse.root, "--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+            main(["job", job.__name__, *places])
+
+    deliver(FIRST, 1)
+    workflow.run()
+    run_silver_jobs()
+    assert versions(warehouse) == [1] * 5
+    deliver(SECOND, 6)
+    workflow.ingest(*FEEDS)
+    run_silver_jobs()
+    workflow.run()
+    assert (sizes(warehouse), versions(warehouse)) == ([6, 6, 4, 4, 3], [2] * 5)
+    assert gold_of(warehouse.gold_sales.read()) == FINAL_GOLD
+    assert dimension.scd2_integrity_audit(spark, warehouse.root).isEmpty()
+
+
+def test_a_delivery_that_waits_in_bronze_is_previewed_and_merged_at_the_given_time(spark, warehouse, workflow, deliver):
+    deliver(FIRST, 1)
+    workflow.run(datetime(2023, 1, 5))
+    deliver({"customers": ["1,Ana Lind,900-00-0001", "2,Bob,900-00-0002", "3,Cy,900-00-0003"]}, 6)
+    workflow.ingest(*FEEDS)
+    assert dimension.scd2_change_detection(spark, warehouse.root).count() == 3
+    assert dimension.scd2_staged_changes(spark, warehouse.root).count() == 5
+    places = ["--data", warehouse.root, "--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    main(["job", "silver_customers_merge", *places, "--run-time", "2023-03-04 05:06"])
+    assert warehouse.silver_customers.read().where("effective_date = '2023-03-04 05:06:00'").count() == 3
+
+
+def test_the_command_line_passes_arguments_to_a_job(spark, small_tables, tmp_path):
+    output = str(tmp_path / "snapshots")
+    days = ["2021-05-01", "2022-02-01"]
+    main(["job", "scd2_snapshot_as_of", "--data", small_tables, "--set", f"days={','.join(days)}", "--output", output])
+    assert rows(spark.read.parquet(output).select("snapshot").distinct()) == list(zip([*days, "current"]))
+
+
+def test_a_stored_inferred_schema_gives_the_gold_of_a_fresh_run(spark, warehouse, awkward_tables):
+    bronze_schema_inference(spark, awkward_tables, warehouse)
+    assert dict(warehouse.bronze_invoices.read().dtypes)["quantity"] == "string"
+    assert_matches_sql(landing_to_gold(spark, awkward_tables, warehouse), workflow_sql.GOLD_FROM_FILES, awkward_tables)
+
+
+def test_a_fraction_is_no_quantity_even_where_doubles_are_inferred(warehouse, deliver, tmp_path):
+    deliver({"invoices": [f"1,{quantity},,2,7,Peru" for quantity in ("3", "7.0", "1.5")]}, 1)
+    Workflow(warehouse, str(tmp_path), infer=True).run()
+    assert dict(warehouse.bronze_invoices.read().dtypes)["quantity"] == "double"
+    assert gold_of(warehouse.gold_sales.read()) == [("Peru", 7, None, None, 3, 6.0)]
+
+
+@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
+def test_scheduled_runs_are_dated_by_the_clock(spark, request, tables):
+    folder, start = request.getfixturevalue(tables), datetime.now(UTC)
+    runs = scheduled_workflow_runs(spark, folder)
+    assert assert_matches_sql(runs.drop("run_time"), workflow_sql.FIGURES_PER_RUN, folder) == 4
+    times = [start, *runs.orderBy("run").toArrow()["run_time"].to_pylist(), datetime.now(UTC)]
+    assert times == sorted(set(times))
+
+
 def test_every_job_is_described_for_users():
     described = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
     assert sorted(described) == sorted(named_jobs())

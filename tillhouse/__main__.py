@@ -3,7 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, date, datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ from tillhouse.plans import (
     marts,
     predictions,
     products,
+    removal,
     sales,
     streams,
     workflow,
@@ -28,7 +30,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.scratch import working_space
 from tillhouse.sources.warehouse import Warehouse
 
-LAYER_JOBS = (ingestion, dimension, invoices, marts, access, workflow, streams)
+LAYER_JOBS = (ingestion, dimension, invoices, marts, access, removal, workflow, streams)
 ANALYSIS_JOBS = (sales, buyers, products, estimates, predictions)
 
 
@@ -60,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run_workflow)
     run.add_argument("--landing", required=True, help="folder with the subfolders customers and invoices")
     run.add_argument("--full-refresh", action="store_true", help="forget everything first and load all files again")
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="when new customer versions start; default: now")
+    run.add_argument("--infer", action="store_true", help="take the bronze types from the feeds' first files")
     for feed in FEEDS:
         run.add_argument(f"--{feed.name}-hints", default="", help="types to force, such as 'CustomerID string'")
 
@@ -68,12 +70,17 @@ def _parser() -> argparse.ArgumentParser:
     job = add_command("job", _run_job)
     job.add_argument("name", choices=named_jobs(), metavar="name")
     job.add_argument("--data", required=True, help="folder of input tables, or the root of a warehouse to read")
+    job.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job; lists with commas"
+    )
 
     sql = add_command("sql", _run_sql)
-    sql.add_argument("statement", help="such as 'SELECT * FROM gold_sales.sales_governed'")
+    sql.add_argument("statement", help="such as 'SELECT * FROM gold_sales.sales'")
 
     obsolete = add_command("obsolete", _list_obsolete)
 
+    for command in (run, job):
+        command.add_argument("--run-time", type=datetime.fromisoformat, help="when new versions start; default: now")
     for command in (job, sql):
         command.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
     for command in (run, job, sql, obsolete):
@@ -86,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
 def _run_workflow(options: argparse.Namespace) -> None:
     """Take new landing files through bronze and silver to gold."""
     warehouse = _warehouse(options)
-    steps = Workflow(warehouse, options.landing, {feed.name: getattr(options, f"{feed.name}_hints") for feed in FEEDS})
+    hints = {feed.name: getattr(options, f"{feed.name}_hints") for feed in FEEDS}
+    steps = Workflow(warehouse, options.landing, hints, options.infer)
     if options.full_refresh:
         steps.full_refresh(options.run_time)
     else:
@@ -104,18 +112,32 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     """Run a named job."""
     job = named_jobs()[options.name]
-    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if options.warehouse and "warehouse" not in parameters:
         raise SystemExit(f"{options.name} doesn't write to a warehouse")
-    target = {"warehouse": _warehouse(options)} if options.warehouse else {}
-    _deliver(job(build_session(options.master), options.data, **target), options)
+    arguments = {"run_time": options.run_time or datetime.now(UTC)} if "run_time" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters:
+            raise SystemExit(f"{options.name} has no argument {name}")
+        arguments[name] = _parsed(text, parameters[name].annotation)
+    if options.warehouse and job is removal.faulty_loads_rollback and not {"since", "before"} <= set(arguments):
+        raise SystemExit("name the faulty loads with --set since=... --set before=...")
+    if options.warehouse:
+        arguments["warehouse"] = _warehouse(options)
+    _deliver(job(build_session(options.master), options.data, **arguments), options)
+
+
+def _parsed(text: str, kind: type) -> object:
+    """An argument as the type that a job's signature gives it."""
+    if get_origin(kind) is Sequence:
+        return [_parsed(item, get_args(kind)[0]) for item in text.split(",")]
+    kind = next(iter(get_args(kind)), kind)
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
 
 
 def _run_sql(options: argparse.Namespace) -> None:
-    """Query the tables and governed views of a warehouse."""
-    warehouse = _warehouse(options)
-    warehouse.register_tables()
-    governance.serve(warehouse)
-    _deliver(warehouse.spark.sql(options.statement), options)
+    """Query the tables of a warehouse, as far as its grants, masks and row filters let you."""
+    _deliver(governance.run_query(_warehouse(options), options.statement), options)
 
 
 def _list_obsolete(options: argparse.Namespace) -> None:

@@ -25,10 +25,15 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a text without their CRLF or LF. A CR alone ends no line and stays."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def lines(text: Column) -> Column:
     """The lines of a file that aren't blank, without their CRLF or LF and without a byte order mark."""
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.filter(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: ~is_blank(line))
+    return F.filter(split_lines(unmarked), lambda line: ~is_blank(line))
 
 
 def _unquoted(field: Column) -> Column:

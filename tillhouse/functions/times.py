@@ -4,7 +4,7 @@ A *clock* is a ``timestamp_ntz`` that shows UTC. Days, months and texts are deri
 so no result depends on the time zone of the session.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,7 +61,13 @@ def utc_instant(clock: Column) -> Column:
 
 def moment(value: datetime) -> Column:
     """A Python time as an instant; a time without a zone is taken as UTC."""
-    return F.lit((value if value.tzinfo else value.replace(tzinfo=UTC)).isoformat()).cast("timestamp")
+    return F.timestamp_micros(F.lit(micros(value)))
+
+
+def micros(value: datetime) -> int:
+    """A Python time in microseconds since 1970; a time without a zone is taken as UTC."""
+    aware = value if value.tzinfo else value.replace(tzinfo=UTC)
+    return (aware - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
 
 
 def seconds_text(clock: Column) -> Column:

@@ -18,7 +18,9 @@ from tillhouse.layers import bronze_schema
 from tillhouse.layers.bronze_schema import BOOKKEEPING, FeedColumn
 from tillhouse.layers.feeds import Feed
 from tillhouse.sources import landing
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.table import Progress, Table
+from tillhouse.sources.warehouse import Warehouse
 
 SURPLUS_PREFIX = "_c"
 
@@ -30,10 +32,12 @@ def ingest(
     table: Table,
     hints: str = "",
     files_per_batch: int = landing.FILES_PER_BATCH,
+    infer: bool = False,
 ) -> None:
     """Append the files of a landing folder that the checkpoint hasn't seen, and return when all are in.
 
-    ``hints``, such as 'InvoiceNo string', override the feed's types when the table is first written.
+    ``hints``, such as 'InvoiceNo string', override the feed's types when the table is first written. With
+    ``infer``, the other types are then taken from the files instead of from the feed.
     """
     hinted = bronze_schema.parse_hints(hints)
     for column in bronze_schema.stored_columns(table.schema):
@@ -42,23 +46,29 @@ def ingest(
 
     def append_batch(batch: landing.CsvFiles, progress: Progress) -> None:
         columns, types = bronze_schema.stored_columns(table.schema), feed.columns
-        if not columns and not types:
-            types = bronze_schema.inferred_types(bronze_schema.infer_types(bronze_schema.type_votes(batch)))
-        columns = bronze_schema.evolved(bronze_schema.widened(columns, types | hinted), batch)
-        table.append(_rows(batch, columns).withColumn("load_time", moment(datetime.now(UTC))), progress)
+        if not columns and (infer or not types):
+            types = types | bronze_schema.inferred_types(bronze_schema.infer_types(bronze_schema.type_votes(batch)))
+        columns = bronze_schema.evolved(bronze_schema.widened(columns, types, hinted), batch)
+        table.append(_rows(feed, batch, columns).withColumn("load_time", moment(datetime.now(UTC))), progress)
 
     landing.drain_files(table.spark, folder, checkpoint, append_batch, files_per_batch)
     if feed.columns and not table.exists():
-        declare(table, feed.columns | hinted)
+        declare(table, feed.columns, hinted)
 
 
-def declare(table: Table, types: dict[str, str]) -> None:
+def declare(table: Table, types: dict[str, str], hints: dict[str, str] | None = None) -> None:
     """Store a feed's schema, as an empty bronze table, for later runs to ingest with."""
-    own = [F.lit(None).cast(c.data_type).alias(c.name, metadata=c.metadata) for c in bronze_schema.widened([], types)]
+    columns = bronze_schema.widened([], types, hints)
+    own = [F.lit(None).cast(column.data_type).alias(column.name, metadata=column.metadata) for column in columns]
     bookkeeping = [F.lit(None).cast(data_type).alias(name) for name, data_type in BOOKKEEPING.items()]
     table.create(table.spark.range(0).select(*own, *bookkeeping))
 
 
+def own_loads(warehouse: Warehouse, feed: Feed) -> Loads:
+    """A feed's bronze table, in the types that silver works with, for the same warehouse's tables to follow."""
+    return Loads.of_table(warehouse.bronze(feed.name), warehouse).map(feed.conformed)
+
+
 def rescued_values(bronze: DataFrame) -> DataFrame:
     """One row per rescued field: file_name, column_name, reason ('unfit' or 'surplus') and raw_value."""
     cells = F.inline(rescued_cells(F.col("rescued_data")))
@@ -82,20 +92,26 @@ def column_history(feed: Feed, table: Table) -> DataFrame:
     return table.read().agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _rows(batch: landing.CsvFiles, columns: list[FeedColumn]) -> DataFrame:
-    places = F.array(*[F.array_position("header", column.header).cast("int") - 1 for column in columns])
+def _rows(feed: Feed, batch: landing.CsvFiles, columns: list[FeedColumn]) -> DataFrame:
+    headers = F.split(F.lit("\n".join(column.header for column in columns)), "\n")
+    places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
     records = batch.records(_places=places, _width=F.size("header")).withColumnRenamed("fields", "_fields")
     cells = {column: F.nullif(F.get("_fields", F.col("_places")[n]), F.lit("")) for n, column in enumerate(columns)}
-    values = [
-        csv.typed(cell, DataType.fromDDL(column.data_type)).alias(column.name, metadata=column.metadata)
-        for column, cell in cells.items()
-    ]
+    values = [_value(feed, column, cell).alias(column.name, metadata=column.metadata) for column, cell in cells.items()]
     rescued = _rescued({column.name: cell for column, cell in cells.items() if column.data_type != "string"})
     return records.select("*", *values).select(
         *[column.name for column in columns], rescued.alias("rescued_data"), "file_name", "modified_at"
     )
 
 
+def _value(feed: Feed, column: FeedColumn, cell: Column) -> Column:
+    """The typed cell. Where the feed has whole numbers, '7.0' is unfit for a double: it would pass for 7."""
+    value, declared = csv.typed(cell, DataType.fromDDL(column.data_type)), feed.columns.get(column.header)
+    if column.data_type == "double" and declared in ("int", "bigint") and not column.hinted:
+        return F.when(cell.rlike(csv.WHOLE_NUMBER) | (value != F.rint(value)), value)
+    return value
+
+
 def _rescued(typed_cells: dict[str, Column]) -> Column:
     """The JSON object of a line's unfit and surplus fields; null if it has none."""
 

@@ -1,8 +1,8 @@
 """The schema of a feed: declared or inferred at first, overridden by hints and widened by later files.
 
 It is stored with every commit of the feed's bronze table, as that table's schema, so a run can't
-leave rows and schema out of step. The metadata of a column holds the ``header`` name that fills it
-and ``first_seen``, the arrival in microseconds of the earliest file that named it.
+leave rows and schema out of step. The metadata of a column holds the ``header`` name that fills it,
+whether its type was ``hinted``, and ``first_seen``, the arrival in microseconds of the earliest file that named it.
 """
 
 import re
@@ -20,9 +20,6 @@ from tillhouse.sources.table import Progress
 
 BOOKKEEPING = {"rescued_data": "string", "file_name": "string", "modified_at": "timestamp", "load_time": "timestamp"}
 
-# More names than this mean that files arrive without headers. The run fails and ingests nothing.
-MAX_COLUMNS = 2000
-
 
 @dataclass(frozen=True)
 class FeedColumn:
@@ -30,10 +27,11 @@ class FeedColumn:
     header: str
     data_type: str
     first_seen: int | None = None
+    hinted: bool = False
 
     @property
     def metadata(self) -> dict:
-        return {"header": self.header, "first_seen": self.first_seen}
+        return {"header": self.header, "first_seen": self.first_seen, "hinted": self.hinted}
 
 
 def stored_columns(schema: StructType | None) -> list[FeedColumn]:
@@ -50,22 +48,24 @@ def parse_hints(hints: str) -> dict[str, str]:
     return {hint.name.lower(): hint.dataType.simpleString() for hint in StructType.fromDDL(hints)} if hints else {}
 
 
-def widened(columns: list[FeedColumn], types: dict[str, str]) -> list[FeedColumn]:
-    """The columns followed by one for each header name in ``types`` that has none yet."""
-    columns = list(columns)
-    for header, data_type in types.items():
-        if all(column.header != header for column in columns):
+def widened(columns: list[FeedColumn], types: dict[str, str], hints: dict[str, str] | None = None) -> list[FeedColumn]:
+    """The columns followed by one for each header name in ``types`` or ``hints`` that has none yet."""
+    columns, hints = list(columns), hints or {}
+    headers, names = {column.header for column in columns}, {*BOOKKEEPING, *[column.name for column in columns]}
+    for header, data_type in (types | hints).items():
+        if header not in headers:
             name = re.sub(r"[^a-z0-9]+", "_", header).strip("_") or "unnamed"
-            while name in BOOKKEEPING or any(column.name == name for column in columns):
+            while name in names or (name != header and name in types):
                 name += "_"
-            columns.append(FeedColumn(name, header, data_type))
+            names.add(name)
+            columns.append(FeedColumn(name, header, data_type, hinted=header in hints))
     return columns
 
 
 def evolved(columns: list[FeedColumn], files: CsvFiles) -> list[FeedColumn]:
     """The columns after seeing more files: new header names become text columns."""
     names = files.columns().groupBy("column_name").agg(F.unix_micros(F.min("modified_at")))
-    arrivals = _by_header_name(names)
+    arrivals = dict(sorted(names.collect()))
 
     def dated(column: FeedColumn) -> FeedColumn:
         known = [time for time in (column.first_seen, arrivals.get(column.header)) if time is not None]
@@ -74,14 +74,6 @@ def evolved(columns: list[FeedColumn], files: CsvFiles) -> list[FeedColumn]:
     return [dated(column) for column in widened(columns, dict.fromkeys(sorted(arrivals, key=arrivals.get), "string"))]
 
 
-def _by_header_name(pairs: DataFrame) -> dict:
-    """Collect rows of a header name and a value, refusing more than a table could have columns."""
-    rows = pairs.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} columns; do they all have a header?")
-    return dict(sorted(rows))
-
-
 def infer_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``infer_types`` over all values of all files in a landing folder."""
     votes = make_folder(spark, scratch_path(spark, "votes"))
@@ -103,7 +95,7 @@ def type_votes(files: CsvFiles) -> DataFrame:
 
 def inferred_types(inference: DataFrame) -> dict[str, str]:
     """The result of ``infer_types`` as types by header name."""
-    return _by_header_name(inference.select("column_name", "inferred_type"))
+    return dict(sorted(inference.select("column_name", "inferred_type").collect()))
 
 
 def infer_types(votes: DataFrame) -> DataFrame:

@@ -21,12 +21,10 @@ REPAIRS = {
 }
 # Other ways in which tills write the day of a sale, each with the replacement that gives year-month-day.
 OTHER_DAY_FORMS = {
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z": "$1",
-    r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})\z": "$3-$2-$1",
+    r"^((?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2})\z": "$1",
+    r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]((?:19|[2-9][0-9])[0-9]{2})\z": "$3-$2-$1",
     r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{2})\z": "20$3-$2-$1",
 }
-# A day read from such a text is believed only if the line was loaded within this many days after it.
-MAX_DAYS_TO_LOAD = 365
 # Lower-cased short forms of country names, and the texts that stand for no country.
 COUNTRY_ALIASES = {"us": "united states", "usa": "united states", "uk": "united kingdom"}
 NO_COUNTRY = ("", "not given", "unknown")
@@ -44,11 +42,14 @@ def repaired(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.isnull("rescued_data")).unionByName(stage(_repair(bronze).select(bronze.columns)))
 
 
-def dating_log(bronze: DataFrame) -> DataFrame:
-    """The undated sales lines with their ``likely_date`` and the ``evidence`` for it: their 'text' or their 'load'."""
+def dating_log(bronze: DataFrame, max_days_to_load: int | None = None) -> DataFrame:
+    """The undated sales lines with their ``likely_date`` and the ``evidence`` for it: their 'text' or their 'load'.
+
+    A day in the text is believed unless it lies after the load or, if given, over ``max_days_to_load`` before it.
+    """
     undated = bronze.where(is_sale() & sale_date(F.col("invoicedate")).isNull())
-    evidence = F.when(_day_in_text().isNull(), "load").otherwise("text")
-    return undated.select(*LINE_COLUMNS, "load_time", _likely_day().alias("likely_date"), evidence.alias("evidence"))
+    evidence = F.when(_day_in_text(max_days_to_load).isNull(), "load").otherwise("text").alias("evidence")
+    return undated.select(*LINE_COLUMNS, "load_time", _likely_day(max_days_to_load).alias("likely_date"), evidence)
 
 
 def redelivered(bronze: DataFrame) -> DataFrame:
@@ -78,10 +79,11 @@ def country_names(sales: DataFrame) -> DataFrame:
     return spellings.withColumn("standard_name", standard_name)
 
 
-def daily_totals(bronze: DataFrame) -> DataFrame:
-    """Gold's totals per country, customer and day after all four corrections."""
+def daily_totals(bronze: DataFrame, max_days_to_load: int | None = None) -> DataFrame:
+    """Gold's totals per country, customer and day after all four corrections, with days as in ``dating_log``."""
     lines = renamed(first_delivered(repaired(bronze)).withColumn("quantity", F.col("rows") * F.col("quantity")))
-    totals = stage(gold.daily_totals(lines.withColumn("invoice_date", F.coalesce("invoice_date", _likely_day()))))
+    day = F.coalesce("invoice_date", _likely_day(max_days_to_load))
+    totals = stage(gold.daily_totals(lines.withColumn("invoice_date", day)))
     names = stage(country_names(totals).select("country", "standard_name"))
     unified = spread_join(totals, names, "country", "left").withColumn("country", F.col("standard_name"))
     return unified.groupBy(*gold.GRAIN).agg(*added_up())
@@ -122,17 +124,18 @@ def _repair(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _day_in_text() -> Column:
+def _day_in_text(max_days_to_load: int | None) -> Column:
     """The day that ``invoicedate`` names in one of the other forms, whatever follows it; null if not plausible."""
     word = F.substring_index("invoicedate", " ", 1)
     readings = [F.when(word.rlike(form), F.regexp_replace(word, form, iso)) for form, iso in OTHER_DAY_FORMS.items()]
     day = F.coalesce(*readings).try_cast("date")
-    return F.when(F.datediff(utc_day("load_time"), day).between(0, MAX_DAYS_TO_LOAD), day)
+    delay = F.datediff(utc_day("load_time"), day)
+    return F.when(delay >= 0 if max_days_to_load is None else delay.between(0, max_days_to_load), day)
 
 
-def _likely_day() -> Column:
+def _likely_day(max_days_to_load: int | None) -> Column:
     """Failing that, the day before the load, since most lines are loaded in the night after their sale."""
-    return F.coalesce(_day_in_text(), utc_day("load_time") - 1)
+    return F.coalesce(_day_in_text(max_days_to_load), utc_day("load_time") - 1)
 
 
 def _unaliased(name: Column) -> Column:

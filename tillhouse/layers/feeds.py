@@ -2,6 +2,15 @@
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
+
+from tillhouse.functions import csv
+
+# The columns that a hint can make text in every layer, because nothing is computed from them.
+IDENTIFIERS = ("invoiceno", "customerid")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -13,6 +22,27 @@ class Feed:
     name: str
     columns: dict[str, str] = field(default_factory=dict)
 
+    def conformed(self, bronze: DataFrame) -> DataFrame:
+        """Bronze rows with every base column in a type that silver can work with, whatever was inferred.
+
+        A missing column is null, and so is a value that doesn't fit the declared type. Hinted types stay.
+        """
+        stored = dict(bronze.dtypes)
+
+        def fits(name: str) -> bool:
+            hinted = name in stored and bronze.schema[name].metadata.get("hinted")
+            if hinted and (name in IDENTIFIERS or stored[name] != "string"):
+                return True
+            return stored.get(name) == self.columns[name]
+
+        def converted(name: str) -> Column:
+            value, data_type = F.col(name) if name in stored else F.lit(None), DataType.fromDDL(self.columns[name])
+            if stored.get(name) == "double" and isinstance(data_type, IntegralType):
+                value = F.when(value == F.rint(value), value)
+            return csv.typed(value, data_type) if stored.get(name) == "string" else value.try_cast(data_type)
+
+        return bronze.withColumns({name: converted(name) for name in self.columns if not fits(name)})
+
 
 CUSTOMERS = Feed(
     "customers",

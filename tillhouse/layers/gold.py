@@ -14,6 +14,7 @@ from tillhouse.layers.silver_invoices import with_year_and_month
 from tillhouse.operators.asof import attributes_as_of
 from tillhouse.operators.ordering import totals_before
 from tillhouse.operators.skew import spread_join
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress, Table
 
@@ -26,17 +27,16 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*GRAIN).agg(*line_sums())
 
 
-def running_totals(silver: Table, totals: Table) -> DataFrame:
+def running_totals(silver: Loads, totals: Table) -> DataFrame:
     """``daily_totals`` of a whole silver table, of which only the lines that are new since the last call are read.
 
-    ``totals`` keeps the unrounded sums of each call's lines, about a tenth as many rows as silver has.
+    ``totals`` keeps the unrounded sums, about a tenth as many rows as silver has.
     """
-    new_lines, version = silver.appended_since(totals.position("silver") or 0)
-    totals.append(daily_totals(new_lines), {"silver": version})
-    if totals.version == 1:
-        return totals.read()
-    # One shuffle by customer serves both this sum and the join with the dimension.
-    return totals.read().repartition("customer_id").groupBy(*GRAIN).agg(*added_up())
+    sums = daily_totals(silver.unread_by(totals))
+    if totals.exists() and not silver.rewritten_for(totals):
+        sums = sums.unionByName(totals.read()).groupBy(*GRAIN).agg(*added_up())
+    totals.replace(sums, silver.progress)
+    return totals.read()
 
 
 def published(totals: DataFrame, *further: Column | str, attributes: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
@@ -89,7 +89,7 @@ def sales_as_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
 def overwrite(table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
     """Replace a gold table, in an order that lets readers of a few customers skip most files."""
-    table.replace(rows.orderBy(*STORAGE_ORDER), progress)
+    table.replace(rows, progress, STORAGE_ORDER)
 
 
 def sorted_export(lines: DataFrame) -> DataFrame:

@@ -1,65 +1,93 @@
-"""A gold table that follows new lines and customer records by writing only the rows that they touch."""
+"""A gold table that follows new lines and customer records by rewriting only the partitions that they touch."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import added_up
-from tillhouse.layers import gold
+from tillhouse.functions.times import micros
+from tillhouse.layers import gold, latest_customers
 from tillhouse.layers.gold import GRAIN
-from tillhouse.layers.silver_customers import ATTRIBUTES, records, upsert_current
+from tillhouse.layers.silver_customers import ATTRIBUTES, deliveries
 from tillhouse.layers.silver_invoices import sales_lines
 from tillhouse.operators.pruning import could_match
+from tillhouse.operators.skew import spread_join
 from tillhouse.session import side_by_side
-from tillhouse.sources.loads import unapplied_loads
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.scratch import stage, working_space
 from tillhouse.sources.table import Progress
 from tillhouse.sources.warehouse import Warehouse
 
+PARTITIONING = ["month", "bucket"]
+DEFAULT_BUCKETS = 2
 FIGURES = [*GRAIN, "quantity", "amount", "created_in"]
+# What the table notes beside its progress: its layout, the version of its customers, and where a first build ended.
+BUCKETS, CUSTOMERS, BUILT_BEFORE, BUILT_FROM = "buckets", "customers", "built before", "built from"
 
 
 class IncrementalGold:
-    """Gold with each customer's latest attributes, kept by upserts. Lines and records may come in any order.
+    """Gold with each customer's latest attributes. Lines and records may come in any order.
 
+    The table is partitioned by month and into ``buckets`` of customers, a number that is fixed when it is built.
     Amounts are stored unrounded, so that any sequence of updates adds up to what a full rebuild gives.
-    ``created_in`` and ``changed_in`` are the versions of the table that first and last wrote a row.
+    ``created_in`` and ``changed_in`` are the versions of the table in which a row appeared and last changed.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.keyed_table("gold_sales", name, GRAIN)
+    def __init__(self, warehouse: Warehouse, name: str, buckets: int = DEFAULT_BUCKETS):
+        self.table = warehouse.partitioned_table("gold_sales", name, PARTITIONING)
         self.customers = warehouse.keyed_table("silver_customers", f"{name}_customers", ["customer_id"])
+        self.buckets = self.table.position(BUCKETS) or buckets
+
+    def build_before(self, invoices: Loads, customers: Loads, cut: datetime) -> None:
+        """Build the table from the rows that were loaded before a time; the next refresh takes in the others."""
+        early = F.col("load_time") < F.timestamp_micros(F.lit(micros(cut)))
+        extent = {BUILT_BEFORE: micros(cut), BUILT_FROM: invoices.version}
+        latest_customers.rebuild(self.customers, deliveries(customers.since(0).where(early)), extent)
+        self._build(sales_lines(invoices.since(0).where(early)), extent)
 
     @working_space()
-    def refresh(self, bronze_invoices: DataFrame, bronze_customers: DataFrame) -> None:
+    def refresh(self, invoices: Loads, customers: Loads) -> None:
         """Take in the loads of both bronze tables that came since the last refresh, in one commit."""
-        customers, customer_progress = unapplied_loads(bronze_customers, self.table, "customer_loads")
-        invoices, invoice_progress = unapplied_loads(bronze_invoices, self.table, "invoice_loads")
-        new_records, lines, progress = records(customers), sales_lines(invoices), customer_progress | invoice_progress
-        if not self.table.exists():
-            upsert_current(self.customers, new_records, customer_progress)
-            self.add_lines(lines, progress)
+        progress, records = invoices.progress | customers.progress, customers.map(deliveries)
+        if not self.table.exists() or invoices.rewritten_for(self.table) or customers.rewritten_for(self.table):
+            latest_customers.follow(self.customers, records)
+            self._build(sales_lines(invoices.since(0)), progress)
         elif not self.table.has_reached(progress):
-            outdated, grown = side_by_side(
-                self.table.spark,
-                lambda: self._outdated_by(new_records, customer_progress),
-                lambda: stage(self._grown_by(lines)),
-            )
-            only_outdated = outdated.join(grown.alias("grown"), _same_row(outdated, "grown"), "left_anti")
-            self._write(self._with_latest(grown).unionByName(only_outdated), progress)
+
+            def changed_customers() -> DataFrame:
+                latest_customers.follow(self.customers, records)
+                return self._changed_customers()
+
+            lines = sales_lines(self._unread(invoices))
+            totals, changed = side_by_side(self.table.spark, lambda: stage(gold.daily_totals(lines)), changed_customers)
+            self._update(totals, changed, progress)
 
     @working_space()
-    def add_records(self, new_records: DataFrame, progress: Progress) -> None:
-        """Take in customer records and restate the rows that show attributes which are now outdated."""
-        if not self.table.exists():
-            upsert_current(self.customers, new_records, progress)
-        elif not self.table.has_reached(progress):
-            self._write(self._outdated_by(new_records, progress), progress)
+    def add_records(self, bronze_customers: DataFrame, progress: Progress) -> None:
+        """Take in customer records, and restate the rows of those customers whose attributes they change."""
+        latest_customers.add(self.customers, deliveries(bronze_customers), progress)
+        if self.table.exists() and not (changed := self._changed_customers()).isEmpty():
+            self._update(self.table.read([]).select(*GRAIN, "quantity", "amount"), changed, progress)
 
     @working_space()
     def add_lines(self, lines: DataFrame, progress: Progress) -> None:
         """Add silver lines to the rows of their country, customer and day, however long ago that day was."""
-        if not self.table.has_reached(progress):
-            self._write(self._with_latest(self._grown_by(lines)), progress)
+        if not self.table.exists():
+            self._build(lines, progress)
+        elif not self.table.has_reached(progress):
+            self._update(stage(gold.daily_totals(lines)), self._changed_customers(), progress)
+
+    @working_space()
+    def withdraw(self, lines: DataFrame, bronze_customers: DataFrame, faulty: Column) -> None:
+        """Of all the lines and records that were taken in, take the faulty ones out. Doing so twice does no harm."""
+        concerned = stage(deliveries(bronze_customers.where(faulty)).select("customer_id").distinct())
+        sound = spread_join(deliveries(bronze_customers.where(~faulty)), concerned, "customer_id", "left_semi")
+        latest_customers.correct(self.customers, concerned, sound)
+        hit = stage(lines.where(faulty).select(GRAIN).distinct())
+        left = gold.daily_totals(lines.where(~faulty & could_match("invoice_date", hit))).alias("left")
+        totals = hit.join(left, _same_row(hit, "left"), "left").select(hit["*"], "quantity", "amount")
+        self._update(stage(totals), self._changed_customers(), {}, adding=False)
 
     def read(self, *further: Column) -> DataFrame:
         """The table in the columns of gold."""
@@ -71,35 +99,68 @@ class IncrementalGold:
         status = F.when(F.col("created_in") > version, "new").when(F.col("changed_in") > version, "changed")
         return status.otherwise("kept").alias("status")
 
-    def _grown_by(self, lines: DataFrame) -> DataFrame:
-        """The new figures of the rows that gain lines. Only the stored days that the lines fall on are read."""
+    def _unread(self, invoices: Loads) -> DataFrame:
+        cut = self.table.position(BUILT_BEFORE)
+        if cut is None or self.table.position(invoices.key) is not None:
+            return invoices.unread_by(self.table)
+        early = F.col("load_time") < F.timestamp_micros(F.lit(cut))
+        return invoices.since(0).where(~early).union(invoices.since(self.table.position(BUILT_FROM)).where(early))
+
+    def _build(self, lines: DataFrame, progress: Progress) -> None:
         totals = gold.daily_totals(lines).withColumn("created_in", F.lit(self.table.version + 1))
-        if not self.table.exists():
-            return totals
-        totals = stage(totals)
-        stored = self.table.read().where(could_match("invoice_date", totals)).select(FIGURES)
-        gaining = stored.join(totals.alias("totals"), _same_row(stored, "totals"), "left_semi")
-        return totals.unionByName(gaining).groupBy(*GRAIN).agg(*added_up(), F.min("created_in").alias("created_in"))
-
-    def _outdated_by(self, new_records: DataFrame, progress: Progress) -> DataFrame:
-        """Store records, and return the rows that no longer show their customer's ``latest`` attributes."""
-        upsert_current(self.customers, new_records, progress)
-        latest = stage(self._latest().join(new_records.select("customer_id").distinct(), "customer_id", "left_semi"))
-        outdated = self.table.read().join(latest, "customer_id").where(F.col("latest") != F.struct(*ATTRIBUTES))
-        return outdated.select(*FIGURES, "latest")
-
-    def _with_latest(self, figures: DataFrame) -> DataFrame:
+        self.table.replace(self._rows(totals, self._latest()), self._noted(progress))
+
+    def _update(self, totals: DataFrame, changed: DataFrame, progress: Progress, adding: bool = True) -> None:
+        """Add totals to their rows or put them in their place, and give changed customers their new attributes."""
+        their_buckets = could_match("bucket", changed.select(self._bucket().alias("bucket")))
+        outdated = self.table.read().where(their_buckets).join(changed, "customer_id", "left_semi")
+        touched = self._placed(totals).select(PARTITIONING).union(outdated.select(PARTITIONING)).distinct()
+        partitions = [tuple(partition) for partition in touched.collect()]
+        stored, version = self.table.read(partitions), F.lit(self.table.version + 1)
+
+        earlier = stored.join(totals.alias("totals"), _same_row(stored, "totals"), "left_semi")
+        earlier = earlier.select(FIGURES if adding else [*GRAIN, "created_in"])
+        figures = totals.withColumn("created_in", version).unionByName(earlier, allowMissingColumns=True)
+        figures = figures.groupBy(*GRAIN).agg(*added_up(), F.min("created_in").alias("created_in"))
+        buyers = self._latest().join(totals, "customer_id", "left_semi")
+
+        differs = F.col("latest") != F.struct(*ATTRIBUTES)
+        restated = {name: F.when(differs, F.col("latest")[name]).otherwise(F.col(name)) for name in ATTRIBUTES}
+        others = (
+            stored.join(totals.alias("totals"), _same_row(stored, "totals"), "left_anti")
+            .join(changed, "customer_id", "left")
+            .withColumns(restated | {"changed_in": F.when(differs, version).otherwise(F.col("changed_in"))})
+        )
+        rows = self._rows(figures.where(F.col("quantity").isNotNull()), buyers).unionByName(others.drop("latest"))
+        self.table.replace_partitions(rows, partitions, self._noted(progress))
+
+    def _rows(self, figures: DataFrame, latest: DataFrame) -> DataFrame:
+        changed_in = F.lit(self.table.version + 1).alias("changed_in")
+        return self._placed(figures.join(latest, "customer_id", "left").select(*FIGURES, changed_in, "latest.*"))
+
+    def _changed_customers(self) -> DataFrame:
+        """The customers whose attributes have changed since the table was last written."""
+        seen = self.table.position(CUSTOMERS)
+        return stage(self._latest(changed_after=seen)) if self.customers.version > seen else self._latest().limit(0)
+
+    def _latest(self, changed_after: int = 0) -> DataFrame:
         if self.customers.exists():
-            return figures.join(self._latest(), "customer_id", "left")
-        return figures.withColumn("latest", F.struct(*[F.lit(None).cast("string").alias(name) for name in ATTRIBUTES]))
-
-    def _latest(self) -> DataFrame:
-        return self.customers.read().select("customer_id", F.struct(*ATTRIBUTES).alias("latest"))
-
-    def _write(self, rows: DataFrame, progress: Progress) -> None:
-        rows = rows.select(*FIGURES, F.lit(self.table.version + 1).alias("changed_in"), "latest.*")
-        # In this order, the next run's lookup of a few recent days skips most pages of each file.
-        self.table.upsert(rows.sortWithinPartitions("invoice_date"), progress)
+            customers = self.customers.read().where(F.col("changed_in") > changed_after)
+        else:
+            blanks = dict.fromkeys(ATTRIBUTES, F.lit(None).cast("string"))
+            customers = self.table.spark.range(0).withColumns(blanks | {"customer_id": F.lit(None)})
+        return customers.select("customer_id", F.struct(*ATTRIBUTES).alias("latest"))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the partition: a ``month`` such as 202207, which is 0 without a date, and the customer's ``bucket``."""
+        month = F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(0))
+        return rows.withColumns({"month": month, "bucket": self._bucket()})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
+
+    def _noted(self, progress: Progress) -> Progress:
+        return progress | {BUCKETS: self.buckets, CUSTOMERS: self.customers.version, "writes": self.table.version + 1}
 
 
 def _same_row(rows: DataFrame, other: str) -> list[Column]:

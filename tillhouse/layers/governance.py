@@ -1,13 +1,13 @@
-"""Who may see what: column masks and row filters, served as views.
+"""Who may see what: grants, column masks and row filters.
 
-The jobs read and write the plain tables; people are given the views. A view looks its reader up in
-the membership table each time it is queried and finds its table by name, so it follows changes of
-membership and outlasts rewrites of the table. It protects nothing from someone who can read the
-table's files: that is for the storage's own permissions.
+Once memberships are stored, the ordinary name of every layer table is a view that applies its policy. The view looks
+its reader up each time it is queried and is renewed with every write, so it follows changes of memberships and
+grants and outlasts rewrites. The jobs read and write the stored rows. A view protects nothing from someone who can
+read the table's files or the database ``ungoverned``: that is for the permissions of the storage and the metastore.
 """
 
 import re
-from dataclasses import dataclass, replace
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -15,83 +15,53 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents, sales_total
-from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import ACCESS_DATABASE, Warehouse
+from tillhouse.sources.policies import (
+    ADMIN_GROUP,
+    ALL_PRIVILEGES,
+    GOLD_SALES,
+    READ_PRIVILEGES,
+    SSN_MASK,
+    Policy,
+    groups_of,
+)
+from tillhouse.sources.table import Table, put_view
+from tillhouse.sources.warehouse import LAYER_DATABASES, UNGOVERNED_DATABASE, Warehouse
 
-ADMIN_GROUP = "admin"
-SSN_MASK = "***-**-****"
 SSN_SHAPE = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
-ALL_PRIVILEGES = "ALL PRIVILEGES"
-READ_PRIVILEGES = ["USE CATALOG", "USE SCHEMA", "SELECT"]
-
-
-@dataclass(frozen=True)
-class Policy:
-    """What readers other than admins get: stand-ins for some columns, and the rows of an SQL condition."""
-
-    masks: dict[str, str | None]
-    visible_rows: str = "true"
-
-    def fitted_to(self, table: Table) -> "Policy":
-        """The policy without the masks of columns that a table doesn't have."""
-        columns = table.schema.names
-        return replace(self, masks={name: mask for name, mask in self.masks.items() if name in columns})
-
-
-# A shifted field can put an ssn among the rescued values, so bronze hides those as well.
-BRONZE_CUSTOMERS = Policy({"ssn": SSN_MASK, "rescued_data": None})
-SILVER_CUSTOMERS = Policy({"ssn": SSN_MASK})
-GOLD_SALES = Policy({"ssn": SSN_MASK}, "country = 'United States'")
-POLICIES = {"bronze_customers": BRONZE_CUSTOMERS, "silver_customers": SILVER_CUSTOMERS, "gold_sales": GOLD_SALES}
+# The ways in which a query could name stored rows, files or another reader's view, or call into the JVM.
+_BYPASS = re.compile(
+    rf"{UNGOVERNED_DATABASE}|(?:parquet|binaryfile|text|csv|json|xml)`?\s*(?:\.|/\*|--)|_governed_|identifier|\$\{{"
+    r"|reflect|java_method",
+    re.IGNORECASE,
+)
 
 
 def store_members(warehouse: Warehouse, members: DataFrame) -> None:
-    """Store who is in which group (principal, group_name)."""
-    _store(warehouse.group_members, members)
+    """Store who is in which group (principal, group_name). From then on, masks and row filters are in force."""
+    _store(warehouse, warehouse.group_members, members)
 
 
 def store_grants(warehouse: Warehouse, grants: DataFrame) -> None:
-    """Store what groups are granted on the layers (layer_name, group_name, privilege_name)."""
-    _store(warehouse.layer_grants, grants)
+    """Store what groups are granted (layer_name, group_name, privilege_name). From then on, reading takes a grant."""
+    _store(warehouse, warehouse.layer_grants, grants)
 
 
-def attach(policy: Policy, table: Table, members: Table, reader: str | None = None) -> str:
-    """Create the governed view of a table and return its name.
+def attach(policy: Policy, table: Table, members: Table, reader: str) -> str:
+    """Create a view that masks and filters a table for one principal, and return its name.
 
-    The view ``<table>_governed`` serves whoever queries it. With a ``reader``, a separate view serves
-    that principal, for tools that connect through a shared account.
+    It is for tools that connect through a shared account. Handing it out is a grant in itself, so it checks no other.
     """
-    unknown = set(policy.masks) - set(table.schema.names)
-    if unknown:
-        raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))} to mask")
-    view = f"{table.name}_governed{_suffix(reader) if reader is not None else ''}"
-    principal = "current_user()" if reader is None else _literal(reader)
-    membership = f"principal = {principal} AND group_name = '{ADMIN_GROUP}'"
-    is_admin = f"(SELECT count(*) > 0 FROM {members.name} WHERE {membership})"
-    columns = [
-        f"if({is_admin}, `{name}`, {_literal(policy.masks[name])}) AS `{name}`" if name in policy.masks else f"`{name}`"
-        for name in table.schema.names
-    ]
-    table.spark.sql(
-        f"""CREATE OR REPLACE VIEW {view} AS
-        SELECT {", ".join(columns)} FROM {table.name} WHERE {is_admin} OR ({policy.visible_rows})"""
-    )
+    view, groups = f"{table.name}_governed{_suffix(reader)}", groups_of(reader, members.name)
+    fitted = policy.fitted_to([*table.schema.names, *policy.masks])
+    put_view(table.spark, view, fitted.query(table.rules.stored_name(table), table.schema.names, groups))
     return view
 
 
-def protect(warehouse: Warehouse) -> list[str]:
-    """Give every stored table that has an ssn the governed view of its database, and return the views' names."""
-    return [
-        attach(policy.fitted_to(table), table, warehouse.group_members)
-        for database, policy in POLICIES.items()
-        for table in warehouse.stored_tables(database)
-        if "ssn" in table.schema.names
-    ]
-
-
 def create_functions(warehouse: Warehouse) -> None:
-    """Create the SQL functions ``in_group(name)`` and ``masked_ssn(ssn)``, for views that people write themselves."""
-    database = warehouse.prefix + ACCESS_DATABASE
+    """If memberships are stored, create the SQL functions ``in_group(name)`` and ``masked_ssn(ssn)`` for own views."""
+    if not warehouse.group_members.exists():
+        return
+    database = warehouse.group_members.name.partition(".")[0]
     groups = f"SELECT collect_set(group_name) FROM {warehouse.group_members.name} WHERE principal = current_user()"
     bodies = {
         "in_group(name STRING)": f"array_contains(({groups}), name)",
@@ -101,26 +71,62 @@ def create_functions(warehouse: Warehouse) -> None:
         warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{signature} RETURN {body}")
 
 
-def serve(warehouse: Warehouse) -> None:
-    """Put the governed views and the SQL functions into the catalog, if memberships have been stored."""
-    if warehouse.group_members.exists():
-        protect(warehouse)
-        create_functions(warehouse)
+def run_query(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run SQL as the session's user. On a governed warehouse, it must be a query of tables by their ordinary names."""
+    warehouse.register_tables()
+    if not warehouse.group_members.exists():
+        return warehouse.spark.sql(statement)
+    if bypass := _BYPASS.search(statement):
+        raise PermissionError(f"a query of a governed warehouse can't use '{bypass[0]}'")
+    create_functions(warehouse)
+    # In brackets, anything but a query fails to parse.
+    return warehouse.spark.sql(f"({statement.rstrip().rstrip(';')}\n)")
 
 
 def read_as(reader: str, warehouse: Warehouse, database: str, name: str) -> DataFrame:
     """A table as a principal sees it. Raises ``PermissionError`` unless their groups may read its layer."""
-    layer, members = database.partition("_")[0], warehouse.group_members
-    privileges = effective_privileges(members.read(), warehouse.layer_grants.read()).where("can_read")
+    layer = database.partition("_")[0]
+    privileges = effective_privileges(warehouse.group_members.read(), warehouse.layer_grants.read()).where("can_read")
     if privileges.where((F.col("principal") == reader) & (F.col("layer_name") == layer)).isEmpty():
         raise PermissionError(f"{reader} may not read the {layer} layer")
+    warehouse.create_database(database)
     table = warehouse.open(database, name)
-    if database not in POLICIES:
-        return table.read()
-    warehouse.create_databases()
-    for stored in (members, table):
-        stored.register()
-    return warehouse.spark.table(attach(POLICIES[database].fitted_to(table), table, members, reader))
+    table.register()
+    return _published(table, reader)
+
+
+def access_report(warehouse: Warehouse) -> DataFrame:
+    """Per principal and layer table: whether they may read it, and the rows, masks and clear ssns that they get.
+
+    A table looks the same to all admins and to all others, so it is read once for one of each who may.
+    """
+    members = warehouse.group_members.read()
+    privileges = effective_privileges(members, warehouse.layer_grants.read()).where("can_read")
+    witnesses = privileges.groupBy("layer_name", "is_admin").agg(F.min("principal")).collect()
+
+    def figures(database: str, table: Table, is_admin: bool, principal: str) -> DataFrame:
+        seen = _published(table, principal)
+        ssn = F.col("ssn") if "ssn" in seen.columns else F.lit(None).cast("string")
+        counts = [F.count("*"), F.count_if(ssn == SSN_MASK), F.count_distinct(F.nullif(ssn, F.lit(SSN_MASK)))]
+        return seen.agg(F.lit(database), F.lit(is_admin), F.lit(True), *counts)
+
+    keys = "table_name string, is_admin boolean, allowed boolean"
+    none = warehouse.spark.createDataFrame([], f"{keys}, row_count bigint, masked_rows bigint, clear_ssns bigint")
+    counted = [
+        figures(database, table, is_admin, principal)
+        for database, table in zip(LAYER_DATABASES, warehouse.layer_tables)
+        for layer, is_admin, principal in witnesses
+        if database.partition("_")[0] == layer
+    ]
+    return (
+        _principals(members)
+        .withColumn("table_name", F.explode(F.lit(list(LAYER_DATABASES))))
+        .withColumn("layer_name", F.substring_index("table_name", "_", 1))
+        .join(privileges.drop("is_admin"), ["principal", "layer_name"], "left")
+        .withColumn("allowed", F.col("can_read").isNotNull())
+        .join(reduce(DataFrame.union, counted, none.limit(0)), ["table_name", "is_admin", "allowed"], "left")
+        .select("principal", "table_name", "allowed", "row_count", "masked_rows", "clear_ssns")
+    )
 
 
 def ssn_exposure(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -134,7 +140,7 @@ def ssn_exposure(rows: DataFrame, policy: Policy) -> DataFrame:
         rows.select(F.explode(finds).alias("column_name"))
         .groupBy("column_name")
         .agg(F.count("*").alias("ssn_rows"))
-        .withColumn("masked", F.col("column_name").isin(list(policy.masks)))
+        .withColumn("masked", F.col("column_name").isin(list(policy.fitted_to(rows.columns).masks)))
     )
 
 
@@ -179,17 +185,20 @@ def _principals(members: DataFrame) -> DataFrame:
     return members.groupBy("principal").agg(F.bool_or(F.col("group_name") == ADMIN_GROUP).alias("is_admin"))
 
 
-def _store(table: Table, rows: DataFrame) -> None:
-    if table.exists() and rows.subtract(table.read()).union(table.read().subtract(rows)).isEmpty():
+def _published(table: Table, reader: str) -> DataFrame:
+    return table.spark.sql(table.rules.query(table, reader))
+
+
+def _store(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    if not table.exists():
+        table.create(rows.distinct())
+        warehouse.register_tables()
+    elif rows.subtract(table.read()).union(table.read().subtract(rows)).isEmpty():
         table.register()
     else:
         table.replace(rows.distinct())
 
 
-def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _suffix(reader: str) -> str:
     """A piece of a view name that no two principals share, although names ignore case and punctuation."""
     return f"_{re.sub(r'[^a-z0-9]+', '_', reader.lower())}_{sha256(reader.encode()).hexdigest()[:12]}"

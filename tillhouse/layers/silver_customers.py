@@ -2,18 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import micros, millis_text, moment, utc_clock
+from tillhouse.layers import latest_customers
 from tillhouse.layers.feeds import CUSTOMERS
+from tillhouse.layers.latest_customers import ATTRIBUTES
 from tillhouse.operators.ordering import greatest_per_key
 from tillhouse.operators.scd2 import Type2Dimension
-from tillhouse.sources.loads import unapplied_loads
+from tillhouse.operators.skew import spread_join
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.scratch import stage, working_space
 from tillhouse.sources.table import KeyedTable, Progress
+from tillhouse.sources.warehouse import Warehouse
 
-ATTRIBUTES = ("customer_name", "email", "ip_address", "gender", "ssn")
 CUSTOMER = Type2Dimension("customer_id", ATTRIBUTES)
+# What the dimension notes beside its progress: the time of its last merge, the first and last load time that dated
+# versions, all in microseconds, and the version of the latest records that it has merged.
+MERGED_AT, FIRST_LOAD, LAST_LOAD, LATEST_RECORDS = "merged at", "first load", "last load", "latest records"
 
 
 def records(bronze: DataFrame, *kept: str) -> DataFrame:
@@ -22,9 +29,28 @@ def records(bronze: DataFrame, *kept: str) -> DataFrame:
     return keyed.withColumnsRenamed({"customerid": "customer_id", "customername": "customer_name"})
 
 
+def deliveries(bronze: DataFrame) -> DataFrame:
+    """The records with ``arrived_at``: the time of their landing file where bronze has it, else that of their load."""
+    arrival = "modified_at" if "modified_at" in bronze.columns else "load_time"
+    return records(bronze.withColumn("arrived_at", F.col(arrival)), "arrived_at")
+
+
 def latest_records(bronze: DataFrame) -> DataFrame:
     """Each customer as last delivered. Merging older records too would reopen closed versions."""
-    return CUSTOMER.latest(records(bronze))
+    return CUSTOMER.latest(deliveries(bronze), by="arrived_at")
+
+
+def since_export(bronze: DataFrame, export_time: datetime | None = None) -> DataFrame:
+    """The rows of a complete export, known by its load time, and of the loads after it.
+
+    By default the export is the last load that has over half as many customers as the largest.
+    """
+    if export_time:
+        return bronze.where(F.col("load_time") >= moment(export_time))
+    sizes = bronze.groupBy("load_time").agg(F.count_distinct("customerid").alias("customers"))
+    exports = sizes.where(2 * F.col("customers") > sizes.agg(F.max("customers")).scalar())
+    start = exports.agg(F.unix_micros(F.max("load_time"))).first()[0]
+    return bronze.where(F.col("load_time") >= F.timestamp_micros(F.lit(start).cast("bigint")))
 
 
 def latest_genders(bronze: DataFrame) -> DataFrame:
@@ -32,42 +58,114 @@ def latest_genders(bronze: DataFrame) -> DataFrame:
     return greatest_per_key(records(bronze), ["customer_id"], ["load_time", "gender"]).drop("load_time")
 
 
+def create(source: DataFrame, dimension: KeyedTable, run_time: datetime, progress: Progress | None = None) -> None:
+    """Create the dimension, which must not exist yet, from a source with one record per customer."""
+    dimension.create(CUSTOMER.first_versions(source, run_time), _run_note(dimension, run_time) | (progress or {}))
+
+
+@working_space()
 def load(source: DataFrame, dimension: KeyedTable, run_time: datetime, progress: Progress | None = None) -> None:
-    """Create the dimension from a source with one record per customer or, if it exists, merge the source in."""
-    if dimension.exists():
-        _add_versions(dimension, CUSTOMER.next_versions(source, dimension.read(), run_time), progress)
-    else:
-        dimension.create(CUSTOMER.first_versions(source, run_time), progress)
+    """Create the dimension from a source with one record per customer or, if it exists, merge the source in.
 
+    Closing and adding are one commit, which rewrites only the customers concerned.
+    """
+    if not dimension.exists():
+        return create(source, dimension, run_time, progress)
+    note, versions = _run_note(dimension, run_time), dimension.read()
+    added = stage(CUSTOMER.next_versions(source, versions, run_time))
+    if progress or not added.isEmpty():
+        dimension.upsert(CUSTOMER.continued(versions, added), note | (progress or {}))
+
+
+@working_space()
+def load_new(bronze: Loads, warehouse: Warehouse, run_time: datetime) -> None:
+    """``load`` the latest record of each customer who is in a load that the dimension hasn't seen.
 
-def load_new(bronze: DataFrame, dimension: KeyedTable, run_time: datetime) -> None:
-    """``load`` each customer's latest record among the loads that the dimension hasn't seen; older ones aren't read."""
-    new_rows, progress = unapplied_loads(bronze, dimension, "customer_loads")
-    if not dimension.has_reached(progress):
-        load(latest_records(new_rows), dimension, run_time, progress)
+    Earlier loads aren't read again, yet an old record that comes late doesn't displace a newer one.
+    """
+    dimension, latest = warehouse.silver_customers, warehouse.latest_customers
+    if dimension.has_reached(bronze.progress):
+        return
+    latest_customers.follow(latest, bronze.map(deliveries))
+    source = latest.read()
+    if merged := dimension.position(LATEST_RECORDS):
+        source = stage(source.where(F.col("delivered_in") > merged))
+    load(source, dimension, run_time, bronze.progress | {LATEST_RECORDS: latest.version})
 
 
 @working_space()
-def synchronize(source: DataFrame, dimension: KeyedTable, run_time: datetime) -> None:
-    """Merge a source that lists every customer, and in the same commit close those whom it no longer lists."""
-    versions = dimension.read()
+def synchronize(bronze: Loads, warehouse: Warehouse, run_time: datetime, export_time: datetime | None = None) -> None:
+    """Merge the customers listed ``since_export``, and in the same commit close those who are no longer listed.
+
+    All loads so far then count as merged, so only a new record can bring a closed customer back.
+    """
+    dimension, latest = warehouse.silver_customers, warehouse.latest_customers
+    latest_customers.follow(latest, bronze.map(deliveries))
+    listed = records(since_export(bronze.since(0), export_time)).select("customer_id").distinct()
+    source, versions = stage(latest.read().join(listed, "customer_id", "left_semi")), dimension.read()
     added = stage(CUSTOMER.next_versions(source, versions, run_time))
     retired = stage(CUSTOMER.retired(versions, source, run_time))
-    if not (added.isEmpty() and retired.isEmpty()):
-        dimension.upsert(CUSTOMER.continued(versions, added).unionByName(retired))
+    progress = bronze.progress | {LATEST_RECORDS: latest.version}
+    if added.isEmpty() and retired.isEmpty():
+        dimension.note(progress)
+    else:
+        rows = CUSTOMER.continued(versions, added).unionByName(retired)
+        dimension.upsert(rows, progress | _run_note(dimension, run_time))
 
 
-def catch_up(bronze: DataFrame, dimension: KeyedTable) -> None:
-    """Apply all loads that the dimension hasn't seen, as if each had been merged at its own load time."""
-    backlog, progress = unapplied_loads(bronze, dimension, "customer_loads")
-    if not dimension.has_reached(progress):
-        _add_versions(dimension, CUSTOMER.backlog_versions(records(backlog), dimension.read()), progress)
+@working_space()
+def catch_up(bronze: Loads, dimension: KeyedTable) -> None:
+    """Apply all loads that the dimension hasn't seen, as if each had been merged at its own load time.
+
+    If one isn't later than all that were applied, the history of the backlog's customers is redone from there.
+    """
+    if dimension.has_reached(bronze.progress):
+        return
+    backlog = _per_load(bronze.unread_by(dimension), dimension)
+    if not dimension.exists():
+        dimension.create(CUSTOMER.first_versions(backlog.limit(0), datetime.min))
+    first, last = backlog.agg(F.unix_micros(F.min("load_time")), F.unix_micros(F.max("load_time"))).first()
+    if first is None:
+        return dimension.note(bronze.progress)
+    if is_dated_by_runs(dimension) and (first < dimension.position(MERGED_AT) or bronze.rewritten_for(dimension)):
+        raise ValueError("these loads are older than the dimension's last merge and can only be merged too")
+
+    applied = [time for time in map(dimension.position, (FIRST_LOAD, LAST_LOAD)) if time is not None]
+    versions = dimension.read()
+    if applied and first <= applied[-1]:
+        customers, load_time = stage(backlog.select("customer_id").distinct()), F.col("load_time")
+        again = _per_load(bronze.since(0).where(load_time >= F.timestamp_micros(F.lit(first))), dimension)
+        dated_by_load = F.col("effective_date") == millis_text(utc_clock(load_time))
+        rows = _redone(customers, versions, dated_by_load & (F.unix_micros(load_time) >= max(first, applied[0])), again)
+    else:
+        rows = CUSTOMER.continued(versions, stage(CUSTOMER.backlog_versions(backlog, versions)))
+    dimension.upsert(rows, bronze.progress | {FIRST_LOAD: min([first, *applied]), LAST_LOAD: max([last, *applied])})
+
+
+@working_space()
+def withdraw(bronze: DataFrame, dimension: KeyedTable, since: datetime, before: datetime) -> None:
+    """Redo the history of the customers in the loads of a period, as if only the loads after it had followed."""
+    from_then, later = F.col("load_time") >= moment(since), F.col("load_time") >= moment(before)
+    customers = stage(records(bronze.where(from_then & ~later)).select("customer_id").distinct())
+    if not customers.isEmpty():
+        versions = dimension.read()
+        redone = _redone(customers, versions, from_then, _per_load(bronze.where(later), dimension))
+        dimension.replace(spread_join(versions, customers, "customer_id", "left_anti").unionByName(redone))
+
+
+def is_dated_by_runs(dimension: KeyedTable) -> bool:
+    """Whether any of the dimension's versions may start at the time of a run rather than of a load."""
+    return dimension.position(MERGED_AT) is not None
 
 
 @working_space()
 def add_unknown_buyers(lines: DataFrame, dimension: KeyedTable) -> None:
-    """Give the buyers whose record hasn't arrived yet a placeholder, so that every sale finds its customer."""
-    placeholders = stage(CUSTOMER.placeholders(lines, dimension.read()))
+    """Give the buyers without a record a placeholder from their first ``sold_at``, or load if a line is undated.
+
+    A closed customer gets one too, but only if they have bought since, and from that sale on.
+    """
+    timed = lines.withColumn("sold_at", F.coalesce("sold_at", utc_clock(F.col("load_time"))))
+    placeholders = stage(CUSTOMER.placeholders(timed, "sold_at", dimension.read()))
     if not placeholders.isEmpty():
         dimension.upsert(placeholders)
 
@@ -93,9 +191,19 @@ def upsert_current(table: KeyedTable, new_records: DataFrame, progress: Progress
     table.upsert(rows, progress)
 
 
-@working_space()
-def _add_versions(dimension: KeyedTable, added: DataFrame, progress: Progress | None) -> None:
-    """Close and add in one commit that rewrites only the customers concerned."""
-    added = stage(added)
-    if progress or not added.isEmpty():
-        dimension.upsert(CUSTOMER.continued(dimension.read(), added), progress)
+def _run_note(dimension: KeyedTable, run_time: datetime) -> Progress:
+    """What a merge notes. A time before the last run's is refused: versions would end before they begin."""
+    if any(time is not None and micros(run_time) < time for time in map(dimension.position, (MERGED_AT, LAST_LOAD))):
+        raise ValueError(f"the run time {run_time} is before that of the last run on {dimension.name}")
+    return {MERGED_AT: micros(run_time), "writes": dimension.version + 1}
+
+
+def _per_load(bronze: DataFrame, dimension: KeyedTable) -> DataFrame:
+    """Each customer's latest record in each load, as the dimension may store it."""
+    latest = greatest_per_key(deliveries(bronze), ["customer_id", "load_time"], ["arrived_at", *ATTRIBUTES])
+    return dimension.rules.screened(latest.drop("arrived_at"))
+
+
+def _redone(customers: DataFrame, versions: DataFrame, undone: Column, again: DataFrame) -> DataFrame:
+    theirs, their_records = (spread_join(rows, customers, "customer_id", "left_semi") for rows in (versions, again))
+    return CUSTOMER.rewritten(stage(theirs), undone, their_records)

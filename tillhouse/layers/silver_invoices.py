@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import sale_clock, sale_date
 from tillhouse.layers.feeds import INVOICES
-from tillhouse.sources.loads import unapplied_loads
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.table import Table
 
 # The bronze columns that make up a line as the shop sent it; lines have no other key.
@@ -64,10 +64,9 @@ def dated(lines: DataFrame, column: str = "invoice_date") -> DataFrame:
     return lines.withColumn(column, F.explode(F.array(column))).where(F.col(column).isNotNull())
 
 
-def load(bronze: DataFrame, silver: Table) -> None:
+def load(bronze: Loads, silver: Table) -> None:
     """Append the sales of the bronze loads that the silver table doesn't hold yet."""
-    rows, progress = unapplied_loads(bronze, silver, "invoice_loads")
-    silver.append(sales_lines(rows), progress)
+    bronze.map(sales_lines).copy_to(silver)
 
 
 def faulty_lines(bronze: DataFrame) -> DataFrame:
@@ -83,7 +82,6 @@ def faulty_lines(bronze: DataFrame) -> DataFrame:
     return faulty.select(*LINE_COLUMNS, "load_time", reasons.alias("reasons"), (~is_sale()).alias("dropped"))
 
 
-def set_aside(bronze: DataFrame, quarantine: Table) -> None:
+def set_aside(bronze: Loads, quarantine: Table) -> None:
     """Append the faulty lines of the bronze loads that the quarantine table hasn't seen."""
-    rows, progress = unapplied_loads(bronze, quarantine, "invoice_loads")
-    quarantine.append(faulty_lines(rows), progress)
+    bronze.map(faulty_lines).copy_to(quarantine)

@@ -4,39 +4,45 @@ Every table records how far it has read the tables before it. A run therefore ne
 own: after a stop at any point it is simply started again, and without new files it writes nothing.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from tillhouse.layers import bronze, gold, governance, silver_customers, silver_invoices
-from tillhouse.layers.feeds import FEEDS, Feed
-from tillhouse.layers.silver_customers import CUSTOMER
-from tillhouse.operators.skew import spread_join
+from tillhouse.layers.feeds import CUSTOMERS, FEEDS, INVOICES, Feed
 from tillhouse.session import side_by_side
 from tillhouse.sources.landing import tuned_for_small_files
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.warehouse import Warehouse
 
 
 class Workflow:
     """The steps of the run over a landing zone with one folder per feed, ``<landing>/<feed>``.
 
-    ``hints`` gives schema hints by feed name, such as ``{"invoices": "InvoiceNo string"}``.
+    ``hints`` gives schema hints by feed name, such as ``{"invoices": "InvoiceNo string"}``. With ``infer``, the other
+    bronze types are taken from a feed's first files instead of being the declared ones.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: str, hints: dict[str, str] | None = None):
+    def __init__(self, warehouse: Warehouse, landing: str, hints: dict[str, str] | None = None, infer: bool = False):
         self.warehouse = warehouse
         self.landing = landing
         self.hints = hints or {}
+        self.infer = infer
 
-    def run(self, run_time: datetime | None = None) -> None:
-        """Bring all layers up to date; new customer versions take effect at ``run_time``, by default now."""
+    def run(self, run_time: datetime | None = None) -> datetime:
+        """Bring all layers up to date, and return the time at which new customer versions take effect.
+
+        Unless one is given, that is the clock's time when bronze is complete, so no version precedes its load.
+        """
         spark = self.warehouse.spark
         self.warehouse.register_tables()
         self.ingest(*FEEDS)
+        run_time = run_time or _now()
         side_by_side(spark, lambda: self.load_customers(run_time), self.load_invoices)
         self.build_gold()
-        governance.serve(self.warehouse)
+        governance.create_functions(self.warehouse)
+        return run_time
 
     def full_refresh(self, run_time: datetime | None = None) -> None:
         """Forget all tables, schemas and progress, and load everything from the landing files again."""
@@ -51,29 +57,18 @@ class Workflow:
 
         def ingest_feed(feed: Feed) -> None:
             checkpoint, table = self.warehouse.checkpoint(f"landing_{feed.name}"), self.warehouse.bronze(feed.name)
-            bronze.ingest(feed, self.folder(feed), checkpoint, table, self.hints.get(feed.name, ""))
+            bronze.ingest(feed, self.folder(feed), checkpoint, table, self.hints.get(feed.name, ""), infer=self.infer)
 
         with tuned_for_small_files(self.warehouse.spark):
             side_by_side(self.warehouse.spark, *[partial(ingest_feed, feed) for feed in feeds])
 
     def load_customers(self, run_time: datetime | None = None) -> None:
         """Merge the customers with new bronze rows into the dimension, each by its line from the newest file."""
-        source, dimension = self.warehouse.bronze_customers, self.warehouse.silver_customers
-        new_rows, version = source.appended_since(dimension.position("bronze") or 0)
-        if dimension.has_reached({"bronze": version}):
-            return
-        rows = new_rows
-        if dimension.exists():
-            # A file can arrive after a newer one, so a customer's earlier lines still compete.
-            rows = spread_join(source.read(), new_rows.select("customerid").distinct(), "customerid", "left_semi")
-        latest = CUSTOMER.latest(silver_customers.records(rows, "modified_at"), by="modified_at")
-        silver_customers.load(latest, dimension, run_time or datetime.now(UTC), {"bronze": version})
+        silver_customers.load_new(bronze.own_loads(self.warehouse, CUSTOMERS), self.warehouse, run_time or _now())
 
     def load_invoices(self) -> None:
         """Append the sales among the new bronze rows to silver."""
-        silver = self.warehouse.silver_invoices
-        new_rows, version = self.warehouse.bronze_invoices.appended_since(silver.position("bronze") or 0)
-        silver.append(silver_invoices.sales_lines(new_rows), {"bronze": version})
+        silver_invoices.load(bronze.own_loads(self.warehouse, INVOICES), self.warehouse.silver_invoices)
 
     def build_gold(self) -> None:
         """Rebuild gold if either silver table has changed, reading only the silver lines that are new."""
@@ -81,8 +76,15 @@ class Workflow:
         progress = {"silver_invoices": invoices.version, "silver_customers": customers.version}
         if self.warehouse.gold_sales.has_reached(progress):
             return
-        totals = gold.running_totals(invoices, self.warehouse.table("gold_sales", "totals_by_run"))
+        lines = Loads.of_table(invoices, self.warehouse)
+        totals = gold.running_totals(lines, self.warehouse.table("gold_sales", "daily_totals"))
         # A hint may have made the id text in one feed only.
         same_type = F.col("customer_id").try_cast(totals.schema["customer_id"].dataType)
         rows = gold.with_current_attributes(totals, customers.read().withColumn("customer_id", same_type))
         gold.overwrite(self.warehouse.gold_sales, rows, progress)
+
+
+def _now() -> datetime:
+    """The clock's time, rounded up to the millisecond in which a new dimension writes it."""
+    now = datetime.now(UTC)
+    return now + timedelta(microseconds=-now.microsecond % 1000)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import millis_text, moment, seconds_text, utc_clock, validity_clock
 from tillhouse.operators.ordering import greatest_per_key, with_neighbours
 from tillhouse.operators.skew import hot_keys, spread_join
+from tillhouse.sources.scratch import stage
 
 # Expiration of a version that is still in force, as a merge writes it and as a full build does.
 OPEN_END = "9999-12-31 23:59:59"
@@ -70,19 +71,24 @@ class Type2Dimension:
         """A new dimension from a source with one record per key."""
         return self._opened(source, millis_text(utc_clock(moment(run_time))), OPEN_END_MILLIS)
 
-    def placeholders(self, facts: DataFrame, versions: DataFrame) -> DataFrame:
-        """A version without attributes for each key of the facts that has no version at all.
+    def placeholders(self, facts: DataFrame, at: str, versions: DataFrame) -> DataFrame:
+        """A version without attributes for each key that has facts, at the clock ``at``, after all its versions ended.
 
-        It is valid from the first ``load_time`` of the key's facts, until a merge brings the real record.
+        It is valid from the first such fact until a merge brings the real record. A key that was closed and has had
+        no fact since stays closed.
         """
-        used = facts.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.min("load_time").alias("load_time"))
-        unknown = used.join(versions.select(self.key).distinct(), self.key, "left_anti")
+        known = with_validity(versions).groupBy(self.key)
+        known = known.agg(F.bool_or("is_current").alias("is_open"), F.max("valid_until").alias("ended"))
+        used = facts.where(F.col(self.key).isNotNull()).groupBy(self.key, at).agg(F.min("load_time").alias("load_time"))
+        covered = F.col("is_open") | (F.col(at) < F.col("ended"))
+        orphans = spread_join(stage(used), known, self.key, "left").where(~F.coalesce(covered, F.lit(False)))
+        unknown = orphans.groupBy(self.key).agg(F.min(at).alias(at), F.min("load_time").alias("load_time"))
         blanks = {name: F.lit(None).cast(versions.schema[name].dataType) for name in self.attributes}
-        return self._opened(unknown.withColumns(blanks), millis_text(utc_clock(F.col("load_time"))), OPEN_END)
+        return self._opened(unknown.withColumns(blanks), millis_text(F.col(at)), OPEN_END)
 
     def changes(self, source: DataFrame, versions: DataFrame) -> DataFrame:
         """The records of a source, one per key, that are new or differ from a current version."""
-        compared = self._compared(source, versions).where(self._departs_from_current())
+        compared = self._compared(source, source, versions).where(self._departs_from_current())
         change_type = F.when(F.col("current_rows") == 0, "new").otherwise("changed")
         return compared.select(
             *self.record_columns, change_type.alias("change_type"), "changed_columns", "current_rows"
@@ -111,7 +117,8 @@ class Type2Dimension:
         After any merge a key's current rows equal its last record, so only a key's first load has to
         be compared with the dimension and every later one with the load before.
         """
-        loads = self._compared(self.load_by_load(records), versions)
+        loads = self.load_by_load(records)
+        loads = self._compared(loads, loads.where(F.col("ordinal") == 1), versions)
         departs = F.when(F.col("ordinal") == 1, self._departs_from_current()).otherwise(self._departs_from_previous())
         starts = loads.where(departs).withColumn("valid_from", utc_clock(F.col("load_time")))
         return self._chained(starts, OPEN_END)
@@ -124,6 +131,20 @@ class Type2Dimension:
         closing = added.where(F.col("version_no") == 1).select(self.key, F.col("effective_date").alias("closed_at"))
         return self._closed(versions, closing).unionByName(added.drop("version_no"))
 
+    def rewritten(self, versions: DataFrame, undone: Column, records: DataFrame) -> DataFrame:
+        """The versions as if the ``undone`` ones had never been added, and the records had then come load by load."""
+        ends = versions.where(undone).groupBy(self.key).agg(F.min("effective_date").alias("closed_at"))
+        reopened = F.col("expiration_date").eqNullSafe(F.col("closed_at"))
+        before = spread_join(versions.where(~undone), ends, self.key, "left").withColumns(
+            {
+                "expiration_date": F.when(reopened, OPEN_END).otherwise(F.col("expiration_date")),
+                "is_current": reopened | F.col("is_current"),
+            }
+        )
+        before = stage(before.select(self.version_columns))
+        added = stage(self.backlog_versions(records, before))
+        return before.join(added, self.key, "left_anti").unionByName(self.continued(before, added))
+
     def retired(self, versions: DataFrame, source: DataFrame, run_time: datetime) -> DataFrame:
         """All rows of the current keys that a complete source no longer has, closed at the run time."""
         missing = versions.where("is_current").select(self.key).distinct().join(source, self.key, "left_anti")
@@ -194,25 +215,19 @@ class Type2Dimension:
             (F.count_if(F.col("first") == F.col("previous.last")) + F.sum(rows - F.col("variants"))).alias("unchanged"),
         )
 
-    def _compared(self, records: DataFrame, versions: DataFrame) -> DataFrame:
-        """Add ``current_rows`` and ``changed_columns``, the attributes in which any current row differs.
+    def _compared(self, records: DataFrame, offered: DataFrame, versions: DataFrame) -> DataFrame:
+        """Add ``current_rows``, and the ``changed_columns`` in which any of them differs from the key's offered record.
 
-        All of a key's current rows equal a value if the least and the greatest of them do, so the
-        dimension shrinks to one row per key before the join, however damaged it is.
+        The current rows are joined to the offer first, so a small offer never shuffles the dimension.
         """
-
-        def extremes(name: str) -> Column:
-            return F.array(F.min(F.struct(name))[name], F.max(F.struct(name))[name]).alias(f"current_{name}")
-
-        def differs(name: str) -> Column:
-            stored = F.col(f"current_{name}")
-            return stored.isNotNull() & ~(stored[0].eqNullSafe(F.col(name)) & stored[1].eqNullSafe(F.col(name)))
-
-        summary = [F.count("*").alias("current_rows"), *map(extremes, self.attributes)]
-        current = versions.where("is_current").groupBy(self.key).agg(*summary)
-        return records.join(current, self.key, "left").withColumns(
+        offer = offered.select(self.key, F.struct(*self.attributes).alias("offered"))
+        paired = spread_join(versions.where("is_current").select(self.key, *self.attributes), offer, self.key)
+        same = {name: F.bool_and(F.col(name).eqNullSafe(F.col("offered")[name])) for name in self.attributes}
+        differing = F.array([F.when(~same[name], name) for name in self.attributes])
+        verdicts = paired.groupBy(self.key).agg(F.count("*").alias("current_rows"), differing.alias("differing"))
+        return records.join(verdicts, self.key, "left").withColumns(
             {
-                "changed_columns": F.array_compact(F.array(*[F.when(differs(name), name) for name in self.attributes])),
+                "changed_columns": F.array_compact(F.coalesce("differing", F.array())),
                 "current_rows": F.coalesce("current_rows", F.lit(0)),
             }
         )
@@ -231,7 +246,7 @@ class Type2Dimension:
 
     def _opened(self, records: DataFrame, effective: Column, open_end: str) -> DataFrame:
         validity = {"effective_date": effective, "expiration_date": F.lit(open_end), "is_current": F.lit(True)}
-        return records.select(self.record_columns).withColumns(validity)
+        return records.withColumns(validity).select(self.version_columns)
 
     def _chained(self, starts: DataFrame, open_end: str, hot: Sequence = ()) -> DataFrame:
         """Turn records with a ``valid_from`` into numbered versions that each end where the next begins."""

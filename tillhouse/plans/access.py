@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import gold, governance
 from tillhouse.layers.feeds import CUSTOMERS
-from tillhouse.layers.governance import Policy
-from tillhouse.plans.inputs import Inputs, Replay, labelled
+from tillhouse.plans.inputs import Inputs, Replay, fill_if_empty, labelled
+from tillhouse.sources import policies
+from tillhouse.sources.policies import Policy
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -23,11 +24,26 @@ def layer_setup_and_grants(spark: SparkSession, data_dir: str, warehouse: Wareho
     return governance.effective_privileges(warehouse.group_members.read(), warehouse.layer_grants.read())
 
 
+def warehouse_access_enforcement(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Put grants, mask and row filter on the ordinary names of all five tables, and show what each principal gets."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    contents = {
+        warehouse.bronze_customers: lambda: inputs.bronze_customers,
+        warehouse.bronze_invoices: lambda: inputs.bronze_invoices,
+        warehouse.silver_customers: lambda: inputs.versions,
+        warehouse.silver_invoices: lambda: inputs.lines,
+        warehouse.gold_sales: lambda: gold.sales(inputs.lines, inputs.versions),
+    }
+    layer_setup_and_grants(spark, data_dir, warehouse)
+    fill_if_empty(warehouse, contents)
+    return governance.access_report(warehouse)
+
+
 def governed_bronze_customers(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """The bronze customers as each reader sees them: only admins get the ssn."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.bronze_customers.create(inputs.bronze_customers)
-    seen = _as_seen_by(readers, governance.BRONZE_CUSTOMERS, warehouse.bronze_customers, warehouse, inputs)
+    seen = _as_seen_by(readers, policies.BRONZE_CUSTOMERS, warehouse.bronze_customers, warehouse, inputs)
     return seen.drop("rescued_data")
 
 
@@ -35,14 +51,14 @@ def governed_silver_customers(spark: SparkSession, data_dir: str, readers: Seque
     """The dimension with all its history as each reader sees it: only admins get the ssn."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.silver_customers.create(inputs.versions)
-    return _as_seen_by(readers, governance.SILVER_CUSTOMERS, warehouse.silver_customers, warehouse, inputs)
+    return _as_seen_by(readers, policies.SILVER_CUSTOMERS, warehouse.silver_customers, warehouse, inputs)
 
 
 def governed_gold_sales(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """Gold as each reader sees it: only admins get the ssn and the rows outside the United States."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     gold.overwrite(warehouse.gold_sales, gold.sales(inputs.lines, inputs.versions))
-    return _as_seen_by(readers, governance.GOLD_SALES, warehouse.gold_sales, warehouse, inputs)
+    return _as_seen_by(readers, policies.GOLD_SALES, warehouse.gold_sales, warehouse, inputs)
 
 
 def governed_sales_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +71,7 @@ def ssn_exposure_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Ingest the customer files and find the columns into which an ssn has strayed, masked or not."""
     replay = Replay(Inputs(spark, data_dir), warehouse)
     replay.deliver(CUSTOMERS).ingest(CUSTOMERS)
-    return governance.ssn_exposure(replay.warehouse.bronze_customers.read(), governance.BRONZE_CUSTOMERS)
+    return governance.ssn_exposure(replay.warehouse.bronze_customers.read(), policies.BRONZE_CUSTOMERS)
 
 
 def _as_seen_by(

@@ -25,6 +25,32 @@ SELECT principal, layer_name, coalesce(names, []) AS privileges,
        principal IN {_ADMINS} AS is_admin
 FROM everyone LEFT JOIN held USING (principal, layer_name)"""
 
+ACCESS_BY_PRINCIPAL = f"""
+WITH stored AS (
+    SELECT 'bronze_customers' AS table_name, ssn, true AS is_open FROM customers_raw
+    UNION ALL SELECT 'bronze_invoices', NULL, true FROM invoices_raw
+    UNION ALL SELECT 'silver_customers', ssn, true FROM customer_versions
+    UNION ALL SELECT 'silver_invoices', NULL, true FROM {LINES}
+    UNION ALL SELECT 'gold_sales', ssn, country = 'United States' FROM ({GOLD_SALES})),
+seen AS (
+    SELECT table_name, is_admin, if(is_admin OR table_name LIKE '%invoices', ssn, '***-**-****') AS shown
+    FROM (SELECT *, unnest([true, false]) AS is_admin FROM stored) WHERE is_admin OR is_open),
+counts AS (
+    SELECT table_name, is_admin, count(*) AS n, count(*) FILTER (shown = '***-**-****') AS masked,
+           count(DISTINCT nullif(shown, '***-**-****')) AS clear
+    FROM seen GROUP BY ALL),
+everyone AS (
+    SELECT DISTINCT principal, principal IN {_ADMINS} AS is_admin,
+           unnest(['bronze_customers', 'bronze_invoices', 'silver_customers', 'silver_invoices', 'gold_sales'])
+           AS table_name
+    FROM group_members)
+SELECT everyone.principal, table_name, coalesce(can_read, false) AS allowed,
+       if(allowed, coalesce(n, 0), NULL) AS row_count, if(allowed, coalesce(masked, 0), NULL) AS masked_rows,
+       if(allowed, coalesce(clear, 0), NULL) AS clear_ssns
+FROM everyone LEFT JOIN counts USING (table_name, is_admin)
+LEFT JOIN ({EFFECTIVE_PRIVILEGES}) held
+ON held.principal = everyone.principal AND layer_name = split_part(table_name, '_', 1)"""
+
 MASKED_BRONZE_CUSTOMERS = _as_read("(SELECT * EXCLUDE (rescued_data) FROM customers_raw)")
 
 MASKED_DIMENSION = _as_read("customer_versions")
@@ -47,5 +73,5 @@ WITH cells AS (
            unnest(['file_name'] || [{_STORED_NAME} FOR name IN header]) AS name
     FROM (SELECT *, row_number() OVER () AS line_id FROM {DATA_LINES} WHERE feed = 'customers'))
 SELECT coalesce(nullif(name, 'customerid'), 'rescued_data') AS column_name, count(DISTINCT line_id) AS ssn_rows,
-       column_name IN ('ssn', 'rescued_data') AS masked
+       column_name NOT IN ('customername', 'email', 'ip_address', 'gender', 'file_name') AS masked
 FROM cells WHERE regexp_matches(field, {_SSN_SHAPE}) GROUP BY column_name"""

@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
-from tillhouse.layers import silver_customers
+from tillhouse.layers import latest_customers, silver_customers
+from tillhouse.layers.bronze import own_loads
+from tillhouse.layers.feeds import CUSTOMERS
 from tillhouse.layers.silver_customers import CUSTOMER
+from tillhouse.layers.silver_invoices import timed_sales_lines
 from tillhouse.operators.scd2 import in_whole_seconds
 from tillhouse.plans.inputs import Inputs
 from tillhouse.reports import customer_records
+from tillhouse.session import side_by_side
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.table import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,8 +35,9 @@ def silver_customers_initial_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Create the dimension from each customer's latest record; fail rather than overwrite one that exists."""
-    dimension = (warehouse or Warehouse.scratch(spark)).silver_customers
-    dimension.create(CUSTOMER.first_versions(Inputs(spark, data_dir).customers, run_time))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    bronze, dimension = Inputs(spark, data_dir).bronze_loads(CUSTOMERS, warehouse), warehouse.silver_customers
+    silver_customers.create(silver_customers.latest_records(bronze.since(0)), dimension, run_time, bronze.progress)
     return dimension.read()
 
 
@@ -38,9 +45,15 @@ def silver_customers_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge each customer's latest record into the standing dimension: close what changed, add what is new."""
-    inputs = Inputs(spark, data_dir)
-    dimension = _standing_dimension(inputs, warehouse)
-    silver_customers.load_new(inputs.bronze_customers, dimension, run_time)
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+
+    def new_loads() -> Loads:
+        bronze = inputs.bronze_loads(CUSTOMERS, warehouse)
+        latest_customers.follow(warehouse.latest_customers, bronze.map(silver_customers.deliveries))
+        return bronze
+
+    dimension, bronze = side_by_side(spark, lambda: _standing_dimension(inputs, warehouse), new_loads)
+    silver_customers.load_new(bronze, warehouse, run_time)
     return dimension.read()
 
 
@@ -48,37 +61,44 @@ def silver_customers_successive_runs(
     spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = EARLIER_RUNS, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Replay the customer job as bronze grew: each earlier run sees the loads before it, the last sees all."""
-    inputs, dimension = Inputs(spark, data_dir), Warehouse.scratch(spark).silver_customers
-    for earlier_run in earlier_runs:
-        loaded = inputs.bronze_customers.where(F.col("load_time") < moment(earlier_run))
-        silver_customers.load_new(loaded, dimension, earlier_run)
-    silver_customers.load_new(inputs.bronze_customers, dimension, run_time)
-    return in_whole_seconds(dimension.read())
+    bronze, warehouse = Inputs(spark, data_dir).bronze_customers, Warehouse.scratch(spark)
+    for (since, before), time in zip(pairwise([datetime.min, *earlier_runs, datetime.max]), [*earlier_runs, run_time]):
+        loaded = (F.col("load_time") >= moment(since)) & (F.col("load_time") < moment(before))
+        warehouse.bronze_customers.append(bronze.where(loaded))
+        silver_customers.load_new(own_loads(warehouse, CUSTOMERS), warehouse, time)
+    return in_whole_seconds(warehouse.silver_customers.read())
 
 
 def scd2_full_sync(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime = RUN_TIME,
+    export_time: datetime | None = None,
 ) -> DataFrame:
-    """Merge bronze as the complete list of customers, so that those who have left the source are closed too."""
-    inputs = Inputs(spark, data_dir)
+    """Merge the last complete export and the loads after it, closing the customers whom they no longer list.
+
+    ``export_time`` is the export's load time; by default, that of the last load over half as large as the largest.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     dimension = _standing_dimension(inputs, warehouse)
-    silver_customers.synchronize(inputs.customers, dimension, run_time)
+    silver_customers.synchronize(inputs.bronze_loads(CUSTOMERS, warehouse), warehouse, run_time, export_time)
     return dimension.read()
 
 
 def scd2_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply a backlog of loads to the standing dimension without losing the versions in between."""
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     dimension = _standing_dimension(inputs, warehouse)
-    silver_customers.catch_up(inputs.bronze_customers, dimension)
+    silver_customers.catch_up(inputs.bronze_loads(CUSTOMERS, warehouse), dimension)
     return dimension.read()
 
 
 def scd2_inferred_members(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add a placeholder to the standing dimension for each buyer whose record hasn't arrived yet."""
+    """Add a placeholder, from their first sale on, for each buyer who has no record or has bought since it closed."""
     inputs = Inputs(spark, data_dir)
-    dimension = _standing_dimension(inputs, warehouse)
-    silver_customers.add_unknown_buyers(inputs.lines, dimension)
+    dimension = _standing_dimension(inputs, warehouse or Warehouse.scratch(spark))
+    silver_customers.add_unknown_buyers(timed_sales_lines(inputs.bronze_invoices), dimension)
     return dimension.read()
 
 
@@ -99,7 +119,7 @@ def scd2_repair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def scd2_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge: the new and changed customers and the attributes that differ."""
     inputs = Inputs(spark, data_dir)
-    return CUSTOMER.changes(inputs.customers, inputs.versions)
+    return CUSTOMER.changes(inputs.latest_records, inputs.versions)
 
 
 def scd2_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +157,9 @@ def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_records.golden_records(Inputs(spark, data_dir).records)
 
 
-def _standing_dimension(inputs: Inputs, warehouse: Warehouse | None) -> KeyedTable:
+def _standing_dimension(inputs: Inputs, warehouse: Warehouse) -> KeyedTable:
     """The warehouse's dimension, started as a copy of the standing one if there is none."""
-    dimension = (warehouse or Warehouse.scratch(inputs.spark)).silver_customers
+    dimension = warehouse.silver_customers
     if not dimension.exists():
         dimension.create(inputs.versions)
     return dimension

@@ -78,12 +78,18 @@ FROM starts WINDOW chain AS (PARTITION BY customer_id ORDER BY load_time)"""
 
 MERGED_DIMENSION = _with_added(f"SELECT *, '2023-01-02 00:00:00' AS effective_date FROM ({CHANGED_CUSTOMERS})")
 
+_LISTED = f"""(
+    SELECT customer_id FROM {RECORDS} WHERE load_time >= (
+        SELECT max(load_time) FROM (
+            SELECT load_time, count(DISTINCT customer_id) AS customers FROM {RECORDS} GROUP BY load_time
+            QUALIFY 2 * customers > max(customers) OVER ())))"""
+_LISTED_CHANGES = f"""
+SELECT *, '2023-01-02 00:00:00' AS effective_date FROM ({CHANGED_CUSTOMERS}) WHERE customer_id IN {_LISTED}"""
 SYNCHRONIZED_DIMENSION = f"""
 SELECT * EXCLUDE (has_left) REPLACE (
     CASE WHEN has_left THEN '2023-01-02 00:00:00' ELSE expiration_date END AS expiration_date,
     is_current AND NOT has_left AS is_current)
-FROM (SELECT *, is_current AND customer_id NOT IN (SELECT customer_id FROM {RECORDS}) AS has_left
-      FROM ({MERGED_DIMENSION}))"""
+FROM (SELECT *, is_current AND customer_id NOT IN {_LISTED} AS has_left FROM ({_with_added(_LISTED_CHANGES)}))"""
 
 CAUGHT_UP_DIMENSION = _with_added(f"""
     SELECT *, strftime({LOAD_CLOCK}, {_MILLIS}) AS effective_date
@@ -96,10 +102,12 @@ CAUGHT_UP_DIMENSION = _with_added(f"""
 DIMENSION_WITH_PLACEHOLDERS = f"""
 SELECT * FROM customer_versions
 UNION ALL BY NAME
-SELECT *, strftime({LOAD_CLOCK}, {_MILLIS}) AS effective_date, '9999-12-31 23:59:59' AS expiration_date,
-       true AS is_current
-FROM (SELECT customer_id, min(load_time) AS load_time FROM {LINES} ANTI JOIN customer_versions USING (customer_id)
-      WHERE customer_id IS NOT NULL GROUP BY customer_id)"""
+SELECT customer_id, min(load_time) AS load_time, strftime(min(bought_at), {_MILLIS}) AS effective_date,
+       '9999-12-31 23:59:59' AS expiration_date, true AS is_current
+FROM (SELECT *, coalesce(sold_at, {LOAD_CLOCK}) AS bought_at FROM {LINES}) sale
+WHERE customer_id IS NOT NULL AND NOT EXISTS (
+    FROM {TIMED_VERSIONS} known WHERE known.customer_id = sale.customer_id AND (is_current OR bought_at < valid_until))
+GROUP BY customer_id"""
 
 _RECORD_PER_RUN = f"""(
     SELECT * FROM (SELECT *, unnest(['2022-09-01', '2022-11-01', '2023-01-02'])::TIMESTAMP AS valid_from FROM {RECORDS})

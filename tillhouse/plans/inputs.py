@@ -1,5 +1,6 @@
 """The input tables in the shapes that the jobs start from."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.layers import silver_customers, silver_invoices
-from tillhouse.layers.feeds import Feed
+from tillhouse.layers.feeds import CUSTOMERS, INVOICES, Feed
 from tillhouse.layers.silver_customers import CUSTOMER
 from tillhouse.layers.workflow import Workflow
 from tillhouse.session import side_by_side
 from tillhouse.sources import archive
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.loads import Loads
+from tillhouse.sources.table import Table
+from tillhouse.sources.warehouse import LAYER_DATABASES, Warehouse
 
 ARCHIVES = {"customers": "customer_files", "invoices": "invoice_files"}
 
@@ -24,11 +27,11 @@ class Inputs(Dataset):
 
     @property
     def bronze_invoices(self) -> DataFrame:
-        return self.read("invoices_raw")
+        return _base_columns(INVOICES, self.read("invoices_raw"))
 
     @property
     def bronze_customers(self) -> DataFrame:
-        return self.read("customers_raw")
+        return _base_columns(CUSTOMERS, self.read("customers_raw"))
 
     @property
     def versions(self) -> DataFrame:
@@ -47,12 +50,15 @@ class Inputs(Dataset):
         """Every delivery of every customer."""
         return silver_customers.records(self.bronze_customers)
 
+    @property
+    def latest_records(self) -> DataFrame:
+        """Each customer as last delivered to bronze, whether or not that has been merged."""
+        return silver_customers.latest_records(CUSTOMERS.conformed(self.read("customers_raw")))
+
     @property
     def customers(self) -> DataFrame:
-        """Each customer as last delivered."""
-        if self.warehouse:
-            return CUSTOMER.latest(self.versions.where("is_current"))
-        return silver_customers.latest_records(self.bronze_customers)
+        """Each customer as reports show them."""
+        return CUSTOMER.latest(self.versions.where("is_current")) if self.warehouse else self.latest_records
 
     @property
     def genders(self) -> DataFrame:
@@ -61,6 +67,14 @@ class Inputs(Dataset):
             return self.customers.select("customer_id", "gender")
         return silver_customers.latest_genders(self.bronze_customers)
 
+    def bronze_loads(self, feed: Feed, follower: Warehouse) -> Loads:
+        """A feed's bronze table load by load, for the tables of a warehouse to follow."""
+        return self.loads(f"{feed.name}_raw", follower).map(feed.conformed)
+
+    def bronze_stream(self, feed: Feed, checkpoint: str) -> DataFrame:
+        """A feed's bronze table as the source of the stream that has this checkpoint."""
+        return _base_columns(feed, self.stream(f"{feed.name}_raw", checkpoint))
+
     def files(self, feed: Feed) -> DataFrame:
         """The archived landing files of a feed."""
         return self.read(ARCHIVES[feed.name])
@@ -69,9 +83,15 @@ class Inputs(Dataset):
 class Replay(Workflow):
     """The workflow over a landing zone of its own, which is filled from the archived files."""
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse | None = None, hints: dict[str, str] | None = None):
+    def __init__(
+        self,
+        inputs: Inputs,
+        warehouse: Warehouse | None = None,
+        hints: dict[str, str] | None = None,
+        infer: bool = False,
+    ):
         warehouse = warehouse or Warehouse.scratch(inputs.spark)
-        super().__init__(warehouse, f"{warehouse.root}/landing", hints)
+        super().__init__(warehouse, f"{warehouse.root}/landing", hints, infer)
         self.inputs = inputs
 
     def deliver(self, *feeds: Feed, since: datetime | None = None, before: datetime | None = None) -> "Replay":
@@ -94,3 +114,15 @@ def labelled(column: str, parts: dict[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each with its part's name in a new first column."""
     with_labels = [part.select(F.lit(label).alias(column), "*") for label, part in parts.items()]
     return reduce(DataFrame.unionByName, with_labels)
+
+
+def fill_if_empty(warehouse: Warehouse, contents: dict[Table, Callable[[], DataFrame]]) -> None:
+    """Store the missing tables of a job, unless the warehouse holds other layer tables and so has data of its own."""
+    names = {table.name for table in contents}
+    if all(table.name in names for table in warehouse.stored_tables(*LAYER_DATABASES)):
+        missing = [partial(table.create, rows()) for table, rows in contents.items() if not table.exists()]
+        side_by_side(warehouse.spark, *missing)
+
+
+def _base_columns(feed: Feed, bronze: DataFrame) -> DataFrame:
+    return feed.conformed(bronze).select(*feed.columns, "rescued_data", "load_time")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import corrections, silver_invoices
+from tillhouse.layers.feeds import INVOICES
 from tillhouse.plans.inputs import Inputs
 from tillhouse.reports import invoices, load_monitor
 from tillhouse.sources.warehouse import Warehouse
@@ -10,15 +11,16 @@ from tillhouse.sources.warehouse import Warehouse
 
 def silver_invoices_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the sales of all new bronze loads to silver, renamed and dated."""
-    silver = (warehouse or Warehouse.scratch(spark)).silver_invoices
-    silver_invoices.load(Inputs(spark, data_dir).bronze_invoices, silver)
-    return silver.read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    silver_invoices.load(Inputs(spark, data_dir).bronze_loads(INVOICES, warehouse), warehouse.silver_invoices)
+    return warehouse.silver_invoices.read()
 
 
 def invoices_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set aside the rows of all new bronze loads that silver drops or can't date, with the reasons."""
-    quarantine = (warehouse or Warehouse.scratch(spark)).table("silver_invoices", "quarantine")
-    silver_invoices.set_aside(Inputs(spark, data_dir).bronze_invoices, quarantine)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    quarantine = warehouse.table("silver_invoices", "quarantine")
+    silver_invoices.set_aside(Inputs(spark, data_dir).bronze_loads(INVOICES, warehouse), quarantine)
     return quarantine.read()
 
 
@@ -47,9 +49,9 @@ def invoices_rescued_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.repair_log(Inputs(spark, data_dir).bronze_invoices)
 
 
-def invoices_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoices_date_recovery(spark: SparkSession, data_dir: str, max_days_to_load: int | None = None) -> DataFrame:
     """A likely day for each undated sales line, from its text in another format or else from its load."""
-    return corrections.dating_log(Inputs(spark, data_dir).bronze_invoices)
+    return corrections.dating_log(Inputs(spark, data_dir).bronze_invoices, max_days_to_load)
 
 
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

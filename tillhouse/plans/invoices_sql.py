@@ -86,7 +86,7 @@ _READING = rf"""CASE
     WHEN regexp_full_match({_WORD}, '\d\d\d\d-\d\d-\d\d') THEN try_strptime({_WORD}, '%Y-%m-%d')
     WHEN regexp_full_match({_WORD}, '\d\d?[-/]\d\d?[-/]\d\d(\d\d)?')
     THEN try_strptime(regexp_replace(replace({_WORD}, '/', '-'), '-(\d\d)$', '-20\1'), '%d-%m-%Y') END::DATE"""
-_DAY_IN_TEXT = f"CASE WHEN {LOAD_CLOCK}::DATE - {_READING} BETWEEN 0 AND 365 THEN {_READING} END"
+_DAY_IN_TEXT = f"CASE WHEN {_READING} BETWEEN DATE '1900-01-01' AND {LOAD_CLOCK}::DATE THEN {_READING} END"
 LIKELY_DATE = f"coalesce(invoice_date, {_DAY_IN_TEXT}, {LOAD_CLOCK}::DATE - 1)"
 
 DATING_LOG = f"""

@@ -1,16 +1,17 @@
 """Jobs that build the gold tables and check them against the layers below."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.times import moment
 from tillhouse.layers import corrections, gold
-from tillhouse.layers.gold_incremental import IncrementalGold
+from tillhouse.layers.feeds import CUSTOMERS, INVOICES
+from tillhouse.layers.gold_incremental import DEFAULT_BUCKETS, IncrementalGold
 from tillhouse.layers.silver_invoices import timed_sales_lines
 from tillhouse.plans.inputs import Inputs
 from tillhouse.reports import reconciliation
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
 FIRST_BUILD = datetime(2022, 12, 1)
@@ -46,18 +47,23 @@ def gold_sales_sorted_export(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, first_build: datetime = FIRST_BUILD
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first_build: datetime = FIRST_BUILD,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Upsert new loads into ``sales_refreshed`` and show which rows are new, changed or kept.
+    """Take new loads into ``sales_refreshed`` and show which rows are new, changed or kept.
 
-    If the table is missing, it is first built from the loads before ``first_build``.
+    If the table is missing, it is first built from the loads before ``first_build``, with ``buckets`` for each month.
     """
-    inputs, sales = Inputs(spark, data_dir), IncrementalGold(warehouse or Warehouse.scratch(spark), "sales_refreshed")
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    sales = IncrementalGold(warehouse, "sales_refreshed", buckets)
+    bronze = side_by_side(spark, *[partial(inputs.bronze_loads, feed, warehouse) for feed in (INVOICES, CUSTOMERS)])
     if not sales.table.exists():
-        early = F.col("load_time") < moment(first_build)
-        sales.refresh(inputs.bronze_invoices.where(early), inputs.bronze_customers.where(early))
+        sales.build_before(*bronze, first_build)
     before = sales.table.version
-    sales.refresh(inputs.bronze_invoices, inputs.bronze_customers)
+    sales.refresh(*bronze)
     return sales.read(sales.status_since(before))
 
 

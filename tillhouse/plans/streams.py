@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count
 from tillhouse.functions.money import cents
-from tillhouse.layers.gold_incremental import IncrementalGold
+from tillhouse.layers.feeds import CUSTOMERS, INVOICES
+from tillhouse.layers.gold_incremental import DEFAULT_BUCKETS, IncrementalGold
 from tillhouse.layers.silver_invoices import renamed
 from tillhouse.plans.inputs import Inputs, labelled
 from tillhouse.sources.warehouse import Warehouse
@@ -16,8 +17,9 @@ def stream_silver_invoices(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Route each bronze invoice row to silver or to quarantine, and sum up both tables by month."""
     warehouse = warehouse or Warehouse.scratch(spark)
     silver, rejected = (warehouse.table("silver_invoices", name) for name in ("invoices_live", "quarantine_live"))
-    bronze = Inputs(spark, data_dir).stream("invoices_raw")
-    invoices.route(bronze, silver, rejected, warehouse.checkpoint("invoices_live"))
+    checkpoint = warehouse.checkpoint("invoices_live")
+    bronze = Inputs(spark, data_dir).bronze_stream(INVOICES, checkpoint)
+    invoices.route(bronze, silver, rejected, checkpoint)
     columns = ["invoice_year", "invoice_month", "quantity", "load_time"]
     targets = {"silver": silver.read(), "quarantine": renamed(rejected.read())}
     stored = labelled("target", {target: rows.select(columns) for target, rows in targets.items()})
@@ -38,8 +40,9 @@ def stream_customers_upsert(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Keep one row per customer with the latest attributes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     current = warehouse.keyed_table("silver_customers", "customers_current", ["customer_id"])
-    bronze = Inputs(spark, data_dir).stream("customers_raw")
-    customers.keep_current(bronze, current, warehouse.checkpoint("customers_current"))
+    checkpoint = warehouse.checkpoint("customers_current")
+    bronze = Inputs(spark, data_dir).bronze_stream(CUSTOMERS, checkpoint)
+    customers.keep_current(bronze, current, checkpoint)
     return current.read()
 
 
@@ -48,17 +51,19 @@ def stream_scd2_customers(spark: SparkSession, data_dir: str, warehouse: Warehou
     warehouse = warehouse or Warehouse.scratch(spark)
     dimension = warehouse.keyed_table("silver_customers", "customers_live", ["customer_id"])
     deliveries = warehouse.table("silver_customers", "customers_live_deliveries")
-    bronze = Inputs(spark, data_dir).stream("customers_raw")
-    customers.keep_history(bronze, dimension, deliveries, warehouse.checkpoint("customers_live"))
+    checkpoint = warehouse.checkpoint("customers_live")
+    bronze = Inputs(spark, data_dir).bronze_stream(CUSTOMERS, checkpoint)
+    customers.keep_history(bronze, dimension, deliveries, checkpoint)
     return dimension.read()
 
 
-def stream_gold_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_gold_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep gold current from both streams, restating rows whose customer changes or arrives late."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    gold = IncrementalGold(warehouse, "sales_live")
-    bronze_invoices, bronze_customers = inputs.stream("invoices_raw"), inputs.stream("customers_raw")
-    sales.keep_gold(bronze_invoices, bronze_customers, gold, warehouse.checkpoint("sales_live"))
+    gold, checkpoint = IncrementalGold(warehouse, "sales_live", buckets), warehouse.checkpoint("sales_live")
+    sales.keep_gold(*[inputs.bronze_stream(feed, checkpoint) for feed in (INVOICES, CUSTOMERS)], gold, checkpoint)
     return gold.read()
 
 
@@ -66,8 +71,9 @@ def stream_sales_by_segment(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Keep monthly sales per country and gender for a live dashboard."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
     totals = warehouse.table("gold_sales", "segment_months")
-    bronze = inputs.stream("invoices_raw")
-    sales.keep_segment_totals(bronze, inputs.versions, totals, warehouse.checkpoint("segment_months"))
+    checkpoint = warehouse.checkpoint("segment_months")
+    bronze = inputs.bronze_stream(INVOICES, checkpoint)
+    sales.keep_segment_totals(bronze, inputs.versions, totals, checkpoint)
     return totals.read().withColumn("amount", cents("amount").cast("double"))
 
 
@@ -75,6 +81,7 @@ def stream_hourly_country_sales(spark: SparkSession, data_dir: str, warehouse: W
     """Keep sales per country and hour, counting apart the lines that come over a week late."""
     warehouse = warehouse or Warehouse.scratch(spark)
     totals = warehouse.keyed_table("gold_sales", "country_hours", sales.COUNTRY_HOUR)
-    bronze = Inputs(spark, data_dir).stream("invoices_raw")
-    sales.keep_hourly_totals(bronze, totals, warehouse.checkpoint("country_hours"))
+    checkpoint = warehouse.checkpoint("country_hours")
+    bronze = Inputs(spark, data_dir).bronze_stream(INVOICES, checkpoint)
+    sales.keep_hourly_totals(bronze, totals, checkpoint)
     return totals.read()

@@ -1,13 +1,19 @@
 """Jobs that take the archived landing files through all layers."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import moment, utc_clock
+from tillhouse.layers.bronze_schema import parse_hints
 from tillhouse.layers.feeds import CUSTOMERS, FEEDS
 from tillhouse.layers.workflow import Workflow
-from tillhouse.operators.scd2 import in_whole_seconds
+from tillhouse.operators.scd2 import in_whole_seconds, with_validity
+from tillhouse.plans.ingestion import FEBRUARY, MARCH, TEXT_IDS
 from tillhouse.plans.inputs import Inputs, Replay, labelled
 from tillhouse.sources.warehouse import Warehouse
 
@@ -21,6 +27,44 @@ def landing_to_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return replay.warehouse.gold_sales.read()
 
 
+def inferred_schema_to_gold(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, hints: str = TEXT_IDS
+) -> DataFrame:
+    """Run the workflow with bronze types inferred from the files; by default, hints keep the ids as text throughout."""
+    hinted = parse_hints(hints).items()
+    by_feed = {feed.name: ", ".join(" ".join(hint) for hint in hinted if hint[0] in feed.columns) for feed in FEEDS}
+    replay = Replay(Inputs(spark, data_dir), warehouse, by_feed, infer=True)
+    replay.deliver(*FEEDS).run()
+    return replay.warehouse.gold_sales.read()
+
+
+def scheduled_workflow_runs(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (FEBRUARY, MARCH)
+) -> DataFrame:
+    """Replay the workflow by the clock, once per period and once more with nothing new, and show what each run did."""
+    replay = Replay(Inputs(spark, data_dir))
+    warehouse, figures = replay.warehouse, []
+
+    def run(number: int) -> None:
+        silver_before = warehouse.silver_invoices.version
+        run_time = moment(replay.run())
+        label = [F.lit(number).alias("run"), run_time.alias("run_time")]
+        opened, closed = (F.count_if(F.col(name) == utc_clock(run_time)) for name in ("valid_from", "valid_until"))
+        quantity = F.coalesce(F.sum("TotalQuantity"), F.lit(0))
+        versions, gold = with_validity(warehouse.silver_customers.read()), warehouse.gold_sales.read()
+        figures.append(versions.agg(*label, opened.alias("versions_opened"), closed.alias("versions_closed")))
+        new_lines, _ = warehouse.silver_invoices.appended_since(silver_before)
+        figures.append(new_lines.agg(*label, F.count("*").alias("lines_added")))
+        figures.append(gold.agg(*label, F.count("*").alias("gold_rows"), quantity.alias("gold_quantity")))
+
+    for number, (since, before) in enumerate(pairwise([None, *cuts, None]), 1):
+        replay.deliver(*FEEDS, since=since, before=before)
+        run(number)
+    run(len(cuts) + 2)
+    parts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), figures)
+    return parts.groupBy("run", "run_time").agg(*[F.max(name).alias(name) for name in parts.columns[2:]])
+
+
 def landing_to_customer_dimension(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, second_run: datetime = SECOND_RUN
 ) -> DataFrame:

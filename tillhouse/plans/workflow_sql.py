@@ -2,27 +2,55 @@
 
 from tillhouse.plans.inputs_sql import (
     ATTRIBUTES,
+    CUSTOMER_TYPES,
     GREATEST_ATTRIBUTES_FIRST,
+    INVOICE_TYPES,
     LANDED_CUSTOMERS,
     LANDED_INVOICES,
+    bronze_rows,
     gold,
     invoice_rows,
 )
 
 
-def _latest_lines(arrived: str = "true") -> str:
+def _latest_lines(arrived: str = "true", landed: str = LANDED_CUSTOMERS) -> str:
     return f"""(
     SELECT customer_id, {ATTRIBUTES}
     FROM (SELECT CustomerID AS customer_id, CustomerName AS customer_name, email, ip_address, gender, SSN AS ssn,
                  modified_at
-          FROM {LANDED_CUSTOMERS} WHERE CustomerID IS NOT NULL AND {arrived})
+          FROM {landed} WHERE CustomerID IS NOT NULL AND {arrived})
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY modified_at DESC, {GREATEST_ATTRIBUTES_FIRST}) = 1)"""
 
 
-_LINES = f"(SELECT * EXCLUDE (Country), Country AS country FROM {invoice_rows(LANDED_INVOICES)} WHERE is_sale)"
+def _sales_lines(landed: str) -> str:
+    return f"(SELECT * EXCLUDE (Country), Country AS country FROM {invoice_rows(landed)} WHERE is_sale)"
+
+
+_LINES = _sales_lines(LANDED_INVOICES)
 
 GOLD_FROM_FILES = gold(_LINES, _latest_lines())
 
+GOLD_WITH_TEXT_IDS = gold(
+    _sales_lines(bronze_rows("invoices", INVOICE_TYPES | {"InvoiceNo": "VARCHAR", "CustomerID": "VARCHAR"})),
+    _latest_lines(landed=bronze_rows("customers", CUSTOMER_TYPES | {"CustomerID": "VARCHAR"})),
+)
+
+
+def _run(number: int, earlier: str, arrived: str) -> str:
+    changed = f"(FROM {_latest_lines(arrived)} EXCEPT FROM {_latest_lines(earlier)})"
+    return f"""
+SELECT {number} AS run, (SELECT count(*) FROM {changed}) AS versions_opened,
+       (SELECT count(*) FROM {changed} SEMI JOIN {_latest_lines(earlier)} USING (customer_id)) AS versions_closed,
+       count(*) FILTER (NOT {earlier}) AS lines_added,
+       count(DISTINCT (country, customer_id, invoice_date)) AS gold_rows,
+       coalesce(sum(quantity), 0)::BIGINT AS gold_quantity
+FROM {_LINES} WHERE {arrived}"""
+
+
+_ARRIVED = ["false", *[f"modified_at < TIMESTAMPTZ '2023-0{month}-01 00:00:00+00'" for month in (2, 3)], "true", "true"]
+# Without the run times, which only the clock knows.
+FIGURES_PER_RUN = " UNION ALL ".join(_run(number, *_ARRIVED[number - 1 : number + 1]) for number in range(1, 5))
+
 DIMENSION_FROM_FILES = f"""
 WITH runs AS (
     SELECT *, '2023-02-20 00:00:00' AS effective_date

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import ANY_FILE_AGE
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -21,6 +21,7 @@ SCHEMAS = {
         is_current boolean""",
     "invoice_files": _ARCHIVE,
     "customer_files": _ARCHIVE,
+    "erasure_requests": "customer_id bigint, requested_at timestamp",
     "group_members": "principal string, group_name string",
     "layer_grants": "layer_name string, group_name string, privilege_name string",
 }
@@ -49,14 +50,22 @@ class Dataset:
         return Warehouse.found_at(self.spark, self.folder)
 
     def read(self, name: str) -> DataFrame:
+        """A table; that of a warehouse may have further columns and other types than ``SCHEMAS`` says."""
         if self.warehouse:
-            return self._stored(name).read().select(StructType.fromDDL(SCHEMAS[name]).names)
+            return self._stored(name).read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
+    def loads(self, name: str, follower: Warehouse) -> Loads:
+        """A bronze table load by load, for the tables of a warehouse to follow."""
         if self.warehouse:
-            stream = self._stored(name).stream(maxBytesPerTrigger=BYTES_PER_BATCH)
-            return stream.select(StructType.fromDDL(SCHEMAS[name]).names)
+            return Loads.of_table(self._stored(name), follower)
+        ledger = follower.checkpoint(f"{name}_files")
+        return Loads.of_folder(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name], ledger)
+
+    def stream(self, name: str, checkpoint: str) -> DataFrame:
+        """A bronze table as the source of the stream that has this checkpoint."""
+        if self.warehouse:
+            return self._stored(name).stream(f"{checkpoint}_{name}", maxBytesPerTrigger=BYTES_PER_BATCH)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_FILE_AGE)
         # The file source takes a single file only through a pattern, hence the braces.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -1,103 +1,82 @@
 """CSV files in a landing folder and its subfolders, each read by its own header.
 
-Most files are small. Such a file is read in one piece, so its lines have their header at hand, and
-Spark packs hundreds of them into a task. Large and compressed files are read line by line instead,
-which spreads a large one over many tasks: one pass finds the headers and a second joins them to the lines.
+There is one reader for all files. A task takes pieces of files: it reads the header from the start of the file and
+then the lines that begin within the piece. Hundreds of small files thus share a task, a large one is spread over
+many, and no data line is read twice or joined to its header.
 """
 
+import io
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
-from functools import reduce
+from math import ceil, inf
+from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv
-from tillhouse.operators.skew import shuffle_width, spread_join
-from tillhouse.session import defaults
+from tillhouse.operators.skew import shuffle_width
+from tillhouse.session import byte_setting, defaults, share_package
 from tillhouse.sources import archive
-from tillhouse.sources.files import ANY_FILE_AGE, make_folder
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.files import ANY_FILE_AGE, make_folder, open_storage
 from tillhouse.sources.table import Progress
 from tillhouse.streaming.drain import drain
 
 # Bounds the list of file names that a batch is planned with, and what a restart has to do again.
 FILES_PER_BATCH = 100_000
-# The largest file that a task holds in one piece.
-SMALL_FILE_BYTES = 8 * 2**20
-COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+# A task hands on about this many bytes of whole lines at a time.
+CHUNK_BYTES = 2**22
+CODECS = {
+    ".bz2": "bz2",
+    ".deflate": "gzip",
+    ".gz": "gzip",
+    ".gzip": "gzip",
+    ".lz4": "lz4",
+    ".zst": "zstd",
+    ".zstd": "zstd",
+}
+_PIECES = pa.schema([("path", pa.string()), ("modified", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_CHUNKS = pa.schema([("path", pa.string()), ("modified", pa.int64()), ("header", pa.binary()), ("text", pa.binary())])
 
 
 class CsvFiles:
-    """The headers and data lines of some files in a folder, which are given as their sizes by path."""
+    """The headers and data lines of some files in a folder, each given as its path, size and time in microseconds."""
 
-    def __init__(self, spark: SparkSession, folder: str, sizes: dict[str, int]):
-        small, large = [], []
-        for path, size in sizes.items():
-            literal_pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-            (large if size > SMALL_FILE_BYTES or path.endswith(COMPRESSED) else small).append(literal_pattern)
-        kinds = {_SmallFiles: small, _LargeFiles: large}
-        self._parts = [kind(spark, folder, paths) for kind, paths in kinds.items() if paths]
+    def __init__(self, spark: SparkSession, folder: str, listing: list[tuple[str, int, int]]):
+        self._spark, self._folder, self._listing = spark, folder, listing
 
     def columns(self) -> DataFrame:
         """One row per file and header name: file_name, modified_at, position (from 0) and column_name."""
-        headers = reduce(DataFrame.unionByName, [part.headers() for part in self._parts])
+        headers = self._read([(path, modified, 0, 0) for path, _, modified in self._listing])
         names = headers.select("*", F.explode_outer(F.array_distinct("header")).alias("column_name"))
         position = (F.array_position("header", F.col("column_name")) - 1).cast("int").alias("position")
         return names.where(F.col("column_name").isNotNull()).select("file_name", "modified_at", position, "column_name")
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per data line: file_name, modified_at, fields, and ``per_file`` expressions of ``header``."""
-        columns = ["file_name", "modified_at", csv.fields(F.col("line")).alias("fields"), *per_file]
-        return reduce(DataFrame.unionByName, [part.data_lines(per_file).select(columns) for part in self._parts])
-
-
-class _SmallFiles:
-    """Files that are read in one piece each.
-
-    Their arrays are taken apart by outer generators only. Before an inner one, Spark would split
-    each file once more to test whether it is empty.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, paths: list[str]):
-        files = spark.read.format("binaryFile").load(paths)
-        origin = _origin(folder, F.col("path"), F.col("modificationTime"))
-        split = files.select(*origin, csv.lines(F.col("content").cast("string")).alias("lines"))
-        self._files = split.withColumn("header", csv.header_names(F.get("lines", 0)))
-
-    def headers(self) -> DataFrame:
-        return self._files.drop("lines")
-
-    def data_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        lines = self._files.withColumns(per_file).select("*", F.posexplode_outer("lines").alias("line_no", "line"))
-        return lines.where(F.col("line_no") > 0)
-
-
-class _LargeFiles:
-    """Files that are read line by line, in as many splits as their size calls for."""
-
-    def __init__(self, spark: SparkSession, folder: str, paths: list[str]):
-        lines = spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-            F.col("_metadata.file_block_start").alias("split"),
-            _without_return(F.col("value")).alias("line"),
+        step, pieces = byte_setting(self._spark, "spark.sql.files.maxPartitionBytes"), []
+        for path, size, modified in self._listing:
+            spans = [(0, None)] if _codec(path) else [(start, start + step) for start in range(0, size, step)]
+            pieces += [(path, modified, *span) for span in spans]
+        chunks = self._read(pieces, tasks=ceil(sum(size for _, size, _ in self._listing) / step))
+        lines = chunks.withColumns(per_file).withColumn("line", F.explode_outer(csv.split_lines(F.col("text"))))
+        fields = csv.fields(F.col("line")).alias("fields")
+        return lines.where(~csv.is_blank(F.col("line"))).select("file_name", "modified_at", fields, *per_file)
+
+    def _read(self, pieces: list[tuple], tasks: int = 1) -> DataFrame:
+        """Rows of file_name, modified_at, ``header`` and a ``text`` of whole lines; at least one for each piece."""
+        share_package(self._spark)
+        work = self._spark.createDataFrame(pa.table(list(zip(*pieces)), schema=_PIECES))
+        if tasks > self._spark.sparkContext.defaultParallelism:
+            work = work.repartition(tasks)
+        chunks = work.mapInArrow(_read_pieces, "path string, modified long, header binary, text binary")
+        return chunks.select(
+            *_origin(self._folder, F.col("path"), F.timestamp_micros("modified")),
+            csv.header_names(F.col("header").cast("string")).alias("header"),
+            F.col("text").cast("string"),
         )
-        # The splits are fixed and each is read in file order, so both passes and any retry number lines alike.
-        self._lines = lines.withColumn("line_id", F.monotonically_increasing_id()).where(~csv.is_blank(F.col("line")))
-        first = self._lines.groupBy("file").agg(F.min(F.struct("split", "line_id", "line", "file_time")).alias("top"))
-        origin = _origin(folder, F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), F.col("top.file_time"))
-        header = csv.header_names(F.col("top.line")).alias("header")
-        self._headers = stage(first.select("file", *origin, header, F.col("top.line_id").alias("header_id")))
-
-    def headers(self) -> DataFrame:
-        return self._headers.drop("file", "header_id")
-
-    def data_lines(self, per_file: dict[str, Column]) -> DataFrame:
-        headers = self._headers.withColumns(per_file).drop("header")
-        lines = spread_join(self._lines.select("file", "line_id", "line"), headers, "file")
-        return lines.where(F.col("line_id") != F.col("header_id"))
 
 
 def drain_files(
@@ -110,20 +89,20 @@ def drain_files(
     """Stream the files of a folder that the checkpoint hasn't seen to ``write``, in batches of whole files."""
     folder = make_folder(spark, folder)
 
-    def write_batch(listing: DataFrame, progress: Progress) -> None:
+    def write_batch(batch: DataFrame, progress: Progress) -> None:
         # Next to a name like 'sales[1].csv', Spark's stream repeats the other files. Here each counts once.
-        if sizes := dict(listing.collect()):
-            with _fixed_splits(listing.sparkSession):
-                write(CsvFiles(listing.sparkSession, folder, sizes), progress)
+        if listing := sorted({file for file in batch.collect() if file.length}):
+            write(CsvFiles(batch.sparkSession, folder, listing), progress)
 
     reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     with tuned_for_small_files(spark):
-        drain(reader.load(folder, recursiveFileLookup=True).select("path", "length"), checkpoint, write_batch)
+        arrivals = reader.load(folder, recursiveFileLookup=True)
+        drain(arrivals.select("path", "length", F.unix_micros("modificationTime")), checkpoint, write_batch)
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Left alone, Spark looks up each file in a task of its own and reads no more than 32 files per task."""
+    """Left alone, Spark looks up each file in a task of its own and lists no more than 32 files per task."""
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark)),
         "spark.sql.files.openCostInBytes": "256k",
@@ -131,11 +110,6 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager:
     return defaults(spark, settings)
 
 
-def _fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """Left alone, Spark splits files by the number of executors, which can change between two passes."""
-    return defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
-
-
 def _origin(folder: str, path: Column, modified: Column) -> list[Column]:
     """``file_name``, the path within the folder, and ``modified_at``; a restored file keeps its original ones."""
     depth = len(re.findall("[^/]+", folder))
@@ -146,6 +120,46 @@ def _origin(folder: str, path: Column, modified: Column) -> list[Column]:
     ]
 
 
-def _without_return(line: Column) -> Column:
-    """A line without the CR of a CRLF ending. Cutting bytes spares Spark from counting characters."""
-    return F.substring(line.cast("binary"), 1, F.octet_length(line) - line.endswith("\r").cast("int")).cast("string")
+def _codec(path: str) -> str | None:
+    return CODECS.get(PurePosixPath(path).suffix)
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        for header, text in _chunks(piece["path"], piece["start"], piece["end"]):
+            rows.append(dict(piece, header=header, text=text))
+            size += len(text)
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
+
+
+def _chunks(address: str, start: int, end: int | None) -> Iterator[tuple[bytes | None, bytes]]:
+    """A file's header line with each chunk of the data lines that begin at or after ``start`` and before ``end``."""
+    storage, path = open_storage(address)
+    source = storage.open_input_stream(path, _codec(path)) if _codec(path) else storage.open_input_file(path)
+    with io.BufferedReader(source) as file:
+        header, position = _header(file)
+        if start > position:
+            position = file.seek(start - 1) + len(file.readline())
+        left = inf if end is None else end - position
+        while True:
+            text = file.read(min(CHUNK_BYTES, left - 1)) + file.readline() if left > 0 else b""
+            yield header, text
+            left -= len(text)
+            if left <= 0 or not file.peek(1):
+                return
+
+
+def _header(file: io.BufferedReader) -> tuple[bytes | None, int]:
+    """The first line that isn't blank, without its ending or a byte order mark, and the position after it."""
+    position = 0
+    for line in file:
+        text = line.removeprefix(b"" if position else csv.BYTE_ORDER_MARK.encode())
+        text = text.removesuffix(b"\r\n").removesuffix(b"\n")
+        position += len(line)
+        if text.strip(b" "):
+            return text, position
+    return None, position

@@ -1,22 +1,86 @@
-"""Incremental reads of a bronze table that is kept elsewhere and known only by its ``load_time`` stamps."""
+"""Incremental reads of bronze, by commit or by file and never by ``load_time``, so a late or old load isn't missed.
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Every job that feeds a table from the same bronze records its progress under the same key, so it doesn't matter which
+of them runs, or how often: each row is taken in once.
+"""
 
-from tillhouse.sources.table import Progress, Table
+import json
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
-# The first instant of the year 1, in microseconds: the position of a table that has seen no load.
-BEFORE_ALL_LOADS = -62_135_596_800_000_000
+from tillhouse.sources import files
+from tillhouse.sources.table import Progress, Table
+from tillhouse.sources.warehouse import Warehouse
 
 
-def unapplied_loads(bronze: DataFrame, target: Table, source: str) -> tuple[DataFrame, Progress]:
-    """The rows loaded after those that a table has taken in, and the progress to write them with.
+@dataclass(frozen=True)
+class Loads:
+    """A source as it is now. ``since(n)`` gives the rows of the loads after the n-th, up to ``version``.
 
-    Each load must appear at once and with a later stamp than the loads before it.
+    If the source has been rewritten, the load ``first`` holds all that came before it.
     """
-    applied = target.position(source)
-    load_time = F.col("load_time")
-    if applied is not None:
-        bronze = bronze.where(load_time > F.timestamp_micros(F.lit(applied)))
-    newest = bronze.agg(F.coalesce(F.unix_micros(F.max(load_time)), F.lit(applied), F.lit(BEFORE_ALL_LOADS))).first()[0]
-    return bronze.where(load_time <= F.timestamp_micros(F.lit(newest))), {source: newest}
+
+    key: str
+    version: int
+    since: Callable[[int], DataFrame]
+    first: int = 1
+
+    @classmethod
+    def of_table(cls, table: Table, home: Warehouse) -> "Loads":
+        """The commits of a table, for the tables of a warehouse to follow."""
+        version, key = table.version, table.location.removeprefix(f"{home.root}/")
+        return cls(key, version, lambda after: table.appended_since(after, version)[0], table.first_version)
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, path: str, schema: str, ledger: str) -> "Loads":
+        """The files of a Parquet table that is kept elsewhere. They must appear complete and never change.
+
+        The files that the ``ledger`` folder doesn't list yet are entered there as the next load.
+        """
+        entries = [name for name in files.names_in(spark, ledger) if name.isdigit()]
+        loads = [json.loads(files.read_text(spark, f"{ledger}/{name}")) for name in entries]
+        known = {file: size for load in loads for file, size in load.items()}
+        present = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+        if changed := [file for file, size in present.items() if known.get(file, size) != size]:
+            raise ValueError(f"{changed[0]} has changed since it was loaded; new rows must come in new files")
+        if new := {file: size for file, size in present.items() if file not in known}:
+            loads.append(new)
+            files.write_text(spark, draft := f"{ledger}/_{uuid4().hex}", json.dumps(new))
+            files.rename(spark, draft, f"{ledger}/{len(loads):08d}")
+
+        def since(after: int) -> DataFrame:
+            patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for load in loads[after:] for file in load]
+            in_subfolders = any("=" in name for name in files.names_in(spark, path))
+            return spark.read.schema(schema).options(**{"basePath": path} if in_subfolders else {}).parquet(*patterns)
+
+        return cls(ledger.rpartition("/")[2], len(loads), since)
+
+    @property
+    def progress(self) -> Progress:
+        """What a table records with the rows that it takes from ``unread_by``."""
+        return {self.key: self.version}
+
+    def unread_by(self, table: Table) -> DataFrame:
+        """The rows that a table hasn't taken in; all of them if they were ``rewritten_for`` it."""
+        return self.since(0 if self.rewritten_for(table) else table.position(self.key) or 0)
+
+    def rewritten_for(self, table: Table) -> bool:
+        """Whether rows that a table has taken in have been rewritten since, so that it has to start over."""
+        return 0 < (table.position(self.key) or 0) < self.first
+
+    def carried_over(self, table: Table) -> Progress:
+        """The progress of a table that was up to date before the last rewrite and gets the same correction."""
+        return {self.key: self.first} if self.first > 1 and table.position(self.key) == self.first - 1 else {}
+
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> "Loads":
+        """The same loads with their rows changed."""
+        return replace(self, since=lambda after: change(self.since(after)))
+
+    def copy_to(self, table: Table) -> None:
+        """Bring a table that holds just these rows up to date."""
+        write = table.replace if self.rewritten_for(table) else table.append
+        write(self.unread_by(table), self.progress)

@@ -9,8 +9,8 @@ A table has one writer at a time and needs storage that renames folders atomical
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ COMMIT_NOTE = "_commit.json"
 
 Progress = dict[str, int]
 
+# The folders that this process has written, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def _commit_name(commit: int) -> str:
     return f"{COMMIT_COLUMN}={commit}"
@@ -35,6 +38,7 @@ class _State:
     schema: StructType | None = None
     progress: Progress = field(default_factory=dict)
     keys: Sequence[str] = ()
+    partitioning: Sequence[str] = ()
 
     @property
     def version(self) -> int:
@@ -60,6 +64,36 @@ def drop_from_catalog(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+def put_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let a name stand for a query, in place of any view or external table that it stood for."""
+    kind = _replaceable_kind(spark, name)
+    if kind == "EXTERNAL":
+        drop_from_catalog(spark, name)
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
+
+
+def _replaceable_kind(spark: SparkSession, name: str) -> str | None:
+    kind = _catalog_kind(spark, name)
+    if kind == "MANAGED":
+        raise ValueError(f"the name {name} is taken by a managed table")
+    return kind
+
+
+class Rules:
+    """What a table's owner imposes on it; as it stands here, nothing."""
+
+    def screened(self, rows: DataFrame) -> DataFrame:
+        """The rows as they may be stored."""
+        return rows
+
+    def stored_name(self, table: "Table") -> str:
+        """The name under which the catalog has the rows as they are stored."""
+        return table.name
+
+    def publish(self, table: "Table") -> None:
+        """If that is not the table's own name, put what readers may see under its own."""
+
+
 class Table:
     """A table that is appended to or replaced as a whole.
 
@@ -68,11 +102,13 @@ class Table:
     """
 
     keys: Sequence[str] = ()
+    partitioning: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, rules: Rules = Rules()):
         self.spark = spark
         self.name = name
         self.location = location
+        self.rules = rules
 
     def exists(self) -> bool:
         return bool(self._generations())
@@ -82,6 +118,17 @@ class Table:
         """The number of commits so far."""
         return self._state().version
 
+    @property
+    def first_version(self) -> int:
+        """The version in which the table was last written as a whole."""
+        return min(self._state().commits, default=1)
+
+    @property
+    def layout(self) -> tuple[Sequence[str], Sequence[str]]:
+        """The keys and the partition columns that the table was written with."""
+        state = self._state()
+        return state.keys, state.partitioning
+
     @property
     def schema(self) -> StructType | None:
         """The stored schema; None before the first commit."""
@@ -99,16 +146,24 @@ class Table:
         """The rows as they are now; later writes don't affect the result."""
         return self._scan(self._existing())
 
-    def appended_since(self, version: int) -> tuple[DataFrame, int]:
-        """The rows committed after a version, and the version that they lead to."""
+    def appended_since(self, version: int, through: int | None = None) -> tuple[DataFrame, int]:
+        """The rows committed after a version, by default up to the latest, and the version that they lead to."""
         state = self._existing()
-        if 0 < version < state.commits[0]:
+        state = replace(state, commits=tuple(n for n in state.commits if through is None or n <= through))
+        if not state.commits or 0 < version < state.commits[0]:
             raise ValueError(f"{self.name} was replaced after version {version}; rebuild the tables that follow it")
         return self._scan(state, after=version), state.version
 
-    def stream(self, **options) -> DataFrame:
-        """Follow the appends to the table as a stream, with any options of Spark's file source."""
+    def stream(self, bookmark: str | None = None, **options) -> DataFrame:
+        """Follow the appends to the table as a stream, with any options of Spark's file source.
+
+        To a stream, the rows of a replaced table would all be new again. With a ``bookmark`` folder, it fails instead.
+        """
         state = self._existing()
+        if bookmark:
+            if files.names_in(self.spark, bookmark) not in ([], [str(state.commits[0])]):
+                raise ValueError(f"{self.name} was replaced after this stream began; a full refresh starts it anew")
+            files.make_folder(self.spark, f"{bookmark}/{state.commits[0]}")
         reader = self.spark.readStream.schema(state.schema).options(**files.ANY_FILE_AGE | options)
         return reader.parquet(f"{state.generation}/*")
 
@@ -126,30 +181,44 @@ class Table:
             raise ValueError(f"the rows lack or retype these columns of {self.name}: {', '.join(lost)}")
         self._commit(state, rows, progress, replacing=not state.commits)
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: Progress | None = None, order: Sequence[str] = ()) -> None:
         """Swap the whole content for the given rows, which may be derived from the table itself."""
-        self._commit(self._state(), rows, progress, replacing=True)
+        write = (lambda screened, folder: self._write(screened.orderBy(*order), folder)) if order else None
+        self._commit(self._state(), rows, progress, True, write)
+
+    def note(self, progress: Progress) -> None:
+        """Record progress that takes no change of the rows."""
+        if progress:
+            self.append(self.read().limit(0), progress)
 
     def register(self) -> None:
-        """Point the table's name in the catalog at its present content."""
-        state, catalog = self._existing(), self.spark.catalog
-        columns = [(column.name, column.dataType.simpleString()) for column in state.schema]
-        kind = _catalog_kind(self.spark, self.name)
-        if kind == "MANAGED":
-            raise ValueError(f"the name {self.name} is taken by a managed table")
-        if kind == "EXTERNAL" and self.spark.table(self.name).dtypes == columns:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{folder}}", folder=state.generation)
-            catalog.refreshTable(self.name)
-        else:
-            drop_from_catalog(self.spark, self.name)
-            catalog.createTable(self.name, state.generation, "parquet", state.schema, recursiveFileLookup="true")
+        """Point the table's name in the catalog at its present content, as far as its rules let readers see it."""
+        self._register_as(self.rules.stored_name(self))
+        self.rules.publish(self)
 
     def obsolete_folders(self) -> list[str]:
         """Replaced generations and the leavings of failed writes: what no new reader will open."""
         live = self._generations()[-1:]
         return [f"{self.location}/{name}" for name in files.names_in(self.spark, self.location) if name not in live]
 
-    def _commit(self, state: _State, rows: DataFrame, progress: Progress | None, replacing: bool) -> None:
+    def remove_own_obsolete_folders(self) -> None:
+        """Delete what this process has written to the ``obsolete_folders``. Readers that still use it will fail."""
+        obsolete = tuple(f"{folder}/" for folder in self.obsolete_folders())
+        for folder in sorted((own for own in list(_own_folders) if f"{own}/".startswith(obsolete)), reverse=True):
+            # Another process may have added commits to a generation that this one began.
+            if not (folder.rpartition("/")[2].isdigit() and files.names_in(self.spark, folder)):
+                file_system, own_folder = files.locate(self.spark, folder)
+                file_system.delete(own_folder, True)
+                _own_folders.discard(folder)
+
+    def _commit(
+        self,
+        state: _State,
+        rows: DataFrame,
+        progress: Progress | None,
+        replacing: bool,
+        write: Callable[[DataFrame, str], None] | None = None,
+    ) -> None:
         if state.has_reached(progress):
             return
         commit, pending = state.version + 1, f"{self.location}/_pending-{uuid4().hex}"
@@ -157,13 +226,28 @@ class Table:
             folder, target = f"{pending}/{_commit_name(commit)}", f"{self.location}/{commit:08d}"
         else:
             folder, target = pending, f"{state.generation}/{_commit_name(commit)}"
-        reached = state.progress | (progress or {})
-        note = {"schema": rows.schema.toNullable().jsonValue(), "progress": reached, "keys": self.keys}
-        rows.write.parquet(folder)
+        note = {"schema": rows.schema.toNullable().jsonValue(), "progress": state.progress | (progress or {})}
+        note |= {"keys": self.keys, "partitioning": self.partitioning}
+        _own_folders.add(pending)
+        (write or self._write)(self.rules.screened(rows), folder)
         files.write_text(self.spark, f"{folder}/{COMMIT_NOTE}", json.dumps(note))
         files.rename(self.spark, pending, target)
+        _own_folders.update([target, folder.replace(pending, target)])
         self.register()
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _register_as(self, name: str) -> None:
+        state, catalog = self._existing(), self.spark.catalog
+        columns = [(column.name, column.dataType.simpleString()) for column in state.schema]
+        if _replaceable_kind(self.spark, name) == "EXTERNAL" and self.spark.table(name).dtypes == columns:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=state.generation)
+            catalog.refreshTable(name)
+        else:
+            drop_from_catalog(self.spark, name)
+            catalog.createTable(name, state.generation, "parquet", state.schema, recursiveFileLookup="true")
+
     def _scan(self, state: _State, after: int = 0, **options) -> DataFrame:
         return self.spark.read.schema(state.schema).options(**options).parquet(*state.folders(after))
 
@@ -178,7 +262,7 @@ class Table:
         numbers = [name.removeprefix(f"{COMMIT_COLUMN}=") for name in files.names_in(self.spark, generation)]
         commits = tuple(sorted(int(number) for number in numbers if number.isdigit()))
         note = json.loads(files.read_text(self.spark, f"{generation}/{_commit_name(commits[-1])}/{COMMIT_NOTE}"))
-        return _State(generation, commits, StructType.fromJson(note["schema"]), note["progress"], note["keys"])
+        return _State(generation, commits, StructType.fromJson(note.pop("schema")), **note)
 
     def _existing(self) -> _State:
         state = self._state()
@@ -197,8 +281,8 @@ class KeyedTable(Table):
 
     MAX_UPSERTS = 8
 
-    def __init__(self, spark: SparkSession, name: str, location: str, keys: Sequence[str]):
-        super().__init__(spark, name, location)
+    def __init__(self, spark: SparkSession, name: str, location: str, rules: Rules, keys: Sequence[str]):
+        super().__init__(spark, name, location, rules)
         self.keys = keys
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -216,31 +300,21 @@ class KeyedTable(Table):
         state = self._existing()
         if len(state.commits) == 1:
             return self._scan(state)
-        written = self._scan(state, basePath=state.generation)
-        return self.spark.sql(self._latest_per_key("{written}", state), written=written)
+        # Scanned apart, the upserts have a size of their own, by which Spark can broadcast their keys.
+        written, upserts = (self._scan(state, after, basePath=state.generation) for after in (0, state.commits[0]))
+        return self.spark.sql(self._latest_per_key("{written}", "{upserts}", state), written=written, upserts=upserts)
 
-    def register(self) -> None:
+    def _register_as(self, name: str) -> None:
         state = self._existing()
-        query = f"SELECT * FROM parquet.`{state.folders()[0]}`"
-        if len(state.commits) > 1:
-            query = self._latest_per_key(f"parquet.`{state.generation}`", state)
-        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
+        query, generation = f"SELECT * FROM parquet.`{state.folders()[0]}`", f"parquet.`{state.generation}`"
+        put_view(self.spark, name, self._latest_per_key(generation, generation, state) if state.commits[1:] else query)
 
-    def _latest_per_key(self, relation: str, state: _State) -> str:
+    def _latest_per_key(self, written: str, upserts: str, state: _State) -> str:
         """SQL for those rows of a generation whose key no later commit has."""
         keys, same_key = ", ".join(self.keys), " AND ".join(f"written.{key} <=> upserted.{key}" for key in self.keys)
         return f"""
-            WITH written AS (SELECT * FROM {relation}),
-            upserted AS (
+            WITH upserted AS (
                 SELECT {keys}, max({COMMIT_COLUMN}) AS last_commit_no
-                FROM written WHERE {COMMIT_COLUMN} > {state.commits[0]} GROUP BY {keys})
+                FROM {upserts} WHERE {COMMIT_COLUMN} > {state.commits[0]} GROUP BY {keys})
             SELECT * EXCEPT ({COMMIT_COLUMN})
-            FROM written LEFT ANTI JOIN upserted ON {same_key} AND {COMMIT_COLUMN} < last_commit_no"""
-
-
-def open_table(spark: SparkSession, name: str, location: str) -> Table:
-    """A stored table as the kind that it was written as."""
-    table = Table(spark, name, location)
-    keys = table._state().keys
-    return KeyedTable(spark, name, location, keys) if keys else table
+            FROM {written} AS written LEFT ANTI JOIN upserted ON {same_key} AND {COMMIT_COLUMN} < last_commit_no"""

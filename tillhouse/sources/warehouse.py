@@ -1,18 +1,24 @@
 """The databases and tables of the three layers under one root folder."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import files
+from tillhouse.sources import files, policies
+from tillhouse.sources.partitioned import PartitionedTable
 from tillhouse.sources.scratch import scratch_path, when_done
-from tillhouse.sources.table import KeyedTable, Table, drop_from_catalog, open_table
+from tillhouse.sources.table import KeyedTable, Rules, Table, drop_from_catalog, put_view
 
 LAYER_DATABASES = ("bronze_customers", "bronze_invoices", "silver_customers", "silver_invoices", "gold_sales")
 ACCESS_DATABASE = "access"
 DATABASES = (*LAYER_DATABASES, ACCESS_DATABASE)
+# Once a warehouse is governed, the views under its tables' names read the stored rows from this database.
+UNGOVERNED_DATABASE = "ungoverned"
+# These object stores rename a folder file by file, so a reader could see half a commit.
+WITHOUT_ATOMIC_RENAME = ("cos", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs")
 
 
 class Warehouse:
@@ -21,9 +27,14 @@ class Warehouse:
     Layer tables and progress live in ``<root>/builds/<number>``; a reset starts the next build.
     Memberships and grants live beside the builds and outlast a reset. ``prefix`` is put before
     every database name, so that several warehouses can share a catalog.
+
+    Object stores that don't rename folders atomically are refused, unless ``trust_renames`` is set.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", trust_renames: bool = False):
+        scheme = (root if "://" in root else files.make_folder(spark, root)).partition(":")[0]
+        if scheme.lower() in WITHOUT_ATOMIC_RENAME and not trust_renames:
+            raise ValueError(f"a warehouse needs storage that renames folders atomically, which {scheme} doesn't")
         self.spark = spark
         self.root = files.make_folder(spark, root)
         self.prefix = prefix
@@ -31,17 +42,17 @@ class Warehouse:
     @classmethod
     def found_at(cls, spark: SparkSession, root: str) -> "Warehouse | None":
         """The warehouse that has been written to a folder; None if the folder holds something else."""
-        return cls(spark, root) if files.names_in(spark, f"{root}/builds") else None
+        return cls(spark, root, trust_renames=True) if files.names_in(spark, f"{root}/builds") else None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder, for runs that must not touch a real one.
 
-        If it is made within a ``working_space``, it goes with it.
+        If it is made within a ``working_space``, it goes with it. Nobody else reads it, so any storage will do.
         """
         prefix = f"scratch_{uuid4().hex[:12]}_"
-        warehouse = cls(spark, scratch_path(spark, "warehouse"), prefix)
-        for database in DATABASES:
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), prefix, trust_renames=True)
+        for database in (*DATABASES, UNGOVERNED_DATABASE):
             when_done(partial(spark.sql, f"DROP DATABASE IF EXISTS {prefix}{database} CASCADE"))
         return warehouse
 
@@ -57,6 +68,10 @@ class Warehouse:
     def silver_customers(self) -> KeyedTable:
         return self.keyed_table("silver_customers", "customers_scd", ["customer_id"])
 
+    @property
+    def latest_customers(self) -> KeyedTable:
+        return self.keyed_table("silver_customers", "latest_records", ["customer_id"])
+
     @property
     def silver_invoices(self) -> Table:
         return self.table("silver_invoices", "invoices")
@@ -79,20 +94,32 @@ class Warehouse:
     def layer_grants(self) -> Table:
         return self.table(ACCESS_DATABASE, "layer_grants")
 
+    @property
+    def erased_customers(self) -> Table:
+        return self.table(ACCESS_DATABASE, "erased_customers")
+
     def bronze(self, feed: str) -> Table:
         return self.table(f"bronze_{feed}", f"{feed}_raw")
 
     def table(self, database: str, name: str) -> Table:
-        self._create_database(database)
-        return Table(self.spark, *self._name_and_location(database, name))
+        self.create_database(database)
+        return Table(*self._place(database, name))
 
     def keyed_table(self, database: str, name: str, keys: list[str]) -> KeyedTable:
-        self._create_database(database)
-        return KeyedTable(self.spark, *self._name_and_location(database, name), keys)
+        self.create_database(database)
+        return KeyedTable(*self._place(database, name), keys)
+
+    def partitioned_table(self, database: str, name: str, partitioning: list[str]) -> PartitionedTable:
+        self.create_database(database)
+        return PartitionedTable(*self._place(database, name), partitioning)
 
     def open(self, database: str, name: str) -> Table:
-        """A table that some job has written, keyed or not. Opening it doesn't touch the catalog."""
-        return open_table(self.spark, *self._name_and_location(database, name))
+        """A table as the kind that some job has written it as. Opening it doesn't touch the catalog."""
+        place = self._place(database, name)
+        keys, partitioning = Table(*place).layout
+        if partitioning:
+            return PartitionedTable(*place, partitioning)
+        return KeyedTable(*place, keys) if keys else Table(*place)
 
     def stored_tables(self, *databases: str) -> list[Table]:
         """The tables that have been written to some databases, by default to any."""
@@ -105,7 +132,13 @@ class Warehouse:
     def create_databases(self) -> None:
         """Create the databases of all layers that are missing."""
         for database in DATABASES:
-            self._create_database(database)
+            self.create_database(database)
+
+    def create_database(self, database: str) -> None:
+        """Create one database if it is missing."""
+        if not self.spark.catalog.databaseExists(self.prefix + database):
+            statement = f"CREATE DATABASE IF NOT EXISTS {self.prefix}{database} LOCATION {{folder}}"
+            self.spark.sql(statement, folder=f"{self.root}/databases/{database}")
 
     def register_tables(self) -> None:
         """Enter the databases and stored tables into the session's catalog, which without a metastore starts empty."""
@@ -121,35 +154,79 @@ class Warehouse:
         """
         files.make_folder(self.spark, self._build_folder(self._build() + 1))
         self.create_databases()
-        for database in (self.prefix + name for name in LAYER_DATABASES):
+        self.create_database(UNGOVERNED_DATABASE)
+        for database in (self.prefix + name for name in (*LAYER_DATABASES, UNGOVERNED_DATABASE)):
             for entry in self.spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
                 drop_from_catalog(self.spark, f"{database}.{entry.tableName}")
 
+    def abandoned_builds(self) -> list[str]:
+        """The folders of the builds before the last reset."""
+        builds = [f"{self.root}/builds/{name}" for name in files.names_in(self.spark, f"{self.root}/builds")]
+        return [build for build in map(self._build_folder, range(1, self._build())) if build in builds]
+
     def obsolete_folders(self) -> list[str]:
         """Abandoned builds, replaced tables and failed writes, which can go once no job or query is running."""
-        builds = [f"{self.root}/builds/{name}" for name in files.names_in(self.spark, f"{self.root}/builds")]
-        abandoned = [build for build in map(self._build_folder, range(1, self._build())) if build in builds]
-        return abandoned + [folder for table in self._begun_tables(DATABASES) for folder in table.obsolete_folders()]
+        tables = self._begun_tables(DATABASES)
+        return self.abandoned_builds() + [folder for table in tables for folder in table.obsolete_folders()]
 
     def _begun_tables(self, databases: Sequence[str]) -> list[Table]:
         folders = {database: files.names_in(self.spark, self._database_folder(database)) for database in databases}
         return [self.open(database, name) for database, names in folders.items() for name in names]
 
-    def _name_and_location(self, database: str, name: str) -> tuple[str, str]:
-        return f"{self.prefix}{database}.{name}", f"{self._database_folder(database)}/{name}"
+    def _place(self, database: str, name: str) -> tuple[SparkSession, str, str, Rules]:
+        rules = LayerRules(self, database) if database in LAYER_DATABASES else Rules()
+        return self.spark, f"{self.prefix}{database}.{name}", f"{self._database_folder(database)}/{name}", rules
 
     def _database_folder(self, database: str) -> str:
         home = self.root if database == ACCESS_DATABASE else self._build_folder(self._build())
         return f"{home}/{database}"
 
-    def _create_database(self, database: str) -> None:
-        if not self.spark.catalog.databaseExists(self.prefix + database):
-            statement = f"CREATE DATABASE IF NOT EXISTS {self.prefix}{database} LOCATION {{folder}}"
-            self.spark.sql(statement, folder=f"{self.root}/databases/{database}")
-
     def _build(self) -> int:
         names = files.names_in(self.spark, f"{self.root}/builds")
         return max((int(name) for name in names if name.isdigit()), default=1)
 
     def _build_folder(self, build: int) -> str:
         return f"{self.root}/builds/{build:04d}"
+
+
+@dataclass(frozen=True)
+class LayerRules(Rules):
+    """Keeps erased values out of a layer's tables and, once memberships are stored, governs the tables' own names."""
+
+    warehouse: Warehouse
+    database: str
+
+    def screened(self, rows: DataFrame) -> DataFrame:
+        erased = policies.customer_key(rows.columns) and self._access_table("erased_customers")
+        return policies.without_erased(rows, erased.read()) if erased else rows
+
+    def stored_name(self, table: Table) -> str:
+        if not self._access_table("group_members"):
+            return table.name
+        self.warehouse.create_database(UNGOVERNED_DATABASE)
+        return f"{self.warehouse.prefix}{UNGOVERNED_DATABASE}.{self.database}__{table.name.partition('.')[2]}"
+
+    def publish(self, table: Table) -> None:
+        if self._access_table("group_members"):
+            put_view(table.spark, table.name, self.query(table))
+
+    def query(self, table: Table, reader: str | None = None) -> str:
+        """SQL for the table as a principal sees it, by default whoever runs it. Stored grants are enforced."""
+        groups = policies.groups_of(reader, self._registered(self.warehouse.group_members))
+        admitted = "true"
+        if self._access_table("layer_grants"):
+            layer = self.database.partition("_")[0]
+            admitted = policies.admission(layer, groups, self._registered(self.warehouse.layer_grants))
+        columns = table.schema.names
+        policy = policies.POLICIES[self.database].fitted_to(columns)
+        return policy.query(self.stored_name(table), columns, groups, admitted)
+
+    def _access_table(self, name: str) -> Table | None:
+        table = self.warehouse.open(ACCESS_DATABASE, name)
+        return table if table.exists() else None
+
+    @staticmethod
+    def _registered(table: Table) -> str:
+        if not table.spark.catalog.tableExists(table.name):
+            table.register()
+        return table.name

@@ -7,7 +7,6 @@ from tillhouse.functions.measures import added_up, line_count, line_sums
 from tillhouse.functions.money import cents_or_zero, sales_total
 from tillhouse.functions.times import utc_clock, utc_instant
 from tillhouse.layers.gold_incremental import IncrementalGold
-from tillhouse.layers.silver_customers import records
 from tillhouse.layers.silver_invoices import dated, sales_lines, timed_sales_lines
 from tillhouse.sources.table import KeyedTable, Progress, Table
 from tillhouse.streaming.drain import drain
@@ -18,7 +17,7 @@ COUNTRY_HOUR = ["country", "hour_start"]
 
 def keep_gold(bronze_invoices: DataFrame, bronze_customers: DataFrame, gold: IncrementalGold, checkpoint: str) -> None:
     """Feed gold from both streams. They take turns, since a table has one writer at a time."""
-    drain(records(bronze_customers), f"{checkpoint}/customers", gold.add_records)
+    drain(bronze_customers, f"{checkpoint}/customers", gold.add_records)
     lines = sales_lines(bronze_invoices).select("country", "customer_id", "invoice_date", "quantity", "unit_price")
     drain(lines, f"{checkpoint}/invoices", gold.add_lines)
 
