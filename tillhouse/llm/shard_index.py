@@ -19,8 +19,7 @@ import pyarrow as pa
 
 from tillhouse.llm.columns import offsets_of
 
-_BLOCK_BITS = 2
-BLOCK_DOCUMENTS = 2**_BLOCK_BITS
+BLOCK_DOCUMENTS = 4
 # A list lags if it holds at least one in this many of the shard's documents.
 LAGGING_SHARE = 8
 # Scores are whole multiples of this, so that their sums are exact and neither order nor sharding can break a tie.
@@ -63,18 +62,22 @@ def joint_vocabulary(segments: list[Segment]) -> tuple[pa.Array, np.ndarray, lis
 
 
 class ShardIndex:
-    """Posting lists with BM25 scores. Documents are numbered by length, so that a block's scores are alike.
+    """Posting lists with BM25 scores. A block holds documents of like length, so that its maxima are tight.
 
+    Documents are numbered across the blocks, which makes a block one column of their scores as a matrix.
     ``idf_of`` gives the global weights of the shard's terms. A term with the weight zero can't be searched for.
     """
 
     def __init__(self, segments: list[Segment], bm25: Bm25, idf_of: Callable[[pa.Array], np.ndarray]):
         order = np.argsort(np.concatenate([segment.lengths for segment in segments]), kind="stable")
-        self._ids = np.concatenate([segment.ids for segment in segments])[order]
-        self._width = -(-len(order) // STRIPES) * STRIPES
+        self._blocks = -(-len(order) // (BLOCK_DOCUMENTS * STRIPES)) * STRIPES
+        block, slot = np.divmod(np.argsort(order), BLOCK_DOCUMENTS)
+        numbers = slot * self._blocks + block
+        self._ids = np.zeros(BLOCK_DOCUMENTS * self._blocks, np.int64)
+        self._ids[numbers] = np.concatenate([segment.ids for segment in segments])
         vocabulary, sizes, places = joint_vocabulary(segments)
         idf, offsets = idf_of(vocabulary), offsets_of(sizes)
-        postings = _scored_postings(segments, places, np.argsort(order), offsets, idf, bm25)
+        postings = _scored_postings(segments, places, numbers, offsets, idf, bm25)
 
         self.vocabulary, starts, ends = vocabulary.filter(idf > 0), offsets[:-1][idf > 0], offsets[1:][idf > 0]
         self._leading = np.array([postings[start:end].tobytes() for start, end in zip(starts, ends)], object)
@@ -82,11 +85,11 @@ class ShardIndex:
         self._leading[lagging] = b""
         self._column = np.full(len(starts), -1, np.int32)
         self._column[lagging] = np.arange(len(lagging))
-        self._probed = np.zeros((self._width, len(lagging)))
+        self._probed = np.zeros((len(self._ids), len(lagging)))
         for column, term in enumerate(lagging):
-            documents, scores = _unpacked(postings[starts[term] : ends[term]])
+            documents, scores = _taken_apart(postings[starts[term] : ends[term]])
             self._probed[documents, column] = scores
-        self._block_max = self._probed.reshape(self._width >> _BLOCK_BITS, BLOCK_DOCUMENTS, len(lagging)).max(axis=1)
+        self._block_max = self._probed.reshape(BLOCK_DOCUMENTS, self._blocks, len(lagging)).max(axis=0)
         self._list_max = self._block_max.max(axis=0)
         self.fully_scored = 0
 
@@ -102,10 +105,10 @@ class ShardIndex:
                 yield self._best(self._leading_scores(terms[start:end]), *query, k)
 
     def _leading_scores(self, terms: np.ndarray) -> np.ndarray:
-        postings = np.frombuffer(b"".join(self._leading[terms].tolist()), np.int64)
-        scores = np.zeros(self._width, np.int64)
-        np.add.at(scores, *_unpacked(postings))
-        return scores.astype(np.float64)
+        postings = np.frombuffer(bytearray().join(self._leading[terms].tolist()), np.int64)
+        scores = np.zeros(BLOCK_DOCUMENTS * self._blocks, np.int64)
+        np.add.at(scores, *_taken_apart(postings))
+        return scores
 
     def _best(
         self, known: np.ndarray, lagging: np.ndarray, list_bound: float, block_bounds: np.ndarray, k: int
@@ -116,13 +119,18 @@ class ShardIndex:
             self.fully_scored += len(documents)
             return known[documents] + self._probed.take(documents, axis=0) @ lagging
 
-        best = _promising(known, 3 * k)
+        by_block = known.reshape(BLOCK_DOCUMENTS, self._blocks)
+        peaks = by_block.max(axis=0)
+        blocks = _promising(peaks, 3 * k)
+        best = by_block[:, blocks].argmax(axis=0) * self._blocks + blocks
         scores = scored(best)
         threshold = _threshold(scores, k)
 
-        known[best] = -np.inf
-        pivots = (known >= threshold - list_bound).nonzero()[0]
-        bounds = known[pivots] + block_bounds[pivots >> _BLOCK_BITS]
+        known[best] = np.iinfo(np.int64).min
+        blocks = (peaks >= int(threshold - list_bound)).nonzero()[0]
+        blocks = blocks[peaks[blocks] + block_bounds[blocks] >= threshold]
+        pivots = (np.arange(0, len(known), self._blocks)[:, None] + blocks).ravel()
+        bounds = (by_block.take(blocks, axis=1) + block_bounds[blocks]).ravel()
         while len(alive := (bounds >= threshold).nonzero()[0]):
             pivots, bounds = pivots[alive], bounds[alive]
             chosen = _greatest(bounds, 4 * len(best))
@@ -157,8 +165,9 @@ def _scored_postings(
     return postings
 
 
-def _unpacked(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return postings & (2**DOCUMENT_BITS - 1), postings >> DOCUMENT_BITS
+def _taken_apart(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and the scores of postings, whose array is used up."""
+    return postings & (2**DOCUMENT_BITS - 1), np.right_shift(postings, DOCUMENT_BITS, out=postings)
 
 
 def _promising(values: np.ndarray, count: int) -> np.ndarray:
