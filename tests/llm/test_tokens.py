@@ -55,9 +55,10 @@ def test_ids_and_their_decoding_equal_the_librarys(spark, name, hard_texts):
     assert result["decoded"].to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
-def test_a_byte_level_vocabulary_gives_the_text_back(spark):
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_byte_level_vocabulary_gives_the_text_back(spark, packed):
     vocabulary, _ = loaded(jobs.COUNTING_VOCABULARY)
-    decoded = bpe.decode(bpe.encode(documents(spark, ODD_TEXTS), vocabulary), vocabulary)
+    decoded = bpe.decode(bpe.encode(documents(spark, ODD_TEXTS), vocabulary, packed=packed), vocabulary)
     assert by_id(decoded, "decoded") == [text or "" for text in ODD_TEXTS]
 
 

@@ -17,23 +17,27 @@ from tillhouse.llm.columns import offsets_of, text_of, with_computed
 from tillhouse.llm.vocabulary import Vocabulary, flat_bytes, spelled_bytes
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False) -> DataFrame:
     """Add ``token_ids``, as the ``tokenizers`` library gives them for the whole text, however long.
 
     Nothing is added, cut or padded; a special string in the text becomes its special token. Null and empty texts
-    have no ids. Every row is kept, and nothing is shuffled.
+    have no ids. Every row is kept, and nothing is shuffled. The ids are an array or, if ``packed``, the bytes of
+    little-endian 32-bit integers, which a trainer can map into memory.
     """
-    encode_texts = partial(_encode, vocabulary, forced_cuts(vocabulary))
-    return with_computed(documents, text_of(text), "token_ids array<int>", encode_texts)
+    encode_texts = partial(_encode, vocabulary, forced_cuts(vocabulary), packed)
+    return with_computed(documents, text_of(text), f"token_ids {'binary' if packed else 'array<int>'}", encode_texts)
 
 
 def decode(documents: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, as the ``tokenizers`` library gives it with special tokens kept.
+    """Add ``decoded``, as the ``tokenizers`` library gives it with special tokens kept, for ids in either form.
 
     A vocabulary with a byte-level decoder gives the text back; one without gives its tokens' spellings, separated by
     spaces. Null and unknown ids are skipped, and a null list decodes to the empty text.
     """
-    ids = F.coalesce(F.col(token_ids).cast("array<int>"), F.array())
+    if documents.select(token_ids).dtypes[0][1] == "binary":
+        ids = F.coalesce(token_ids, F.lit(b""))
+    else:
+        ids = F.coalesce(F.col(token_ids).cast("array<int>"), F.array())
     separator = b"" if vocabulary.decodes_bytes else b" "
     return with_computed(documents, ids, "decoded string", partial(_decode, _decoded_tokens(vocabulary), separator))
 
@@ -55,11 +59,12 @@ def fragment_offsets(cuts: np.ndarray, data: np.ndarray, offsets: np.ndarray) ->
     return np.flatnonzero(boundary)
 
 
-def _encode(vocabulary: Vocabulary, cuts: np.ndarray, texts: pa.Array) -> tuple[pa.Array]:
+def _encode(vocabulary: Vocabulary, cuts: np.ndarray, packed: bool, texts: pa.Array) -> tuple[pa.Array]:
     pieces, text_offsets = vocabulary.pre_tokens(texts.to_pylist())
     pieces = pieces.dictionary_encode()
     by_piece = _encode_pieces(vocabulary, cuts, pieces.dictionary).take(pieces.indices)
-    return (pa.ListArray.from_arrays(by_piece.offsets.take(text_offsets), by_piece.values),)
+    lists = pa.ListArray.from_arrays(by_piece.offsets.take(text_offsets), by_piece.values)
+    return (pa.array([ids.astype("<i4").tobytes() for ids in lists.to_numpy(False)]) if packed else lists,)
 
 
 def _encode_pieces(vocabulary: Vocabulary, cuts: np.ndarray, pieces: pa.Array) -> pa.ListArray:
@@ -82,7 +87,9 @@ def _decoded_tokens(vocabulary: Vocabulary) -> pa.Array:
     return pa.array(decoded, pa.binary())
 
 
-def _decode(decoded_tokens: pa.Array, separator: bytes, lists: pa.ListArray) -> tuple[list[str]]:
+def _decode(decoded_tokens: pa.Array, separator: bytes, lists: pa.Array) -> tuple[list[str]]:
+    if not pa.types.is_list(lists.type):
+        lists = pa.array([np.frombuffer(ids, "<i4", len(ids) // 4) for ids in lists.to_pylist()], pa.list_(pa.int32()))
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(decoded_tokens) - 1
     tokens = decoded_tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
     offsets = offsets_of(tokens.is_valid().to_numpy(False))[offsets_of(lists.value_lengths().to_numpy())]

@@ -1,13 +1,10 @@
 """The operators with their production settings, applied to the tables of a corpus folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, mixing, quality, search, simhash, warc
-from tillhouse.llm.columns import text_of, with_computed
+from tillhouse.llm.columns import text_of
 from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.storage import read_spread, read_table
 from tillhouse.llm.token_counts import count_tokens
@@ -83,11 +80,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def encoding_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Checksums of each document's token ids and of their decoding, to compare one encoder's output with another's."""
     vocabulary = Vocabulary(vocabulary_path(ENCODING_VOCABULARY, tokenizer_folder))
-    decoded = bpe.decode(bpe.encode(read_spread(spark, folder, "documents"), vocabulary), vocabulary)
-    return with_computed(decoded, F.col("token_ids"), "ids_sha256 string", _id_digests).select(
+    encoded = bpe.encode(read_spread(spark, folder, "documents"), vocabulary, packed=True)
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -103,7 +100,3 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_spread(spark, folder, "documents")
     queries = documents.where(F.col("doc_id") % QUERY_STRIDE == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.top_k(documents, queries)
-
-
-def _id_digests(lists: pa.ListArray) -> tuple[list[str]]:
-    return ([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists.to_numpy(False)],)
