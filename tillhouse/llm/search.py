@@ -19,7 +19,7 @@ from tillhouse.llm.shard_index import DOCUMENT_BITS, Bm25, Segment, ShardIndex,
 from tillhouse.llm.storage import share_table, shared_batches
 from tillhouse.sources.scratch import stage
 
-QUERIES_PER_BLOCK, TERMS_PER_BLOCK = 4000, 500_000
+QUERIES_PER_BLOCK, TERMS_PER_BLOCK = 2500, 400_000
 # About this many shards' hits for a query are merged in one step.
 MERGE_WIDTH = 1000
 _HITS_SCHEMA = "query long, query_id long, hits array<struct<cost: double, doc_id: long>>"
@@ -100,6 +100,7 @@ def _search_shards(
         for block in shared_batches(query_folder, QUERIES_PER_BLOCK):
             yield _answer(index, block, k)
         del index
+        pa.default_memory_pool().release_unused()
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[list[Segment], int]]:
@@ -129,6 +130,7 @@ def _idf_of(folder: str, vocabulary: pa.Array) -> np.ndarray:
 def _answer(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
     places = pc.index_in(queries["terms"].flatten(), index.vocabulary)
     offsets = offsets_of(places.is_valid().to_numpy(False))[offsets_of(queries["terms"].value_lengths().to_numpy())]
+    pa.default_memory_pool().release_unused()
     ids, scores = zip(*index.search(places.drop_null().to_numpy(), offsets, k))
     found = np.array([len(hits) for hits in ids])
     hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["cost", "doc_id"])

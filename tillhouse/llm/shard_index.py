@@ -77,6 +77,8 @@ class ShardIndex:
         self._ids[numbers] = np.concatenate([segment.ids for segment in segments])
         vocabulary, sizes, places = joint_vocabulary(segments)
         idf, offsets = idf_of(vocabulary), offsets_of(sizes)
+        # Arrow would keep the memory of its hash tables, which NumPy can't use.
+        pa.default_memory_pool().release_unused()
         postings = _scored_postings(segments, places, numbers, offsets, idf, bm25)
 
         self.vocabulary, starts, ends = vocabulary.filter(idf > 0), offsets[:-1][idf > 0], offsets[1:][idf > 0]
