@@ -28,6 +28,7 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{LINKS}<article>@</article><footer>Bye",
     "furniture inside": f"<article><p class=byline>By Ana</p>@<div class=ad>{OTHER}</div><h3>Read on</h3>{LINKS}"
     f"<form><p>{OTHER}<input></form><h2>3 Comments</h2><p>{OTHER}</article>",
+    "site name as h1": f"<div><div><h1>Site</h1>{LINKS}</div><div>@</div><div>Bye</div></div>",
     "teasers": f"<div class=content>@</div><article><h2><a href=/>More</a></h2><p>{prose(4, 12)}</article>",
 }
 
@@ -67,6 +68,15 @@ def test_within_an_article_a_label_between_link_lists_goes_but_figures_stay():
     assert blocks(page) == ["Results", ("12 34 " * 30).strip()]
 
 
+def test_a_very_short_article_survives_without_an_element_of_its_own():
+    assert blocks(f"{LINKS}<h1>Note</h1><p>Closed.<p>Back soon.{LINKS}") == ["Note", "Closed.", "Back soon."]
+
+
+def test_a_header_stays_only_if_it_heads_the_article():
+    page = f"<header><h1>Site</h1></header><div class=post><header><h1>Headline</h1></header><p>{FIRST}</div>"
+    assert blocks(page) == ["Headline", FIRST]
+
+
 def test_references_white_space_breaks_and_hidden_text():
     page = """<h1> A &amp;amp; B&#x21; </h1><article><p>x&nbsp;&lt;b&gt;\n\t<b>y</b>z <a href=/>w</a>
         <br>next<br> <br>last

@@ -52,7 +52,8 @@ def test_blocked_votes_equal_a_brute_force_vote(model, monkeypatch):
     expected = []
     for vector in quality.term_matrix(texts) @ model.projection:
         cosines = [vector @ example / np.linalg.norm(vector) for example in model.examples]
-        weights, labels = zip(*sorted(zip(cosines, model.labels))[-model.neighbours :])
+        last_place = sorted(cosines)[-model.neighbours] - quality.TIE
+        weights, labels = zip(*[vote for vote in zip(cosines, model.labels) if vote[0] >= last_place])
         expected.append(np.average(labels, weights=weights))
     assert model.scores(texts) == pytest.approx(expected)
     assert any(0 < score < 1 for score in expected)

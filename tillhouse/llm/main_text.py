@@ -90,9 +90,11 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool) -> list[Label]:
-    """The second pass: every block becomes good or bad."""
+    """The second pass: every block becomes good or bad. If none is good yet, the nearly good are, or the headline."""
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
+    if Label.GOOD not in labels:
+        labels = [Label.GOOD if (b.tag, label) == ("h1", Label.SHORT) else label for b, label in zip(blocks, labels)]
     edge = Label.GOOD if in_article else Label.BAD
     labels = [
         (Label.GOOD if in_article or Label.GOOD in around else Label.BAD) if label is Label.NEAR_GOOD else label

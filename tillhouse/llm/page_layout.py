@@ -4,7 +4,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from enum import Enum
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 from tillhouse.llm.html_blocks import HEADINGS, Block, Purpose, Region
 
@@ -39,6 +39,8 @@ def _furniture(blocks: list[Block], regions: list[Region]) -> list[Region]:
     page_text = sum(map(_own_length, blocks))
     declared = [region for region in regions if region.purpose in (Purpose.ARTICLE, Purpose.MAIN)]
     in_declared = _covered(len(blocks), declared)
+    in_named = _covered(len(blocks), [region for region in regions if region.purpose is Purpose.LIKELY_CONTENT])
+    links = _totals(map(_is_link, blocks))
     found, last_content = [], -1
     for region in regions:
         if region.purpose is Purpose.MAIN or (region.purpose is Purpose.ARTICLE and headlines(region)):
@@ -49,7 +51,8 @@ def _furniture(blocks: list[Block], regions: list[Region]) -> list[Region]:
             holds_page = text(region) > page_text * (0.5 if headlines(region) else 0.9 if region.tag == "form" else 1)
             found += [] if holds_page else [region]
         elif region.purpose is Purpose.HEADER:
-            found += [] if in_declared[region.start] else [region]
+            heads_article = in_named[region.start] and headlines(region) and not links(region)
+            found += [] if in_declared[region.start] or heads_article else [region]
         elif region.purpose is Purpose.FURNITURE:
             found.append(region)
     return found + _comment_sections(blocks, regions)
@@ -73,16 +76,30 @@ def _article(blocks: list[Block], regions: list[Region], furniture: list[bool])
     body = _totals(0 if block.tag in HEADINGS else length for block, length in zip(blocks, lengths))
     least = max(ARTICLE_SHARE * sum(lengths), 1)
     weighty = [region for region in regions if body(region) >= least]
-    containers = [region for region in weighty if region.tag not in ("section", "header", "body", "html")]
+    menus = _totals(_is_link(block) and not out for block, out in zip(blocks, furniture))
+    # An h1 with a menu right below it is the name of the site.
+    titles = _totals(
+        block.tag == "h1" and not out and not (below and _is_link(below))
+        for block, out, below in zip_longest(blocks, furniture, blocks[1:])
+    )
+
+    def holds_article(region: Region) -> bool:
+        wraps_page = region.end - region.start == len(blocks) and menus(region)
+        return titles(region) and region.tag not in ("section", "header", "body", "html") and not wraps_page
+
     return (
         [region for region in regions if region.purpose is Purpose.ARTICLE and headlines(region)]
         or [region for region in weighty if region.purpose is Purpose.ARTICLE]
-        or [region for region in containers if headlines(region)][:1]
+        or [region for region in weighty if holds_article(region)][:1]
         or [region for region in regions if region.purpose is Purpose.MAIN]
         or [region for region in weighty if region.purpose is Purpose.LIKELY_CONTENT]
     )
 
 
+def _is_link(block: Block) -> bool:
+    return block.link_density > 0.6
+
+
 def _own_length(block: Block) -> int:
     return round(len(block.text) * (1 - block.link_density))
 
