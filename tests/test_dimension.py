@@ -128,6 +128,7 @@ def test_a_closed_customer_gets_a_placeholder_only_from_a_later_sale_on(spark, t
     sales += [line(), line(customerid=3, invoicedate="?")]
     folder = write_tables(tmp_path, customer_versions=standing, invoices_raw=sales)
     result = dimension.scd2_inferred_members(spark, folder)
+    assert result.where("NOT is_current").count() == 2
     assert rows(result.where("is_current").select("customer_id", "effective_date")) == [
         (1, "2022-07-01 09:30:00.000"),
         (3, "2022-07-04 01:00:00.000"),

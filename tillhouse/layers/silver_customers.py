@@ -167,7 +167,8 @@ def add_unknown_buyers(lines: DataFrame, dimension: KeyedTable) -> None:
     timed = lines.withColumn("sold_at", F.coalesce("sold_at", utc_clock(F.col("load_time"))))
     placeholders = stage(CUSTOMER.placeholders(timed, "sold_at", dimension.read()))
     if not placeholders.isEmpty():
-        dimension.upsert(placeholders)
+        history = spread_join(dimension.read(), placeholders.select("customer_id"), "customer_id", "left_semi")
+        dimension.upsert(history.unionByName(placeholders))
 
 
 @working_space()

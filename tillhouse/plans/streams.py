@@ -32,7 +32,8 @@ def stream_invoice_dedup(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Pass each sales line on once, however often and however late it is delivered again."""
     warehouse = warehouse or Warehouse.scratch(spark)
     unique = warehouse.table("silver_invoices", "unique_lines")
-    invoices.deduplicate(Inputs(spark, data_dir).stream("invoices_raw"), unique, warehouse.checkpoint("unique_lines"))
+    checkpoint = warehouse.checkpoint("unique_lines")
+    invoices.deduplicate(Inputs(spark, data_dir).bronze_stream(INVOICES, checkpoint), unique, checkpoint)
     return unique.read()
 
 
