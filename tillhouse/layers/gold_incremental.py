@@ -20,7 +20,7 @@ from tillhouse.sources.table import Progress
 from tillhouse.sources.warehouse import Warehouse
 
 PARTITIONING = ["month", "bucket"]
-DEFAULT_BUCKETS = 2
+DEFAULT_BUCKETS = 1
 FIGURES = [*GRAIN, "quantity", "amount", "created_in"]
 # What the table notes beside its progress: its layout, the version of its customers, and where a first build ended.
 BUCKETS, CUSTOMERS, BUILT_BEFORE, BUILT_FROM = "buckets", "customers", "built before", "built from"
@@ -112,8 +112,9 @@ class IncrementalGold:
 
     def _update(self, totals: DataFrame, changed: DataFrame, progress: Progress, adding: bool = True) -> None:
         """Add totals to their rows or put them in their place, and give changed customers their new attributes."""
-        their_buckets = could_match("bucket", changed.select(self._bucket().alias("bucket")))
-        outdated = self.table.read().where(their_buckets).join(changed, "customer_id", "left_semi")
+        outdated = self.table.read().join(changed, "customer_id", "left_semi")
+        if self.buckets > 1:
+            outdated = outdated.where(could_match("bucket", changed.select(self._bucket().alias("bucket"))))
         touched = self._placed(totals).select(PARTITIONING).union(outdated.select(PARTITIONING)).distinct()
         partitions = [tuple(partition) for partition in touched.collect()]
         stored, version = self.table.read(partitions), F.lit(self.table.version + 1)

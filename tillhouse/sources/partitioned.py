@@ -21,6 +21,7 @@ class PartitionedTable(Table):
     def __init__(self, spark: SparkSession, name: str, location: str, rules: Rules, partitioning: Sequence[str]):
         super().__init__(spark, name, location, rules)
         self.partitioning = partitioning
+        self._listings: dict[str, dict[Partition, str]] = {}
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], progress: Progress) -> None:
         """Let the rows, which must all lie in the given partitions, become their whole content."""
@@ -64,14 +65,19 @@ class PartitionedTable(Table):
         """The folders of each partition by commit, in order."""
         state, found = self._state(), {}
         for commit, top in zip(state.commits, state.folders()):
-            level = {(): top}
-            for column in self.partitioning:
-                level = {
-                    (*values, int(name.removeprefix(f"{column}="))): f"{folder}/{name}"
-                    for values, folder in level.items()
-                    for name in files.names_in(self.spark, folder)
-                    if name.startswith(f"{column}=")
-                }
-            for partition, folder in level.items():
+            if top not in self._listings:
+                self._listings[top] = self._list(top)
+            for partition, folder in self._listings[top].items():
                 found.setdefault(partition, {})[commit] = folder
         return found
+
+    def _list(self, commit_folder: str) -> dict[Partition, str]:
+        level = {(): commit_folder}
+        for column in self.partitioning:
+            level = {
+                (*values, int(name.removeprefix(f"{column}="))): f"{folder}/{name}"
+                for values, folder in level.items()
+                for name in files.names_in(self.spark, folder)
+                if name.startswith(f"{column}=")
+            }
+        return level
