@@ -38,13 +38,16 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     The row with the least id stays, one without an id only if none has one; hashes decide between equal ids.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    grouped = _grouped(documents.select(identity.alias("identity"), "text"), shingle_words, max_distance)
-    key, copy = unused_name(documents, "_identity"), unused_name(documents, "_copy")
-    keepers = grouped.groupBy("group").agg(F.min("identity").alias(key))
-    copies = Window.partitionBy(key).orderBy(row_hash([documents[f"`{name}`"] for name in documents.columns]))
-    numbered = documents.withColumn(key, identity).withColumn(copy, F.row_number().over(copies))
-    return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
+    number, content, copy = (unused_name(documents, wish) for wish in ("_number", "_content", "_copy"))
+    unnamed = F.isnull("doc_id")
+    keyed = documents.withColumns({number: F.coalesce("doc_id", F.lit(0)), content: F.xxhash64(unnamed, "text")})
+    rank = F.struct(unnamed.alias("unnamed"), number, content).alias("rank")
+    grouped = _grouped(keyed.select(rank, "text"), shingle_words, max_distance)
+    keepers = grouped.groupBy("group").agg(F.min("rank").alias("least")).select(f"least.{number}", f"least.{content}")
+    # The window and the join have the same keys, so the texts are shuffled once.
+    copies = Window.partitionBy(number, content).orderBy(row_hash([keyed[f"`{name}`"] for name in documents.columns]))
+    firsts = keyed.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
+    return firsts.join(keepers, [number, content], "left_semi").drop(number, content, copy)
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
