@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 from math import ceil, floor
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.llm.support import prose, stored, table
 from tillhouse.llm import jobs, mixing
+from tillhouse.llm.pfair import Windows
 
 SOURCED = "doc_id long, source string"
 
@@ -43,8 +45,20 @@ def slot_by_slot(weights, blocks):
 @settings(deadline=None, database=None)
 @given(strategies.lists(strategies.integers(1, 60), min_size=1, max_size=12))
 def test_no_source_is_ever_a_whole_block_off(shares):
-    owners = {slot: source for source, slots in enumerate(mixing.pfair_period(shares)) for slot in slots}
-    assert greatest_lag([owners[slot] for slot in range(sum(shares))] * 2, dict(enumerate(shares))) < 1
+    owners = list(Windows(shares).fill(0, 2 * sum(shares), [0] * len(shares)))
+    assert len(owners) == 2 * sum(shares) and greatest_lag(owners, dict(enumerate(shares))) < 1
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    strategies.lists(strategies.integers(1, 9) | strategies.integers(1, 500), min_size=1, max_size=12),
+    strategies.lists(strategies.integers(0, 600), max_size=30),
+)
+def test_stretches_that_are_filled_apart_join_up_to_the_whole_order(shares, cuts):
+    windows, bounds = Windows(shares), sorted([0, *cuts, 600])
+    placed = windows.placed_before(bounds, [windows.own_backlog(*span) for span in pairwise(bounds)])
+    joined = [source for span, before in zip(pairwise(bounds), placed) for source in windows.fill(*span, before)]
+    assert joined == list(windows.fill(0, 600, [0] * len(shares)))
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -61,6 +75,23 @@ def test_the_mixture_follows_the_plain_rule_in_order(spark, block_size, max_epoc
     assert max(row.epoch for row in mixed) == max_epochs - 1
 
 
+def test_weights_with_many_digits_are_followed_exactly(spark):
+    sizes, weights = {"a": 900, "b": 700, "c": 2, "d": 5}, {"a": 2**0.5, "b": 1, "c": 0.01 / 3, "d": 1e-30}
+    mixed = mixing.mix(corpus(spark, sizes), weights).collect()
+    expected = slot_by_slot({name: Fraction(str(weight)) for name, weight in weights.items()}, sizes)
+    assert [(row.source, row.release, row.deadline) for row in mixed] == list(expected)
+
+
+def test_a_single_document_keeps_its_slot_in_a_large_corpus(spark):
+    source = F.when(F.col("id") == 0, "rare").when(F.col("id") % 3 == 0, "books").otherwise("web")
+    documents = spark.range(300_001).select(F.col("id").alias("doc_id"), source.alias("source"))
+    sizes = {"web": 200_000, "books": 100_000, "rare": 1}
+    mixed = mixing.mix(documents, sizes).toPandas()
+    assert mixed.position.tolist() == list(range(300_001)) and Counter(mixed.source) == sizes
+    for name, size in sizes.items():
+        assert ((mixed.source == name).cumsum() * len(mixed) - size * (mixed.position + 1)).abs().max() < len(mixed)
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     documents, weights = corpus(spark, {"a": 300, "b": 100}), {"a": 0.75, "b": 0.25}
     first = mixing.mix(documents, weights).collect()
@@ -79,7 +110,7 @@ def test_a_single_source_is_spread_over_the_tasks(spark):
 def test_weights_become_whole_shares():
     assert mixing.whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
     assert mixing.whole_shares({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
-    assert mixing.whole_shares({"a": 2**0.5, "b": 1}) == {"a": 58578 // 3, "b": 41421 // 3}
+    assert mixing.whole_shares({"a": 2**0.5, "b": 1}) == {"a": 14142135623730951, "b": 10**16}
     with pytest.raises(ValueError, match="negative"):
         mixing.whole_shares({"a": -1, "b": 2})
 

@@ -1,30 +1,31 @@
-"""Mixing sources to target weights in proportionate-fair order (Baruah et al., 1996).
+"""Mixing sources to target weights, interleaved in the proportionate-fair order of ``pfair``.
 
-Block j of a source with weight w is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Each slot
-goes to the released block with the earliest deadline. After any number of slots, every source is then less than one
-block away from its exact share.
-
-With weights in whole shares, the order repeats after as many slots as there are shares. Only that period is worked
-out ahead; every document finds its own slot from its rank in its source.
+Each source is shuffled and ranked range by range. A document's rank tells its block, and the block the stretch of
+slots that it lies in. Every stretch is one task, which fills its slots by earliest deadline and sorts its documents.
+What is collected and broadcast has a few numbers per source and task, however many documents there are.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from fractions import Fraction
-from heapq import heappop, heappush
+from itertools import pairwise
 from math import ceil, gcd, lcm
+from operator import gt
 from statistics import median_high
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.columns import row_hash
+from tillhouse.llm.columns import offsets_of, row_hash, with_computed
+from tillhouse.llm.pfair import Windows
 from tillhouse.operators.skew import shuffle_width
 
-# The longest period. It is the precision of the weights, and bounds everything that is collected or broadcast.
-MAX_PERIOD = 100_000
+# Weights are a dictionary, so ``damped_weights`` refuses a column with more distinct sources than this.
+MAX_SOURCES = 100_000
 # The sources are cut into this many ranges for each task of a shuffle, larger sources into more.
 RANGES_PER_TASK = 8
 
@@ -36,49 +37,34 @@ def mix(documents: DataFrame, weights: Weights, block_size: int = 1, max_epochs:
 
     Each source is shuffled by a hash of ``doc_id`` and cut into blocks of ``block_size`` documents. It may be used up
     to ``max_epochs`` times over. The mixture ends at the first block that its source can't fill, so the surplus of the
-    others is left out, as are sources without a weight. The null source is named None. Repeated rows and null ids are
-    documents like any other; equal deadlines go to the source that is listed first.
+    others is left out, as are sources without a weight. Weights are taken exactly, however small. The null source is
+    named None. Repeated rows and null ids are documents like any other; equal deadlines go to the source that is
+    listed first. Texts aren't looked at, and no documents give no rows.
 
     Adds ``target_weight``, ``epoch``, ``block`` (its number in the source), the block's ``release``, ``deadline`` and
-    ``slot``, and the document's ``position``, all from 0. The partitions and their rows are in order of position.
+    ``slot``, and the document's ``position``, all from 0 and in place of any columns of those names. The partitions
+    and their rows are in order of position.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("block_size and max_epochs must be positive")
     spark, shares = documents.sparkSession, whole_shares(weights)
-    slots, period = pfair_period(list(shares.values())), max(sum(shares.values()), 1)
     ranked, sizes = _ranked(documents, list(shares), seed)
+    windows = Windows(shares.values())
+    stretches = _Stretches.plan(spark, windows, [size * max_epochs // block_size for size in sizes])
 
-    def slot_of(number: int, block: int) -> int:
-        rounds, turn = divmod(block, len(slots[number]))
-        return rounds * period + slots[number][turn]
-
-    end = min((slot_of(n, sizes[n] * max_epochs // block_size) for n in range(len(slots))), default=0)
-    turns = [(number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own)]
-    share, block = _lookup(shares.values()), F.col("block")
-    placed = (
+    drawn = (
         ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("draw", F.col("epoch") * _lookup(sizes[n] for n in range(len(slots))) + F.col("rank"))
+        .withColumn("draw", F.col("epoch") * _lookup(sizes) + F.col("rank"))
         .withColumn("block", _div(F.col("draw"), F.lit(block_size)))
-        .withColumn("turn", block % share)
-        .join(_bounded_table(spark, turns, "number long, turn long, first_slot long"), ["number", "turn"])
-        .withColumn("slot", _div(block, share) * period + F.col("first_slot"))
-        .where(F.col("slot") < end)
+    )
+    ordered = (
+        stretches.with_slots(drawn)
         .withColumn("position", F.col("slot") * block_size + F.col("draw") % block_size)
+        .withColumn("target_weight", _lookup((share / windows.period for share in windows.shares), "double"))
+        .sortWithinPartitions("position")
     )
-    width = shuffle_width(spark)
-    part = _div(F.col("slot") * width, F.lit(max(end, 1))).cast("int")
-    ordered = placed.repartitionById(width, part).sortWithinPartitions("position")
-    added = {
-        "target_weight": share / period,
-        "epoch": F.col("epoch"),
-        "block": block,
-        "release": _div(block * period, share),
-        "deadline": _div((block + 1) * period + share - 1, share),
-        "slot": F.col("slot"),
-        "position": F.col("position"),
-    }
-    kept = [F.col("document")[name].alias(name) for name in documents.drop(*added).columns]
-    return ordered.select(*kept, *[column.alias(name) for name, column in added.items()])
+    added = ["target_weight", "epoch", "block", "release", "deadline", "slot", "position"]
+    return ordered.select(*[F.col("document")[name].alias(name) for name in documents.drop(*added).columns], *added)
 
 
 def damped_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
@@ -87,55 +73,111 @@ def damped_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | No
     Up to the median size, a source weighs as much as it has documents; beyond that, its weight grows only with its
     size to the ``exponent``.
     """
-    sizes = dict(documents.groupBy("source").count().orderBy("source").limit(MAX_PERIOD + 1).collect())
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"there are more than {MAX_PERIOD} sources; group them first")
+    sizes = dict(documents.groupBy("source").count().orderBy("source").limit(MAX_SOURCES + 1).collect())
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
     typical = median_high(sizes.values() or [0])
     return {source: min(size, int(typical * (size / typical) ** exponent)) for source, size in sizes.items()}
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as the least whole numbers in the same ratio, or rounded down to parts of MAX_PERIOD."""
-    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    """The positive weights, as their decimal digits give them, as the least whole numbers in the same ratio."""
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
     if any(weight < 0 for weight in exact.values()):
         raise ValueError("weights can't be negative")
-    total = sum(exact.values())
-    exact = {source: weight / total for source, weight in exact.items() if weight}
-    period = min(lcm(*(weight.denominator for weight in exact.values())), MAX_PERIOD)
-    shares = {source: int(weight * period) for source, weight in exact.items()}
-    common = gcd(*shares.values())
-    return {source: share // common for source, share in shares.items() if share}
-
-
-def pfair_period(shares: list[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, by earliest deadline first."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heappop(waiting)
-            heappush(released, (ceil((len(slots[source]) + 1) * period / shares[source]), source))
-        _, source = heappop(released)
-        slots[source].append(slot)
-        heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
-def _ranked(documents: DataFrame, sources: list[str | None], seed: int) -> tuple[DataFrame, Counter]:
+    scale = lcm(*(weight.denominator for weight in exact.values()))
+    common = gcd(*(int(weight * scale) for weight in exact.values()))
+    return {source: int(weight * scale) // common for source, weight in exact.items()}
+
+
+@dataclass
+class _Stretches:
+    """The ``bounds`` of the stretches, the blocks that each source has ``placed`` before them, and its ``supply``."""
+
+    windows: Windows
+    supply: list[int]
+    bounds: list[int]
+    placed: list[list[int]]
+    _filled: dict[int, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def plan(cls, spark: SparkSession, windows: Windows, supply: list[int]) -> "_Stretches":
+        """A stretch for each task of a shuffle, up to the one in which a source runs out."""
+        most_slots = min((windows.deadline(source, blocks) - 1 for source, blocks in enumerate(supply)), default=0)
+        tasks = max(min(shuffle_width(spark), most_slots), 1)
+        bounds = [task * most_slots // tasks for task in range(tasks + 1)]
+
+        def own_backlogs(spans: pa.Array) -> tuple[list[list[int]]]:
+            return ([windows.own_backlog(start, stop) for start, stop in spans.to_pylist()],)
+
+        numbers = spark.range(0, tasks, 1, min(tasks, spark.sparkContext.defaultParallelism))
+        span = F.array(*[_div((F.col("id") + end) * most_slots, F.lit(tasks)) for end in (0, 1)])
+        backlogs = sorted(with_computed(numbers, span, "backlog array<int>", own_backlogs).collect())
+        placed = windows.placed_before(bounds, [row.backlog for row in backlogs])
+        supplied = sum(not any(map(gt, counts, supply)) for counts in placed)
+        return cls(windows, supply, bounds[: supplied + 1], placed[: supplied + 1])
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``number`` and ``block`` are in the mixture, with their slots, a partition per stretch."""
+        count, block = len(self.bounds) - 1, F.col("block")
+        runs = [
+            (number, stretch, first, end - 1)
+            for stretch, counts in enumerate(pairwise(self.placed))
+            for number, (first, end) in enumerate(zip(*counts))
+            if first < end
+        ]
+        # A source's runs are about equally long, so a bin of that length meets only a few of them.
+        bin_size = _lookup(blocks // count + 1 for blocks in self.placed[-1])
+        bins = F.sequence(_div(F.col("first"), bin_size), _div(F.col("last"), bin_size))
+        runs = _table(rows.sparkSession, runs, "number long, stretch int, first long, last long")
+        routed = (
+            rows.withColumn("bin", _div(block, bin_size))
+            .join(F.broadcast(runs.withColumn("bin", F.explode(bins))), ["number", "bin"])
+            .where(block.between(F.col("first"), F.col("last")))
+            .select(*rows.columns, "stretch")
+            .repartitionById(count, "stretch")
+        )
+        wanted = F.array("stretch", "number", "block")
+        return with_computed(routed, wanted, "release long, deadline long, slot long", self._slots).where("slot >= 0")
+
+    def _slots(self, wanted: pa.Array) -> tuple[list[int], list[int], np.ndarray]:
+        """Release, deadline and slot of blocks given as stretch, source and number; -1 is after the mixture's end."""
+        stretches, sources, blocks = wanted.flatten().to_numpy().reshape(-1, 3).T
+        slots = np.empty(len(blocks), np.int64)
+        for stretch in np.unique(stretches):
+            own, (first, end) = stretches == stretch, np.array(self.placed[stretch : stretch + 2])
+            if stretch not in self._filled:
+                self._filled = {stretch: self._slots_by_source(stretch)}
+            slots[own] = self._filled[stretch][(offsets_of(end - first)[:-1] - first)[sources[own]] + blocks[own]]
+        sources, blocks = sources.tolist(), blocks.tolist()
+        return [*map(self.windows.release, sources, blocks)], [*map(self.windows.deadline, sources, blocks)], slots
+
+    def _slots_by_source(self, stretch: int) -> np.ndarray:
+        """The slots of a stretch, source after source."""
+        (start, stop), (first, end) = self.bounds[stretch : stretch + 2], np.array(self.placed[stretch : stretch + 2])
+        owners = np.fromiter(self.windows.fill(start, stop, self.placed[stretch]), np.int32, stop - start)
+        slots = start + np.argsort(owners, kind="stable")
+        unfilled = (offsets_of(end - first)[:-1] + self.supply - first)[end > self.supply]
+        slots[slots >= slots[unfilled].min(initial=stop)] = -1
+        return slots
+
+
+def _ranked(documents: DataFrame, sources: list[str | None], seed: int) -> tuple[DataFrame, list[int]]:
     """Each ``document`` with its source's ``number`` and its ``rank`` in the shuffled source; and the sources' sizes.
 
     No task sorts a whole source. It is cut into ranges of the hash, each of which starts from the count before it.
     """
     spark = documents.sparkSession
-    numbers = _bounded_table(spark, list(enumerate(sources)), "number long, name string")
+    numbers = F.broadcast(_table(spark, list(enumerate(sources)), "number long, name string"))
     rows = documents.select(
         F.struct("*").alias("document"),
         "source",
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32).alias("hash"),
     ).join(numbers, F.col("source").eqNullSafe(F.col("name")))
-    sizes = Counter(dict(rows.groupBy("number").count().collect()))
-    range_size = max(sizes.total() / (RANGES_PER_TASK * shuffle_width(spark)), 1)
-    ranges = _lookup(ceil(sizes[number] / range_size) for number in range(len(sources)))
+    counts = dict(rows.groupBy("number").count().collect())
+    sizes = [counts.get(number, 0) for number in range(len(sources))]
+    range_size = max(sum(sizes) / (RANGES_PER_TASK * shuffle_width(spark)), 1)
+    ranges = _lookup(ceil(size / range_size) for size in sizes)
     rows = rows.withColumn("range", F.shiftright(F.col("hash") * ranges, 32))
 
     starts, seen = [], Counter()
@@ -144,20 +186,19 @@ def _ranked(documents: DataFrame, sources: list[str | None], seed: int) -> tuple
         seen[number] += count
     content = row_hash([F.col("document")[name] for name in documents.columns])
     within = F.row_number().over(Window.partitionBy("number", "range").orderBy("hash", content)) - 1
-    rows = rows.join(_bounded_table(spark, starts, "number long, range long, start long"), ["number", "range"])
+    rows = rows.join(F.broadcast(_table(spark, starts, "number long, range long, start long")), ["number", "range"])
     return rows.select("document", "number", (F.col("start") + within).alias("rank")), sizes
 
 
-def _bounded_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A table to broadcast, with at most a row per slot of the period or per range."""
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
-    return F.broadcast(spark.createDataFrame(pa.table(columns), fields))
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
-def _lookup(values: Iterable[int]) -> Column:
+def _lookup(values: Iterable[float], kind: str = "long") -> Column:
     """The value that belongs to the row's source."""
-    return F.from_json(F.lit(str(list(values))), "array<long>")[F.col("number")]
+    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")[F.col("number")]
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
