@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, jobs, mixing, quality, simhash
-from tillhouse.llm.storage import read_spread
+from tillhouse.llm.storage import read_spread, with_stored_position
 from tillhouse.llm.vocabulary import Vocabulary, vocabulary_path
 from tillhouse.sources.scratch import stage
 
@@ -32,8 +32,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of each document's text, and of any columns of those names."""
-    encoded = bpe.encode(docs, Vocabulary(vocabulary_path(jobs.ENCODING_VOCABULARY)))
+    """Put ``token_ids`` and ``n_tokens`` in place of each document's text, and of any columns of those names.
+
+    ``training_position`` is the document's place in the stored mixture, and null if the documents aren't stored.
+    """
+    vocabulary = Vocabulary(vocabulary_path(jobs.ENCODING_VOCABULARY))
+    encoded = bpe.encode(with_stored_position(docs, "training_position"), vocabulary)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 

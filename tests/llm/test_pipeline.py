@@ -7,8 +7,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose, stored, table
-from tests.support import rows
+from tests.support import rows, settings
 from tillhouse.llm import jobs, mixing, simhash
+from tillhouse.llm.storage import with_stored_position
 from tillhouse.llm.vocabulary import vocabulary_path
 from tillhouse.sources.scratch import stage
 
@@ -35,9 +36,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, typical_tables):
     library = Tokenizer.from_file(vocabulary_path(jobs.ENCODING_VOCABULARY))
     texts = [row["text"] for row in stored(typical_tables, "documents")]
     assert all(row.token_ids == library.encode(texts[row.doc_id]).ids for row in encoded.collect())
+    in_training_order = sorted(encoded.select("training_position", "doc_id").collect())
+    assert in_training_order == mixing.mix(distinct, weights).select("position", "doc_id").collect()
     assert rows(corpus_pipeline.run(spark, typical_tables)) == rows(encoded)
 
 
+def test_the_stored_order_survives_files_of_any_size_and_their_splitting(spark, tmp_path):
+    numbers = spark.range(0, 10, 1, 1).union(spark.range(10, 40_000, 1, 1)).union(spark.range(40_000, 40_002, 1, 4))
+    numbers.selectExpr("id", "'own' AS _metadata").write.option("parquet.block.size", 2**14).parquet(f"{tmp_path}/a b")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        placed = with_stored_position(spark.read.parquet(f"{tmp_path}/a b"), "position")
+        assert sorted(placed.collect()) == [(number, "own", number) for number in range(40_002)]
+    assert with_stored_position(spark.range(1), "position").collect() == [(0, None)]
+
+
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_each_stage_takes_awkward_and_empty_tables(spark, small_tables, name, apply):
     given = [(n, text, "en", ["a", "b", None][n % 3], 1) for n, text in enumerate([*ODD_TEXTS, prose(1, 200_000)])]

@@ -5,8 +5,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyarrow.parquet import ParquetFile
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.llm.columns import offsets_of, unused_name
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_path
 
@@ -27,6 +30,26 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a whole Parquet table from 0, in the order in which they were written.
+
+    Spark reads files by size, not by name, so that order is otherwise lost. Only a count per file is collected and
+    broadcast. Rows that don't come straight from Parquet files have no stored order, and get null.
+    """
+    file, row, start = (unused_name(rows, wish) for wish in ("_file", "_row", "_start"))
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.withColumns({file: origin["file_path"], row: origin["row_index"]})
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    counts = dict(located.groupBy(file).count().collect())
+    # The number in a file's name gets longer after 99999.
+    paths = sorted(counts, key=lambda path: (len(path), path))
+    starts = pa.table({file: pa.array(paths, pa.string()), start: offsets_of([counts[path] for path in paths])[:-1]})
+    placed = located.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), file)
+    return placed.withColumn(name, F.col(start) + F.col(row)).drop(file, row, start)
+
+
 def share_table(rows: DataFrame) -> tuple[DataFrame, str]:
     """Write rows to the shared folder; returns them as read from there, and their address for ``shared_batches``."""
     spark = rows.sparkSession
