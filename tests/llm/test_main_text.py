@@ -30,6 +30,11 @@ LAYOUTS = {
     f"<form><p>{OTHER}<input></form><h2>3 Comments</h2><p>{OTHER}</article>",
     "site name as h1": f"<div><div><h1>Site</h1>{LINKS}</div><div>@</div><div>Bye</div></div>",
     "teasers": f"<div class=content>@</div><article><h2><a href=/>More</a></h2><p>{prose(4, 12)}</article>",
+    "nested comments": f"<article>@<section><article><footer>Ana</footer><p>{OTHER}</article></section></article>",
+    "unnamed comments": "<div><div>@</div>" + f"<div><p>{OTHER}</p><a href=/r>Reply</a></div>" * 20 + "</div>",
+    "misleading class": f"<article class='post comments-open'>@</article><div id=comments><p>{OTHER * 9}</div>",
+    "columns": f"<div class=content-sidebar-wrap><div class=entry>@</div><div class=sidebar>{OTHER * 9}</div></div>",
+    "advert label": "<article>@<div>Advertisement</div></article>",
 }
 
 
@@ -63,6 +68,24 @@ def test_without_any_markup_hints_short_blocks_inherit_from_their_neighbours():
     assert blocks(f"{page}<p>{keywords}<p>Imprint") == ["Title", FIRST, "Between", SECOND, middling]
 
 
+def test_between_good_and_bad_a_short_block_follows_the_neighbour_in_its_own_element():
+    page = f"<div>{LINKS}<p>Read more.</div><div><p>By the sea<p>{FIRST}<p>The end</div><div><p>Visit us.{LINKS}</div>"
+    assert blocks(page) == ["By the sea", FIRST, "The end"]
+
+
+def test_sentences_without_stop_words_stay_with_the_text_and_notices_go():
+    terse = "Markets rallied sharply Tuesday while investors weighed fresh inflation figures."
+    notice = "We use cookies to improve the site, and by browsing it you agree to the terms of our policy."
+    page = f"<p>{notice}<p>Dawn.<p>{FIRST}<p>{terse}<p>{SECOND}{LINKS}"
+    assert blocks(page) == ["Dawn.", FIRST, terse, SECOND]
+    assert blocks(f"{LINKS}<p>Closed today.<p>Back soon.{LINKS}<p>Imprint") == ["Closed today.", "Back soon."]
+
+
+def test_a_layout_named_after_its_sidebar_keeps_an_article_without_a_headline():
+    page = f"<div class=content-sidebar-wrap><div class=entry><p>{FIRST}</div><div class=sidebar><p>{OTHER}</div></div>"
+    assert blocks(page) == [FIRST]
+
+
 def test_within_an_article_a_label_between_link_lists_goes_but_figures_stay():
     page = f"<article><h1>Results</h1><p>{'12 34 ' * 30}</p>{LINKS}<p>Also</p>{LINKS}</article>"
     assert blocks(page) == ["Results", ("12 34 " * 30).strip()]

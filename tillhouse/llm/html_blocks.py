@@ -40,6 +40,8 @@ FURNITURE_WORDS = set(
     side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget""".split()
 )
 CONTENT_WORDS = set("article content entry main post story".split())
+# Furniture words that also name the layout around the content, as in "content-sidebar-wrap".
+COLUMN_WORDS = {"aside", "side", "sidebar"}
 
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -47,7 +49,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Python refuses to convert thousands of digits, and eight are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-Purpose = Enum("Purpose", "FURNITURE LIKELY_FURNITURE HEADER ARTICLE MAIN LIKELY_CONTENT UNKNOWN")
+Purpose = Enum("Purpose", "FURNITURE LIKELY_FURNITURE COLUMN HEADER ARTICLE MAIN LIKELY_CONTENT UNKNOWN")
 
 
 @dataclass(frozen=True)
@@ -85,8 +87,10 @@ def _purpose(tag: str, attributes: dict[str, str]) -> Purpose:
         return Purpose.MAIN
     if declared & FURNITURE:
         return Purpose.FURNITURE
-    if "form" in declared or words & FURNITURE_WORDS:
+    if "form" in declared or (words & FURNITURE_WORDS) - COLUMN_WORDS:
         return Purpose.LIKELY_FURNITURE
+    if words & COLUMN_WORDS:
+        return Purpose.COLUMN if words - COLUMN_WORDS else Purpose.LIKELY_FURNITURE
     if "article" in declared:
         return Purpose.ARTICLE
     if "header" in declared | words:

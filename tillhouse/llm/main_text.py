@@ -1,25 +1,28 @@
 """Extracting the main text of web pages by two passes over their blocks (Pomikálek, 2011).
 
 The first pass judges each block alone, by its link density, length and density of stop words. In the second, the
-blocks that this leaves open inherit the label of their nearest decided neighbours.
+blocks that this leaves open inherit the label of their nearest decided neighbours; where those disagree, of the one
+with which they share the innermost element.
 
 The markup serves as a prior. Furniture that it names is dropped, since notices and comments read like prose. Within
 an article that it names, few stop words only leave a block open, and the article's edges count as good neighbours,
 so that tables, code and very short articles survive.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
-from itertools import accumulate
+from math import inf
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.columns import text_of, with_computed
 from tillhouse.llm.html_blocks import HEADINGS, Block, parse_page
-from tillhouse.llm.page_layout import Zone, zones
+from tillhouse.llm.page_layout import Zone, bonds, zones
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -33,9 +36,24 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más para pero por su sus una y""".split()
 )
 
+# The wording of notices, and the labels of adverts, in the same languages.
+NOTICE_PHRASES = (
+    *("all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados"),
+    *("we use cookies", "site uses cookies", "verwendet cookies", "utilise des cookies", "utiliza cookies"),
+)
+ADVERT_LABELS = {"advertisement", "sponsored", "anzeige", "werbung", "publicité", "publicidad"}
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”»)]?$")
+
 Label = Enum("Label", "GOOD NEAR_GOOD SHORT BAD")
 
 
+class _Neighbour(NamedTuple):
+    """A decided block's label, and how many elements hold both it and the block that it is a neighbour of."""
+
+    label: Label
+    bond: int
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass; lengths are in characters."""
@@ -53,17 +71,21 @@ class BlockRules:
         too_many_links = self.max_link_density_in_article if in_article else self.max_link_density
         if block.link_density > too_many_links and not (in_article and block.tag == "h1"):
             return Label.BAD
-        if "©" in block.text and not in_article:
+        text = block.text.lower()
+        if text in ADVERT_LABELS and block.tag not in HEADINGS:
+            return Label.BAD
+        if not in_article and ("©" in text or any(phrase in text for phrase in NOTICE_PHRASES)):
             return Label.BAD
         if len(block.text) < self.short_length or block.tag in HEADINGS:
             return Label.SHORT
-        words = [word.strip(".,;:!?\"'()") for word in block.text.lower().split()]
+        words = [word.strip(".,;:!?\"'()") for word in text.split()]
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density >= self.many_stop_words and len(block.text) >= self.long_length:
             return Label.GOOD
         if density >= self.few_stop_words:
             return Label.NEAR_GOOD
-        return Label.SHORT if in_article else Label.BAD
+        may_be_prose = _is_sentence(block) and (density > 0 or len(block.text) < self.long_length)
+        return Label.SHORT if in_article or may_be_prose else Label.BAD
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html: str = "html") -> DataFrame:
@@ -85,45 +107,70 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         labels = [rules.label(block, True) for block in blocks]
     else:
         labels = [Label.BAD if zone is Zone.FURNITURE else rules.label(b, False) for b, zone in zip(blocks, placed)]
-    kept = inherit_labels(blocks, labels, in_article)
+    kept = inherit_labels(blocks, labels, bonds(len(blocks), [] if in_article else regions), in_article)
     return "\n\n".join(block.text for block, label in zip(blocks, kept) if label is Label.GOOD)
 
 
-def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool) -> list[Label]:
-    """The second pass: every block becomes good or bad. If none is good yet, the nearly good are, or the headline."""
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if (b.tag, label) == ("h1", Label.SHORT) else label for b, label in zip(blocks, labels)]
-    edge = Label.GOOD if in_article else Label.BAD
-    labels = [
-        (Label.GOOD if in_article or Label.GOOD in around else Label.BAD) if label is Label.NEAR_GOOD else label
-        for label, around in zip(labels, _decided_neighbours(labels, edge))
-    ]
+def inherit_labels(
+    blocks: Sequence[Block], labels: Sequence[Label], ties: Sequence[int], in_article: bool
+) -> list[Label]:
+    """The second pass: every block becomes good or bad. ``ties`` are the ``bonds`` between the blocks."""
+    labels, edge = _with_a_good_block(blocks, labels), Label.GOOD if in_article else Label.BAD
+    for number, around in enumerate(_decided_neighbours(labels, ties, edge)):
+        if labels[number] is Label.NEAR_GOOD:
+            labels[number] = Label.GOOD if any(side.label is Label.GOOD for side in around) else edge
 
-    def inherited(block: Block, before: Label, after: Label, following: Label) -> Label:
+    def inherited(block: Block, before: _Neighbour, after: _Neighbour, following: Label) -> Label:
         introduces = block.tag in HEADINGS or block.text.endswith(":")
-        if before is after:
-            return before
+        if before.label is after.label:
+            return before.label
         if in_article:
             return Label.BAD if introduces and block.tag != "h1" and following is Label.BAD else Label.GOOD
-        # At the edge of the text, a heading belongs to what follows it, and a last short sentence to what precedes it.
-        return after if introduces else before if block.tag == "p" and block.text[-1] in ".!?" else Label.BAD
-
-    neighbours = _decided_neighbours(labels, edge)
+        # At the edge of the text, a heading belongs to what follows it, and a short sentence to the text.
+        if introduces:
+            return after.label
+        if before.bond != after.bond:
+            return max(before, after, key=lambda side: side.bond).label
+        return Label.GOOD if _is_sentence(block) else Label.BAD
+
+    neighbours = _decided_neighbours(labels, ties, edge)
     return [
         inherited(block, *around, following) if label is Label.SHORT else label
         for block, label, around, following in zip(blocks, labels, neighbours, [*labels[1:], edge])
     ]
 
 
-def _decided_neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Label, Label]]:
-    """For each block, the nearest good or bad label before it and after it."""
+def _with_a_good_block(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """If no block is good yet, the nearly good ones are; or else the headline, or else the longest sentence."""
+    if Label.GOOD in labels:
+        return list(labels)
+    short = [number for number, label in enumerate(labels) if label is Label.SHORT]
+    chosen = set(
+        [number for number, label in enumerate(labels) if label is Label.NEAR_GOOD]
+        or [number for number in short if blocks[number].tag == "h1"]
+        or sorted((n for n in short if _is_sentence(blocks[n])), key=lambda n: -len(blocks[n].text))[:1]
+    )
+    return [Label.GOOD if number in chosen else label for number, label in enumerate(labels)]
+
+
+def _decided_neighbours(
+    labels: Sequence[Label], ties: Sequence[int], edge: Label
+) -> list[tuple[_Neighbour, _Neighbour]]:
+    """For each block, the nearest good or bad one before it and after it."""
+
+    def latest(run: Sequence[Label], steps: Sequence[int]) -> list[_Neighbour]:
+        found, decided, bond = [], edge, inf
+        for label, step in zip(run, steps):
+            found.append(_Neighbour(decided, bond := min(bond, step)))
+            if label in (Label.GOOD, Label.BAD):
+                decided, bond = label, inf
+        return found
+
+    return list(zip(latest(labels, ties), latest(labels[::-1], ties[::-1])[::-1]))
 
-    def latest(run: Sequence[Label]) -> list[Label]:
-        return [*accumulate(run, lambda last, new: new if new in (Label.GOOD, Label.BAD) else last, initial=edge)][:-1]
 
-    return list(zip(latest(labels), latest(labels[::-1])[::-1]))
+def _is_sentence(block: Block) -> bool:
+    return block.tag == "p" and bool(_SENTENCE_END.search(block.text[-2:]))
 
 
 def _main_texts(rules: BlockRules, pages: pa.Array) -> tuple[list[str]]:

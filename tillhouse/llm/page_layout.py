@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from enum import Enum
 from itertools import accumulate, zip_longest
 
@@ -18,10 +19,13 @@ _COMMENTS = re.compile(
     r"( ?\(\d+\))?:?",
     re.IGNORECASE,
 )
+# The link, in the same languages, that ends a reader's comment.
+REPLY_LINKS = {"reply", "antworten", "répondre", "responder"}
 
 
 def zones(blocks: list[Block], regions: list[Region]) -> list[Zone]:
     """The zone of each block. Where an article is found, all the rest is furniture."""
+    regions = _told_apart(blocks, regions)
     furniture = _covered(len(blocks), _furniture(blocks, regions))
     article = _covered(len(blocks), _article(blocks, regions, furniture))
     rest = Zone.UNKNOWN
@@ -33,6 +37,32 @@ def zones(blocks: list[Block], regions: list[Region]) -> list[Zone]:
     return [Zone.FURNITURE if out else Zone.ARTICLE if inside else rest for out, inside in zip(furniture, article)]
 
 
+def bonds(size: int, regions: list[Region]) -> list[int]:
+    """For each block, and for the end of the page, how many elements hold both it and the block before it."""
+    return _depths(size + 1, [(region.start + 1, region.end) for region in regions if region.end - region.start < size])
+
+
+def _told_apart(blocks: list[Block], regions: list[Region]) -> list[Region]:
+    """An article element with the headline is the article, whatever its class; those nested in it are comments."""
+    headlines = _totals(block.tag == "h1" for block in blocks)
+    body = _totals(0 if block.tag in HEADINGS else _own_length(block) for block in blocks)
+    regions, outermost = list(regions), []
+    for number, region in enumerate(regions):
+        if region.tag != "article":
+            continue
+        nested = []
+        while outermost and regions[outermost[-1]].start >= region.start:
+            nested.append(outermost.pop())
+        outermost.append(number)
+        if headlines(region):
+            regions[number] = replace(region, purpose=Purpose.ARTICLE)
+        if body(region) > sum(body(regions[inner]) for inner in nested):
+            for inner in nested:
+                if not headlines(regions[inner]):
+                    regions[inner] = replace(regions[inner], purpose=Purpose.FURNITURE)
+    return regions
+
+
 def _furniture(blocks: list[Block], regions: list[Region]) -> list[Region]:
     """Elements marked as furniture, except those that wrap the page's content, such as a form around everything."""
     headlines, text = _totals(block.tag == "h1" for block in blocks), _totals(map(_own_length, blocks))
@@ -41,21 +71,26 @@ def _furniture(blocks: list[Block], regions: list[Region]) -> list[Region]:
     in_declared = _covered(len(blocks), declared)
     in_named = _covered(len(blocks), [region for region in regions if region.purpose is Purpose.LIKELY_CONTENT])
     links = _totals(map(_is_link, blocks))
-    found, last_content = [], -1
+    found, last_content, last_named = [], -1, -1
+    is_unmarked = not declared and not any(block.tag == "h1" for block in blocks)
     for region in regions:
-        if region.purpose is Purpose.MAIN or (region.purpose is Purpose.ARTICLE and headlines(region)):
+        if region.purpose is Purpose.LIKELY_CONTENT:
+            last_named = region.start
+        elif region.purpose is Purpose.MAIN or (region.purpose is Purpose.ARTICLE and headlines(region)):
             last_content = region.start
         elif region.start <= last_content:
             continue
-        elif region.purpose is Purpose.LIKELY_FURNITURE:
+        elif region.purpose in (Purpose.LIKELY_FURNITURE, Purpose.COLUMN):
             holds_page = text(region) > page_text * (0.5 if headlines(region) else 0.9 if region.tag == "form" else 1)
-            found += [] if holds_page else [region]
+            holds_both = found and region.start <= min(last_named, found[-1].start)
+            lays_out = region.purpose is Purpose.COLUMN and holds_both and (is_unmarked or headlines(region))
+            found += [] if holds_page or lays_out else [region]
         elif region.purpose is Purpose.HEADER:
             heads_article = in_named[region.start] and headlines(region) and not links(region)
             found += [] if in_declared[region.start] or heads_article else [region]
         elif region.purpose is Purpose.FURNITURE:
             found.append(region)
-    return found + _comment_sections(blocks, regions)
+    return found + _comment_sections(blocks, regions) + _single_comments(blocks, regions)
 
 
 def _comment_sections(blocks: list[Block], regions: list[Region]) -> list[Region]:
@@ -69,6 +104,16 @@ def _comment_sections(blocks: list[Block], regions: list[Region]) -> list[Region
     return sections
 
 
+def _single_comments(blocks: list[Block], regions: list[Region]) -> list[Region]:
+    """For each link to reply, the innermost element with text that ends in it, unless that has a main heading."""
+    titles, text = _totals(block.tag in ("h1", "h2") for block in blocks), _totals(map(_own_length, blocks))
+    innermost = {}
+    for region in regions:
+        if _is_link(last := blocks[region.end - 1]) and last.text.lower() in REPLY_LINKS and text(region):
+            innermost.setdefault(region.end, region)
+    return [region for region in innermost.values() if region.purpose is Purpose.UNKNOWN and not titles(region)]
+
+
 def _article(blocks: list[Block], regions: list[Region], furniture: list[bool]) -> list[Region]:
     """The article elements; or else the innermost element around the headline, or the one named as content."""
     lengths = [0 if out else _own_length(block) for block, out in zip(blocks, furniture)]
@@ -111,8 +156,12 @@ def _totals(values: Iterable[int]) -> Callable[[Region], int]:
 
 
 def _covered(size: int, regions: list[Region]) -> list[bool]:
+    return [depth > 0 for depth in _depths(size, [(region.start, region.end) for region in regions])]
+
+
+def _depths(size: int, spans: list[tuple[int, int]]) -> list[int]:
     changes = [0] * (size + 1)
-    for region in regions:
-        changes[region.start] += 1
-        changes[region.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
+    for start, end in spans:
+        changes[start] += 1
+        changes[end] -= 1
+    return list(accumulate(changes[:-1]))
