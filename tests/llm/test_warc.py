@@ -91,6 +91,21 @@ def test_damage_inside_one_large_member_is_salvaged_too():
     assert read(MEMBERS[0] + gzip.compress(b"".join(inner))) == ([0, 1, 2, 3, 4, 6], [gap])
 
 
+def test_much_damage_inside_one_member_does_not_inflate_it_again_and_again():
+    class Counted(io.BytesIO):
+        total = 0
+
+        def readinto(self, buffer):
+            size = super().readinto(buffer)
+            self.total += size
+            return size
+
+    packed = gzip.compress((RECORDS[6] * 3 + RECORDS[6][:-9]) * 100 + RECORDS[0], 1)
+    found = list(salvage(io.BufferedReader(archive := Counted(packed))))
+    assert [type(item) for item in found] == [Record, Record, Record, Gap] * 100 + [Record]
+    assert archive.total < 6 * len(packed)
+
+
 def test_a_folder_of_damaged_archives_gives_records_and_a_log(spark, tmp_path):
     folder = tmp_path / "crawl 100%"
     folder.mkdir()

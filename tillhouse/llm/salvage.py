@@ -10,6 +10,7 @@ import hashlib
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -19,6 +20,8 @@ MAX_HEADER_BYTES = 2**20
 CHUNK_BYTES = 2**13
 # A block that claims to be larger is loaded only after its trailer has been found where it should be.
 TRUSTED_LENGTH = 2**26
+# Within a gzip member, the inflater's state is saved after this many bytes, to step back to after a failed check.
+MARK_BYTES = 2**19
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(_VERSION_LINE.pattern + b"|" + re.escape(GZIP_MAGIC))
@@ -165,8 +168,9 @@ class _Inflated(io.RawIOBase):
     """The inflated bytes of the gzip member at the archive's position. At their end, the archive is just after it."""
 
     def __init__(self, archive: io.BufferedReader):
-        self._archive, self._start = archive, archive.tell()
-        self._rewind()
+        self._archive, self._first = archive, (0, archive.tell(), zlib.decompressobj(zlib.MAX_WBITS | 16))
+        self._marks = deque(maxlen=2 * TRUSTED_LENGTH // MARK_BYTES)
+        self._rewind(0)
 
     def readable(self) -> bool:
         return True
@@ -181,12 +185,14 @@ class _Inflated(io.RawIOBase):
         if whence != io.SEEK_SET:
             raise io.UnsupportedOperation("positions count from the start of the member")
         if position < self._position:
-            self._rewind()
+            self._rewind(position)
         _skip(self, position - self._position)
         return self._position
 
     def readinto(self, buffer: memoryview) -> int:
-        data = b""
+        data, marked = b"", self._marks[-1][0] if self._marks else 0
+        if self._position >= marked + MARK_BYTES and not self._inflater.eof:
+            self._marks.append((self._position, self._archive.tell(), self._inflater.copy()))
         while not data and not self._inflater.eof:
             packed = self._inflater.unconsumed_tail or self._archive.read(CHUNK_BYTES)
             if not packed:
@@ -198,6 +204,10 @@ class _Inflated(io.RawIOBase):
         self._position += len(data)
         return len(data)
 
-    def _rewind(self) -> None:
-        self._archive.seek(self._start)
-        self._inflater, self._position = zlib.decompressobj(zlib.MAX_WBITS | 16), 0
+    def _rewind(self, position: int) -> None:
+        """Go back to the last saved state that isn't after a position."""
+        while self._marks and self._marks[-1][0] > position:
+            self._marks.pop()
+        self._position, offset, inflater = self._marks[-1] if self._marks else self._first
+        self._archive.seek(offset)
+        self._inflater = inflater.copy()
