@@ -43,6 +43,15 @@ def test_each_layout_gives_canonical_turns(spark):
     assert sorted(rows(canonical_turns(records(spark, texts)).select("doc_id", "layout", "turns"))) == expected
 
 
+def test_typed_tables_of_several_layouts_and_variants_are_recognised_too(spark):
+    pairs = table(spark, [("Q", "A")], "instruction string, output string")
+    chats = table(spark, [(PAIR,)], "messages array<struct<role: string, content: string>>")
+    both = pairs.unionByName(chats, allowMissingColumns=True)
+    for record in (F.struct("*"), F.parse_json(F.to_json(F.struct("*")))):
+        found = canonical_turns(both.select(record.alias("record")))
+        assert rows(found.select("layout", "turns")) == [("instruction", PAIR), ("messages", PAIR)]
+
+
 def test_an_unknown_layout_shows_its_paths_and_can_be_declared(spark):
     given = records(spark, ['{"log": [{"who": "bot", "said": {"plain": "A"}}], "n": 1}'])
     paths = ("log", "log[].said", "log[].said.plain", "log[].who", "n")

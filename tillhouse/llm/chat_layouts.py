@@ -100,20 +100,23 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add ``field_paths``, ``schema_fingerprint``, ``layout`` and ``turns`` (role, text) to rows with a JSON text.
+    """Add ``field_paths``, ``schema_fingerprint``, ``layout`` and ``turns`` (role, text) to rows with a record.
 
-    Fields that no layout reads don't count, and a null role or text is empty. A record that is null, not a JSON
-    object or of no known layout keeps its row, with a null layout and null turns. Nothing is shuffled.
+    The record is a JSON text, variant, map or struct. The null fields of a struct count as absent, so tables of
+    several layouts can be joined by ``unionByName`` first. Fields that no layout reads don't count, and a null role or
+    text is empty. A record that is null, not an object or of no known layout keeps its row, with a null layout and
+    null turns. Repeated rows are kept, columns of the added names are replaced, and nothing is shuffled.
     """
     known = sorted({path for layout in layouts for path in layout.paths()})
     parsed = unused_name(records, "_parsed")
+    as_json = text_of(record) if records.select(record).dtypes[0][1] == "string" else F.to_json(record)
     telling = F.array_join(F.array_intersect(F.lit(known), "field_paths"), "\n")
     mapped = [
         F.when(F.col("layout") == layout.name, F.concat(*[step.turns(F.col(parsed)) for step in layout.steps]))
         for layout in layouts
     ]
     return (
-        records.withColumn(parsed, F.try_parse_json(text_of(record)))
+        records.withColumn(parsed, F.try_parse_json(as_json))
         .withColumn("field_paths", F.array_sort(_field_paths(F.col(parsed), DEPTH)))
         .withColumn("schema_fingerprint", F.sha2(telling, 256))
         .withColumn("layout", _looked_up(_by_fingerprint(layouts), F.col("schema_fingerprint")))
