@@ -5,9 +5,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.samples import add_rows, awkward_rows, line, record, write_tables
 from tests.support import Stopped, assert_matches_sql, rows
+from tillhouse.operators import skew
 from tillhouse.plans import streams, streams_sql
 from tillhouse.sources import files
 
@@ -77,3 +79,14 @@ def test_a_file_is_read_however_much_older_it_is_than_those_seen(spark, warehous
     add_rows(folder, "invoices_raw", [line(invoiceno=2)])
     os.utime(tmp_path / "invoices_raw.parquet" / "part-1.parquet", (0, datetime(2020, 1, 1).timestamp()))
     assert streams.stream_invoice_dedup(spark, folder, warehouse).count() == 2
+
+
+def test_a_larger_batch_is_deduplicated_by_more_tasks_not_by_larger_ones(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    folder = write_tables(tmp_path)
+    for size in (2000, 4000):
+        lines = [line(stockcode=f"A{n // 2}", unitprice=None if n % 2 else 1.0) for n in range(size)]
+        add_rows(folder, "invoices_raw", lines + lines[-50:])
+        unique = streams.stream_invoice_dedup(spark, folder, warehouse)
+        assert assert_matches_sql(unique, streams_sql.UNIQUE_LINES, folder) == size
+        assert max(written for _, written in unique.groupBy(F.input_file_name()).count().collect()) < 150

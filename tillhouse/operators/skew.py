@@ -1,6 +1,7 @@
 """Joins that don't leave the rows of one dominant key to one task."""
 
 from itertools import accumulate
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillhouse.sources import files
 
 # Bounds the list of hot keys. Milder skew than one part in this many is left to adaptive execution.
 MAX_HOT_KEYS = 1000
+# A task may hold this many rows in memory: about 100 MB of invoice lines or customers.
+ROWS_PER_TASK = 500_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -18,6 +21,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(rows: DataFrame) -> int:
+    """Count the rows, and return a number of tasks that can each hold their share of them in memory."""
+    return max(shuffle_width(rows.sparkSession), ceil(rows.count() / ROWS_PER_TASK))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows come from files that together are within the session's broadcast threshold."""
     spark, sources = rows.sparkSession, rows.inputFiles()

@@ -1,10 +1,11 @@
 """Streams over bronze invoice lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.layers.silver_invoices import LINE_COLUMNS, is_sale, sales_lines
 from tillhouse.operators.pruning import could_match
-from tillhouse.operators.skew import fits_broadcast
+from tillhouse.operators.skew import fits_broadcast, width_for
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.table import Progress, Table
@@ -32,18 +33,26 @@ def deduplicate(bronze: DataFrame, unique: Table, checkpoint: str) -> None:
     """
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        lines = batch.distinct()
-        if unique.exists():
-            lines = _unseen(stage(lines), unique.read())
+        lines = _unseen(batch, unique.read()) if unique.exists() else _dealt_out(batch).distinct()
         unique.append(lines, progress)
 
     drain(bronze.where(is_sale()).select(LINE_COLUMNS), checkpoint, write)
 
 
 def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """The lines that aren't among those seen, comparing only with stored invoices that they could repeat."""
+    """The distinct lines that aren't among those seen, comparing only with stored invoices that they could repeat."""
     invoices = stage(lines.select("invoiceno").distinct())
     seen = seen.where(could_match("invoiceno", invoices))
     if fits_broadcast(invoices):
         seen = seen.join(invoices, "invoiceno", "left_semi")
-    return lines.join(seen, [lines[name].eqNullSafe(seen[name]) for name in LINE_COLUMNS], "left_anti")
+    both = lines.withColumn("new", F.lit(True)).unionByName(seen.select(*LINE_COLUMNS, F.lit(False).alias("new")))
+    return _dealt_out(both).groupBy(LINE_COLUMNS).agg(F.every("new").alias("new")).where("new").drop("new")
+
+
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """Equal lines together, in tasks whose size doesn't grow with the batch.
+
+    Nearly all lines differ, so grouping them before the shuffle would only hold each input split in memory.
+    """
+    # Spark normalizes floating-point keys in order to group them, which could take a second shuffle.
+    return lines.repartition(width_for(lines), *[name for name in LINE_COLUMNS if name != "unitprice"])
