@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 from tillhouse.layers import gold
 from tillhouse.layers.silver_customers import CUSTOMER
-from tillhouse.plans import buyers, dimension, invoices, marts, products, sales
+from tillhouse.operators import skew
+from tillhouse.plans import buyers, dimension, invoices, marts, marts_sql, products, sales
 from tillhouse.plans.inputs import Inputs
 from tillhouse.sources.scratch import stage
 
@@ -63,6 +64,18 @@ def test_an_account_with_a_third_of_the_lines_is_spread_over_the_tasks(spark, ty
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_lines_meet_small_hash_tables_of_customers_without_being_sorted(spark, awkward_tables, plan_of, monkeypatch):
+    plan = plan_of(marts.invoices_with_customers(spark, awkward_tables))
+    assert re.search("ShuffledHashJoin .* LeftOuter, BuildRight", plan)
+    assert "Sort" not in plan and plan.count("Exchange") == 2
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+    joined = marts.invoices_with_customers(spark, awkward_tables)
+    customers = Inputs(spark, awkward_tables).versions.where("is_current").count()
+    assert joined.rdd.getNumPartitions() >= customers > skew.shuffle_width(spark)
+    assert_matches_sql(joined, marts_sql.LINES_WITH_CUSTOMERS, awkward_tables)
+
+
 def test_a_keyed_table_takes_one_join_to_read_and_filters_reach_its_files(spark, warehouse, plan_of):
     table = warehouse.keyed_table("gold_sales", "ids", ["id"])
     for size in (9, 3, 2, 1):

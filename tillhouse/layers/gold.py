@@ -57,7 +57,7 @@ def published(totals: DataFrame, *further: Column | str, attributes: tuple[str,
 def lines_with_customers(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Each line with the attributes of each current version of its customer, or once with none."""
     current = versions.where("is_current").select("customer_id", *ATTRIBUTES)
-    return spread_join(lines, current, "customer_id", "left").select(*lines.columns, *ATTRIBUTES)
+    return spread_join(lines, current, "customer_id", "left", hashed=True).select(*lines.columns, *ATTRIBUTES)
 
 
 def sales(lines: DataFrame, versions: DataFrame) -> DataFrame:

@@ -48,19 +48,28 @@ def is_one_of(key: str, values: list) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hashed: bool = False) -> DataFrame:
     """Join rows, in which a key may be arbitrarily frequent, to a lookup with few rows per key.
 
     A lookup within the broadcast threshold is left to Spark to broadcast. Otherwise the rows of hot
     keys are salted over all tasks and only the lookup rows of those keys are copied to meet them.
+
+    ``hashed`` is for rows that far outweigh the lookup. They are then neither sorted nor spilled, but
+    stream past a hash table of the lookup, in as many tasks as keep that table small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    hot = [] if fits_broadcast(lookup) else hot_keys(rows, key)
-    if not hot:
+    if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    ways = F.when(is_one_of(key, hot), shuffle_width(rows.sparkSession)).otherwise(1)
-    # The partition number parts identical rows; a retried task has the same one and salts alike.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    keys = [key]
+    if hot := hot_keys(rows, key):
+        ways = F.when(is_one_of(key, hot), shuffle_width(rows.sparkSession)).otherwise(1)
+        # The partition number parts identical rows; a retried task has the same one and salts alike.
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        keys.append("_salt")
+    if hashed:
+        width = width_for(lookup)
+        rows, lookup = rows.repartition(width, *keys), lookup.repartition(width, *keys).hint("shuffle_hash")
+    joined = rows.join(lookup, keys, how)
+    return joined.drop("_salt") if hot else joined
