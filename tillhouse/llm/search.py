@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import SLICE_SIZE, offsets_of, slices, text_of, with_computed
 from tillhouse.llm.shard_index import DOCUMENT_BITS, Bm25, Segment, ShardIndex, joint_vocabulary
-from tillhouse.llm.storage import share_table, shared_batches
 from tillhouse.sources.scratch import stage
+from tillhouse.sources.shared import share_table, shared_batches
 
 QUERIES_PER_BLOCK, TERMS_PER_BLOCK = 2500, 400_000
 # About this many shards' hits for a query are merged in one step.

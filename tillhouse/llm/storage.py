@@ -1,17 +1,12 @@
-"""Reading the corpus tables, and reaching shared storage from inside a task."""
-
-from collections.abc import Iterator
+"""Reading the corpus tables."""
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyarrow.parquet import ParquetFile
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import offsets_of, unused_name
 from tillhouse.sources import files
-from tillhouse.sources.scratch import scratch_path
 
 # A Parquet file up to this size usually is a single row group, which only one task can read.
 ROW_GROUP_BYTES = 2**27
@@ -48,27 +43,3 @@ def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
     starts = pa.table({file: pa.array(paths, pa.string()), start: offsets_of([counts[path] for path in paths])[:-1]})
     placed = located.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), file)
     return placed.withColumn(name, F.col(start) + F.col(row)).drop(file, row, start)
-
-
-def share_table(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Write rows to the shared folder; returns them as read from there, and their address for ``shared_batches``."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "shared")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), files.make_folder(spark, folder)
-
-
-def shared_batches(address: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Inside a task, stream a table that ``share_table`` wrote, in batches of fewer than twice ``size`` rows."""
-    storage, folder = files.open_storage(address)
-    held = []
-    for file in storage.get_file_info(FileSelector(folder)):
-        if file.base_name.endswith(".parquet"):
-            with ParquetFile(file.path, filesystem=storage, buffer_size=2**20) as table:
-                for batch in table.iter_batches(size, use_threads=False):
-                    held.append(batch)
-                    if sum(map(len, held)) >= size:
-                        yield pa.concat_batches(held)
-                        held = []
-    if held:
-        yield pa.concat_batches(held)

@@ -9,8 +9,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.models.factorization import factorize, starting_factors
 from tillhouse.operators.ordering import top_per_group, totals_before
-from tillhouse.operators.skew import shuffle_width, spread_join
+from tillhouse.operators.skew import shuffle_width, spread_join, width_for
 from tillhouse.reports.buyers import purchases
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
@@ -33,18 +34,17 @@ def recommend(lines: DataFrame, today: date, size: int = 10, seed: int = 7, tile
         lambda: _numbered(bought, "customer_id", "user"),
         lambda: _numbered(bought, "stock_code", "item"),
     )
-    user_tiles, item_tiles = (ceil(ids.count() / tile_side) for ids in (customers, products))
+    item_count = products.count()
+    user_tiles, item_tiles = ceil(customers.count() / tile_side), ceil(item_count / tile_side)
     if not user_tiles:
         scores = lines.sparkSession.createDataFrame([], SCORES)
     else:
-        ratings = spread_join(bought.join(customers, "customer_id"), products, "stock_code")
-        ratings = stage(ratings.select("user", "item", F.log1p("count").alias("rating")))
         blocks = min(shuffle_width(lines.sparkSession), 2 * user_tiles)
         learner = ALS(rank=24, maxIter=5, regParam=0.3, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
-        model = learner.fit(ratings)
-        owned = ratings.groupBy("user").agg(F.collect_list("item").alias("owned"))
-        users = customers.join(model.userFactors.toDF("user", "factors"), "user").join(owned, "user")
-        items = products.join(model.itemFactors.toDF("item", "factors"), "item")
+        customers = customers.join(starting_factors(customers, learner), "user")
+        histories = stage(_histories(bought, products).join(customers, "customer_id"))
+        users, items = factorize(histories, item_count, learner)
+        users, items = users.drop("ratings").withColumnRenamed("items", "owned"), products.join(items, "item")
         scores = _best_per_tile(
             users.withColumns({"row": _own_tile("user", tile_side), "column": _every_tile(item_tiles)}),
             items.withColumns({"row": _every_tile(user_tiles), "column": _own_tile("item", tile_side)}),
@@ -60,6 +60,16 @@ def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
     return stage(ranked.select(key, F.col("earlier").cast("int").alias(number)))
 
 
+def _histories(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer's ``items`` in order, with ``ratings`` that grow with the number of purchases."""
+    rated = F.struct("item", F.log1p("count").cast("float").alias("rating")).alias("rated")
+    ratings = spread_join(bought, products, "stock_code").select("customer_id", rated)
+    # Lists get no shorter for being begun before the shuffle, and each task would sort its whole input for that.
+    by_customer = ratings.repartition(width_for(bought), "customer_id").groupBy("customer_id")
+    lists = by_customer.agg(F.sort_array(F.collect_list("rated")).alias("rated"))
+    return lists.select("customer_id", F.col("rated.item").alias("items"), F.col("rated.rating").alias("ratings"))
+
+
 def _own_tile(number: str, side: int) -> Column:
     return F.floor(F.col(number) / side).cast("int")
 
@@ -75,7 +85,8 @@ def _best_per_tile(users: DataFrame, items: DataFrame, size: int) -> DataFrame:
         def factors(table):
             return table["factors"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
-        items = items.sort_by("item")
+        # The last bit of a score depends on its place in the matrix.
+        users, items = users.sort_by("user"), items.sort_by("item")
         scores = factors(users) @ factors(items).T
         owned = users["owned"].combine_chunks()
         owners, places = owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy() - items["item"][0].as_py()
