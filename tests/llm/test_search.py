@@ -1,6 +1,7 @@
 """BM25 search against scoring every document."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -10,7 +11,8 @@ import pytest
 
 from tests.llm.support import documents, prose, stored, table
 from tests.support import rows
-from tillhouse.llm import jobs, search
+from tillhouse.llm import jobs, search, shard_index
+from tillhouse.llm.columns import offsets_of
 from tillhouse.llm.shard_index import Bm25, Segment, ShardIndex
 
 QUERIES = "query_id long, text string"
@@ -43,6 +45,33 @@ def assert_same_hits(result, expected):
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected], abs=1e-6)
 
 
+def in_three_languages(count):
+    """Texts of very different lengths, made up for the tests; the languages share every tenth word."""
+    draw = random.Random(0)
+
+    def text(language):
+        ranks = [int(5000 ** draw.random()) for _ in range(int(draw.lognormvariate(4, 1)))]
+        return " ".join(f"{language if rank % 10 else 'all'}{rank}" for rank in ranks)
+
+    return [(number, text("abc"[number % 3])) for number in range(count)]
+
+
+def indexed(corpus, queries):
+    """The corpus as one shard, and the queries' term numbers with their offsets."""
+    terms = pa.array([words(text) for _, text in corpus])
+    frequencies = Counter(term for document in terms.to_pylist() for term in set(document))
+
+    def idf_of(vocabulary):
+        sizes = np.array([frequencies[term] for term in vocabulary.to_pylist()])
+        return np.log1p((len(corpus) - sizes + 0.5) / (sizes + 0.5))
+
+    segment = Segment(pa.array([doc_id for doc_id, _ in corpus]), terms)
+    index = ShardIndex([segment], Bm25(1.2, 0.75, len(terms.values) / len(terms)), idf_of)
+    numbers = {term: number for number, term in enumerate(index.vocabulary.to_pylist())}
+    asked = [np.array([numbers[term] for term in set(words(text))], int) for _, text in queries]
+    return index, np.concatenate(asked), offsets_of([len(query) for query in asked])
+
+
 def test_the_job_equals_exhaustive_scoring_of_the_sample_corpus(spark, typical_tables):
     corpus = [(row["doc_id"], row["text"]) for row in stored(typical_tables, "documents")]
     assert_same_hits(jobs.similar_documents(spark, typical_tables), exhaustive(corpus, corpus[::20], 10))
@@ -75,6 +104,58 @@ def test_few_documents_are_scored_in_full(large_tables):
     assert 0 < index.fully_scored < 0.1 * 100 * len(terms)
 
 
+@pytest.mark.parametrize("limits", [{}, {"MOST_LAGGING": 5, "MOST_ZONES": 2}, {"FAR_SHARE": 0.9, "BLOCK_WEIGHT": 9}])
+def test_zones_and_blocks_change_no_hit(monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(shard_index, name, value)
+    corpus = in_three_languages(900)
+    queries = [*corpus[:60], (-1, "a1"), (-2, "all10"), (-3, "a1 b1 c2"), (-4, " ".join(t for _, t in corpus[:30]))]
+    index, terms, offsets = indexed(corpus, queries)
+    ids, scores = map(np.concatenate, zip(*index.search(terms, offsets, 10)))
+    expected = list(exhaustive(corpus, queries, 10))
+    assert ids.tolist() == [hit[2] for hit in expected]
+    assert scores == pytest.approx([hit[3] for hit in expected], abs=1e-6)
+
+
+def test_lists_that_are_common_in_one_language_are_not_read():
+    corpus = in_three_languages(3000)
+    index, terms, offsets = indexed(corpus, corpus[:100])
+    index.search(terms, offsets, 10)
+    sizes = Counter(term for _, text in corpus for term in set(words(text)))
+    assert 0 < index.postings_read < 0.15 * sum(sizes[term] for term in index.vocabulary.take(terms).to_pylist())
+
+
+def test_a_floor_saves_work_and_keeps_the_hits_that_tie_with_it():
+    corpus = in_three_languages(1500)
+    corpus += [(-number, text) for number, text in corpus]
+    index, terms, offsets = indexed(corpus, corpus[:100])
+    unaided, work = index.search(terms, offsets, 10), index.fully_scored
+    aided = index.search(terms, offsets, 10, np.array([scores[2] for _, scores in unaided]))
+    for (ids, scores), (found, _) in zip(unaided, aided):
+        needed = ids[scores >= scores[2]].tolist()
+        assert len(needed) >= 4 and found[: len(needed)].tolist() == needed
+    assert index.fully_scored - work < 0.6 * work
+
+
+def test_later_shards_get_the_kth_score_of_the_first_ones_as_their_floor(spark, monkeypatch):
+    shared, share_table = [], search.share_table
+
+    def recorded(given):
+        shared.append(share_table(given))
+        return shared[-1]
+
+    monkeypatch.setattr(search, "share_table", recorded)
+    corpus = [*in_three_languages(600), (600, "needle")]
+    queries = [*corpus[:20], corpus[-1]]
+    shard_bytes = sum(len(text) for _, text in corpus) // (2 * spark.sparkContext.defaultParallelism)
+    found = search.top_k(table(spark, corpus), table(spark, queries, QUERIES), 3, shard_bytes=shard_bytes)
+    expected = list(exhaustive(corpus, queries, 3))
+    assert_same_hits(found, expected)
+    floors = dict(shared[-1][0].select("query_id", "floor").collect())
+    assert floors[600] == 0
+    assert all(0 < floors[query_id] <= score + 1e-6 for query_id, rank, _, score in expected if rank == 3)
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     corpus = [(1, None), (2, ""), (None, "Größe"), (3, "größe 42"), (3, "größe 42"), (4, "pad " * 500_000 + "needle")]
     queries = [(1, None), (2, " ?! "), (None, "GRÖßE"), (5, "needle"), (5, "needle"), (6, corpus[-1][1] + " 42")]

@@ -2,6 +2,8 @@
 
 The corpus is never shuffled: a shard is a run of the rows that a task reads. The queries and their terms' weights may
 be too many to broadcast, so they are written to the shared folder, from where each shard streams them in blocks.
+If there are many more shards than cores, some are searched first. The k-th best score that a query reaches there is
+its floor, below which the other shards need not look.
 """
 
 from collections.abc import Iterator
@@ -15,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import SLICE_SIZE, offsets_of, slices, text_of, with_computed
-from tillhouse.llm.shard_index import DOCUMENT_BITS, Bm25, Segment, ShardIndex, joint_vocabulary
+from tillhouse.llm.shard_index import Bm25, Segment, ShardIndex, joint_vocabulary
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.shared import share_table, shared_batches
 
 QUERIES_PER_BLOCK, TERMS_PER_BLOCK = 2500, 400_000
+DOCUMENTS_PER_SHARD = 2**18
 # About this many shards' hits for a query are merged in one step.
 MERGE_WIDTH = 1000
+# At least one in this many shards is searched before the others, to set the floors.
+FIRST_SHARE = 16
 _HITS_SCHEMA = "query long, query_id long, hits array<struct<cost: double, doc_id: long>>"
 
 
@@ -48,7 +53,8 @@ def top_k(
     corpus = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     asked = with_computed(queries, text_of("text"), "terms array<string>", lambda texts: [terms_of(texts)])
     number, terms = F.monotonically_increasing_id().alias("query"), F.array_distinct("terms").alias("terms")
-    asked, query_folder = share_table(asked.select(number, F.col("query_id").cast("long"), terms))
+    asked = asked.select(number, F.col("query_id").cast("long"), terms, F.lit(0.0).alias("floor"))
+    asked, query_folder = share_table(asked)
 
     counts = corpus.mapInArrow(partial(_count_terms, shard_bytes), "term string, df long, words long, bytes long")
     counts = stage(counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
@@ -57,13 +63,28 @@ def top_k(
     needed = counts.join(asked.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
     _, idf_folder = share_table(needed.select("term", idf.alias("idf")))
 
-    # Each shard pays for every query, so small splits are joined, though not so tightly that one spills over.
-    groups = max(ceil(1.25 * text_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     bm25 = Bm25(k1, b, words / size if words else 1)
-    search = partial(_search_shards, query_folder, idf_folder, bm25, k, shard_bytes)
-    hits = corpus.where(F.col("doc_id").isNotNull()).coalesce(groups).mapInArrow(search, _HITS_SCHEMA)
-    while (groups := groups // MERGE_WIDTH) > 1:
-        hits = _merged(hits.withColumn("group", F.pmod(F.xxhash64("hits"), F.lit(groups))), k, "group")
+
+    def searched(rows: DataFrame, folder: str, groups: int) -> DataFrame:
+        search = partial(_search_shards, folder, idf_folder, bm25, k, shard_bytes)
+        hits = rows.coalesce(groups).mapInArrow(search, _HITS_SCHEMA)
+        while (groups := groups // MERGE_WIDTH) > 1:
+            hits = _merged(hits.withColumn("group", F.pmod(F.xxhash64("hits"), F.lit(groups))), k, "group")
+        return hits.drop("group")
+
+    # Each shard pays for every query, so small splits are joined, though not so tightly that one spills over.
+    groups = ceil(1.25 * text_bytes / shard_bytes)
+    first = max(groups // FIRST_SHARE, documents.sparkSession.sparkContext.defaultParallelism)
+    corpus = corpus.where(F.col("doc_id").isNotNull())
+    # For just a few further shards, waiting for the floors takes longer than they save.
+    if groups < 1.5 * first:
+        hits = searched(corpus, query_folder, max(groups, first))
+    else:
+        early = F.pmod(F.xxhash64("doc_id"), F.lit(groups)) < first
+        hits = stage(_merged(searched(corpus.where(early), query_folder, first), k))
+        floors = hits.select("query", (-F.get("hits", k - 1)["cost"]).alias("floor"))
+        _, query_folder = share_table(asked.drop("floor").join(floors, "query", "left").fillna(0.0, "floor"))
+        hits = hits.unionByName(searched(corpus.where(~early), query_folder, groups - first))
     ranked = _merged(hits, k).select("query_id", F.posexplode_outer("hits").alias("place", "hit"))
     rank, score = F.col("place") + 1, -F.col("hit.cost")
     return ranked.select("query_id", rank.alias("rank"), "hit.doc_id", score.alias("score"))
@@ -104,8 +125,8 @@ def _search_shards(
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[list[Segment], int]]:
-    """The segments of each shard and the bytes of their texts. Empty texts count too, so that their numbers fit."""
-    segments, size, least = [], 0, ceil(4 * shard_bytes / 2**DOCUMENT_BITS)
+    """The segments of each shard and the bytes of their texts. Empty texts count too, as they take up memory."""
+    segments, size, least = [], 0, ceil(shard_bytes / DOCUMENTS_PER_SHARD)
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), least)
         for part in slices(sizes, min(shard_bytes, SLICE_SIZE)):
@@ -131,8 +152,8 @@ def _answer(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatc
     places = pc.index_in(queries["terms"].flatten(), index.vocabulary)
     offsets = offsets_of(places.is_valid().to_numpy(False))[offsets_of(queries["terms"].value_lengths().to_numpy())]
     pa.default_memory_pool().release_unused()
-    ids, scores = zip(*index.search(places.drop_null().to_numpy(), offsets, k))
+    ids, scores = zip(*index.search(places.drop_null().to_numpy(), offsets, k, queries["floor"].to_numpy()))
     found = np.array([len(hits) for hits in ids])
     hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["cost", "doc_id"])
-    answers = queries.drop_columns("terms").append_column("hits", pa.ListArray.from_arrays(offsets_of(found), hits))
-    return answers.filter(found > 0)
+    hits = pa.ListArray.from_arrays(offsets_of(found), hits)
+    return queries.select(["query", "query_id"]).append_column("hits", hits).filter(found > 0)

@@ -1,34 +1,51 @@
 """The inverted index of one shard, searched by block-max WAND (Broder et al., 2003; Ding and Suel, 2011).
 
 WAND scores a document only if the upper bounds of the lists that may hold it reach the k-th best score so far.
-Block-max WAND then checks such a pivot again, with the maxima of just the blocks that it lies in. Moving cursors one
-by one is far too slow in Python, so each of these steps is done for all of a shard's documents at once:
+Block-max WAND tightens those bounds to the maxima of just the block that it lies in. Moving cursors one by one is far
+too slow in Python, so each of these steps is done for all of a shard's blocks at once:
 
 - The lists of rare terms lead, as they do when WAND always advances the rarest term. Their postings are read.
-- The long lists of common terms lag. They count with their upper bounds, and are only ever probed for the
-  documents that pass both checks.
-- Those are scored in rounds, best bound first, and the rising threshold prunes the rest.
+- The long lists of common terms lag, and count with their upper bounds. What is common depends on the language, so
+  it is decided for each zone of documents with like words. A zone that has little in common with a query gets its
+  list maxima, the others their block maxima.
+- The blocks that pass are scored in rounds, best bound first, and the rising threshold prunes the rest.
+
+Blocks vary in size (Mallia et al., 2017): the higher a document tends to score, the fewer others share its block.
+Zones and blocks only decide how much is pruned, never what is found.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.columns import offsets_of
 
-BLOCK_DOCUMENTS = 4
-# A list lags if it holds at least one in this many of the shard's documents.
-LAGGING_SHARE = 8
+LARGEST_BLOCK = 8
+# Together, the documents of a block may weigh this share of what one of the longest in their zone does.
+BLOCK_WEIGHT = 0.65
+# A list lags in a zone if it holds at least one in this many of the zone's documents.
+LAGGING_SHARE = 24
+# These bound the memory: further lists of a zone lead, and documents with yet other words join the nearest zone.
+MOST_LAGGING, MOST_ZONES = 2048, 8
+# Zones are told apart by this many of the commonest terms, and start from one in so many documents at least.
+ZONE_TERMS, ZONE_SHARE = 128, 50
+# Zones whose words have this cosine or more are one.
+ZONE_LIKENESS = 0.7
+# List maxima do for a zone if they add up to less than this share of what they do in the query's nearest zone.
+FAR_SHARE = 0.15
 # Scores are whole multiples of this, so that their sums are exact and neither order nor sharding can break a tie.
 SCORE_UNIT = 2.0**-32
-# A posting is one long: the document's number in these low bits, and its score above them.
-DOCUMENT_BITS = 20
-# The bounds of this many queries are summed in one matrix product.
-QUERIES_PER_STEP = 64
-STRIPES = 128
+# The matrix products that sum the block maxima for several queries at once hold about this many numbers.
+CELLS_PER_STEP = 6_000_000
+BLOCKS_PER_ROUND = 1024
+_POSTING = np.dtype([("block", np.int32), ("score", np.float32)])
+
+Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -61,128 +78,226 @@ def joint_vocabulary(segments: list[Segment]) -> tuple[pa.Array, np.ndarray, lis
     return words.dictionary, sizes, places
 
 
+class Zone:
+    """Documents with like words: the ``members`` of their blocks, and the maxima of the lists that lag among them.
+
+    ``blocks`` are the zone's places among those of the shard. The first of them hold one document ``alone``.
+    A free place in a block is -1.
+    """
+
+    def __init__(self, documents: np.ndarray, weights: np.ndarray, list_sizes: np.ndarray, first: int):
+        sizes = np.clip(BLOCK_WEIGHT * np.quantile(weights, 0.99) // weights, 1, LARGEST_BLOCK).astype(int)
+        bands = []
+        for size in np.unique(sizes):
+            band = documents[sizes == size]
+            band = np.pad(band, (0, -len(band) % size), constant_values=-1).reshape(-1, size)
+            bands.append(np.pad(band, [(0, 0), (0, LARGEST_BLOCK - size)], constant_values=-1))
+        self.members = np.concatenate(bands)
+        self.blocks, self.alone = slice(first, first + len(self.members)), slice(first, first + (sizes == 1).sum())
+        longest = np.argsort(-list_sizes)[:MOST_LAGGING]
+        self.lagging = longest[list_sizes[longest] * LAGGING_SHARE >= len(documents)]
+        self._row = np.full(len(list_sizes) + 1, -1)
+        self._row[self.lagging] = np.arange(len(self.lagging))
+        self.block_max = np.zeros((len(self.lagging), len(self.members)), np.float32)
+        self.list_max = np.zeros(len(self.lagging), np.float32)
+
+    def add(self, terms: np.ndarray, blocks: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Raise the maxima by some of the zone's postings; returns which of them lag."""
+        rows = self._row.take(terms, mode="clip")
+        lags = rows >= 0
+        cells = rows[lags] * len(self.members) + blocks[lags] - self.blocks.start
+        np.maximum.at(self.block_max.ravel(), cells, scores[lags])
+        np.maximum.at(self.list_max, rows[lags], scores[lags])
+        return lags
+
+    def asked(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each query, which of the lagging terms it has."""
+        asked = np.zeros((len(offsets) - 1, len(self.lagging) + 1), bool)
+        asked[np.repeat(np.arange(len(asked)), np.diff(offsets)), self._row.take(terms, mode="clip")] = True
+        return asked[:, :-1]
+
+
 class ShardIndex:
-    """Posting lists with BM25 scores. A block holds documents of like length, so that its maxima are tight.
+    """The leading lists and the zones, which give bounds, and each document's terms with their exact BM25 scores.
 
-    Documents are numbered across the blocks, which makes a block one column of their scores as a matrix.
     ``idf_of`` gives the global weights of the shard's terms. A term with the weight zero can't be searched for.
     """
 
     def __init__(self, segments: list[Segment], bm25: Bm25, idf_of: Callable[[pa.Array], np.ndarray]):
-        order = np.argsort(np.concatenate([segment.lengths for segment in segments]), kind="stable")
-        self._blocks = -(-len(order) // (BLOCK_DOCUMENTS * STRIPES)) * STRIPES
-        block, slot = np.divmod(np.argsort(order), BLOCK_DOCUMENTS)
-        numbers = slot * self._blocks + block
-        self._ids = np.zeros(BLOCK_DOCUMENTS * self._blocks, np.int64)
-        self._ids[numbers] = np.concatenate([segment.ids for segment in segments])
-        vocabulary, sizes, places = joint_vocabulary(segments)
-        idf, offsets = idf_of(vocabulary), offsets_of(sizes)
+        self.vocabulary, idf, sizes, places = _searchable(segments, idf_of)
         # Arrow would keep the memory of its hash tables, which NumPy can't use.
         pa.default_memory_pool().release_unused()
-        postings = _scored_postings(segments, places, numbers, offsets, idf, bm25)
-
-        self.vocabulary, starts, ends = vocabulary.filter(idf > 0), offsets[:-1][idf > 0], offsets[1:][idf > 0]
-        self._leading = np.array([postings[start:end].tobytes() for start, end in zip(starts, ends)], object)
-        lagging = np.flatnonzero((ends - starts) * LAGGING_SHARE >= len(order))
-        self._leading[lagging] = b""
-        self._column = np.full(len(starts), -1, np.int32)
-        self._column[lagging] = np.arange(len(lagging))
-        self._probed = np.zeros((len(self._ids), len(lagging)))
-        for column, term in enumerate(lagging):
-            documents, scores = _taken_apart(postings[starts[term] : ends[term]])
-            self._probed[documents, column] = scores
-        self._block_max = self._probed.reshape(BLOCK_DOCUMENTS, self._blocks, len(lagging)).max(axis=0)
-        self._list_max = self._block_max.max(axis=0)
-        self.fully_scored = 0
-
-    def search(self, terms: np.ndarray, offsets: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, a run of distinct term numbers, the ids and scores of its best k; lower ids win ties."""
-        for first in range(0, len(offsets) - 1, QUERIES_PER_STEP):
-            ends = offsets[first : first + QUERIES_PER_STEP + 1]
-            columns, queries = self._column[terms[ends[0] : ends[-1]]], np.repeat(range(len(ends) - 1), np.diff(ends))
-            lagging = np.zeros((len(ends) - 1, len(self._list_max)))
-            lagging[queries[columns >= 0], columns[columns >= 0]] = 1
-            bounds = lagging @ self._list_max, lagging @ self._block_max.T
-            for (start, end), *query in zip(pairwise(ends), lagging, *bounds):
-                yield self._best(self._leading_scores(terms[start:end]), *query, k)
-
-    def _leading_scores(self, terms: np.ndarray) -> np.ndarray:
-        postings = np.frombuffer(bytearray().join(self._leading[terms].tolist()), np.int64)
-        scores = np.zeros(BLOCK_DOCUMENTS * self._blocks, np.int64)
-        np.add.at(scores, *_taken_apart(postings))
-        return scores
+        self._ids = np.concatenate([segment.ids for segment in segments])
+        lengths = np.concatenate([segment.lengths for segment in segments])
+        damping = bm25.k1 * (1 - bm25.b + bm25.b * lengths / bm25.mean_length)
+        zone_of, list_sizes = _zones(partial(_postings, segments, places), sizes, len(lengths))
+
+        self._zones, block_of, first = [], np.zeros(len(lengths) + 1, np.int32), 0
+        for number, common in enumerate(list_sizes):
+            documents = np.flatnonzero(zone_of == number)
+            zone = Zone(documents, (lengths / (1 + damping))[documents], common, first)
+            block_of[zone.members], first = np.arange(first, zone.blocks.stop)[:, None], zone.blocks.stop
+            sizes[zone.lagging] -= common[zone.lagging]
+            self._zones.append(zone)
+        self._members = np.concatenate([np.empty((0, LARGEST_BLOCK), int), *(zone.members for zone in self._zones)])
+
+        offsets, self._terms, self._scores = offsets_of(sizes), {}, {}
+        leading, free = np.empty(offsets[-1], _POSTING), offsets[:-1].copy()
+        for terms, documents, counts in _postings(segments, places):
+            saturation = counts * (bm25.k1 + 1) / (counts + damping[documents])
+            scores = np.maximum(np.rint(idf[terms] * saturation / SCORE_UNIT), 1).astype(np.int64)
+            self._keep(terms, documents, scores)
+            postings, leads = np.empty(len(terms), _POSTING), np.empty(len(terms), bool)
+            postings["block"], postings["score"], zones = block_of[documents], scores, zone_of[documents]
+            for number, zone in enumerate(self._zones):
+                own = np.flatnonzero(zones == number)
+                leads[own] = ~zone.add(terms[own], postings["block"][own], postings["score"][own])
+            leading[_next_places(terms[leads], free)] = postings[leads]
+        buffers = [None, pa.py_buffer(offsets * _POSTING.itemsize), pa.py_buffer(leading.view(np.uint8))]
+        self._leading = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+        self._wanted = np.zeros(len(sizes), bool)
+        self.fully_scored = self.postings_read = 0
+
+    def search(
+        self, terms: np.ndarray, offsets: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, a run of distinct term numbers, the ids and scores of its best k; lower ids win ties.
+
+        ``floors`` are scores that k documents reach elsewhere; hits below them may be left out.
+        """
+        answers = [(np.empty(0, np.int64), np.empty(0))] * (len(offsets) - 1)
+        floors = np.zeros(len(answers)) if floors is None else floors
+        # Bounds are summed in single precision; this leaves twice the room that their rounding can take.
+        margins = np.maximum(1 - (np.diff(offsets) + 2) * 2.0**-23, 0)
+        thresholds = np.maximum(floors / SCORE_UNIT * margins, 1).tolist()
+        numbers, ends = pa.array(terms), offsets.tolist()
+        for query, nearest, bounds in self._lagging_bounds(terms, offsets):
+            start, end = ends[query : query + 2]
+            lists = pc.array_take(self._leading, numbers.slice(start, end - start))
+            postings = np.frombuffer(lists.buffers()[2], _POSTING)
+            self.postings_read += len(postings)
+            np.add.at(bounds, postings["block"].astype(np.intp), postings["score"])
+            if len(pivots := (bounds >= thresholds[query]).nonzero()[0]):
+                answers[query] = self._best(terms[start:end], bounds, pivots, nearest, float(margins[query]), k)
+        return answers
+
+    def _keep(self, terms: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> None:
+        """File the postings of whole documents under their numbers."""
+        order = np.sort(documents << 32 | np.arange(len(documents)))
+        documents, order = order >> 32, order.astype(np.int32)
+        starts = np.flatnonzero(np.diff(documents, prepend=-1))
+        for kept, values in (self._terms, terms), (self._scores, scores):
+            kept.update(zip(documents[starts].tolist(), map(np.ndarray.tobytes, np.split(values[order], starts[1:]))))
+
+    def _lagging_bounds(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, Zone, np.ndarray]]:
+        """Each query that has terms, the zone nearest to it, and the most that its lagging lists add in each block."""
+        if not len(terms):
+            return
+        asked = [zone.asked(terms, offsets) for zone in self._zones]
+        list_bounds = np.array([np.einsum("qt,t", has, zone.list_max) for zone, has in zip(self._zones, asked)])
+        nearest, near = list_bounds.argmax(axis=0), list_bounds > FAR_SHARE * list_bounds.max(axis=0)
+        order = np.argsort(nearest, kind="stable")
+        order = order[np.diff(offsets)[order] > 0]
+        bounds = np.empty(len(self._members), np.float32)
+        for step in np.array_split(order, 1 + len(order) * (len(bounds) + MOST_LAGGING) // CELLS_PER_STEP):
+            block_bounds = [
+                iter(has[step[close[step]]].astype(np.float32) @ zone.block_max)
+                for zone, has, close in zip(self._zones, asked, near)
+            ]
+            for query in step.tolist():
+                for zone, close, tight, loose in zip(self._zones, near, block_bounds, list_bounds):
+                    bounds[zone.blocks] = next(tight) if close[query] else loose[query]
+                yield query, self._zones[nearest[query]], bounds
 
     def _best(
-        self, known: np.ndarray, lagging: np.ndarray, list_bound: float, block_bounds: np.ndarray, k: int
+        self, terms: np.ndarray, bounds: np.ndarray, pivots: np.ndarray, nearest: Zone, margin: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Finish one query from the scores of its leading lists, a mask of its lagging ones, and their bounds."""
-
-        def scored(documents: np.ndarray) -> np.ndarray:
-            self.fully_scored += len(documents)
-            return known[documents] + self._probed.take(documents, axis=0) @ lagging
-
-        by_block = known.reshape(BLOCK_DOCUMENTS, self._blocks)
-        peaks = by_block.max(axis=0)
-        blocks = _promising(peaks, 3 * k)
-        best = by_block[:, blocks].argmax(axis=0) * self._blocks + blocks
-        scores = scored(best)
-        threshold = _threshold(scores, k)
-
-        known[best] = np.iinfo(np.int64).min
-        blocks = (peaks >= int(threshold - list_bound)).nonzero()[0]
-        blocks = blocks[peaks[blocks] + block_bounds[blocks] >= threshold]
-        pivots = (np.arange(0, len(known), self._blocks)[:, None] + blocks).ravel()
-        bounds = (by_block.take(blocks, axis=1) + block_bounds[blocks]).ravel()
-        while len(alive := (bounds >= threshold).nonzero()[0]):
-            pivots, bounds = pivots[alive], bounds[alive]
-            chosen = _greatest(bounds, 4 * len(best))
-            bounds[chosen] = 0
-            best, scores = np.concatenate([best, pivots[chosen]]), np.concatenate([scores, scored(pivots[chosen])])
-            threshold = _threshold(scores, k)
-
-        hits = (scores >= threshold).nonzero()[0]
-        ids, scores = self._ids[best[hits]], scores[hits]
-        ranked = np.lexsort([ids, -scores])[:k]
-        return ids[ranked], scores[ranked] * SCORE_UNIT
-
-
-def _scored_postings(
-    segments: list[Segment],
-    places: list[np.ndarray],
-    numbers: np.ndarray,
-    offsets: np.ndarray,
-    idf: np.ndarray,
-    bm25: Bm25,
-) -> np.ndarray:
-    """The segments' postings with their scores, each put in the next free place of its term's list."""
-    postings, free, first = np.empty(offsets[-1], np.int64), offsets[:-1].copy(), 0
-    for segment, terms in zip(segments, places):
-        damping = bm25.k1 * (1 - bm25.b + bm25.b * segment.lengths / bm25.mean_length)
-        saturation = segment.counts * (bm25.k1 + 1) / (segment.counts + damping[segment.documents])
-        scores = np.maximum(np.rint(np.repeat(idf[terms], segment.sizes) * saturation / SCORE_UNIT), 1).astype(np.int64)
-        targets = np.repeat(free[terms] - offsets_of(segment.sizes)[:-1], segment.sizes) + np.arange(len(scores))
-        postings[targets] = scores << DOCUMENT_BITS | numbers[first + segment.documents]
-        free[terms] += segment.sizes
-        first += len(segment.ids)
-    return postings
-
-
-def _taken_apart(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The documents and the scores of postings, whose array is used up."""
-    return postings & (2**DOCUMENT_BITS - 1), np.right_shift(postings, DOCUMENT_BITS, out=postings)
-
-
-def _promising(values: np.ndarray, count: int) -> np.ndarray:
-    """The places of the greatest values. The maxima of a few stripes first rule out nearly all others."""
-    floor = np.sort(values.reshape(-1, STRIPES).max(axis=0))[-min(count, STRIPES)]
-    above = (values >= floor).nonzero()[0]
-    return above[_greatest(values[above], count)]
-
-
-def _greatest(values: np.ndarray, count: int) -> np.ndarray:
-    return values.argpartition(-count)[-count:] if len(values) > count else np.arange(len(values))
-
-
-def _threshold(scores: np.ndarray, k: int) -> float:
-    """The score that a document needs: the k-th best so far, and in any case more than none."""
-    return max(np.partition(scores, -k)[-k] if len(scores) >= k else 0, 1)
+        """Finish one query from the bounds of all blocks and the ``pivots``, the blocks that reach its floor."""
+        count = 3 * k
+        if len(pivots) > k:
+            # In the nearest zone, the bound of a document that is alone in its block is its score, but for rounding.
+            pivots = pivots[bounds.take(pivots) >= _threshold(bounds[nearest.alone], k, margin**2)]
+            pivots = pivots[(-bounds[pivots]).argsort()]
+        ids = scores = np.empty(0, np.int64)
+        while len(pivots):
+            documents, pivots = self._members[pivots[:count]], pivots[count:]
+            documents = documents[documents >= 0]
+            ids = np.concatenate([ids, self._ids[documents]])
+            scores = np.concatenate([scores, self._scored(documents.tolist(), terms)])
+            ranked = np.lexsort([ids, -scores])[: min(k, np.count_nonzero(scores))]
+            ids, scores = ids[ranked], scores[ranked]
+            if len(pivots):
+                pivots = pivots[bounds[pivots] >= _threshold(scores, k, margin)]
+                count = min(2 * count, BLOCKS_PER_ROUND)
+        return ids, scores * SCORE_UNIT
+
+    def _scored(self, documents: list[int], terms: np.ndarray) -> np.ndarray:
+        self.fully_scored += len(documents)
+        held = [self._terms[document] for document in documents]
+        scores = np.frombuffer(bytearray().join([self._scores[document] for document in documents]), np.int64)
+        self._wanted[terms] = True
+        scores *= self._wanted.take(np.frombuffer(b"".join(held), np.int32))
+        self._wanted[terms] = False
+        return np.add.reduceat(scores, [size // 4 for size in accumulate(map(len, held[:-1]), initial=0)])
+
+
+def _searchable(
+    segments: list[Segment], idf_of: Callable[[pa.Array], np.ndarray]
+) -> tuple[pa.Array, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The terms with a weight, commonest first: their weights, list sizes and numbers by segment, -1 for all others."""
+    vocabulary, sizes, places = joint_vocabulary(segments)
+    idf = idf_of(vocabulary)
+    kept = np.flatnonzero(idf > 0)
+    kept = kept[np.argsort(-sizes[kept])]
+    numbers = np.full(len(sizes), -1, np.int32)
+    numbers[kept] = np.arange(len(kept))
+    return vocabulary.take(kept), idf[kept], sizes[kept], [numbers[terms] for terms in places]
+
+
+def _postings(segments: list[Segment], places: list[np.ndarray], below: float = np.inf) -> Iterator[Postings]:
+    """Segment by segment, the terms, documents and counts of the postings, for the term numbers below a limit."""
+    for segment, terms, first in zip(segments, places, offsets_of([len(segment.ids) for segment in segments])):
+        chosen = (terms >= 0) & (terms < below)
+        kept = np.repeat(chosen, segment.sizes)
+        yield np.repeat(terms[chosen], segment.sizes[chosen]), first + segment.documents[kept], segment.counts[kept]
+
+
+def _zones(postings: Callable[..., Iterator[Postings]], sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's zone, -1 if no query can find it, and per zone the sizes of the lists that might lag there.
+
+    Documents with the same most used term start a zone, unless their words are like those of a larger one.
+    Then every document joins the zone whose words are most like its own.
+    """
+    uses, findable = np.zeros((count, ZONE_TERMS), np.uint8), np.zeros(count, bool)
+    for terms, documents, counts in postings():
+        findable[documents], top = True, np.flatnonzero(terms < ZONE_TERMS)
+        uses[documents[top], terms[top]] = np.minimum(counts[top], 255)
+    favourites, centres = uses.argmax(axis=1), []
+    founders = np.bincount(favourites[uses.any(axis=1)])
+    for term in np.argsort(-founders)[: np.count_nonzero(founders * ZONE_SHARE >= count)]:
+        centre = uses[favourites == term].mean(axis=0)
+        centre /= np.linalg.norm(centre)
+        if len(centres) < MOST_ZONES and all(centre @ other < ZONE_LIKENESS for other in centres):
+            centres.append(centre)
+    nearest = np.argmax([np.einsum("dt,t", uses, centre) for centre in centres] or [findable], axis=0)
+    zone_of = np.full(count, -1)
+    zones, zone_of[findable] = np.unique(nearest[findable], return_inverse=True)
+    common = np.count_nonzero(sizes * LAGGING_SHARE * ZONE_SHARE >= count)
+    list_sizes = np.zeros((len(zones), common), np.int64)
+    for terms, documents, _ in postings(common):
+        np.add.at(list_sizes.ravel(), zone_of[documents] * common + terms, 1)
+    return zone_of, list_sizes
+
+
+def _next_places(terms: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """For postings that come term after term, take the next ``free`` places in their lists."""
+    starts = np.flatnonzero(np.diff(terms, prepend=-1))
+    runs = np.diff(starts, append=len(terms))
+    places = np.repeat(free[terms[starts]] - starts, runs) + np.arange(len(terms))
+    free[terms[starts]] += runs
+    return places
+
+
+def _threshold(scores: np.ndarray, k: int, margin: float) -> float:
+    """The bound that a block needs: nearly the k-th best of these scores, and in any case more than none."""
+    return max(float(np.partition(scores, -k)[-k]) * margin if len(scores) >= k else 0, 1)
