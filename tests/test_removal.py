@@ -10,9 +10,13 @@ import pytest
 
 from tests.samples import awkward_rows, landed, line, record, version, write_tables
 from tests.support import Stopped, assert_matches_sql, rows, stopping_at
+from tillhouse.layers import silver_invoices
 from tillhouse.layers.workflow import Workflow
-from tillhouse.plans import dimension, marts, removal, removal_sql, workflow
+from tillhouse.plans import dimension, invoices, marts, removal, removal_sql, workflow
+from tillhouse.plans.inputs import Inputs
+from tillhouse.session import TIME_STATISTICS
 from tillhouse.sources import files, table
+from tillhouse.sources.warehouse import Warehouse
 
 FAULTY = datetime(2022, 11, 8)
 
@@ -118,3 +122,67 @@ def test_a_stopped_withdrawal_ends_like_a_build_without_the_loads(spark, warehou
         with stopping_at(files, "rename", call), pytest.raises(Stopped):
             removal.faulty_loads_rollback(spark, faulty, warehouse)
     assert layers(spark, faulty, warehouse) == layers(spark, sound, warehouse.scratch(spark))
+
+
+def test_a_rollback_dates_the_lines_once_and_reports_without_shuffling_gold(
+    spark, warehouse, with_and_without_faulty_loads, monkeypatch, capsys
+):
+    from_bronze, commit = [], table.Table._commit
+
+    def recorded(self, state, written, *arguments, **named):
+        if not state.has_reached(arguments[0]) and any("/bronze_invoices/" in file for file in written.inputFiles()):
+            from_bronze.append(self.name)
+        commit(self, state, written, *arguments, **named)
+
+    monkeypatch.setattr(table.Table, "_commit", recorded)
+    removal.faulty_loads_rollback(spark, with_and_without_faulty_loads[0], warehouse).explain()
+    assert from_bronze == [warehouse.silver_invoices.name, warehouse.bronze_invoices.name]
+    assert "LeftOuter" not in capsys.readouterr().out
+
+
+def test_new_layers_are_cheap_to_search_in_any_session(spark, with_and_without_faulty_loads, capsys):
+    session = spark.newSession()
+    for name in TIME_STATISTICS:
+        session.conf.unset(name)
+    warehouse = Warehouse.scratch(session)
+    removal.faulty_loads_rollback(session, with_and_without_faulty_loads[1], warehouse)
+    stored = pq.read_metadata(urlparse(warehouse.silver_invoices.read().inputFiles()[0]).path)
+    assert stored.row_group(0).column(stored.schema.names.index("load_time")).statistics.has_min_max
+    warehouse.silver_customers.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+NO_KEYS = {"customerid": None, "country": None, "invoicedate": None}
+
+
+@pytest.mark.parametrize(
+    "faulty_lines",
+    [[line(quantity=-1), line(invoiceno=None)], [line(), line(), line(**NO_KEYS), line(customerid=None)]],
+    ids=["no sales", "null keys and repeats"],
+)
+def test_odd_faulty_rows_leave_every_layer(spark, warehouse, tmp_path, faulty_lines):
+    sound_lines = [line(unitprice=None), line(unitprice=None), line(customerid=None), line(country=None)]
+    folder = write_tables(
+        tmp_path,
+        invoices_raw=sound_lines + [row | {"load_time": FAULTY} for row in faulty_lines],
+        customers_raw=[record(1, "Al"), record(None, "No id", FAULTY)],
+    )
+    result = removal.faulty_loads_rollback(spark, folder, warehouse)
+    assert_matches_sql(result, removal_sql.GOLD_AFTER_WITHDRAWAL, folder)
+    assert [stored.read().count() for stored in warehouse.layer_tables[:4]] == [1, 4, 1, 4]
+
+
+@pytest.mark.parametrize("foreign_lines_first", [True, False])
+def test_silver_with_lines_from_elsewhere_does_not_stand_in_for_bronze(spark, warehouse, tmp_path, foreign_lines_first):
+    folder = write_tables(tmp_path, invoices_raw=[line(), line(customerid=2, load_time=FAULTY)])
+    inputs = Inputs(spark, folder)
+    warehouse.bronze_invoices.create(inputs.bronze_invoices)
+    warehouse.bronze_customers.create(inputs.bronze_customers)
+    if foreign_lines_first:
+        warehouse.silver_invoices.create(inputs.lines)
+    else:
+        Workflow(warehouse, f"{warehouse.root}/landing").load_invoices()
+        invoices.silver_invoices_load(spark, folder, warehouse)
+    result = removal.faulty_loads_rollback(spark, folder, warehouse)
+    assert_matches_sql(result, removal_sql.GOLD_AFTER_WITHDRAWAL, folder)
+    assert rows(warehouse.silver_invoices.read()) == rows(silver_invoices.sales_lines(warehouse.bronze_invoices.read()))

@@ -47,12 +47,15 @@ class IncrementalGold:
         self._build(sales_lines(invoices.since(0).where(early)), extent)
 
     @working_space()
-    def refresh(self, invoices: Loads, customers: Loads) -> None:
-        """Take in the loads of both bronze tables that came since the last refresh, in one commit."""
+    def refresh(self, invoices: Loads, customers: Loads, silver: DataFrame | None = None) -> None:
+        """Take in the loads of both bronze tables that came since the last refresh, in one commit.
+
+        If the ``silver`` lines of all the invoices are at hand, a full build sums them instead of deriving them again.
+        """
         progress, records = invoices.progress | customers.progress, customers.map(deliveries)
         if not self.table.exists() or invoices.rewritten_for(self.table) or customers.rewritten_for(self.table):
             latest_customers.follow(self.customers, records)
-            self._build(sales_lines(invoices.since(0)), progress)
+            self._build(sales_lines(invoices.since(0)) if silver is None else silver, progress)
         elif not self.table.has_reached(progress):
 
             def changed_customers() -> DataFrame:
@@ -79,15 +82,14 @@ class IncrementalGold:
             self._update(stage(gold.daily_totals(lines)), self._changed_customers(), progress)
 
     @working_space()
-    def withdraw(self, lines: DataFrame, bronze_customers: DataFrame, faulty: Column) -> None:
-        """Of all the lines and records that were taken in, take the faulty ones out. Doing so twice does no harm."""
-        concerned = stage(deliveries(bronze_customers.where(faulty)).select("customer_id").distinct())
-        sound = spread_join(deliveries(bronze_customers.where(~faulty)), concerned, "customer_id", "left_semi")
+    def withdraw(self, totals: DataFrame, concerned: DataFrame, sound_bronze: DataFrame) -> None:
+        """Restate the rows in ``totals_without``, and leave the ``concerned`` customers only their sound records.
+
+        Doing so twice does no harm.
+        """
+        sound = stage(spread_join(deliveries(sound_bronze), concerned, "customer_id", "left_semi"))
         latest_customers.correct(self.customers, concerned, sound)
-        hit = stage(lines.where(faulty).select(GRAIN).distinct())
-        left = gold.daily_totals(lines.where(~faulty & could_match("invoice_date", hit))).alias("left")
-        totals = hit.join(left, _same_row(hit, "left"), "left").select(hit["*"], "quantity", "amount")
-        self._update(stage(totals), self._changed_customers(), {}, adding=False)
+        self._update(totals, self._changed_customers(), {}, adding=False)
 
     def read(self, *further: Column) -> DataFrame:
         """The table in the columns of gold."""
@@ -164,5 +166,12 @@ class IncrementalGold:
         return progress | {BUCKETS: self.buckets, CUSTOMERS: self.customers.version, "writes": self.table.version + 1}
 
 
+def totals_without(lines: DataFrame, faulty: Column) -> DataFrame:
+    """For each gold row with a faulty line, the totals of its other lines; ``quantity`` is null if there are none."""
+    hit = stage(lines.where(faulty).select(GRAIN).distinct())
+    left = gold.daily_totals(lines.where(~faulty & could_match("invoice_date", hit))).alias("left")
+    return stage(hit.join(left, _same_row(hit, "left"), "left").select(hit["*"], "quantity", "amount"))
+
+
 def _same_row(rows: DataFrame, other: str) -> list[Column]:
     return [rows[key].eqNullSafe(F.col(f"{other}.{key}")) for key in GRAIN]

@@ -122,7 +122,7 @@ def catch_up(bronze: Loads, dimension: KeyedTable) -> None:
     if dimension.has_reached(bronze.progress):
         return
     backlog = _per_load(bronze.unread_by(dimension), dimension)
-    if not dimension.exists():
+    if is_new := not dimension.exists():
         dimension.create(CUSTOMER.first_versions(backlog.limit(0), datetime.min))
     first, last = backlog.agg(F.unix_micros(F.min("load_time")), F.unix_micros(F.max("load_time"))).first()
     if first is None:
@@ -139,14 +139,15 @@ def catch_up(bronze: Loads, dimension: KeyedTable) -> None:
         rows = _redone(customers, versions, dated_by_load & (F.unix_micros(load_time) >= max(first, applied[0])), again)
     else:
         rows = CUSTOMER.continued(versions, stage(CUSTOMER.backlog_versions(backlog, versions)))
-    dimension.upsert(rows, bronze.progress | {FIRST_LOAD: min([first, *applied]), LAST_LOAD: max([last, *applied])})
+    # As an upsert, a whole dimension would be scanned twice and joined with its own keys at every read.
+    write = dimension.replace if is_new else dimension.upsert
+    write(rows, bronze.progress | {FIRST_LOAD: min([first, *applied]), LAST_LOAD: max([last, *applied])})
 
 
 @working_space()
-def withdraw(bronze: DataFrame, dimension: KeyedTable, since: datetime, before: datetime) -> None:
-    """Redo the history of the customers in the loads of a period, as if only the loads after it had followed."""
+def withdraw(bronze: DataFrame, customers: DataFrame, dimension: KeyedTable, since: datetime, before: datetime) -> None:
+    """Redo the history of the ``customers`` in the loads of a period, as if only the loads after it had followed."""
     from_then, later = F.col("load_time") >= moment(since), F.col("load_time") >= moment(before)
-    customers = stage(records(bronze.where(from_then & ~later)).select("customer_id").distinct())
     if not customers.isEmpty():
         versions = dimension.read()
         redone = _redone(customers, versions, from_then, _per_load(bronze.where(later), dimension))

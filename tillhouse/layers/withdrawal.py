@@ -2,14 +2,17 @@
 
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.layers import silver_customers, silver_invoices
 from tillhouse.layers.bronze import own_loads
 from tillhouse.layers.feeds import CUSTOMERS, INVOICES
-from tillhouse.layers.gold_incremental import IncrementalGold
-from tillhouse.session import side_by_side
+from tillhouse.layers.gold import GRAIN
+from tillhouse.layers.gold_incremental import IncrementalGold, totals_without
+from tillhouse.session import TIME_STATISTICS, defaults, side_by_side
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -23,36 +26,52 @@ def update_layers(warehouse: Warehouse, sales: IncrementalGold) -> None:
         else:
             silver_customers.catch_up(customers, warehouse.silver_customers)
 
-    side_by_side(
-        warehouse.spark,
-        update_dimension,
-        lambda: silver_invoices.load(invoices, warehouse.silver_invoices),
-        lambda: sales.refresh(invoices, customers),
-    )
+    def update_sales() -> None:
+        silver = warehouse.silver_invoices
+        silver_invoices.load(invoices, silver)
+        sales.refresh(invoices, customers, silver.read() if invoices.alone_feeds(silver) else None)
 
+    with defaults(warehouse.spark, TIME_STATISTICS):
+        side_by_side(warehouse.spark, update_dimension, update_sales)
 
-def withdraw_loads(warehouse: Warehouse, sales: IncrementalGold, since: datetime, before: datetime) -> None:
+
+def withdraw_loads(warehouse: Warehouse, sales: IncrementalGold, since: datetime, before: datetime) -> DataFrame:
     """Leave all layers as if the rows that were loaded in a period had never come.
 
     Gold and the dimension are corrected first, and only where those rows reached. Bronze is rewritten after them, so
     a stopped run still finds what to correct, and a repeated one finds nothing. Any other table that follows bronze
     notices the rewrite at its next run and starts over.
+
+    Returns the keys of the gold rows that have no line left. They are staged in the caller's ``working_space``.
     """
     faulty = (F.col("load_time") >= moment(since)) & (F.col("load_time") < moment(before))
-    dimension, bronze = warehouse.silver_customers, [warehouse.bronze_invoices, warehouse.bronze_customers]
+    dimension, silver = warehouse.silver_customers, warehouse.silver_invoices
     update_layers(warehouse, sales)
-    affected = [table for table in bronze if not table.read().where(faulty).isEmpty()]
-    if not affected:
-        return
     records = own_loads(warehouse, CUSTOMERS).since(0)
-    side_by_side(
+    totals, concerned = side_by_side(
         warehouse.spark,
-        lambda: sales.withdraw(warehouse.silver_invoices.read(), records, faulty),
-        lambda: silver_customers.withdraw(records, dimension, since, before),
+        lambda: totals_without(silver.read(), faulty),
+        lambda: stage(silver_customers.records(records.where(faulty)).select("customer_id").distinct()),
     )
-    for table in affected:
-        table.replace(table.read().where(~faulty))
-    invoices, customers = own_loads(warehouse, INVOICES), own_loads(warehouse, CUSTOMERS)
-    for corrected in (sales.customers, sales.table, dimension):
-        corrected.note(invoices.carried_over(corrected) | customers.carried_over(corrected))
-    silver_invoices.load(invoices, warehouse.silver_invoices)
+    emptied = totals.where(F.isnull("quantity")).select(GRAIN)
+    # Bronze is searched only if nothing has been found yet: it also has rows that silver drops, such as returns.
+    findings = [(warehouse.bronze_invoices, totals), (warehouse.bronze_customers, concerned)]
+    affected = [table for table, found in findings if not (found.isEmpty() and table.read().where(faulty).isEmpty())]
+    if not affected:
+        return emptied
+    with defaults(warehouse.spark, TIME_STATISTICS):
+        side_by_side(
+            warehouse.spark,
+            lambda: sales.withdraw(totals, concerned, records.where(~faulty)),
+            lambda: silver_customers.withdraw(records, concerned, dimension, since, before),
+        )
+        for table in affected:
+            table.replace(table.read().where(~faulty))
+        invoices, customers = own_loads(warehouse, INVOICES), own_loads(warehouse, CUSTOMERS)
+        for corrected in (sales.customers, sales.table, dimension):
+            corrected.note(invoices.carried_over(corrected) | customers.carried_over(corrected))
+        # Filtering silver spares dating every line again; where that won't do, the load rebuilds it from bronze.
+        if (progress := invoices.carried_over(silver)) and invoices.alone_feeds(silver):
+            silver.replace(silver.read().where(~faulty), progress)
+        silver_invoices.load(invoices, silver)
+    return emptied

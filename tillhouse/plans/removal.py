@@ -60,11 +60,13 @@ def faulty_loads_rollback(
     fill_if_empty(warehouse, contents)
     sales = IncrementalGold(warehouse, "sales_refreshed")
     withdrawal.update_layers(warehouse, sales)
-    first, version = sales.read().select(F.struct(*GRAIN).alias("row")), sales.table.version
-    withdrawal.withdraw_loads(warehouse, sales, since, before)
+    row = F.struct(*GRAIN).alias("row")
+    first, version = sales.read().select(row), sales.table.version
+    emptied = withdrawal.withdraw_loads(warehouse, sales, since, before)
 
-    after = sales.read(sales.status_since(version)).withColumn("row", F.struct(*GRAIN))
-    status = F.coalesce("status", F.lit("removed")).alias("status")
-    return first.join(after, "row", "left").select(
-        "row.country", "row.customer_id", *ATTRIBUTES, "row.invoice_date", "TotalQuantity", "TotalAmount", status
+    remaining = sales.read(sales.status_since(version)).where(F.col("status") != "new")
+    # A run that was stopped may have removed some of the emptied rows already.
+    removed = first.join(emptied.select(row), "row", "left_semi").select("row.*", F.lit("removed").alias("status"))
+    return remaining.unionByName(removed, allowMissingColumns=True).select(
+        "country", "customer_id", *ATTRIBUTES, "invoice_date", "TotalQuantity", "TotalAmount", "status"
     )

@@ -11,10 +11,10 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Unlike the default, this type has statistics, so that filters on load_time skip old files.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # No result depends on these settings; they only make the jobs faster.
-TUNING = {
-    # Unlike the default, this type has statistics, so that filters on load_time skip old files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+TUNING = TIME_STATISTICS | {
     # Pack many small files into one task, and spread a single small one over several.
     "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join even where that costs another shuffle.

@@ -8,6 +8,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,10 @@ class Loads:
         """The progress of a table that was up to date before the last rewrite and gets the same correction."""
         return {self.key: self.first} if self.first > 1 and table.position(self.key) == self.first - 1 else {}
 
+    def alone_feeds(self, table: Table) -> bool:
+        """Whether each commit of a table took in more of these loads, so that it has no rows from elsewhere."""
+        return all(earlier < later for earlier, later in pairwise([0, *table.positions(self.key)]))
+
     def map(self, change: Callable[[DataFrame], DataFrame]) -> "Loads":
         """The same loads with their rows changed."""
         return replace(self, since=lambda after: change(self.since(after)))

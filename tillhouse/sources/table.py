@@ -138,6 +138,11 @@ class Table:
         """How far a source has been read into this table; None if not at all."""
         return self._state().progress.get(source)
 
+    def positions(self, source: str) -> list[int]:
+        """How far a source had been read at each commit since ``first_version``; 0 if not at all."""
+        notes = [files.read_text(self.spark, f"{folder}/{COMMIT_NOTE}") for folder in self._state().folders()]
+        return [json.loads(note)["progress"].get(source, 0) for note in notes]
+
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether a write with this progress has been made already."""
         return self._state().has_reached(progress)
