@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, settings
+from tests.samples import line, version, write_tables
+from tests.support import assert_matches_sql, rows, settings
 from tillhouse.layers import gold
-from tillhouse.layers.silver_customers import CUSTOMER
+from tillhouse.layers.silver_customers import ATTRIBUTES, CUSTOMER
 from tillhouse.operators import skew
 from tillhouse.plans import buyers, dimension, invoices, marts, marts_sql, products, sales
 from tillhouse.plans.inputs import Inputs
@@ -76,6 +77,26 @@ def test_lines_meet_small_hash_tables_of_customers_without_being_sorted(spark, a
     assert_matches_sql(joined, marts_sql.LINES_WITH_CUSTOMERS, awkward_tables)
 
 
+def test_lines_are_shuffled_with_the_values_of_their_invoice_side_by_side(spark, awkward_tables, capsys):
+    marts.invoices_with_customers(spark, awkward_tables).explain("formatted")
+    shuffled = re.search(r"\) Exchange\nInput .*invoice_no.*", capsys.readouterr().out).group()
+    columns = [name for name in re.findall(r"(\w+)#", shuffled) if name != "_salt"]
+    assert columns[-4:] == ["stock_code", "quantity", "unit_price", "description"]
+
+
+def test_lines_keep_their_columns_null_keys_and_repeats_in_the_join(spark, tmp_path):
+    sold = [line(), line(), line(customerid=None, description=""), line(customerid=2, country=None), line(customerid=3)]
+    known = [version(1, "Al"), version(1, "Al"), version(2, "Bo", expiration="2021-06-01 00:00:00")]
+    folder = write_tables(tmp_path, invoices_raw=sold, customer_versions=known)
+    assert assert_matches_sql(marts.invoices_with_customers(spark, folder), marts_sql.LINES_WITH_CUSTOMERS, folder) == 7
+
+    inputs = Inputs(spark, folder)
+    lines = inputs.lines.select(F.lit("web").alias("channel"), "quantity", "customer_id")
+    joined = gold.lines_with_customers(lines, inputs.versions)
+    assert joined.columns == [*lines.columns, *ATTRIBUTES]
+    assert rows(joined.where("customer_name = 'Al'").select(lines.columns)) == [("web", 1, 1)] * 4
+
+
 def test_a_keyed_table_takes_one_join_to_read_and_filters_reach_its_files(spark, warehouse, plan_of):
     table = warehouse.keyed_table("gold_sales", "ids", ["id"])
     for size in (9, 3, 2, 1):

@@ -20,6 +20,10 @@ from tillhouse.sources.table import Progress, Table
 
 GRAIN = ["country", "customer_id", "invoice_date"]
 STORAGE_ORDER = ["customer_id", "invoice_year", "invoice_month"]
+# A shuffle compresses whole rows, so it is smaller if values that repeat together stand side by side:
+# first those that the lines of an invoice share, last those that go with the product.
+INVOICE_HEADER = ["invoice_no", "customer_id", "invoice_date", "invoice_year", "invoice_month", "load_time", "country"]
+SHUFFLE_LAYOUT = [*INVOICE_HEADER, "stock_code", "quantity", "unit_price", "description"]
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -57,7 +61,9 @@ def published(totals: DataFrame, *further: Column | str, attributes: tuple[str,
 def lines_with_customers(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Each line with the attributes of each current version of its customer, or once with none."""
     current = versions.where("is_current").select("customer_id", *ATTRIBUTES)
-    return spread_join(lines, current, "customer_id", "left", hashed=True).select(*lines.columns, *ATTRIBUTES)
+    known = [name for name in SHUFFLE_LAYOUT if name in lines.columns]
+    laid_out = lines.select(*known, *lines.drop(*known).columns)
+    return spread_join(laid_out, current, "customer_id", "left", hashed=True).select(*lines.columns, *ATTRIBUTES)
 
 
 def sales(lines: DataFrame, versions: DataFrame) -> DataFrame:
