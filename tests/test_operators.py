@@ -5,15 +5,18 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, rows, settings
+from tests.samples import line, write_tables
+from tests.support import assert_matches_sql, in_order, rows, settings
 from tillhouse.operators import baskets, components, cooccurrence, pruning
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.ordering import totals_before, with_neighbours
 from tillhouse.operators.sketches import trailing_distinct
 from tillhouse.operators.skew import fits_broadcast, hot_keys, spread_join
+from tillhouse.plans import products, products_sql
 from tillhouse.sources.scratch import stage
 
 
@@ -130,6 +133,41 @@ def test_shared_baskets_are_chosen_by_their_finished_counts(spark, shopping):
     assert rows(cooccurrence.shared_baskets(as_baskets(spark, shopping), at_least=14, top=4)) == in_order(expected)
 
 
+def test_shared_baskets_do_not_depend_on_the_list_of_common_items(spark, shopping, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ENTRIES_PER_BLOCK", 10)
+    monkeypatch.setattr(cooccurrence, "COUNTERS_PER_TASK", 60)
+    common = ["rare", "in no basket", "É", "", "A", "É"]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        result = rows(cooccurrence.shared_baskets(as_baskets(spark, shopping), common=common))
+    assert result == in_order(ranked_companions(shopping))
+
+
+@pytest.mark.parametrize("top", [1, 4])
+def test_ties_for_the_top_go_by_code_whether_or_not_the_items_are_common(spark, shopping, top):
+    common = ["～", "rare", "É", "a", "C", "A ", ""]
+    result = cooccurrence.shared_baskets(as_baskets(spark, shopping), top=top, common=common)
+    assert rows(result) == in_order(row for row in ranked_companions(shopping) if row[3] <= top)
+
+
+def test_only_items_beyond_a_bounded_list_are_shuffled_by_their_codes(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "MAX_LISTED_ITEMS", 2)
+    bought = as_baskets(spark, [["A", "B", "C"], ["B", "C"], ["C"]])
+    common = baskets.commonest_items(baskets.item_counts(bought))
+    assert common == ["C", "B"]
+    vectors = cooccurrence._partial_vectors(bought, pa.array(common))
+    assert rows(vectors.select(F.explode("other")).distinct()) == [("A",)]
+
+
+@pytest.mark.parametrize("listed_items", [1, 100])
+def test_products_are_paired_despite_nulls_repeats_and_lone_lines(spark, tmp_path, monkeypatch, listed_items):
+    monkeypatch.setattr(baskets, "MAX_LISTED_ITEMS", listed_items)
+    invoices = {1: ["A", "A", "", None], 2: ["A", "", "B"], 3: ["alone"], 4: [None], None: ["A", "B"]}
+    sold = [line(invoiceno=number, stockcode=code) for number, codes in invoices.items() for code in codes]
+    folder = write_tables(tmp_path, invoices_raw=sold)
+    result = products.products_bought_together(spark, folder)
+    assert assert_matches_sql(result, products_sql.BOUGHT_TOGETHER, folder) == 6
+
+
 @pytest.mark.parametrize("listed_items", [0, 100])
 def test_frequent_sets_of_every_size(spark, shopping, monkeypatch, listed_items):
     monkeypatch.setattr(baskets, "MAX_LISTED_ITEMS", listed_items)

@@ -9,7 +9,7 @@ from tillhouse.operators.cooccurrence import shared_baskets
 from tillhouse.operators.skew import spread_join
 from tillhouse.sources.scratch import stage
 
-# The longest list of common items that is sent to the tasks to thin out the baskets in advance.
+# The longest list of common items that is sent to the tasks, to number them or to thin out the baskets in advance.
 MAX_LISTED_ITEMS = 20_000
 
 
@@ -18,6 +18,11 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
 
+def commonest_items(counts: DataFrame) -> list[str]:
+    """The items with the greatest ``item_counts``, in that order, as far as the list may be sent to the tasks."""
+    return [row.item for row in counts.orderBy(F.desc("baskets"), "item").take(MAX_LISTED_ITEMS)]
+
+
 def frequent_sets(baskets: DataFrame, at_least: int) -> DataFrame:
     """Every sorted ``set`` of two or more items that is in at least so many ``baskets``.
 

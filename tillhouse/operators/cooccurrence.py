@@ -5,7 +5,7 @@ its own baskets and ships one sparse vector per item, and the vectors of an item
 pairs within a basket thus never become rows, and an item weighs no more for being in every basket.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +20,44 @@ ENTRIES_PER_BLOCK = 1_000_000
 COUNTERS_PER_TASK = 2**24
 
 
-def shared_baskets(baskets: DataFrame, at_least: int = 1, top: int | None = None) -> DataFrame:
+def shared_baskets(
+    baskets: DataFrame, at_least: int = 1, top: int | None = None, common: Sequence[str] = ()
+) -> DataFrame:
     """``item``, ``other``, the number of ``baskets`` that hold both, and the other's ``position`` for the item.
 
     Positions go by most baskets, then by code. ``at_least`` and ``top`` choose among the finished counts.
+    The ``common`` items are shuffled as small numbers instead of by their codes; the list has no effect on the result.
     """
+    listed = pa.array(common, pa.string())
 
     def add_up(key: tuple[pa.Scalar, ...], vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (item,), totals = key, []
+        (item,), totals, by_place = key, [], np.zeros(len(listed), "int64")
         for batch in vectors:
+            for gaps, shared in zip(batch["gaps"], batch["listed_baskets"]):
+                by_place[gaps.values.to_numpy().cumsum()] += shared.values.to_numpy()
             counts = pa.table({name: batch[name].flatten() for name in ("other", "baskets")})
             by_other = pa.concat_tables([*totals, counts]).group_by("other", use_threads=False)
             totals = [by_other.aggregate([("baskets", "sum")]).rename_columns(["other", "baskets"])]
-        kept = totals[0].filter(pc.not_equal(totals[0]["other"], item))
-        kept = kept.filter(pc.greater_equal(kept["baskets"], at_least))
-        kept = kept.sort_by([("baskets", "descending"), ("other", "ascending")]).slice(0, top)
+        met = np.flatnonzero(by_place > 0)
+        if top and len(met) > top:
+            # Only the greatest totals and their ties need their codes back; one of them may be the item's own.
+            met = met[by_place[met] >= np.sort(by_place[met])[-top - 1]]
+        kept = pa.concat_tables([*totals, pa.table([listed.take(met), by_place[met]], schema=totals[0].schema)])
+        kept = kept.filter(pc.and_(pc.not_equal(kept["other"], item), pc.greater_equal(kept["baskets"], at_least)))
+        kept = kept.combine_chunks().sort_by([("baskets", "descending"), ("other", "ascending")]).slice(0, top)
         columns = [pa.repeat(item, len(kept)), *kept.columns, np.arange(1, len(kept) + 1, dtype="int32")]
         yield from pa.table(columns, ["item", "other", "baskets", "position"]).to_batches()
 
-    vectors = _partial_vectors(baskets).repartition(shuffle_width(baskets.sparkSession), "item")
+    vectors = _partial_vectors(baskets, listed).repartition(shuffle_width(baskets.sparkSession), "item")
     return vectors.groupBy("item").applyInArrow(add_up, "item string, other string, baskets bigint, position int")
 
 
-def _partial_vectors(baskets: DataFrame) -> DataFrame:
-    """Per task and ``item``, the ``other`` items that it met, itself included, and in how many ``baskets``."""
+def _partial_vectors(baskets: DataFrame, listed: pa.Array) -> DataFrame:
+    """Per task and ``item``, the items that it met, itself included, and in how many baskets.
+
+    ``listed`` items are given by the ``gaps`` between their places in the list, which are mostly small and compress
+    well, and are counted in ``listed_baskets``. Any ``other`` is given by its code and counted in ``baskets``.
+    """
 
     def blocks(batches):
         block, entries = [], 0
@@ -64,13 +78,23 @@ def _partial_vectors(baskets: DataFrame) -> DataFrame:
         holders = np.split(np.arange(len(sizes)).repeat(sizes)[by_item], starts[1:])
         return ((item, contents.take(held).flatten().to_numpy()) for item, held in zip(items, holders))
 
+    def sparse_vector(counts, places):
+        met = np.flatnonzero(counts > 0)
+        is_listed = places[met] >= 0
+        in_list, others = met[is_listed], met[~is_listed]
+        in_list = in_list[places[in_list].argsort()]
+        return np.diff(places[in_list], prepend=np.int32(0)), counts[in_list].astype("int32"), others, counts[others]
+
+    def as_lists(parts):
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]), np.concatenate(parts))
+
     def sparse_vectors(counters, names):
-        met = [counts.nonzero()[0] for counts in counters.values()]
-        offsets = np.cumsum([0, *map(len, met)])
-        shared = np.concatenate([counts[others] for counts, others in zip(counters.values(), met)])
-        others = pa.ListArray.from_arrays(offsets, names.take(np.concatenate(met)))
-        columns = [names.take(list(counters)), others, pa.ListArray.from_arrays(offsets, shared)]
-        return pa.record_batch(columns, ["item", "other", "baskets"])
+        places = pc.index_in(names, listed).fill_null(-1).to_numpy()
+        vectors = [sparse_vector(counts, places) for counts in counters.values()]
+        gaps, with_listed, others, with_others = map(as_lists, zip(*vectors))
+        codes = pa.ListArray.from_arrays(others.offsets, names.take(others.values))
+        columns = [names.take(list(counters)), gaps, with_listed, codes, with_others]
+        return pa.record_batch(columns, ["item", "gaps", "listed_baskets", "other", "baskets"])
 
     def count(batches):
         names, counters = None, {}
@@ -90,4 +114,5 @@ def _partial_vectors(baskets: DataFrame) -> DataFrame:
         if counters:
             yield sparse_vectors(counters, names)
 
-    return baskets.select("items").mapInArrow(count, "item string, other array<string>, baskets array<bigint>")
+    schema = "item string, gaps array<int>, listed_baskets array<int>, other array<string>, baskets array<bigint>"
+    return baskets.select("items").mapInArrow(count, schema)

@@ -9,7 +9,7 @@ from tillhouse.functions.measures import rounded_amount
 from tillhouse.functions.money import cents_or_zero, sales_total
 from tillhouse.functions.times import utc_instant
 from tillhouse.layers.silver_invoices import is_sale, renamed
-from tillhouse.operators.baskets import frequent_sets, item_counts
+from tillhouse.operators.baskets import commonest_items, frequent_sets, item_counts
 from tillhouse.operators.cooccurrence import shared_baskets
 from tillhouse.operators.ordering import most_common, top_per_group
 from tillhouse.operators.skew import spread_join
@@ -104,7 +104,7 @@ def bought_together(lines: DataFrame, size: int = 5) -> DataFrame:
     """For each product, the others that are most often on the same invoice, with confidence and lift."""
     baskets = _baskets(lines)
     held = stage(item_counts(baskets))
-    best = shared_baskets(baskets, top=size)
+    best = shared_baskets(baskets, top=size, common=commonest_items(held))
     confidence = F.col("baskets") / F.col("with_item")
     return (
         best.join(held.toDF("item", "with_item"), "item")
